@@ -56,8 +56,10 @@ def respell_names(text: ColumnOrName, names: Sequence[str]) -> Column:
         high, low = divmod(ord(letter.upper()), 16)
         return rf"(?:[{letter.lower()}{letter.upper()}]|\\u00[{high}{high + 2}][{low:x}{low:X}])"
 
-    text = as_column(text)
+    text = respelled = as_column(text)
     for name in names:
         spellings = "".join(map(any_case, name))
-        text = F.regexp_replace(text, rf'"(?!{name}"){spellings}"(?=\s*:)', f'"{name}"')
-    return text
+        respelled = F.regexp_replace(respelled, rf'"{spellings}"(?=\s*:)', f'"{name}"')
+    # Most documents have no other names at all, and one pass to see that spares them a pass per name.
+    has_other_names = text.rlike(rf'"(?!(?:{"|".join(names)})")[\w\\]++"\s*:')
+    return F.when(has_other_names, respelled).otherwise(text)

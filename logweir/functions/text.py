@@ -23,7 +23,7 @@ def utf8_length(text: ColumnOrName) -> Column:
 
 def utf16_length(text: ColumnOrName) -> Column:
     """Length as the store counts it: a character outside the basic plane takes two units."""
-    return F.length(text) + F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+    return F.shiftright(F.octet_length(F.encode(text, "UTF-16LE")), 1)
 
 
 def exceeds_utf16(text: ColumnOrName, limit: int) -> Column:

@@ -2,11 +2,12 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import as_utc, instant
@@ -19,6 +20,7 @@ from logweir.schemas import MESSAGE, POSITION
 from logweir.session import cached, run_together
 from logweir.sources.messages import REPAIRED_FIELDS, Quarantine
 from logweir.sources.store import AppendResult, EventStore
+from logweir.sources.table import Table
 from logweir.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -49,37 +51,43 @@ def migrate_store(target: EventStore, first: DataFrame, *others: DataFrame) -> M
 
 
 def compact_store(store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-    """Rewrite the dates that have at least twice the files they need, and return those dates.
+    """`compact` the store into files sorted by source and time, and return the rewritten dates."""
+    return [day for (day,) in compact(store, ["source_key", "event_ts"], target_file_bytes)]
 
-    New files are sorted by source and time. They replace the old ones in one commit, and only after they
-    were read back and found to hold the same rows.
+
+def compact(table: Table, sort_by: Sequence[str] = (), target_file_bytes: int = TARGET_FILE_BYTES) -> list[tuple]:
+    """Rewrite the partitions that have at least twice the files they need, and return those partitions.
+
+    The new files replace the old ones in one commit, and only after they were read back and found to hold
+    the same rows. A large partition is spread over as many tasks as it gets files.
     """
-    base = store.latest()
-    plan, total_files = [], 0
-    # One row per event date.
-    for day, files, size in store.file_counts(base).collect():
+    if not table.partition_by:
+        raise ValueError(f"{table.path} has no partitions to compact")
+    base, keys = table.latest(), list(table.partition_by)
+    plan, total_files = {}, 0
+    # One row per partition folder.
+    for *partition, files, size in sorted(table.file_counts(base).collect()):
         wanted = math.ceil(size / target_file_bytes)
         if files >= 2 * wanted:
-            plan.append({"event_date": day, "first_file": total_files, "wanted": wanted})
+            plan[tuple(partition)] = dict(zip(keys, partition), _first_file=total_files, _files=wanted)
             total_files += wanted
     if not plan:
         return []
 
-    dates = sorted(entry["event_date"] for entry in plan)
-    fragmented = base.select(dates)
-    old_rows = store.read(fragmented)
-    file_number = F.col("first_file") + F.pmod(F.xxhash64("row_id"), F.col("wanted"))
+    fragmented = base.select_exactly(plan)
+    old_rows, layout = table.read(fragmented), table.spark.createDataFrame(pa.Table.from_pylist(list(plan.values())))
+    file_number = F.col("_first_file") + F.pmod(_row_hash(old_rows), F.col("_files"))
     arranged = (
-        old_rows.join(broadcast_if_small(store.spark.createDataFrame(pa.Table.from_pylist(plan))), "event_date")
+        old_rows.join(broadcast_if_small(layout), keys)
         .repartitionById(total_files, file_number.cast("int"))
-        .sortWithinPartitions("event_date", "source_key", "event_ts")
+        .sortWithinPartitions(*keys, *sort_by)
     )
-    with store.stage(arranged, "rewrite") as staged:
-        old, new = run_together(store.spark, _checksum(old_rows).first, _checksum(store.read_staged(staged)).first)
+    with table.stage(arranged, "rewrite") as staged:
+        old, new = run_together(table.spark, _checksum(old_rows).first, _checksum(table.read_staged(staged)).first)
         if old != new:
             raise RuntimeError(f"compacted files differ from the originals: {new} instead of {old}")
-        store.commit_on_latest(staged, replacing=fragmented)
-    return dates
+        table.commit_on_latest(staged, replacing=fragmented)
+    return list(plan)
 
 
 def expire_messages(topic: Topic, now: datetime, retention: timedelta = RETENTION) -> bool:
@@ -131,6 +139,10 @@ def redrive(quarantine: Quarantine, store: EventStore, now: datetime | None = No
     return result
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*(F.map_entries(name) if kind.startswith("map<") else name for name, kind in rows.dtypes))
+
+
 def _checksum(rows: DataFrame) -> DataFrame:
     """The row count and a sum of row hashes, which does not depend on order or file layout."""
-    return rows.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("hashes"))
+    return rows.agg(F.count("*").alias("rows"), F.sum(_row_hash(rows).cast("decimal(20,0)")).alias("hashes"))

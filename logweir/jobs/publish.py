@@ -50,21 +50,21 @@ class Publisher:
         self.audit = Table(spark, audit or f"{self.topic.path}_audit", REQUEST_OUTCOME)
         self.unsent = Table(spark, unsent or f"{self.topic.path}_unsent", UNSENT_EVENT)
 
-    def publish(self, requests: DataFrame, batch: BatchId | None = None, now: datetime | None = None) -> None:
-        """Validate, stamp, batch, encode and write. A failed write is raised.
+    def publish(self, bound: DataFrame, batch: BatchId | None = None, now: datetime | None = None) -> None:
+        """Stamp, batch, encode and write the accepted events of `bound` requests. A failed write is raised.
 
         When a micro-batch is redelivered, only the tables that lack it are written.
         """
-        with cached(bind_requests(requests)) as bound:
+        with cached(bound):
             events = stamp_events(assign_batches(bound)).withColumn("reason", send_failure())
-            with cached(events.select(*UNSENT_EVENT.names)) as labelled:
-                sendable = labelled.where(F.col("reason").isNull())
-                envelopes = encode_envelopes(sendable, RequestId="request_id", EventPosition="event_pos")
-                order = [F.unix_micros("event_ts"), "request_id", "event_pos"]
+            encoded = encode_envelopes(events, RequestId="request_id", EventPosition="event_pos")
+            unsent = F.when(F.col("reason").isNotNull(), F.struct(*UNSENT_EVENT.names)).alias("unsent")
+            order, is_sendable = [F.unix_micros("event_ts"), "request_id", "event_pos"], F.col("unsent").isNull()
+            with cached(encoded.select(*_ENVELOPE, "event_ts", "request_id", "event_pos", unsent)) as envelopes:
                 run_together(
-                    requests.sparkSession,
-                    lambda: self.topic.send(envelopes, order, now, batch),
-                    lambda: self.unsent.append(labelled.where(F.col("reason").isNotNull()), batch),
+                    bound.sparkSession,
+                    lambda: self.topic.send(envelopes.where(is_sendable), order, now, batch),
+                    lambda: self.unsent.append(envelopes.where(~is_sendable).select("unsent.*"), batch),
                     lambda: self.audit.append(request_outcomes(bound), batch),
                 )
 
@@ -72,7 +72,7 @@ class Publisher:
 def ingest_requests(spark: SparkSession, requests: str, topic: str, now: datetime | None = None) -> Publisher:
     """Publish the Parquet table of requests at `requests` to the topic at `topic`."""
     publisher = Publisher(spark, topic)
-    publisher.publish(spark.read.schema(REQUEST).parquet(requests), now=now)
+    publisher.publish(bind_requests(spark.read.schema(REQUEST).parquet(requests)), now=now)
     return publisher
 
 

@@ -48,10 +48,13 @@ def write_latency_report(logs: DataFrame, output: str, sources: Collection[str]
     )
     columns = tables["summary"].columns
     split = columns.index("max_ms") + 1
-    return tables["summary"].join(tables["percentiles"], by).select(*columns[:split], *LATENCY_PERCENTILES, *columns[split:])
+    overview = tables["summary"].join(tables["percentiles"], by)
+    return overview.select(*columns[:split], *LATENCY_PERCENTILES, *columns[split:])
 
 
-def write_post_test_analysis(logs: DataFrame, runs: DataFrame, output: str, lookback: timedelta = LOOKBACK) -> DataFrame:
+def write_post_test_analysis(
+    logs: DataFrame, runs: DataFrame, output: str, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """Totals, sources, throughput, duplicates and latency of what each run sent shortly before its report."""
     recent = run_rows(logs, runs).where(is_recent(F.col("reported_at"), lookback))
     tables = write_tables(

@@ -1,6 +1,8 @@
 """The store's column constraints as row checks, so that one bad record cannot fail a whole write."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.text import cut_to_utf16, exceeds_utf16, utf16_length
@@ -15,19 +17,8 @@ def check_constraints(records: DataFrame) -> DataFrame:
 
     `actual_length` and `max_length` are that column's; the former is null if the value is.
     """
-    checked = list(dict.fromkeys([*LENGTH_LIMITS, *REQUIRED_COLUMNS]))
-    fails = {column: F.col(column).isNull() if column in REQUIRED_COLUMNS else F.lit(False) for column in checked}
-    for column, limit in LENGTH_LIMITS.items():
-        fails[column] |= exceeds_utf16(column, limit)
-
-    is_first = {column: F.col("violation") == column for column in LENGTH_LIMITS}
-    return records.withColumn("violation", F.coalesce(*(F.when(fails[column], column) for column in checked))).withColumns(
-        {
-            "actual_length": utf16_length(F.coalesce(*(F.when(first, F.col(column)) for column, first in is_first.items()))),
-            "max_length": F.coalesce(*(F.when(first, LENGTH_LIMITS[column]) for column, first in is_first.items())),
-            "violations": sum(failure.cast("int") for failure in fails.values()),
-        }
-    )
+    violation, details = _checks()
+    return records.withColumn("violation", violation).withColumns(details)
 
 
 def cut_to_limits(records: DataFrame) -> DataFrame:
@@ -35,3 +26,21 @@ def cut_to_limits(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {column: cut_to_utf16(column, limit) for column, limit in LENGTH_LIMITS.items() if column != "event_id"}
     )
+
+
+@cache
+def _checks() -> tuple[Column, dict[str, Column]]:
+    fails = {column: exceeds_utf16(column, limit) for column, limit in LENGTH_LIMITS.items()}
+    for column in REQUIRED_COLUMNS:
+        fails[column] = F.col(column).isNull() | fails.get(column, False)
+    violation = F.coalesce(*(F.when(failure, column) for column, failure in fails.items()))
+
+    def of_violation(values: dict[str, Column | int]) -> Column:
+        return F.coalesce(*(F.when(F.col("violation") == column, value) for column, value in values.items()))
+
+    details = {
+        "actual_length": utf16_length(of_violation({column: F.col(column) for column in LENGTH_LIMITS})),
+        "max_length": of_violation(LENGTH_LIMITS),
+        "violations": sum(failure.cast("int") for failure in fails.values()),
+    }
+    return violation, details

@@ -5,7 +5,7 @@ parses each body once. No message can fail the job: an unreadable one is marked
 """
 
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from logweir.functions.text import is_blank
 from logweir.functions.times import instant, parse_time
 from logweir.operators.constraints import check_constraints
 from logweir.operators.hints import computed_once, use_all_cores
+from logweir.schemas import POSITION
 from logweir.session import prepare
 
 # The names a field may have in a body. The first that is present wins, even if its value is null.
@@ -43,26 +44,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     "wrong_type". An absent id or a bad time is not poison.
     """
     prepare(messages.sparkSession)
-    spellings = {f"{field}_{rank}": name for field, names in BODY_NAMES.items() for rank, name in enumerate(names)}
-    values = {field: F.coalesce(f"_object.{field}_0", f"_object.{field}_1") for field in BODY_NAMES}
-    texts = {f"_text_{field}": string_value(value) for field, value in values.items()}
-    presence = {f"_has_{field}": value.isNotNull() for field, value in values.items()}
-    wrong_types = (is_wrong_type(values[field], _text(field)) for field in BODY_NAMES if field != "event_ts")
-    poison_reason = (
-        F.when(~is_well_formed("_frame", "body"), F.when(is_blank("body"), "blank_body").otherwise("malformed_json"))
-        .when(F.col("_object").isNull(), "not_object")
-        .when(F.is_variant_null(values["event_id"]), "blank_id")
-        .when(_text("event_id").isNotNull() & is_blank(_text("event_id")), "blank_id")
-        .when(reduce(or_, wrong_types), "wrong_type")
-    )
+    frame, document, fields, poison_reason = _parsing_expressions()
     return (
-        use_all_cores(messages)
-        .withColumn("_frame", parse_framed("body"))
-        .withColumn("_object", object_fields("_frame", "$[0]", **spellings))
-        .withColumns({**texts, **presence})
-        .withColumn("poison_reason", poison_reason)
-        .drop("_frame", "_object")
-        .transform(computed_once, "poison_reason", *texts, *presence)
+        use_all_cores(messages, *POSITION)
+        .withColumn("_frame", frame)
+        .withColumn("_object", document)
+        .withColumns(fields)
+        .select(*messages.columns, *fields, poison_reason.alias("poison_reason"))
+        .transform(computed_once, *fields, "poison_reason")
     )
 
 
@@ -93,8 +82,10 @@ def resolve_event_time(parsed: DataFrame, now: datetime | None = None) -> DataFr
     """Add `event_ts` and its `time_origin`: "parsed", or else "missing" or "invalid" and `now` stands in."""
     time = F.col("event_ts")
     origin = F.when(time.isNotNull(), "parsed").when(_has("event_ts"), "invalid").otherwise("missing")
+    # On a stream the current time is that of each micro-batch, and the same again when it is redelivered.
+    stand_in = F.current_timestamp() if now is None and parsed.isStreaming else instant(now)
     return parsed.withColumn("event_ts", parse_time(_text("event_ts"))).withColumns(
-        {"event_ts": F.coalesce(time, instant(now)), "time_origin": origin}
+        {"event_ts": F.coalesce(time, stand_in), "time_origin": origin}
     )
 
 
@@ -133,6 +124,24 @@ def storable_records(messages: DataFrame, now: datetime | None = None) -> DataFr
     return screen_messages(messages, now).where(is_storable())
 
 
+@cache
+def _parsing_expressions() -> tuple[Column, Column, dict[str, Column], Column]:
+    """Built once per process, because it takes several hundred calls into the JVM."""
+    spellings = {f"{field}_{rank}": name for field, names in BODY_NAMES.items() for rank, name in enumerate(names)}
+    values = {field: F.coalesce(f"_object.{field}_0", f"_object.{field}_1") for field in BODY_NAMES}
+    texts = {f"_text_{field}": string_value(value) for field, value in values.items()}
+    presence = {f"_has_{field}": value.isNotNull() for field, value in values.items()}
+    wrong_types = (is_wrong_type(values[field], _text(field)) for field in BODY_NAMES if field != "event_ts")
+    poison_reason = (
+        F.when(~is_well_formed("_frame", "body"), F.when(is_blank("body"), "blank_body").otherwise("malformed_json"))
+        .when(F.col("_object").isNull(), "not_object")
+        .when(F.is_variant_null(values["event_id"]), "blank_id")
+        .when(_text("event_id").isNotNull() & is_blank(_text("event_id")), "blank_id")
+        .when(reduce(or_, wrong_types), "wrong_type")
+    )
+    return parse_framed("body"), object_fields("_frame", "$[0]", **spellings), texts | presence, poison_reason
+
+
 def _text(field: str) -> Column:
     return F.col(f"_text_{field}")
 

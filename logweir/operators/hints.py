@@ -7,7 +7,7 @@ BROADCAST_BYTES = 16 << 20
 
 # Spark makes no input split smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 128 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -15,19 +15,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast a stored table if its size allows; otherwise leave it to a shuffle join with skew splitting."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= limit else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that is too small to be split before heavy per-row work. Large ones are not shuffled."""
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
 
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.hints import is_small
 from logweir.operators.sketches import frequent_values
 
 HOT_KEY_ROWS = 50_000
@@ -33,9 +34,12 @@ def salted_lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key; null matches null.
 
-    One pass over the keys of `rows` finds the hot ones. Their rows are spread over many tasks by a hash of
-    `spread_by`, and only their table rows are repeated to meet them.
+    A small table is broadcast. Otherwise one pass over the keys of `rows` finds the hot ones. Their rows are
+    spread over many tasks by a hash of `spread_by`, and only their table rows are repeated to meet them.
     """
+    if is_small(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+
     key_hash = F.xxhash64(*keys)
     frequent = frequent_values(rows, key_hash, MAX_HOT_KEYS)
     hot = frequent.where(F.col("estimated_rows") > HOT_KEY_ROWS).collect()

@@ -8,6 +8,7 @@ the slices before it add up to, which is a window over one row per slice.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,7 +20,7 @@ from logweir.functions.times import DAY, bucket_number
 from logweir.operators.joins import join_null_safe
 
 SLICE_ROWS = 50_000
-MAX_SLICES = 8_192
+MAX_CUTS = 8_191
 _SAMPLES_PER_SLICE = 32
 
 
@@ -67,32 +68,33 @@ class GroupOrder:
 
     keys: Sequence[str]
     order: Sequence[Column]
-    slice_number: Column | None = None
+    # Adds the column `_slice`, which never falls along a group. None if no group needs cutting.
+    cut: Callable[[DataFrame], DataFrame] | None = None
     is_hot: Column | None = None
     has_few_slices: bool = False
 
     @classmethod
     def sampled(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int | None = None
     ) -> "GroupOrder":
         """Cut the groups that a sample of `rows` shows to be large. `order` must be integer-valued.
 
         Only `keys` and `order` are read, so `rows` may be a cheap stand-in for the rows to be scanned,
-        such as requests before they are parsed.
+        such as requests before they are parsed. `count` is their number, if known.
         """
         order = [as_column(column) for column in order]
-        cuts = _find_cuts(rows, _place(keys, order))
+        place = F.array(F.xxhash64(*keys), *(column.cast("long") for column in order))
+        cuts = _find_cuts(rows, place, rows.count() if count is None else count)
         if not cuts:
             return cls(keys, order)
         is_hot = F.xxhash64(*keys).isin(*{cut[0] for cut in cuts})
-        slice_number = F.when(is_hot, _cuts_up_to(_place(keys, order), cuts))
-        # There are at most MAX_SLICES cuts, and a cut makes at most two slices.
-        return cls(keys, order, slice_number, is_hot, has_few_slices=True)
+        # There are at most MAX_CUTS cuts, and each makes at most two slices.
+        return cls(keys, order, partial(_cut_at, F.when(is_hot, place), cuts), is_hot, has_few_slices=True)
 
     @classmethod
     def by_day(cls, keys: Sequence[str], time: str) -> "GroupOrder":
         """Cut by date. This suits time series with one row per bucket, of which a day holds few."""
-        return cls(keys, [F.col(time)], bucket_number(time, DAY))
+        return cls(keys, [F.col(time)], lambda rows: rows.withColumn("_slice", bucket_number(time, DAY)))
 
     def within(self, *keys: str) -> "GroupOrder":
         """The same order and cuts in groups that are divided further by `keys`."""
@@ -100,13 +102,13 @@ class GroupOrder:
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running aggregates to `rows`."""
-        if self.slice_number is None:
+        if self.cut is None:
             group = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns(
                 {name: run.combine(run.over(run.value, group), F.lit(None)) for name, run in columns.items()}
             )
 
-        sliced = rows.withColumn("_slice", self.slice_number)
+        sliced = self.cut(rows)
         within = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         local = sliced.withColumns({name: run.over(run.value, within) for name, run in columns.items()})
         return (
@@ -119,9 +121,8 @@ class GroupOrder:
         """Per slice, each aggregate over the other slices in its frame."""
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         hot = sliced if self.is_hot is None else sliced.where(self.is_hot)
-        carried = hot.groupBy(*self.keys, "_slice").agg(
-            *(run.over(run.aggregate(run.value), across).alias(f"_carried_{name}") for name, run in columns.items())
-        )
+        totals = (run.over(run.aggregate(run.value), across).alias(f"_carried_{name}") for name, run in columns.items())
+        carried = hot.groupBy(*self.keys, "_slice").agg(*totals)
         return F.broadcast(carried) if self.has_few_slices else carried
 
     @staticmethod
@@ -131,16 +132,11 @@ class GroupOrder:
         return F.coalesce(carried, local) if whole_group else run.combine(local, carried)
 
 
-def _place(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    return F.array(F.xxhash64(*keys), *(column.cast("long") for column in order))
-
-
-def _find_cuts(rows: DataFrame, place: Column) -> list[list[int]]:
+def _find_cuts(rows: DataFrame, place: Column, total: int) -> list[list[int]]:
     """Sorted places, about a slice apart within a group. Groups smaller than a slice get none."""
-    total = rows.count()
     if total <= SLICE_ROWS:
         return []
-    slice_rows = max(SLICE_ROWS, 2 * total // MAX_SLICES)
+    slice_rows = max(SLICE_ROWS, 2 * total // MAX_CUTS)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     in_group = Window.partitionBy(F.col("place")[0]).orderBy("place")
     return (
@@ -148,17 +144,20 @@ def _find_cuts(rows: DataFrame, place: Column) -> list[list[int]]:
         .sample(stride / slice_rows, seed=0)
         .withColumn("rank", F.row_number().over(in_group))
         .where(F.col("rank") % stride == 0)
-        .agg(F.slice(F.sort_array(F.collect_set("place")), 1, MAX_SLICES))
+        .agg(F.slice(F.sort_array(F.collect_set("place")), 1, MAX_CUTS))
         .first()[0]
     )
 
 
-def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:
-    """How many of the sorted `cuts` are at or before `place`, by binary search."""
+def _cut_at(place: Column, cuts: list[list[int]], rows: DataFrame) -> DataFrame:
+    """Number each row's slice by the cuts at or before its `place`.
+
+    The binary search is unrolled into projections, since a loop expression would leave generated code.
+    """
     table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.try_element_at(table, found + step) <= place, found + step).otherwise(found),
-    )
+    rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_passed = F.get(table, further - 1) <= F.col("_place")
+        rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+    return rows.drop("_place")

@@ -59,7 +59,7 @@ def bind_requests(requests: DataFrame) -> DataFrame:
         .otherwise(F.size(events))
     )
     return (
-        use_all_cores(requests)
+        use_all_cores(requests, "request_id")
         .withColumn("body", respell_names("body", ["events", *EVENT_FIELDS.values()]))
         .withColumn("_frame", parse_framed("body"))
         .withColumn("_events", _read_events(F.col("_frame"), F.col("body")))

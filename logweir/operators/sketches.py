@@ -16,7 +16,7 @@ TRACKED_VALUES = 10_000
 # Sketches of the scan's tasks are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 
-# 2^14 registers: at most 8 KB per sketch, with a standard error of 0.8%.
+# 2^14 registers of one byte: at most 16 KB per sketch, with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
 # A split-block Bloom filter. 32 keys per block of 512 bits give about 0.1% false positives.

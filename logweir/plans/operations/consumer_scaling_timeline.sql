@@ -7,7 +7,8 @@ SELECT consumer_group, time_bucket(INTERVAL 1 MINUTE, started_at) AS minute_star
        count(*) FILTER (NOT checkpointed) AS failed_batches,
        count(DISTINCT worker) AS workers,
        count(DISTINCT partition_id) AS n_partitions,
-       coalesce(sum(greatest(last_sequence - first_sequence + 1, 0)) FILTER (checkpointed), 0)::BIGINT AS positions_done,
+       coalesce(sum(greatest(last_sequence - first_sequence + 1, 0)) FILTER (checkpointed), 0)::BIGINT
+           AS positions_done,
        count(*) FILTER (worker <> previous) AS handovers
 FROM attempts
 GROUP BY ALL

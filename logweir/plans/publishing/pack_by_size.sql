@@ -4,7 +4,8 @@ WITH RECURSIVE sized AS (
            body_bytes + 240 AS size_bytes, size_bytes > 1048576 AS oversize
     FROM distinct_messages
 ), queued AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY correlation_id ORDER BY enqueued_at, partition_id, sequence_number) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY correlation_id ORDER BY enqueued_at, partition_id, sequence_number) AS place
     FROM sized
     WHERE NOT oversize AND correlation_id IS NOT NULL
 ), packed AS (

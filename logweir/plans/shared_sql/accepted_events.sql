@@ -4,6 +4,7 @@ SELECT request_id, event_pos, api_instance, endpoint, source, level, message, pa
        received_at AS event_ts,
        strlen(message) > 1048576 AS oversize,
        time_bucket(INTERVAL 100 MILLISECOND, received_at) AS tick_start,
-       row_number() OVER (PARTITION BY api_instance, tick_start ORDER BY received_at, request_id, event_pos) - 1 AS place
+       row_number() OVER (PARTITION BY api_instance, tick_start ORDER BY received_at, request_id, event_pos) - 1
+           AS place
 FROM request_elements JOIN judged_requests USING (request_id)
 WHERE event_pos < accepted

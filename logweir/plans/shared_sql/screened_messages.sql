@@ -66,6 +66,10 @@ WITH typed AS (
 SELECT partition_id, sequence_number, enqueued_at, body, correlation_id, deliveries, poison_reason,
        event_id, lower(rtrim(event_id, ' ')) AS id_key, id_origin, source, level, message, partition_key, broken,
        coalesce(parsed_ts, TIMESTAMPTZ '2026-02-13 12:00:00+00') AS event_ts,
-       CASE WHEN parsed_ts IS NOT NULL THEN 'parsed' WHEN time_at IS NULL THEN 'missing' ELSE 'invalid' END AS time_origin,
-       CASE WHEN poison_reason IS NOT NULL THEN 'poison' WHEN len(broken) > 0 THEN 'rejected' ELSE 'storable' END AS verdict
+       CASE WHEN parsed_ts IS NOT NULL THEN 'parsed'
+            WHEN time_at IS NULL THEN 'missing'
+            ELSE 'invalid' END AS time_origin,
+       CASE WHEN poison_reason IS NOT NULL THEN 'poison'
+            WHEN len(broken) > 0 THEN 'rejected'
+            ELSE 'storable' END AS verdict
 FROM timed

@@ -64,7 +64,8 @@ def consumer_group_lag(messages: DataFrame, batches: DataFrame, now: datetime |
 
 def consumer_scaling_timeline(batches: DataFrame) -> DataFrame:
     """Each group's workers, progress and partition handovers by minute, which shows it scaling from cold."""
-    attempts = GroupOrder.sampled(batches, ["consumer_group", "partition_id"], [F.unix_micros("started_at"), "batch_id"])
+    reader = ["consumer_group", "partition_id"]
+    attempts = GroupOrder.sampled(batches, reader, [F.unix_micros("started_at"), "batch_id"])
     return (
         attempts.scan(batches, previous=max_before(F.struct("started_at", "batch_id", "worker")))
         .groupBy("consumer_group", bucket_start("started_at", MINUTE).alias("minute_start"))

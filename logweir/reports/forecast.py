@@ -53,7 +53,8 @@ def forecast_lag(
         .groupBy("consumer_group")
         .agg(or_zero(F.sum(F.col("position") - F.col("origin"))).alias("consumed"))
     )
-    best_minute = throughput_buckets(logs.where(F.col("created_at") <= end), seconds=MINUTE).agg(F.max("events_per_sec"))
+    insert_rates = throughput_buckets(logs.where(F.col("created_at") <= end), seconds=MINUTE)
+    best_minute = insert_rates.agg(F.max("events_per_sec"))
 
     stores = F.col("consumer_group") == store_group
     utilisation = F.greatest("tiers.consumer", F.when(stores, F.col("tiers.store")))

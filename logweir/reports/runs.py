@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import ceil_div, or_zero, percent, ratio, truncated_mean
+from logweir.functions.numbers import ceil_div, percent, ratio, truncated_mean
 from logweir.functions.text import folded
 from logweir.functions.times import DAY, MINUTE, SECOND, bucket_start, millis_between, plus_seconds, seconds_between
 from logweir.operators.hints import broadcast_if_small
@@ -94,7 +94,8 @@ def run_scorecard(logs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_comparison(logs: DataFrame, samples: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run that sent requests next to the previous such run of its type."""
-    inserts = landed_totals(run_rows(logs, runs), RUN).select("run_id", ratio("n_rows", "span_seconds").alias("insert_rate"))
+    landed = landed_totals(run_rows(logs, runs), RUN)
+    inserts = landed.select("run_id", ratio("n_rows", "span_seconds").alias("insert_rate"))
     # One row per load test, however much traffic each had.
     history = Window.partitionBy("test_type").orderBy("started_at", "run_id")
 
@@ -177,16 +178,16 @@ def required_consumer_rate(logs: DataFrame, runs: DataFrame, targets: Sequence[i
         .select("run_id", F.explode("rates").alias("rate"))
         .withColumn("target_seconds", F.explode(F.lit(list(targets))))
     )
-    tried = materialize(_try_rates(arrivals, in_time, trials))
+    tried, lower_bound = materialize(_try_rates(arrivals, in_time, trials)), F.col("needed")
     while True:
-        trials = tried.select("run_id", "target_seconds", F.col("required_rate").alias("rate"))
-        tried = materialize(_try_rates(arrivals, in_time, trials, F.col("rate")))
-        if tried.where(F.col("required_rate") > F.col("rate")).isEmpty():
-            return tried.drop("rate")
+        trials = tried.select("run_id", "target_seconds", lower_bound.alias("rate"))
+        tried, lower_bound = materialize(_try_rates(arrivals, in_time, trials)), F.greatest("rate", "needed")
+        if tried.where(F.col("needed") > F.col("rate")).isEmpty():
+            return tried.drop("needed").withColumnRenamed("rate", "required_rate")
 
 
-def _try_rates(arrivals: DataFrame, in_time: GroupOrder, trials: DataFrame, at_least: Column | int = 1) -> DataFrame:
-    """Per run and target, the peak backlog of its trials and the highest rate that they prove necessary."""
+def _try_rates(arrivals: DataFrame, in_time: GroupOrder, trials: DataFrame) -> DataFrame:
+    """Per run and target, the peak backlog of its trials and the highest rate that they prove `needed`."""
     # The backlog at a second has built up since the earlier second at which this slack was least.
     slack = F.col("before") - F.col("second").cast("decimal(12,0)") * F.col("rate")
     here = F.struct(slack.alias("slack"), "second", "before")
@@ -199,8 +200,8 @@ def _try_rates(arrivals: DataFrame, in_time: GroupOrder, trials: DataFrame, at_l
         .groupBy("run_id", "target_seconds")
         .agg(
             F.max(total).alias("n_rows"),
-            F.max(F.greatest(ceil_div(arrived, length + F.col("target_seconds")), F.lit(at_least))).alias("required_rate"),
-            F.greatest(or_zero(F.max(arrived - length * F.col("rate"))), F.lit(0)).alias("peak_backlog"),
             F.max("rate").alias("rate"),
+            F.greatest(F.max(arrived - length * F.col("rate")), F.lit(0)).alias("peak_backlog"),
+            F.max(ceil_div(arrived, length + F.col("target_seconds"))).alias("needed"),
         )
     )

@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,16 +62,27 @@ class Version:
         folders = self.folders
         if partitions is not None:
             values = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in values]
+            folders = [folder for folder in folders if _partition_of(folder)[0] in values]
         if commits is not None:
             names = set(map(_commit_name, commits))
             folders = [folder for folder in folders if folder.partition("/")[0] in names]
         return replace(self, folders=folders)
 
+    def select_exactly(self, partitions: Collection[tuple]) -> "Version":
+        """The part of this version in the given values of all partition columns."""
+        wanted = {tuple(map(str, values)) for values in partitions}
+        return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) in wanted])
+
     @property
     def partitions(self) -> set[str]:
         """The values of the first partition column, as text."""
-        return {_partition_of(folder) for folder in self.folders}
+        return {_partition_of(folder)[0] for folder in self.folders}
+
+    def holds_or_precedes_file(self) -> Column:
+        """Whether a scanned file is part of this version or was appended later. Later rewrites add no rows."""
+        folder = F.regexp_extract("_metadata.file_path", r".*/(commit=\d+/kind=.*)/", 1)
+        is_later_append = (folder >= _commit_name(self.number + 1)) & folder.contains("/kind=append")
+        return is_later_append | folder.isin(list(self.folders))
 
 
 class Staged(NamedTuple):
@@ -85,9 +96,8 @@ def _commit_name(number: int) -> str:
     return f"commit={number:010d}"
 
 
-def _partition_of(folder: str) -> str:
-    levels = folder.split("/")
-    return levels[2].partition("=")[2] if len(levels) > 2 else ""
+def _partition_of(folder: str) -> tuple[str, ...]:
+    return tuple(level.partition("=")[2] for level in folder.split("/")[2:])
 
 
 def retry_on_conflict(attempt: Callable[[], Result]) -> Result:
@@ -117,7 +127,12 @@ class Table:
 
     def latest(self) -> Version:
         commit = self._files.last_match(f"{self.path}/commit=*")
-        return self._version_at(commit) if commit else Version()
+        return self.version(int(commit.rpartition("=")[2]) if commit else 0)
+
+    def version(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        return Version(**self._files.read_json(f"{self.path}/{_commit_name(number)}/_version-{number}.json"))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version or of a part of one; by default, of the latest."""
@@ -148,14 +163,13 @@ class Table:
         )
 
     @property
-    def appended_files(self) -> str:
-        """The pattern to stream from. It leaves out rewrites, whose rows were delivered before."""
-        return f"{self.path}/commit=*/kind=append"
+    def all_files(self) -> str:
+        """A pattern for everything that was ever committed, replaced or not."""
+        return f"{self.path}/commit=*/kind=*"
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that later commits replaced. They may be deleted once older readers have finished."""
-        depth = 2 + len(self.partition_by)
-        written = self._leaf_folders(f"{self.path}/commit=*/kind=*", depth)
+        """Folders that later commits replaced. They may be deleted once no reader or stream is behind."""
+        written = self._leaf_folders(self.all_files, 2 + len(self.partition_by))
         return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self.latest().folders))]
 
     @contextmanager
@@ -229,16 +243,12 @@ class Table:
             return False
         self._files.write_json(f"{version.staged_at}/_version-{version.number}.json", asdict(version))
         self._files.rename(version.staged_at, target)
-        if self._version_at(target).staged_at == version.staged_at:
+        if self.version(version.number).staged_at == version.staged_at:
             return True
         # A rename that loses the race does not fail. It moves the folder inside the winner's.
         self._files.rename(f"{target}/{version.staged_at.rpartition('/')[2]}", version.staged_at)
         return False
 
-    def _version_at(self, commit: str) -> Version:
-        number = int(commit.rpartition("=")[2])
-        return Version(**self._files.read_json(f"{commit}/_version-{number}.json"))
-
     def _leaf_folders(self, pattern: str, depth: int) -> list[str]:
         pattern += "".join(f"/{column}=*" for column in self.partition_by)
         return ["/".join(path.split("/")[-depth:]) for path in self._files.glob(pattern)]

@@ -51,9 +51,8 @@ class Topic(Table):
         totals = routed.groupBy("partition_id").agg(F.count("*"), F.sum("size")).collect()
         if not totals:
             return
-        numbered = GroupOrder.sampled(routed, ["partition_id"], order).scan(
-            routed, sequence_number=rows_before(), broker_offset=sum_before("size")
-        )
+        in_partition = GroupOrder.sampled(routed, ["partition_id"], order, sum(count for _, count, _ in totals))
+        numbered = in_partition.scan(routed, sequence_number=rows_before(), broker_offset=sum_before("size"))
 
         def attempt() -> None:
             base = self.latest()

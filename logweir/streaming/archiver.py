@@ -9,7 +9,9 @@ from logweir.sources.table import BatchId
 from logweir.streaming.runner import start_stream
 
 
-def start_archiver(messages: DataFrame, archive: Archive, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_archiver(
+    messages: DataFrame, archive: Archive, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Archive each message once, poison included. A late one still goes to the window of its enqueue time."""
 
     def capture(rows: DataFrame, _: BatchId) -> None:

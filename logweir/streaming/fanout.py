@@ -13,7 +13,6 @@ from logweir.sources.positions import ARCHIVE_GROUP, MONITOR_GROUP, STORE_GROUP
 from logweir.streaming.archiver import start_archiver
 from logweir.streaming.consumer import Consumer
 from logweir.streaming.monitors import PartitionMonitor
-from logweir.streaming.runner import start_stream
 
 GROUPS = (STORE_GROUP, MONITOR_GROUP, ARCHIVE_GROUP)
 
@@ -31,7 +30,7 @@ class Fanout:
         """Start one of `GROUPS` where it left off."""
         checkpoint = f"{self.folder}/checkpoints/{group}"
         if group == STORE_GROUP:
-            return start_stream(messages, self.consumer.handle, checkpoint, interval)
+            return self.consumer.start(messages, checkpoint, interval)
         if group == MONITOR_GROUP:
             return self.monitor.start(messages, checkpoint, interval)
         if group == ARCHIVE_GROUP:

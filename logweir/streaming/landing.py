@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.times import DAY, bucket_number, millis_between, plus_seconds
 from logweir.operators.decoding import storable_records
 from logweir.operators.dedup import with_id_key
-from logweir.operators.hints import broadcast_if_small
+from logweir.operators.joins import salted_lookup
 from logweir.operators.ordered import GroupOrder, min_before
 from logweir.reports.latency import LATENCY_LIMIT_MS
 from logweir.schemas import INT, LONG, POSITION, STRING, TIMESTAMP, schema_of
@@ -33,11 +33,14 @@ class LandingWatch:
         self.matches = Table(spark, f"{path}/matches", MATCH)
         self.outcomes = Table(spark, f"{path}/outcomes", LANDING)
 
-    def start(self, messages: DataFrame, logs: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, logs: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         return start_stream(self.sightings_of(messages, logs), self.update, checkpoint, interval)
 
     def sightings_of(self, messages: DataFrame, logs: DataFrame) -> DataFrame:
-        enqueued = with_id_key(storable_records(messages)).select("id_key", F.col("enqueued_at").alias("seen_at"), *POSITION)
+        records = storable_records(messages)
+        enqueued = with_id_key(records).select("id_key", F.col("enqueued_at").alias("seen_at"), *POSITION)
         stored = with_id_key(logs).select("id_key", F.col("created_at").alias("seen_at"))
         both = enqueued.unionByName(stored, allowMissingColumns=True)
         return both.withColumn("period", bucket_number("seen_at", self.horizon_seconds))
@@ -47,8 +50,10 @@ class LandingWatch:
         fresh = seen.select(commits=range(base.notes.get("matched", 0) + 1, seen.number + 1))
         if not fresh.folders:
             return
-        nearby = self.sightings.read(seen.select({int(period) + step for period in fresh.partitions for step in (-1, 0, 1)}))
-        touched = nearby.join(broadcast_if_small(self.sightings.read(fresh).select("id_key")), "id_key", "left_semi")
+        periods = {int(period) + step for period in fresh.partitions for step in (-1, 0, 1)}
+        nearby = self.sightings.read(seen.select(periods))
+        fresh_ids = self.sightings.read(fresh).select("id_key").distinct()
+        touched = salted_lookup(nearby, fresh_ids, ["id_key"], ["seen_at", *POSITION], "left_semi")
         with self.matches.stage(self._match(touched, like=nearby)) as staged:
             self.matches.commit(staged, base, notes={"matched": seen.number})
 

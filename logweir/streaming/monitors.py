@@ -66,8 +66,8 @@ class Monitor(ABC):
 
     def update(self, rows: DataFrame, batch: BatchId) -> None:
         """Handle a projected micro-batch. The results catch up with the partial rows, also after a crash."""
-        partials = self.partials.append(self.summarise(rows).withColumn("period", self.period(self.partial_time)), batch)
-        base = self.results.latest()
+        summary = self.summarise(rows).withColumn("period", self.period(self.partial_time))
+        partials, base = self.partials.append(summary, batch), self.results.latest()
         unreported = partials.select(commits=range(base.notes.get("reported", 0) + 1, partials.number + 1))
         spill = (0, 1) if self.reach_seconds else (0,)
         affected = {int(period) + step for period in unreported.partitions for step in spill}
@@ -90,7 +90,13 @@ class ThroughputMonitor(Monitor):
     """
 
     partial_schema = schema_of(
-        bucket_start=TIMESTAMP, partition_id=LONG, word=LONG, bits=LONG, deliveries=LONG, body_bytes=LONG, last_sequence=LONG
+        bucket_start=TIMESTAMP,
+        partition_id=LONG,
+        word=LONG,
+        bits=LONG,
+        deliveries=LONG,
+        body_bytes=LONG,
+        last_sequence=LONG,
     )
     partial_time = result_time = "bucket_start"
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.jobs.publish import Publisher
+from logweir.operators.requests import bind_requests
 from logweir.schemas import REQUEST
 from logweir.streaming.runner import MAX_BATCH_FILES, read_stream, start_stream
 
@@ -17,5 +18,5 @@ def start_producer(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish the requests that arrive in a folder. Across restarts, no event is lost or published twice."""
-    stream = read_stream(spark, requests, REQUEST, max_files)
-    return start_stream(stream, Publisher(spark, topic).publish, checkpoint, interval)
+    bound = bind_requests(read_stream(spark, requests, REQUEST, checkpoint, max_files))
+    return start_stream(bound, Publisher(spark, topic).publish, checkpoint, interval)

@@ -1,8 +1,12 @@
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import SparkSession
 
 from logweir import build_session
-from logweir.operators import chains, joins, ordered
+from logweir.operators import chains, hints, joins, ordered
+from logweir.sources import messages, store
+from tests.odd_snapshot import OddTables, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -14,14 +18,40 @@ def spark() -> SparkSession:
         # No result may depend on the session's zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it would with its executor.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("odd"), OddTables(1).build())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="class")
+def everything_is_large() -> Iterator[None]:
+    """Send a few rows down the paths that are meant for billions: sliced, salted and never broadcast."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "SLICE_ROWS", 3)
+        patch.setattr(joins, "HOT_KEY_ROWS", 1)
+        patch.setattr(hints, "BROADCAST_BYTES", -1)
+        patch.setattr(chains, "STEPS_PER_BLOCK", 4)
+        patch.setattr(store, "MAX_BROADCAST_IDS", 0)
+        patch.setattr(messages, "MAX_BROADCAST_POSITIONS", 0)
+        yield
+
+
+@pytest.fixture
+def events(spark, tmp_path) -> store.EventStore:
+    return store.EventStore(spark, f"{tmp_path}/store")
+
+
 @pytest.fixture
-def everything_is_hot(monkeypatch) -> None:
-    """Make groups of a few rows take the paths that are meant for groups of billions."""
-    monkeypatch.setattr(ordered, "SLICE_ROWS", 3)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(chains, "STEPS_PER_BLOCK", 4)
+def quarantine(spark, tmp_path) -> messages.Quarantine:
+    return messages.Quarantine(spark, f"{tmp_path}/quarantine")

@@ -140,7 +140,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Compare the types and rows of the columns that `expected` has, in any order of rows."""
     assert [name for name in actual.column_names if name in expected.column_names] == expected.column_names
     actual = actual.select(expected.column_names)
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got!r:.600} instead of {wanted!r:.600}"

@@ -1,14 +1,48 @@
-"""Every ready-made query against its independent SQL version."""
+"""Every ready-made query against its independent SQL version, on three very different snapshots."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from logweir.plans.catalog import QUERIES, sql_version
 from tests.support import assert_same_rows, data_folder, database
 
-WITH_SQL = [name for name, query in QUERIES.items() if sql_version(query)]
+
+class SnapshotCase:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, folder) -> Iterator[dict[str, Future]]:
+        """The selected queries, run a few at a time: on tables this small, one alone leaves most cores idle."""
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_runs_and_matches_its_sql(self, name, results, folder):
+        result = results[name].result()
+        if sql := sql_version(QUERIES[name]):
+            assert_same_rows(result, database(folder).sql(sql).to_arrow_table())
+
+
+class TestRealisticTraffic(SnapshotCase):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls) -> str:
+        return data_folder("sf0.001")
+
+
+@pytest.mark.usefixtures("everything_is_large")
+class TestOddRowsWithEveryGroupSplit(SnapshotCase):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, odd_folder) -> str:
+        return odd_folder
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, name):
-    folder, query = data_folder("sf0.001"), QUERIES[name]
-    assert_same_rows(query(spark, folder).toArrow(), database(folder).sql(sql_version(query)).to_arrow_table())
+class TestEmptyTables(SnapshotCase):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, empty_folder) -> str:
+        return empty_folder
