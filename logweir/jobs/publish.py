@@ -70,9 +70,13 @@ class Publisher:
 
 
 def ingest_requests(spark: SparkSession, requests: str, topic: str, now: datetime | None = None) -> Publisher:
-    """Publish the Parquet table of requests at `requests` to the topic at `topic`."""
-    publisher = Publisher(spark, topic)
-    publisher.publish(bind_requests(spark.read.schema(REQUEST).parquet(requests)), now=now)
+    """Publish the Parquet table of requests at `requests` to the topic at `topic`.
+
+    The load is named after its request ids, so running it again writes only what a failure left out.
+    """
+    calls, publisher = spark.read.schema(REQUEST).parquet(requests), Publisher(spark, topic)
+    count, fingerprint = calls.agg(F.count("*"), F.bit_xor(F.xxhash64("request_id"))).first()
+    publisher.publish(bind_requests(calls), BatchId(f"load-{count}-{fingerprint}", 0), now)
     return publisher
 
 

@@ -112,7 +112,7 @@ def screen_messages(messages: DataFrame, now: datetime | None = None) -> DataFra
         .when(F.col("violation").isNotNull(), REJECTED)
         .otherwise(STORABLE)
     )
-    return check_constraints(decode_messages(messages, now)).withColumn("verdict", verdict)
+    return computed_once(check_constraints(decode_messages(messages, now)).withColumn("verdict", verdict), "verdict")
 
 
 def is_storable() -> Column:

@@ -32,6 +32,7 @@ HIGH = Threshold(limit_pct=70, window_minutes=5, cooldown_minutes=5)
 LOW = Threshold(limit_pct=30, window_minutes=10, cooldown_minutes=10)
 
 _MINUTE_OF_SERIES = ("resource", "metric", "minute_start")
+_SUMMATION_NOISE = 1e-11
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def resource_usage(readings: DataFrame, periods: DataFrame, busy_pct: float = HI
             F.count("*").alias("resources"),
             (F.sum("sum_pct") / F.sum("readings")).alias("avg_pct"),
             F.max("max_pct").alias("max_pct"),
-            F.count_if(F.col("sum_pct") / F.col("readings") > busy_pct).alias("busy_resources"),
+            F.count_if(_exceeds(F.col("sum_pct") / F.col("readings"), busy_pct)).alias("busy_resources"),
         )
     )
 
@@ -125,6 +126,11 @@ def run_resource_usage(readings: DataFrame, logs: DataFrame, runs: DataFrame) ->
     return resource_usage(readings, materialize(run_periods(logs, runs)))
 
 
+def _exceeds(mean: Column, limit: float) -> Column:
+    """Strictly above. A mean that equals the limit must not fire by the order in which it was summed."""
+    return mean > limit + _SUMMATION_NOISE
+
+
 def _windows(readings: DataFrame, high: Threshold, low: Threshold) -> DataFrame:
     """Each minute's mean, and both rules evaluated over the clock minutes that end with it.
 
@@ -136,7 +142,7 @@ def _windows(readings: DataFrame, high: Threshold, low: Threshold) -> DataFrame:
     def evaluate(rule: str, threshold: Threshold) -> Column:
         in_window = F.when(age < threshold.window_minutes, F.col("minute_avg"))
         mean = F.avg(in_window)
-        fires = mean > threshold.limit_pct if rule == "high" else mean < threshold.limit_pct
+        fires = _exceeds(mean, threshold.limit_pct) if rule == "high" else _exceeds(-mean, -threshold.limit_pct)
         minutes = F.count(in_window).cast("int")
         fields = {"rule": F.lit(rule), "window_avg": mean, "n_minutes": minutes, "fires": fires}
         return F.struct(*(value.alias(name) for name, value in fields.items())).alias(rule)

@@ -66,6 +66,13 @@ def test_twenty_thousand_messages_a_second_need_24_partitions(spark):
     assert (hour["partitions_needed"], hour["throughput_units"], hour["bound_by"]) == (24, 20, "messages")
 
 
+def test_a_mean_equal_to_the_limit_does_not_fire_by_floating_point_error(spark):
+    values = [70.2, 69.9, 69.9]
+    assert (values[0] + values[1] + values[2]) / 3 > 70
+    readings = frame(spark, METRIC_SAMPLE, [reading(second, pct) for second, pct in enumerate(values)]).coalesce(1)
+    assert rows_of(utilisation.sustained_threshold(readings), "is_high") == [(False,)]
+
+
 def test_twelve_high_minutes_alert_three_times(spark):
     alerts = utilisation.scaling_alerts(frame(spark, METRIC_SAMPLE, [reading(60 * n, 90) for n in range(12)]))
     assert rows_of(alerts, "alert_no", "minute_start") == [(1, at(0)), (2, at(300)), (3, at(600))]

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.jobs.end_to_end import StageCounts, requests_to_store
 from logweir.jobs.publish import Publisher, republish
 from logweir.operators import batching, requests, routing
 from logweir.plans.publishing import queries
@@ -148,6 +149,15 @@ def test_republishing_nothing_writes_nothing(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_the_whole_path_can_be_run_again(spark, tmp_path):
+    calls = [request(1, batch_of("a", "a", "z" * 1_048_577), "batch"), request(2, {"message": "m", "level": "x" * 51})]
+    frame(spark, REQUEST, calls).write.parquet(f"{tmp_path}/requests")
+    locations = [f"{tmp_path}/{name}" for name in ("requests", "topic", "store", "quarantine")]
+    counts = StageCounts(requests=2, accepted=4, oversize=1, published=3, quarantined=1, duplicates=0, stored=2)
+    assert requests_to_store(spark, *locations) == counts
+    assert requests_to_store(spark, *locations) == counts._replace(duplicates=2, stored=0)
+
+
 def test_a_redelivered_batch_completes_a_half_written_one(spark, tmp_path, monkeypatch):
     publisher, bound = Publisher(spark, f"{tmp_path}/topic"), bind(spark, request(1, batch_of("a", "b"), "batch"))
 
