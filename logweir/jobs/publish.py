@@ -1,5 +1,6 @@
 """Putting events on the topic, from API requests or from the store."""
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from logweir.session import cached, run_together
 from logweir.sources.table import BatchId, Table
 from logweir.sources.topic import Topic
 
+log = logging.getLogger(__name__)
+
 REQUEST_OUTCOME = schema_of(request_id=LONG, status=INT, accepted=LONG)
 
 UNSENT_EVENT = schema_of(
@@ -105,4 +108,5 @@ def republish(logs: DataFrame, topic: Topic, route_by_key: bool = False, now: da
     envelopes = encode_envelopes(with_flushes(logs.where(~skipped)), route_by_key, RowId="row_id")
     with cached(envelopes.select(*_ENVELOPE, "row_id")) as encoded:
         topic.send(encoded, ["row_id"], now)
+    log.info("%s", result)
     return result

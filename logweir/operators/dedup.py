@@ -7,7 +7,7 @@ than one row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions import ColumnOrName
@@ -16,6 +16,9 @@ from logweir.operators.joins import salted_lookup
 from logweir.schemas import ARRIVAL_ORDER, PAYLOAD, POSITION
 from logweir.sources.scratch import materialize
 
+# The most id hashes, of 8 bytes each, that are sent to every executor.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def once_per_message(deliveries: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The position and the given columns of each message, however often it was delivered."""
@@ -27,6 +30,24 @@ def with_id_key(rows: DataFrame) -> DataFrame:
     return rows if "id_key" in rows.columns else rows.withColumn("id_key", folded("event_id"))
 
 
+def id_hash() -> Column:
+    return F.xxhash64("id_key")
+
+
+def narrowed_to_ids(stored: DataFrame, records: DataFrame, count: int) -> DataFrame:
+    """`stored` without rows that cannot share an id with the `count` records, if those are few.
+
+    Their id hashes are then broadcast, so the store is scanned but only its matches are ever shuffled.
+    With more records, all of `stored` is returned and has to meet them in a shuffle join.
+    """
+    if count > MAX_BROADCAST_IDS:
+        return stored
+    if "id_hash" not in stored.columns:
+        stored = with_id_key(stored).withColumn("id_hash", id_hash())
+    hashes = with_id_key(records).select(id_hash().alias("id_hash"))
+    return stored.join(F.broadcast(hashes), "id_hash", "left_semi")
+
+
 def first_per_id(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The first record of each business id."""
     rank = F.row_number().over(Window.partitionBy("id_key").orderBy(*order))
@@ -66,7 +87,7 @@ def key_conflicts(records: DataFrame, stored: DataFrame) -> DataFrame:
     payload = F.struct(*PAYLOAD).alias("payload")
     incoming = with_id_key(materialize(once_per_message(records, "event_id", payload)))
     holders = (
-        with_id_key(stored)
+        with_id_key(narrowed_to_ids(stored, incoming, incoming.count()))
         .groupBy("id_key")
         .agg(F.count("*").alias("stored_rows"), F.min(F.struct("row_id", payload)).alias("oldest"))
     )

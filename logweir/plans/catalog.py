@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,25 +29,33 @@ QUERIES: dict[str, Query] = {
 _SHARED = Path(__file__).parent / "shared_sql"
 
 
-def sql_version(query: Query) -> str | None:
-    """One DuckDB statement with the result of `query`, or None where SQL cannot state it.
+class SqlVersion(NamedTuple):
+    """A DuckDB statement with a query's result, less the `omitted` columns whose values SQL cannot state."""
 
-    Columns that may differ between runs, such as surrogate ids, are left out. A file's `-- uses:` line
-    names the shared definitions that it reads; they are put before it as common table expressions.
-    """
+    statement: str
+    omitted: list[str]
+
+
+def sql_version(query: Query) -> SqlVersion | None:
+    """The SQL file beside `query`, if any, with the shared definitions that it `uses` put before it."""
     file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     if not file.exists():
         return None
-    statement = file.read_text(encoding="utf-8")
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in _definitions(statement).items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
+    text = file.read_text(encoding="utf-8")
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in _definitions(text).items())
+    return SqlVersion(f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text, _listed(text, "omits"))
 
 
-def _definitions(statement: str) -> dict[str, str]:
-    """The shared definitions that `statement` needs, each after those it needs itself."""
+def _definitions(text: str) -> dict[str, str]:
+    """The shared definitions that a statement needs, each after those it needs itself."""
     needed: dict[str, str] = {}
-    for line in re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE):
-        for name in line.split(", "):
-            text = (_SHARED / f"{name}.sql").read_text(encoding="utf-8")
-            needed |= _definitions(text) | {name: text}
+    for name in _listed(text, "uses"):
+        body = (_SHARED / f"{name}.sql").read_text(encoding="utf-8")
+        needed |= _definitions(body) | {name: body}
     return needed
+
+
+def _listed(text: str, label: str) -> list[str]:
+    """The names in a comment line such as `-- uses: a, b`."""
+    line = re.search(rf"^-- {label}: (.+)$", text, re.MULTILINE)
+    return line[1].split(", ") if line else []

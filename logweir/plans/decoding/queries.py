@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from logweir.jobs.summaries import StoredIdFilter
 from logweir.operators import dedup
 from logweir.operators.decoding import POISON, REJECTED, readable_records, screen_messages, storable_records
-from logweir.plans.snapshot import NOW, Snapshot
+from logweir.plans.snapshot import Snapshot
+from logweir.reports import delivery
 from logweir.schemas import PAYLOAD, POSITION, RECORD
 
 
 def _decoded(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return dedup.once_per_message(readable_records(Snapshot(spark, folder)["topic_messages"], NOW), *columns)
+    snapshot = Snapshot(spark, folder)
+    return dedup.once_per_message(readable_records(snapshot["topic_messages"], snapshot.now), *columns)
 
 
-def _quarantined(spark: SparkSession, folder: str, verdict: str) -> DataFrame:
+def _quarantined(spark: SparkSession, folder: str, *verdicts: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
-    quarantine = snapshot.quarantine()
-    quarantine.add(screen_messages(snapshot["topic_messages"], NOW).where(F.col("verdict") == verdict))
+    quarantine, screened = snapshot.quarantine(), screen_messages(snapshot["topic_messages"], snapshot.now)
+    quarantine.add(screened.where(F.col("verdict").isin(*verdicts)))
     return quarantine.read()
 
 
@@ -32,6 +34,11 @@ def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return rejected.select(*POSITION, F.col("reason").alias("violation"), "actual_length", "max_length", "violations")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine all unusable messages, and count them by hour and reason to show when a producer broke."""
+    return delivery.quarantine_summary(_quarantined(spark, folder, POISON, REJECTED))
+
+
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The record that each readable message decodes to."""
     return _decoded(spark, folder, "event_id", *PAYLOAD, "enqueued_at")
@@ -59,24 +66,25 @@ def attach_broker_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_within_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The surviving record of each id, and how often and in how many versions the id was sent."""
-    return dedup.survivors(storable_records(Snapshot(spark, folder)["topic_messages"], NOW))
+    snapshot = Snapshot(spark, folder)
+    return dedup.survivors(storable_records(snapshot["topic_messages"], snapshot.now))
 
 
 def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
     """The records that a load would insert: the first of each id that the store lacks."""
     snapshot = Snapshot(spark, folder)
-    records = storable_records(snapshot["topic_messages"], NOW)
+    records = storable_records(snapshot["topic_messages"], snapshot.now)
     return dedup.new_rows_only(records, snapshot["event_logs"]).select(*RECORD, "partition_id")
 
 
 def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The messages whose id is stored already, and whether they agree with the stored row."""
     snapshot = Snapshot(spark, folder)
-    return dedup.key_conflicts(storable_records(snapshot["topic_messages"], NOW), snapshot["event_logs"])
+    return dedup.key_conflicts(storable_records(snapshot["topic_messages"], snapshot.now), snapshot["event_logs"])
 
 
 def stored_id_prefilter(spark: SparkSession, folder: str) -> DataFrame:
     """Save a Bloom filter of the store, and tell from it which incoming ids might be stored."""
     snapshot = Snapshot(spark, folder)
     id_filter = StoredIdFilter(spark, f"{snapshot.work}/id_filter").rebuild(snapshot["event_logs"])
-    return id_filter.screen(storable_records(snapshot["topic_messages"], NOW))
+    return id_filter.screen(storable_records(snapshot["topic_messages"], snapshot.now))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.jobs.summaries import KeySketches
 from logweir.operators import lookups
-from logweir.plans.snapshot import NOW, Snapshot
+from logweir.plans.snapshot import Snapshot
 from logweir.reports import contents, duplicates
 from logweir.schemas import EVENT_LOG
 
@@ -46,7 +46,8 @@ def filter_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_recent(spark: SparkSession, folder: str) -> DataFrame:
     """All events of the last hour."""
-    return lookups.filter_recent(_logs(spark, folder), NOW, landed_only=True)
+    snapshot = Snapshot(spark, folder)
+    return lookups.filter_recent(snapshot["event_logs"], snapshot.now, landed_only=True)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.plans.snapshot import NOW, Snapshot
+from logweir.plans.snapshot import Snapshot
 from logweir.reports import consumers, delivery, topic, utilisation
 from logweir.reports.forecast import forecast_lag
 
@@ -55,7 +55,7 @@ def redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each consumer group is behind on each partition."""
     snapshot = Snapshot(spark, folder)
-    return consumers.consumer_group_lag(snapshot["topic_messages"], snapshot["consumer_batches"], NOW)
+    return consumers.consumer_group_lag(snapshot["topic_messages"], snapshot["consumer_batches"], snapshot.now)
 
 
 def consumer_scaling_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def batch_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_lag_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each consumer group's expected backlog, lag and time to drain over the next hour."""
     snapshot = Snapshot(spark, folder)
-    return forecast_lag(snapshot["event_logs"], snapshot["consumer_batches"], snapshot["metric_samples"], NOW)
+    return forecast_lag(snapshot["event_logs"], snapshot["consumer_batches"], snapshot["metric_samples"], snapshot.now)
 
 
 def sustained_threshold(spark: SparkSession, folder: str) -> DataFrame:

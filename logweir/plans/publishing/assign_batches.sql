@@ -1,3 +1,4 @@
+-- omits: correlation_id
 -- uses: accepted_events
 SELECT request_id, event_pos, api_instance, tick_start,
        place // 500 AS batch_no,

@@ -7,7 +7,8 @@ from logweir.functions.text import utf8_length
 from logweir.jobs.publish import ingest_requests, republish, with_flushes, with_request_origin
 from logweir.operators import batching, encoding, requests, routing
 from logweir.operators.decoding import decode_messages
-from logweir.plans.snapshot import NOW, Snapshot
+from logweir.plans.snapshot import Snapshot
+from logweir.reports.duplicates import client_retries
 from logweir.schemas import PAYLOAD
 from logweir.sources.topic import Topic
 
@@ -55,6 +56,11 @@ def stamp_events(spark: SparkSession, folder: str) -> DataFrame:
     return requests.stamp_events(accepted).select(*_EVENT, "event_id", "event_ts")
 
 
+def client_retry_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that a client sent again within a minute, whose events the store cannot tell from new ones."""
+    return client_retries(Snapshot(spark, folder)["ingest_requests"])
+
+
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The flush batch of each accepted event and its slot there."""
     return _flushed_events(spark, folder).select(*_EVENT, *batching.FLUSH, "slot", "batch_size", "correlation_id")
@@ -97,8 +103,8 @@ def route_round_robin(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_requests_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all requests, and return the events as read back from the topic."""
     snapshot = Snapshot(spark, folder)
-    publisher = ingest_requests(spark, snapshot.path("ingest_requests"), f"{snapshot.work}/topic", NOW)
-    published = with_request_origin(decode_messages(publisher.topic.messages(), NOW))
+    publisher = ingest_requests(spark, snapshot.path("ingest_requests"), f"{snapshot.work}/topic", snapshot.now)
+    published = with_request_origin(decode_messages(publisher.topic.messages(), snapshot.now))
     return published.select(*_EVENT, encoding.correlation_id().alias("correlation_id"), "event_id", *PAYLOAD)
 
 
@@ -106,8 +112,8 @@ def republish_stored_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the store's events again, and return each written message with what it decodes to."""
     snapshot = Snapshot(spark, folder)
     topic = Topic(spark, f"{snapshot.work}/topic")
-    republish(snapshot["event_logs"], topic, now=NOW)
-    return decode_messages(topic.messages(), NOW).select(
+    republish(snapshot["event_logs"], topic, now=snapshot.now)
+    return decode_messages(topic.messages(), snapshot.now).select(
         encoding.message_property("RowId").cast("long").alias("row_id"),
         encoding.correlation_id().alias("correlation_id"),
         "body",
@@ -120,7 +126,7 @@ def publish_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the store's events under their partition keys, and return what each partition received."""
     snapshot = Snapshot(spark, folder)
     topic = Topic(spark, f"{snapshot.work}/topic")
-    republish(snapshot["event_logs"], topic, route_by_key=True, now=NOW)
+    republish(snapshot["event_logs"], topic, route_by_key=True, now=snapshot.now)
     return topic.messages().groupBy("partition_id").agg(
         F.count("*").alias("messages"),
         F.count_distinct("broker_key").alias("broker_keys"),

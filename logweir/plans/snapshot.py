@@ -1,20 +1,24 @@
 """The tables of a snapshot, and scratch space for jobs that run on it."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir import schemas
+from logweir.functions.times import as_utc
 from logweir.session import prepare
 from logweir.sources.messages import Quarantine
 from logweir.sources.scratch import scratch_folder
 from logweir.sources.store import EventStore
 from logweir.streaming.replay import Replay
 
-# When the snapshot was taken, and where its consumer begins in a partition without a checkpoint.
+# When the snapshot was taken, unless the session says otherwise.
 NOW = datetime(2026, 2, 13, 12, tzinfo=UTC)
-INITIAL_START = datetime(2026, 2, 13, 10, tzinfo=UTC)
+NOW_SETTING = "spark.logweir.snapshot.time"
+
+# How far back a consumer begins where it has no checkpoint.
+INITIAL_BACKLOG = timedelta(hours=2)
 
 TABLES = {
     "ingest_requests": schemas.REQUEST,
@@ -34,6 +38,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
+        self.now = as_utc(datetime.fromisoformat(spark.conf.get(NOW_SETTING, NOW.isoformat())))
+        self.initial_start = self.now - INITIAL_BACKLOG
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -13,7 +13,7 @@ from logweir.operators import layout
 from logweir.operators.decoding import is_storable, screen_messages, storable_records
 from logweir.operators.dedup import with_id_key
 from logweir.operators.lookups import with_source_key
-from logweir.plans.snapshot import INITIAL_START, NOW, Snapshot
+from logweir.plans.snapshot import Snapshot
 from logweir.reports.delivery import compare_stores
 from logweir.reports.topic import retention_report
 from logweir.schemas import EVENT_LOG, PAYLOAD, POSITION, RECORD
@@ -30,7 +30,7 @@ DATABASE_SETTING = "spark.logweir.database.url"
 def _loaded_store(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = snapshot.empty_store()
-    load.load_messages(snapshot["topic_messages"], store, snapshot.quarantine(), NOW)
+    load.load_messages(snapshot["topic_messages"], store, snapshot.quarantine(), snapshot.now)
     return store.read()
 
 
@@ -60,7 +60,7 @@ def idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
     for _ in range(2):
-        load.load_messages(snapshot["topic_messages"], store, snapshot.quarantine(), NOW)
+        load.load_messages(snapshot["topic_messages"], store, snapshot.quarantine(), snapshot.now)
     prior_row_id = F.when(F.col("partition_id").isNull(), F.col("row_id"))
     return store.read().select("row_id", prior_row_id.alias("prior_row_id"), *RECORD, "created_at")
 
@@ -69,7 +69,7 @@ def staged_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the topic into the store day by day through staging tables, and return the inserted rows."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
-    load.merge_by_date(snapshot["topic_messages"], store, NOW)
+    load.merge_by_date(snapshot["topic_messages"], store, snapshot.now)
     inserted = store.read().where(F.col("partition_id").isNotNull())
     return inserted.select(utc_date("enqueued_at").alias("load_date"), *RECORD)
 
@@ -80,7 +80,7 @@ def concurrent_writers_append(spark: SparkSession, folder: str) -> DataFrame:
     store, messages = snapshot.store_copy(), snapshot["topic_messages"]
     is_even = F.pmod("partition_id", F.lit(2)) == 0
     shares = {"even": messages.where(is_even), "odd": messages.where(~is_even)}
-    load.append_concurrently(store, {writer: storable_records(share, NOW) for writer, share in shares.items()})
+    load.append_concurrently(store, {writer: storable_records(share, snapshot.now) for writer, share in shares.items()})
     added = F.when(F.col("partition_id").isNotNull(), F.struct("row_id", "enqueued_at", "sequence_number"))
     return (
         with_id_key(store.read())
@@ -96,7 +96,7 @@ def sql_table_bulk_write(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     table = SqlEventTable(spark, _database_url(snapshot))
     table.create_if_missing()
-    with cached(storable_records(snapshot["topic_messages"], NOW).select(*RECORD, "partition_id")) as records:
+    with cached(storable_records(snapshot["topic_messages"], snapshot.now).select(*RECORD, "partition_id")) as records:
         for _ in range(2):
             table.append_new(records)
     return with_source_key(table.read()).groupBy("source_key").agg(
@@ -112,8 +112,8 @@ def requests_to_store_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Take the requests all the way into an empty store, deliver the topic again, and return the store."""
     snapshot = Snapshot(spark, folder)
     topic, store, quarantine = Topic(spark, f"{snapshot.work}/topic"), snapshot.empty_store(), snapshot.quarantine()
-    requests_to_store(spark, snapshot.path("ingest_requests"), topic.path, store.path, quarantine.path, NOW)
-    load.load_messages(topic.messages(), store, quarantine, NOW)
+    requests_to_store(spark, snapshot.path("ingest_requests"), topic.path, store.path, quarantine.path, snapshot.now)
+    load.load_messages(topic.messages(), store, quarantine, snapshot.now)
     return store.read().select("event_id", *PAYLOAD)
 
 
@@ -124,8 +124,8 @@ def resume_from_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     store, _ = run_together(
         spark, snapshot.store_copy, lambda: positions.advance(saved_positions(snapshot["consumer_batches"]))
     )
-    messages = snapshot["topic_messages"]
-    return load.resume_from_positions(messages, positions, store, snapshot.quarantine(), INITIAL_START, NOW)
+    messages, quarantine = snapshot["topic_messages"], snapshot.quarantine()
+    return load.resume_from_positions(messages, positions, store, quarantine, snapshot.initial_start, snapshot.now)
 
 
 def restore_from_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ def restore_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     archive, rebuilt = Archive(spark, f"{snapshot.work}/archive"), snapshot.empty_store()
     archive.add(snapshot["topic_messages"])
-    load.restore_store(archive, rebuilt, snapshot.quarantine(), NOW)
+    load.restore_store(archive, rebuilt, snapshot.quarantine(), snapshot.now)
     return compare_stores(rebuilt.read(), snapshot["event_logs"])
 
 
@@ -141,9 +141,9 @@ def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the unusable messages, redrive them into the store, and return each one's outcome."""
     snapshot = Snapshot(spark, folder)
     quarantine = snapshot.quarantine()
-    unusable = screen_messages(snapshot["topic_messages"], NOW).where(~is_storable())
+    unusable = screen_messages(snapshot["topic_messages"], snapshot.now).where(~is_storable())
     store, _ = run_together(spark, snapshot.store_copy, lambda: quarantine.add(unusable))
-    maintenance.redrive(quarantine, store, NOW)
+    maintenance.redrive(quarantine, store, snapshot.now)
     return quarantine.read().select(*POSITION, "outcome", "repaired.*")
 
 
@@ -166,5 +166,5 @@ def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     topic = Topic(spark, f"{snapshot.work}/topic").import_messages(snapshot["topic_messages"])
     before = topic.messages()
-    maintenance.expire_messages(topic, NOW)
+    maintenance.expire_messages(topic, snapshot.now)
     return retention_report(before, topic.messages())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweir.jobs.reports import write_latency_report
 from logweir.jobs.rollup import LatencyRollup
 from logweir.operators.lookups import with_source_key
-from logweir.plans.snapshot import NOW, Snapshot
+from logweir.plans.snapshot import Snapshot
 from logweir.reports import latency, throughput
 
 _SOURCE = ("source_key",)
@@ -78,7 +78,8 @@ def enqueue_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's events, their span and rate, and how many are from the last hour."""
-    return throughput.ingest_by_source(_logs(spark, folder), NOW)
+    snapshot = Snapshot(spark, folder)
+    return throughput.ingest_by_source(snapshot["event_logs"], snapshot.now)
 
 
 def queue_depth(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,4 +89,5 @@ def queue_depth(spark: SparkSession, folder: str) -> DataFrame:
 
 def throughput_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Today's minutes, marked as surge, stall or normal against the four days before."""
-    return throughput.throughput_anomalies(_logs(spark, folder), NOW)
+    snapshot = Snapshot(spark, folder)
+    return throughput.throughput_anomalies(snapshot["event_logs"], snapshot.now)

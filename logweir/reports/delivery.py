@@ -7,7 +7,7 @@ from logweir.functions.numbers import or_zero
 from logweir.functions.text import folded
 from logweir.functions.times import HOUR, bucket_start, millis_between
 from logweir.operators.decoding import POISON, REJECTED, is_storable, screen_messages
-from logweir.operators.dedup import once_per_message, with_id_key
+from logweir.operators.dedup import narrowed_to_ids, once_per_message, with_id_key
 from logweir.operators.encoding import correlation_id
 from logweir.operators.hints import broadcast_if_small
 from logweir.operators.joins import salted_lookup, side_by_side
@@ -58,8 +58,9 @@ def correlation_trace(messages: DataFrame, logs: DataFrame) -> DataFrame:
     """For each producer flush, how many of its messages were unusable, have landed or are outstanding."""
     tagged = messages.withColumn("correlation_id", correlation_id()).where(F.col("correlation_id").isNotNull())
     traced = materialize(once_per_message(screen_messages(tagged), "correlation_id", "enqueued_at", _storable_id()))
+    landings = _landing_times(narrowed_to_ids(logs, traced, traced.count()))
     return (
-        salted_lookup(traced, _landing_times(logs), ["id_key"], POSITION)
+        salted_lookup(traced, landings, ["id_key"], POSITION)
         .groupBy("correlation_id")
         .agg(
             F.count("*").alias("messages"),
@@ -146,6 +147,15 @@ def redelivery_audit(messages: DataFrame, batches: DataFrame) -> DataFrame:
     return attempts.join(deliveries, reader, "left").fillna(0)
 
 
+def quarantine_summary(letters: DataFrame) -> DataFrame:
+    """Dead letters per enqueue hour and reason, with one to look at. A broken producer shows as a step."""
+    example = F.min(F.struct(*POSITION))
+    return letters.groupBy(bucket_start("enqueued_at", HOUR).alias("hour_start"), "verdict", "reason").agg(
+        F.count("*").alias("messages"),
+        *(example[column].alias(f"example_{column}") for column in POSITION),
+    )
+
+
 def partition_accounts(messages: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per partition, its distinct `messages` and how many of them a consumer stored, quarantined or dropped."""
     offered = (
@@ -168,6 +178,7 @@ def compare_stores(rebuilt: DataFrame, live: DataFrame) -> DataFrame:
     `rebuilt` has one row per id. Payloads are matched by grouping, not in the join by id, so an id that the
     live store holds very often stays spread out.
     """
+    live = narrowed_to_ids(live, rebuilt, rebuilt.count())
     payloads = (
         with_id_key(rebuilt)
         .select("id_key", *PAYLOAD, bucket_start("enqueued_at", HOUR).alias("hour_start"), F.lit(False).alias("live"))

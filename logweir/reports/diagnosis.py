@@ -40,6 +40,7 @@ def diagnose_runs(
     The path is examined from the client inward, because a tier that holds traffic back hides the limits of
     those behind it. Test types without `limits` of their own are held to the strictest. `conclusive` is
     false where the consumer fell behind without a clear cause, so that the busier tier had to be named.
+    Where the API failed and events waited as well, `next_bottleneck` is what fixing the API would expose.
     """
     sending = runs.select("run_id", F.col("started_at").alias("period_start"), sending_ends().alias("period_end"))
     landed = run_rows(logs, runs).groupBy("run_id")
@@ -51,31 +52,42 @@ def diagnose_runs(
         _workers(batches.where(F.col("consumer_group") == group), sending),
     )
     evidence = runs.join(measurements, "run_id", "left").fillna(0, subset=["requests", "landed_rows"])
-    return evidence.select("run_id", F.inline(F.array(_finding(limits))), *measurements.columns[1:])
+    return evidence.select("run_id", *_verdict(limits), *measurements.columns[1:])
 
 
-def _finding(limits: Mapping[str, Mapping[str, float]]) -> Column:
-    nothing_landed = F.col("landed_rows") == 0
-    behind = nothing_landed | (F.col("avg_lag_ms") > LATENCY_LIMIT_MS)
-    cold = F.col("early_workers") <= F.col("workers") * COLD_WORKER_SHARE
-    store, consumer = F.col("store_pct"), F.col("consumer_pct")
-    store_leads = store >= F.coalesce(consumer, F.lit(0))
+def _finding(applies: Column, bottleneck: str, reason: str, conclusive: bool = True) -> Column:
+    fields = {"bottleneck": bottleneck, "reason": reason, "conclusive": conclusive}
+    return F.when(applies, F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
+
+
+def _verdict(limits: Mapping[str, Mapping[str, float]]) -> list[Column]:
+    silent = (F.col("landed_rows") == 0) & (F.col("requests") == 0)
     idle = F.greatest(*(f"{tier}_pct" for tier in TIERS)) < IDLE_PCT
+    api_failed, downstream = _breaches(limits), _downstream_finding()
+    finding = F.coalesce(
+        _finding(silent, "too_little_load", "nothing was sent"),
+        _finding(api_failed, "api", "requests were slower or failed more often than allowed"),
+        downstream,
+        _finding(idle, "too_little_load", "everything kept up and no tier was half used"),
+        _finding(F.lit(True), "nothing", "everything kept up under load"),
+    )
+    named = [finding[name].alias(name) for name in ("bottleneck", "reason", "conclusive")]
+    return [*named, F.when(api_failed, downstream["bottleneck"]).alias("next_bottleneck")]
 
-    def finding(applies: Column, bottleneck: str, reason: str, conclusive: bool = True) -> Column:
-        fields = {"bottleneck": bottleneck, "reason": reason, "conclusive": conclusive}
-        return F.when(applies, F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
 
+def _downstream_finding() -> Column:
+    """Why events waited in the broker; null if they did not."""
+    waited = F.col("avg_lag_ms") > LATENCY_LIMIT_MS
+    cold = F.col("early_workers") <= F.col("workers") * COLD_WORKER_SHARE
+    store, consumer = F.col("store_pct"), F.col("consumer_pct")
+    store_leads = store >= F.coalesce(consumer, F.lit(0))
     return F.coalesce(
-        finding(nothing_landed & (F.col("requests") == 0), "too_little_load", "nothing was sent"),
-        finding(_breaches(limits), "api", "requests were slower or failed more often than allowed"),
-        finding(behind & store_leads & (store > HIGH.limit_pct), "store", "lag grew while the store was saturated"),
-        finding(behind & cold, "consumer_cold_scaling", "lag grew while workers were still being added"),
-        finding(behind & (consumer > HIGH.limit_pct), "consumer_cold_scaling", "lag grew with all workers busy"),
-        finding(behind & store_leads, "store", "events waited, and the store was the busier tier", False),
-        finding(behind, "consumer_cold_scaling", "events waited although the store had room", False),
-        finding(idle, "too_little_load", "everything kept up and no tier was half used"),
-        finding(F.lit(True), "nothing", "everything kept up under load"),
+        _finding(F.col("landed_rows") == 0, "consumer_cold_scaling", "no consumer has stored any event yet", False),
+        _finding(waited & store_leads & (store > HIGH.limit_pct), "store", "events waited on a saturated store"),
+        _finding(waited & cold, "consumer_cold_scaling", "events waited while workers were still being added"),
+        _finding(waited & (consumer > HIGH.limit_pct), "consumer_cold_scaling", "events waited on too few workers"),
+        _finding(waited & store_leads, "store", "events waited, and the store was the busier tier", False),
+        _finding(waited, "consumer_cold_scaling", "events waited although the store had room", False),
     )
 
 

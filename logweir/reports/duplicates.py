@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import or_zero
-from logweir.functions.times import millis_between
+from logweir.functions.times import millis_between, plus_seconds
 from logweir.operators.dedup import with_id_key
 from logweir.operators.joins import salted_lookup
+from logweir.operators.ordered import GroupOrder, max_before
+from logweir.operators.requests import bind_requests
 from logweir.schemas import PAYLOAD
+from logweir.sources.scratch import materialize
+
+RETRY_SECONDS = 60
 
 
 def duplicate_audit(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -61,3 +66,23 @@ def content_duplicates(logs: DataFrame) -> DataFrame:
             millis_between("original.created_at", "created_at").alias("delay_ms"),
         )
     )
+
+
+def client_retries(requests: DataFrame, within_seconds: int = RETRY_SECONDS) -> DataFrame:
+    """Requests that repeat the endpoint and body of one shortly before, and the events that this doubles.
+
+    Ids are given out per request, so these copies pass every duplicate check further down the path.
+    """
+    calls = requests.where(F.col("body").isNotNull()).withColumn("digest", F.unhex(F.sha2("body", 256)))
+    judged = materialize(bind_requests(calls).select("endpoint", "digest", "received_at", "request_id", "accepted"))
+    alike = GroupOrder.sampled(judged, ["endpoint", "digest"], [F.unix_micros("received_at"), "request_id"])
+    return (
+        alike.scan(judged, previous=max_before(F.struct("received_at", "request_id")))
+        .where(F.col("received_at") <= plus_seconds("previous.received_at", within_seconds))
+        .select(
+            "request_id",
+            F.col("previous.request_id").alias("previous_request_id"),
+            millis_between("previous.received_at", "received_at").alias("delay_ms"),
+            F.col("accepted").alias("doubled_events"),
+        )
+    )

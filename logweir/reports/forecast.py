@@ -1,4 +1,4 @@
-"""Where each consumer group's backlog is heading."""
+"""Where each consumer group's backlog is heading if the present rates hold."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -22,7 +22,7 @@ def forecast_lag(
     batches: DataFrame,
     readings: DataFrame,
     now: datetime,
-    window: timedelta = timedelta(minutes=15),
+    window: timedelta = timedelta(minutes=10),
     horizons: Sequence[int] = HORIZON_MINUTES,
     store_group: str = STORE_GROUP,
 ) -> DataFrame:
@@ -30,76 +30,64 @@ def forecast_lag(
 
     The backlog is treated as a fluid, with all rates measured in the `window` before `now`; nothing later is
     looked at. It fills at the `arrival_rate` at which the topic's known heads advance. It empties at the
-    `service_rate`: what the active `workers` manage while busy, but no more than today's throughput scaled
-    to full utilisation of the tiers that the group depends on. A group without workers is "stalled".
+    `service_rate`: the group's throughput, plus what its `workers` could do in their idle time, as far as the
+    tiers it depends on have headroom. A burst that has not begun cannot be foreseen.
 
-    `drain_seconds` is null for a backlog that will not drain. For the storing group, `best_drain_seconds`
-    tells how long it would take at the best minute's insert rate that the store has ever shown.
+    Part of the backlog is `stranded` on partitions that no worker has read although messages were waiting.
+    That part only grows, and `drain_seconds` is about the rest. For the storing group, `best_drain_seconds`
+    tells how long all of it would take at the best minute's insert rate that the store has shown.
     """
     end, start, seconds = instant(now), instant(now - window), window.total_seconds()
-    progress = materialize(_progress(batches, start, end))
-    partitions = progress.groupBy("partition_id").agg(
-        F.min("origin").alias("origin"), F.max("head").alias("head"), F.max("earlier_head").alias("earlier_head")
-    )
-    topic = partitions.agg(
-        F.struct(
-            F.sum(F.col("head") - F.col("origin")).alias("size"),
-            (F.sum(F.col("head") - F.coalesce("earlier_head", "origin")) / seconds).alias("rate"),
-        )
-    )
-    consumed = (
-        progress.drop("origin")
-        .join(partitions.select("partition_id", "origin"), "partition_id")
-        .groupBy("consumer_group")
-        .agg(or_zero(F.sum(F.col("position") - F.col("origin"))).alias("consumed"))
-    )
     insert_rates = throughput_buckets(logs.where(F.col("created_at") <= end), seconds=MINUTE)
-    best_minute = insert_rates.agg(F.max("events_per_sec"))
-
     stores = F.col("consumer_group") == store_group
-    utilisation = F.greatest("tiers.consumer", F.when(stores, F.col("tiers.store")))
-    ceiling = ratio(F.col("done") / seconds * 100, "utilisation_pct")
+    throughput = or_zero("done") / seconds
+    unused = F.greatest(F.col("workers") * ratio("done", "busy_seconds") - throughput, F.lit(0))
+    headroom = F.greatest(1 - or_zero("utilisation_pct") / 100, F.lit(0))
     state = (
-        consumed.join(_recent_work(batches, start, end), "consumer_group", "left")
-        .withColumns({"topic": topic.scalar(), "tiers": _tier_utilisation(readings, start, end).scalar()})
-        .withColumns({"workers": or_zero("workers"), "utilisation_pct": utilisation})
-        .select(
-            "consumer_group",
-            "workers",
-            "utilisation_pct",
-            (F.col("topic.size") - F.col("consumed")).alias("backlog_now"),
-            F.col("topic.rate").alias("arrival_rate"),
-            or_zero(F.least(F.col("workers") * ratio("done", "busy_seconds"), ceiling)).alias("service_rate"),
-            F.when(stores, best_minute.scalar()).alias("best_rate"),
-        )
+        _backlogs(batches, start, end, seconds)
+        .join(_recent_work(batches, start, end), "consumer_group", "left")
+        .withColumn("tiers", _tier_utilisation(readings, start, end).scalar())
+        .withColumn("utilisation_pct", F.greatest("tiers.consumer", F.when(stores, F.col("tiers.store"))))
+        .withColumn("best_rate", F.when(stores, insert_rates.agg(F.max("events_per_sec")).scalar()))
+        .withColumns({"workers": or_zero("workers"), "service_rate": throughput + unused * headroom})
     )
     return _project(state, horizons)
 
 
 def _project(state: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    backlog, arrivals = F.col("backlog"), F.col("arrival_rate")
-    growth = (arrivals - F.col("service_rate")) * F.col("horizon_minutes") * MINUTE
+    backlog, attended, stranded = F.col("backlog"), F.col("attended"), F.col("stranded")
+    arrivals, net_rate = F.col("arrival_rate"), F.col("service_rate") - F.col("attended_rate")
+
+    def at_horizon(size: Column, growth: Column) -> Column:
+        return F.greatest(F.round(size + growth * F.col("horizon_minutes") * MINUTE).cast("long"), F.lit(0))
 
-    def drained_after(rate: str) -> Column:
-        return F.when(backlog == 0, 0.0).when(F.col(rate) > arrivals, backlog / (F.col(rate) - arrivals))
+    def emptied_after(size: Column, rate: Column) -> Column:
+        return F.when((backlog == 0) & rate.isNotNull(), 0.0).when(rate > 0, size / rate)
 
+    parts = {
+        "attended": at_horizon(attended, -net_rate),
+        "stranded": at_horizon(backlog - attended, arrivals - F.col("attended_rate")),
+    }
     outlook = (
         F.when(backlog == 0, "caught_up")
         .when(F.col("workers") == 0, "stalled")
-        .when(F.col("service_rate") > arrivals, "draining")
-        .otherwise("falling_behind")
+        .when((attended > 0) & (net_rate <= 0), "falling_behind")
+        .when(stranded > 0, "partly_stalled")
+        .otherwise("draining")
     )
     return (
         state.withColumn("horizon_minutes", F.explode(F.lit(list(horizons))))
-        .withColumn("backlog", F.greatest(F.round(F.col("backlog_now") + growth).cast("long"), F.lit(0)))
+        .withColumns(parts)
+        .withColumn("backlog", attended + stranded)
         .select(
             "consumer_group",
             "horizon_minutes",
             outlook.alias("outlook"),
             "backlog",
-            F.when(backlog == 0, 0.0).otherwise(ratio(backlog, arrivals)).alias("lag_seconds"),
-            drained_after("service_rate").alias("drain_seconds"),
-            F.when(F.col("best_rate").isNotNull(), drained_after("best_rate")).alias("best_drain_seconds"),
+            "stranded",
+            emptied_after(backlog, arrivals).alias("lag_seconds"),
+            emptied_after(attended, net_rate).alias("drain_seconds"),
+            emptied_after(backlog, F.col("best_rate") - arrivals).alias("best_drain_seconds"),
             "arrival_rate",
             "service_rate",
             "workers",
@@ -112,18 +100,43 @@ def _is_saved(by: Column) -> Column:
     return F.col("checkpointed") & (F.coalesce("finished_at", "started_at") <= by)
 
 
-def _progress(batches: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Per group and partition: where it began, its saved position, and the furthest it saw by both times."""
+def _backlogs(batches: DataFrame, start: Column, end: Column, seconds: float) -> DataFrame:
+    """Each group's backlog and arrival rate, in all partitions and in those that it attends to.
+
+    A partition's head is the furthest that any group has seen of it.
+    """
     last = F.col("last_sequence")
-    return (
+    progress = materialize(
         batches.where((F.col("started_at") <= end) & (batch_size() > 0))
         .groupBy("consumer_group", "partition_id")
         .agg(
             (F.min("first_sequence") - 1).alias("origin"),
-            F.max(F.when(_is_saved(end), last)).alias("position"),
             F.max(last).alias("head"),
             F.max(F.when(F.col("started_at") <= start, last)).alias("earlier_head"),
+            F.max(F.when(_is_saved(end), last)).alias("position"),
+            F.max(F.when(_is_saved(start), last)).alias("earlier_position"),
+        )
+    )
+    partitions = progress.groupBy("partition_id").agg(
+        F.min("origin").alias("origin"), F.max("head").alias("head"), F.max("earlier_head").alias("earlier_head")
+    )
+    head, earlier_head, position, earlier_position = (
+        or_zero(F.col(mark) - F.col("origin")) for mark in ("head", "earlier_head", "position", "earlier_position")
+    )
+    topic = partitions.agg(F.struct(F.sum(head).alias("size"), F.sum(head - earlier_head).alias("arrived")))
+    is_attended = (position > earlier_position) | (earlier_position >= earlier_head)
+    return (
+        progress.drop("origin", "head", "earlier_head")
+        .join(partitions, "partition_id")
+        .groupBy("consumer_group")
+        .agg(
+            F.sum(position).alias("consumed"),
+            or_zero(F.sum(F.when(is_attended, head - position))).alias("attended"),
+            (or_zero(F.sum(F.when(is_attended, head - earlier_head))) / seconds).alias("attended_rate"),
         )
+        .withColumn("topic", topic.scalar())
+        .withColumn("backlog", F.col("topic.size") - F.col("consumed"))
+        .withColumn("arrival_rate", F.col("topic.arrived") / seconds)
     )
 
 

@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.constraints import LENGTH_LIMITS
-from logweir.operators.dedup import new_rows_only
+from logweir.operators.dedup import new_rows_only, with_id_key
 from logweir.schemas import RECORD
 from logweir.session import cached
 from logweir.sources.store import AppendResult
 
 MAX_WRITE_ATTEMPTS = 10
 
+# Roughly how many stored ids can be read in the time it takes to stage one and look it up.
+_READS_PER_LOOKUP = 10
+
+# Lower-casing can double a text's length.
+_ID_KEY_WIDTH = 2 * LENGTH_LIMITS["event_id"]
+
 # The SQL standard's state for a violated unique constraint.
 _UNIQUE_VIOLATION = "23505"
 
-# `id_key` is the folded id, so uniqueness does not depend on the database's collation. Lower-casing can
-# double a text's length. `load_id` names the write that inserted a row.
+# `id_key` is the folded id, so uniqueness does not depend on the database's collation.
+# `load_id` names the write that inserted a row.
 _CREATE_TABLE = """
 CREATE TABLE "{table}" (
     "row_id" BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY,
@@ -39,6 +45,10 @@ CREATE TABLE "{table}" (
 )
 """
 
+_STAGED_AND_STORED = """(
+SELECT known."row_id", known."id_key" FROM "{staging}" batch JOIN "{table}" known ON known."id_key" = batch."id_key"
+) matches"""
+
 
 class SqlEventTable:
     """The table `name` in the database at `url`, reached over at most `connections` connections at a time.
@@ -67,17 +77,15 @@ class SqlEventTable:
 
     def create_if_missing(self) -> None:
         with self._connection() as connection:
-            if not connection.getMetaData().getTables(None, connection.getSchema(), self.name, None).next():
-                widths = {**LENGTH_LIMITS, "id_key": 2 * LENGTH_LIMITS["event_id"]}
-                statement = _CREATE_TABLE.format(table=self.name, long_text=self.long_text, **widths)
-                connection.createStatement().executeUpdate(statement)
+            exists = connection.getMetaData().getTables(None, connection.getSchema(), self.name, None).next()
+        if not exists:
+            widths = {**LENGTH_LIMITS, "id_key": _ID_KEY_WIDTH}
+            self._execute(_CREATE_TABLE.format(table=self.name, long_text=self.long_text, **widths))
 
     def read(self, after_row_id: int = 0) -> DataFrame:
         """The rows above a row id, read in parallel by ranges of it."""
-        last = max(self._last_row_id(), after_row_id)
-        ranges = {"partitionColumn": "row_id", "lowerBound": after_row_id, "upperBound": last + 1}
-        reader = self.spark.read.format("jdbc").options(**self._options(), **ranges, fetchsize=self.batch_rows)
-        return reader.load().where(F.col("row_id") > after_row_id)
+        rows = self._read_in_ranges(f'"{self.name}"', after_row_id, self._last_row_id())
+        return rows.where(F.col("row_id") > after_row_id)
 
     def append_new(self, records: DataFrame, count: int | None = None) -> AppendResult:
         """Insert the first record of each id that the table lacks, and count the others as duplicates.
@@ -92,7 +100,8 @@ class SqlEventTable:
         before, load_id = self._last_row_id(), uuid.uuid4().int >> 65
         for attempts_left in reversed(range(MAX_WRITE_ATTEMPTS)):
             try:
-                self._insert(new_rows_only(records, self.read()).withColumn("load_id", F.lit(load_id)))
+                with self._stored_ids(records, count) as stored:
+                    self._insert(new_rows_only(records, stored).withColumn("load_id", F.lit(load_id)))
                 break
             except Py4JJavaError as error:
                 if not attempts_left or not self._is_key_conflict(error):
@@ -100,6 +109,25 @@ class SqlEventTable:
         inserted = self.read(before).where(F.col("load_id") == load_id).count()
         return AppendResult(inserted, count - inserted)
 
+    @contextmanager
+    def _stored_ids(self, records: DataFrame, count: int) -> Iterator[DataFrame]:
+        """Stored ids that include all those of the `count` records.
+
+        A bulk load reads every id. A batch that is small next to the table sends its own ids to a staging
+        table instead, and lets the database look them up in its index.
+        """
+        last = self._last_row_id()
+        if last <= count * _READS_PER_LOOKUP:
+            yield self.read()
+            return
+        staging = f"{self.name}_ids_{uuid.uuid4().hex}"
+        self._execute(f'CREATE TABLE "{staging}" ("id_key" VARCHAR({_ID_KEY_WIDTH}) NOT NULL)')
+        try:
+            self._write(with_id_key(records).select("id_key").distinct(), staging)
+            yield self._read_in_ranges(_STAGED_AND_STORED.format(staging=staging, table=self.name), 0, last)
+        finally:
+            self._execute(f'DROP TABLE "{staging}"')
+
     def _insert(self, rows: DataFrame) -> None:
         # Spark binds a null string as long text, which some databases refuse for a bounded column.
         has_key = F.col("partition_key").isNotNull()
@@ -107,8 +135,21 @@ class SqlEventTable:
             # Counting also ends all reads of the table, whose locks the inserts would wait for.
             if new.count() == 0:
                 return
-            for part in (new.where(has_key), new.where(~has_key).drop("partition_key")):
-                part.write.format("jdbc").options(**self._options(), batchsize=self.batch_rows).mode("append").save()
+            self._write(new.where(has_key), self.name)
+            self._write(new.where(~has_key).drop("partition_key"), self.name)
+
+    def _write(self, rows: DataFrame, table: str) -> None:
+        writer = rows.write.format("jdbc").mode("append")
+        writer.options(**self._options(), dbtable=f'"{table}"', batchsize=self.batch_rows).save()
+
+    def _read_in_ranges(self, relation: str, first: int, last: int) -> DataFrame:
+        ranges = {"partitionColumn": "row_id", "lowerBound": first, "upperBound": max(first, last) + 1}
+        reader = self.spark.read.format("jdbc")
+        return reader.options(**self._options(), **ranges, dbtable=relation, fetchsize=self.batch_rows).load()
+
+    def _execute(self, statement: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def _is_key_conflict(self, error: Py4JJavaError) -> bool:
         sql_error = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
@@ -126,7 +167,7 @@ class SqlEventTable:
             return result.getLong(1)
 
     def _options(self) -> dict[str, Any]:
-        return {**self.properties, "url": self.url, "dbtable": f'"{self.name}"', "numPartitions": self.connections}
+        return {**self.properties, "url": self.url, "numPartitions": self.connections}
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:

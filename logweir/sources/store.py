@@ -3,12 +3,12 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.text import folded
 from logweir.functions.times import utc_date
-from logweir.operators.dedup import first_per_id, new_rows_only
+from logweir.operators.dedup import first_per_id, id_hash, narrowed_to_ids, new_rows_only, with_id_key
 from logweir.operators.hints import estimated_bytes
 from logweir.operators.layout import assign_store_columns
 from logweir.schemas import DATE, EVENT_LOG, LONG, RECORD, STRING, schema_of
@@ -17,9 +17,6 @@ from logweir.sources.table import Table, Version, retry_on_conflict
 # Besides the event: the topic partition it came from, and three derived columns that make lookups cheap.
 STORED_EVENT = schema_of(EVENT_LOG, partition_id=LONG, source_key=STRING, id_hash=LONG, event_date=DATE)
 
-# The most id hashes, of 8 bytes each, that an append sends to every executor.
-MAX_BROADCAST_IDS = 4_000_000
-
 # From this size on, it pays to search the narrow hash column before reading any id.
 HASH_SEARCH_BYTES = 1 << 30
 
@@ -73,23 +70,22 @@ class EventStore(Table):
     def possible_matches(self, records: DataFrame, count: int, version: Version) -> DataFrame:
         """Stored rows that include all those sharing an id with one of the `count` records.
 
-        A micro-batch is small enough to broadcast its id hashes, and the store is then scanned but never
-        shuffled. A bulk load gets the whole store and meets it in a shuffle join.
+        In a large store, a micro-batch first scans the hash column alone to find the commits that hold any
+        of its ids. Copies mostly repeat recent events, so few ids are ever read.
         """
         stored = self.scan(version)
-        if count > MAX_BROADCAST_IDS:
-            return stored
-        hashes = F.broadcast(records.select(_id_hash().alias("id_hash")).distinct())
-        if estimated_bytes(stored) > HASH_SEARCH_BYTES:
-            hits = stored.join(hashes, "id_hash", "left_semi").agg(F.collect_set("commit")).first()[0]
-            stored = self.scan(version.select(commits=hits))
-        return stored.join(hashes, "id_hash", "left_semi")
+        matches = narrowed_to_ids(stored, records, count)
+        if matches is stored or estimated_bytes(stored) <= HASH_SEARCH_BYTES:
+            return matches
+        commits = matches.agg(F.collect_set("commit")).first()[0]
+        return narrowed_to_ids(self.scan(version.select(commits=commits)), records, count)
 
     def _insert(self, rows: DataFrame, base: Version) -> tuple[int, Version]:
-        derived = {"source_key": folded("source"), "id_hash": _id_hash(), "event_date": utc_date("event_ts")}
+        derived = {"source_key": folded("source"), "id_hash": id_hash(), "event_date": utc_date("event_ts")}
+        rows = with_id_key(rows).withColumns(derived)
         # Observed in the writing stage, where Spark counts each task once even if it is retried.
         written = Observation()
-        rows = rows.withColumns(derived).observe(written, F.count("*").alias("rows"), F.max("row_id").alias("last"))
+        rows = rows.observe(written, F.count("*").alias("rows"), F.max("row_id").alias("last"))
         with self.stage(rows) as staged:
             if not staged.folders:
                 return 0, base
@@ -97,9 +93,5 @@ class EventStore(Table):
             return written.get["rows"], self.commit(staged, base, notes=notes)
 
 
-def _id_hash() -> Column:
-    return F.xxhash64(folded("event_id"))
-
-
 def _last_row_id(version: Version) -> int:
     return version.notes.get("last_row_id", 0)

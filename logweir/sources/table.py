@@ -120,14 +120,21 @@ class Table:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self._files = FileSystem(spark, path)
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether a write to this table has at least begun."""
         return self._files.last_match(f"{self.path}/{{commit=,_staging-}}*") is not None
 
     def latest(self) -> Version:
-        commit = self._files.last_match(f"{self.path}/commit=*")
-        return self.version(int(commit.rpartition("=")[2]) if commit else 0)
+        """The current version. Commits are numbered without gaps, so the history is listed only once."""
+        number = self._last_seen
+        if number == 0 and (commit := self._files.last_match(f"{self.path}/commit=*")):
+            number = int(commit.rpartition("=")[2])
+        while self._files.exists(f"{self.path}/{_commit_name(number + 1)}"):
+            number += 1
+        self._last_seen = number
+        return self.version(number)
 
     def version(self, number: int) -> Version:
         if number == 0:
@@ -139,7 +146,7 @@ class Table:
         return self.scan(version).select(*self.schema.names)
 
     def scan(self, version: Version | None = None) -> DataFrame:
-        """Like `read`, but rows that come from files keep their `commit` and Spark's `_metadata`."""
+        """Like `read`, but rows that come from files keep the number of their `commit`."""
         return self._scan(self.path, (version or self.latest()).folders)
 
     def empty(self) -> DataFrame:
@@ -151,16 +158,12 @@ class Table:
         return self._scan(staged.path, staged.folders).select(*self.schema.names)
 
     def file_counts(self, version: Version | None = None) -> DataFrame:
-        """The number of `files` and their `size_bytes` in each partition."""
-        version = version or self.latest()
-        file = F.col("_metadata") if version.folders else F.lit(None).cast("struct<file_path:string,file_size:bigint>")
-        return (
-            self.scan(version)
-            .select(*self.partition_by, file["file_path"], file["file_size"].alias("size"))
-            .distinct()
-            .groupBy(*self.partition_by)
-            .agg(F.count("*").alias("files"), F.sum("size").alias("size_bytes"))
-        )
+        """The number of `files` and their `size_bytes` in each partition. No file is opened."""
+        folders = [f"{self.path}/{folder}" for folder in (version or self.latest()).folders]
+        reader = self.spark.read.format("binaryFile").option("basePath", self.path)
+        files = reader.load(folders) if folders else self.empty().withColumn("length", F.lit(0))
+        partition = (F.col(name).cast(self.schema[name].dataType) for name in self.partition_by)
+        return files.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
 
     @property
     def all_files(self) -> str:

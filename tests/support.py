@@ -137,9 +137,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Compare the types and rows of the columns that `expected` has, in any order of rows."""
-    assert [name for name in actual.column_names if name in expected.column_names] == expected.column_names
-    actual = actual.select(expected.column_names)
+    """Compare names, types and rows, in any order of rows."""
+    assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -116,6 +116,7 @@ def test_each_planted_bottleneck_is_named(spark):
     tables = zip(schemas, (tests, samples, logs, batches, readings))
     findings = diagnose_runs(*(frame(spark, schema, rows) for schema, rows in tables)).where("conclusive")
     assert dict(rows_of(findings, "run_id", "bottleneck")) == {"silent": "too_little_load", **{n: n for n in scenarios}}
+    assert rows_of(findings.dropna(subset="next_bottleneck"), "run_id", "next_bottleneck") == [("api", "store")]
 
 
 def test_the_forecast_matches_the_held_out_future(spark):
@@ -145,3 +146,18 @@ def test_the_forecast_matches_the_held_out_future(spark):
     drained_at = next(second for second in range(now, end, 10) if backlog["restarted", second] <= 100)
     assert today["restarted"].drain_seconds == pytest.approx(drained_at - now, abs=15)
     assert today["slow"].drain_seconds is None
+
+
+def test_backlog_on_an_unread_partition_is_not_expected_to_drain(spark):
+    readers = [("logs-consumer", 0), ("archive-consumer", 0), ("archive-consumer", 1)]
+    history = [
+        attempt(0, 60 * minute, 60 * minute + 59, 60 * minute, consumer_group=group, partition_id=partition)
+        for minute in range(20)
+        for group, partition in readers
+    ]
+    tables = frame(spark, EVENT_LOG, []), frame(spark, CONSUMER_BATCH, history), frame(spark, METRIC_SAMPLE, [])
+    forecast = forecast_lag(*tables, at(1190), horizons=[10])
+    assert rows_of(forecast, "consumer_group", "outlook", "backlog", "stranded") == [
+        ("archive-consumer", "caught_up", 0, 0),
+        ("logs-consumer", "partly_stalled", 1800, 1800),
+    ]

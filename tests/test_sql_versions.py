@@ -23,7 +23,7 @@ class SnapshotCase:
     def test_query_runs_and_matches_its_sql(self, name, results, folder):
         result = results[name].result()
         if sql := sql_version(QUERIES[name]):
-            assert_same_rows(result, database(folder).sql(sql).to_arrow_table())
+            assert_same_rows(result.drop_columns(sql.omitted), database(folder).sql(sql.statement).to_arrow_table())
 
 
 class TestRealisticTraffic(SnapshotCase):

@@ -254,6 +254,13 @@ class TestSqlTable:
         stored = rows_of(table.read(), "event_id", "message", "partition_key", "event_ts")
         assert stored == [("a", long["message"], None, at(0.000001)), ("b", "", "", NOW)]
 
+    def test_a_small_batch_is_looked_up_in_the_index(self, spark, table):
+        table.append_new(records(spark, *(f"e{n}" for n in range(100))))
+        with table._stored_ids(records(spark, "E7", "new"), 2) as stored:
+            assert rows_of(stored, "id_key") == [("e7",)]
+        assert table.append_new(records(spark, "E7", "new"))[:2] == (1, 1)
+        assert spark.read.jdbc(table.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").count() == 1
+
     def test_a_key_conflict_costs_only_its_own_row(self, spark, table, monkeypatch):
         rival, insert = SqlEventTable(spark, table.url), table._insert
 
