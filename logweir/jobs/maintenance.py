@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,7 +50,7 @@ def migrate_store(target: EventStore, first: DataFrame, *others: DataFrame) -> M
     return MigrationResult(audit.total_rows, audit.repeated_ids)
 
 
-def compact_store(store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES) -> list[date]:
+def compact_store(store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """`compact` the store into files sorted by source and time, and return the rewritten dates."""
     return [day for (day,) in compact(store, ["source_key", "event_ts"], target_file_bytes)]
 
@@ -65,8 +65,9 @@ def compact(table: Table, sort_by: Sequence[str] = (), target_file_bytes: int =
         raise ValueError(f"{table.path} has no partitions to compact")
     base, keys = table.latest(), list(table.partition_by)
     plan, total_files = {}, 0
-    # One row per partition folder.
-    for *partition, files, size in sorted(table.file_counts(base).collect()):
+    # One row per partition. Its values stay text, because an event's date can lie outside Python's range.
+    counts = table.file_counts(base).withColumns({key: F.col(key).cast("string") for key in keys})
+    for *partition, files, size in sorted(counts.collect()):
         wanted = math.ceil(size / target_file_bytes)
         if files >= 2 * wanted:
             plan[tuple(partition)] = dict(zip(keys, partition), _first_file=total_files, _files=wanted)
@@ -76,6 +77,7 @@ def compact(table: Table, sort_by: Sequence[str] = (), target_file_bytes: int =
 
     fragmented = base.select_exactly(plan)
     old_rows, layout = table.read(fragmented), table.spark.createDataFrame(pa.Table.from_pylist(list(plan.values())))
+    layout = layout.withColumns({key: F.col(key).cast(table.schema[key].dataType) for key in keys})
     file_number = F.col("_first_file") + F.pmod(_row_hash(old_rows), F.col("_files"))
     arranged = (
         old_rows.join(broadcast_if_small(layout), keys)

@@ -70,7 +70,7 @@ def landed_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def throughput_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's inserts per ten seconds, until its backlog was drained."""
-    return throughput.throughput_buckets(_run_rows(spark, folder), RUN)
+    return throughput.throughput_buckets(_run_rows(spark, folder), RUN).orderBy(*RUN, "bucket_start")
 
 
 def drain_estimate(spark: SparkSession, folder: str) -> DataFrame:

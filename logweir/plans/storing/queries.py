@@ -18,7 +18,7 @@ from logweir.reports.delivery import compare_stores
 from logweir.reports.topic import retention_report
 from logweir.schemas import EVENT_LOG, PAYLOAD, POSITION, RECORD
 from logweir.session import cached, run_together
-from logweir.sources.database import SqlEventTable
+from logweir.sources.database import SqlEventTable, embedded_database
 from logweir.sources.messages import Archive
 from logweir.sources.positions import Positions, saved_positions
 from logweir.sources.store import EventStore
@@ -41,8 +41,7 @@ def _database_url(snapshot: Snapshot) -> str:
     work = urlparse(snapshot.work)
     if work.scheme not in ("", "file") or not snapshot.spark.sparkContext._jsc.isLocal():
         raise ValueError(f"set {DATABASE_SETTING} to the JDBC URL of a database that all executors can reach")
-    snapshot.spark._jvm.System.setProperty("derby.stream.error.file", f"{work.path}/database.log")
-    return f"jdbc:derby:{work.path}/database;create=true"
+    return embedded_database(snapshot.spark, work.path)
 
 
 def bulk_write(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def baseline_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def throughput_per_second(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each source landed in each second."""
-    return throughput.throughput_per_second(_logs(spark, folder), _SOURCE)
+    return throughput.throughput_per_second(_logs(spark, folder), _SOURCE).orderBy(*_SOURCE, "second_start")
 
 
 def enqueue_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:

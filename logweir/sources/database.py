@@ -50,6 +50,20 @@ SELECT known."row_id", known."id_key" FROM "{staging}" batch JOIN "{table}" know
 ) matches"""
 
 
+def embedded_database(spark: SparkSession, folder: str) -> str:
+    """The URL of a throwaway Derby database in a local folder. It needs no server; no other process sees it."""
+    settings = {
+        "derby.stream.error.file": f"{folder}/database.log",
+        # The defaults cache 1,000 pages and reserve 100 row ids at a time, which throttles bulk inserts.
+        "derby.storage.pageCacheSize": "20000",
+        "derby.language.sequence.preallocator": "10000",
+        "derby.system.durability": "test",
+    }
+    for name, value in settings.items():
+        spark._jvm.System.setProperty(name, value)
+    return f"jdbc:derby:{folder}/database;create=true"
+
+
 class SqlEventTable:
     """The table `name` in the database at `url`, reached over at most `connections` connections at a time.
 
@@ -139,7 +153,9 @@ class SqlEventTable:
             self._write(new.where(~has_key).drop("partition_key"), self.name)
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        writer = rows.write.format("jdbc").mode("append")
+        # Each connection fills its own stretch of the id index, in order, instead of all contending for all of it.
+        in_key_order = rows.repartitionByRange(self.connections, "id_key").sortWithinPartitions("id_key")
+        writer = in_key_order.write.format("jdbc").mode("append")
         writer.options(**self._options(), dbtable=f'"{table}"', batchsize=self.batch_rows).save()
 
     def _read_in_ranges(self, relation: str, first: int, last: int) -> DataFrame:

@@ -15,7 +15,7 @@ from logweir.operators.layout import assign_store_columns
 from logweir.plans.snapshot import NOW
 from logweir.schemas import EVENT_LOG, LEGACY_LOG, MESSAGE
 from logweir.sources import store
-from logweir.sources.database import SqlEventTable
+from logweir.sources.database import SqlEventTable, embedded_database
 from logweir.sources.messages import Archive
 from logweir.sources.positions import Positions
 from logweir.sources.topic import Topic
@@ -149,7 +149,7 @@ def test_an_archive_can_be_compacted_too(spark, tmp_path):
     for sequence, partition in [(1, 0), (2, 0), (3, 1)]:
         archive.add(frame(spark, MESSAGE, [message(sequence, "{}", partition, properties={"a": "b"})]))
     before = rows_of(archive.messages())
-    assert maintenance.compact(archive, ["sequence_number"]) == [(T0.date(), 0)]
+    assert maintenance.compact(archive, ["sequence_number"]) == [("2026-02-13", "0")]
     assert rows_of(archive.messages()) == before and len(archive.read().inputFiles()) == 2
 
 
@@ -161,10 +161,18 @@ class TestCompaction:
 
     def test_only_fragmented_dates_are_rewritten(self, fragmented):
         before = rows_of(fragmented.read())
-        assert [maintenance.compact_store(fragmented) for _ in range(2)] == [[T0.date()], []]
+        assert [maintenance.compact_store(fragmented) for _ in range(2)] == [["2026-02-13"], []]
         assert rows_of(fragmented.read()) == before
         assert rows_of(fragmented.file_counts(), "files") == [(1,), (1,)]
 
+    def test_events_at_the_ends_of_the_calendar_are_stored_and_compacted(self, spark, events, quarantine):
+        times = "0001-01-01T00:00:00+14:00", "1582-10-10", "9999-12-31T23:59:59-14:00"
+        bodies = [{"timestamp": time} for time in times]
+        for first in (0, 10):
+            load.load_messages(messages(spark, *bodies, first=first), events, quarantine)
+        assert maintenance.compact_store(events) == ["+10000-01-01", "0000-12-31", "1582-10-10"]
+        assert events.read().dropna(subset="event_date").count() == 6 and len(events.read().inputFiles()) == 3
+
     def test_the_target_size_sets_the_number_of_files(self, fragmented):
         size = fragmented.file_counts().agg(F.max("size_bytes")).first()[0]
         maintenance.compact_store(fragmented, target_file_bytes=size // 3 + 1)
@@ -241,8 +249,7 @@ def test_the_rollup_counts_a_load_once_despite_a_stop(spark, tmp_path, monkeypat
 class TestSqlTable:
     @pytest.fixture
     def table(self, spark, tmp_path) -> SqlEventTable:
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/database.log")
-        table = SqlEventTable(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
+        table = SqlEventTable(spark, embedded_database(spark, str(tmp_path)))
         for _ in range(2):
             table.create_if_missing()
         return table
