@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions import ColumnOrName, as_column
 from logweir.operators.ordered import GroupOrder, rows_before, sum_before
 from logweir.operators.requests import accepted_events
+from logweir.sources.scratch import materialize
 
 PARTITIONS = 24
 
@@ -43,6 +44,9 @@ def route_round_robin(bound: DataFrame, requests: DataFrame | None = None, parti
     in_instance = GroupOrder.sampled(
         bound if requests is None else requests, ["api_instance"], [F.unix_micros("received_at"), "request_id"]
     )
+    if in_instance.cut:
+        # Sliced groups are read twice, and here that is nearly every request. A copy is cheaper than a parse.
+        bound = materialize(bound)
     return (
         accepted_events(in_instance.scan(bound, turn=sum_before("accepted")))
         .withColumn("turn", F.col("turn") + F.col("event_pos") + 1)

@@ -68,7 +68,7 @@ class SqlEventTable:
     """The table `name` in the database at `url`, reached over at most `connections` connections at a time.
 
     `properties` are passed to JDBC, credentials for instance. `long_text` is the database's type for text
-    without a length limit.
+    without a length limit. JDBC writes times in the JVM's zone, so run Spark with `-Duser.timezone=UTC`.
     """
 
     def __init__(

@@ -43,6 +43,10 @@ def test_copies_are_dropped_before_the_shuffle(spark):
     assert re.search(r"row_number\(\), 1, Partial", query_plan(spark, "new_rows_only"))
 
 
+def test_top_keys_are_chosen_before_the_shuffle(spark):
+    assert re.search(r"row_number\(\), 5, Partial", query_plan(spark, "hot_partition_keys"))
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
