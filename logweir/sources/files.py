@@ -46,11 +46,14 @@ class FileSystem:
             stream.close()
 
     def write_json(self, path: str, value: Any) -> None:
-        """Create a one-line JSON file that readers see whole or not at all."""
+        self.write_bytes(path, json.dumps(value).encode() + b"\n")
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(value).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)

@@ -1,6 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +39,11 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Unlike a checkpoint, the copy has a size and prunes."""
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the steps within one job: what it writes is removed at the end of the block."""
+    root = scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root, "steps") as folder:
+        yield lambda rows: write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
