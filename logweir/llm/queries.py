@@ -1,9 +1,9 @@
 """Ready-made queries over a corpus folder with the Parquet tables `documents`, `labels`, `pages` and `embeddings`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import bpe, packing, search, urls, warc
+from logweir.llm import bpe, line_templates, near_duplicates, packing, quality, search, secret_scan, toxicity, urls, warc
 from logweir.llm.vocabulary import TOKEN_ID, tokenizer_file
 from logweir.operators.hints import computed_once, use_all_cores
 from logweir.sources.scratch import scratch_folder
@@ -51,6 +51,26 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents, and which lines those were."""
+    cleaned = line_templates.drop_recurring_lines(_documents(spark, folder))
+    return cleaned.select("doc_id", "text", F.size("dropped_lines").alias("n_dropped_lines"), "dropped_lines")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of each category of toxicity, from a chain trained on the labelled ones."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    model = toxicity.train_toxicity_model(documents, read_table(spark, folder, "labels"))
+    return model.score(documents).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule statistics, and whether the fixed rules and the isolation forest keep it."""
+    judged = quality.judge_quality(_documents(spark, folder), read_table(spark, folder, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product after quantising."""
     embeddings = read_table(spark, folder, "embeddings")
@@ -58,6 +78,29 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: how many each pattern found, a digest of those spans, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    found = secret_scan.find_secrets(_documents(spark, folder)).select("doc_id", "secrets")
+    return computed_once(found, "secrets").select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of exact and near copies, named after the smallest id in it."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, folder))
+
+
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read those back, and list what each page's record holds or refers to."""
     archives = f"{scratch_folder(spark, 'work')}/archives"
