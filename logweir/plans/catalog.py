@@ -4,12 +4,12 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.plans.decoding import queries as decoding
-from logweir.plans.live import queries as live
 from logweir.plans.load_tests import queries as load_tests
 from logweir.plans.lookups import queries as lookups
 from logweir.plans.operations import queries as operations
@@ -19,12 +19,18 @@ from logweir.plans.traffic import queries as traffic
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (publishing, decoding, storing, live, lookups, traffic, load_tests, operations)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(publishing, decoding, storing, lookups, traffic, load_tests, operations)
 
 _SHARED = Path(__file__).parent / "shared_sql"
 

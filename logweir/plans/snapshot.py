@@ -11,7 +11,6 @@ from logweir.session import prepare
 from logweir.sources.messages import Quarantine
 from logweir.sources.scratch import scratch_folder
 from logweir.sources.store import EventStore
-from logweir.streaming.replay import Replay
 
 # When the snapshot was taken, unless the session says otherwise.
 NOW = datetime(2026, 2, 13, 12, tzinfo=UTC)
@@ -60,7 +59,3 @@ class Snapshot:
 
     def quarantine(self) -> Quarantine:
         return Quarantine(self.spark, f"{self.work}/quarantine")
-
-    def topic_replay(self, parts: int) -> Replay:
-        """The topic as a feed in the order of arrival."""
-        return Replay(self["topic_messages"], parts, schemas.ARRIVAL_ORDER)

@@ -5,24 +5,27 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from logweir.plans.catalog import QUERIES, sql_version
+from logweir.plans.catalog import QUERIES, Query, sql_version
 from tests.support import assert_same_rows, data_folder, database
 
 
+def pytest_generate_tests(metafunc):
+    metafunc.parametrize("query", list(QUERIES.values()), ids=list(QUERIES))
+
+
 class SnapshotCase:
     @pytest.fixture(scope="class")
     @classmethod
-    def results(cls, request, spark, folder) -> Iterator[dict[str, Future]]:
+    def results(cls, request, spark, folder) -> Iterator[dict[Query, Future]]:
         """The selected queries, run a few at a time: on tables this small, one alone leaves most cores idle."""
-        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        selected = [item.callspec.params["query"] for item in request.session.items if item.parent is request.node]
         pool = ThreadPoolExecutor(4)
-        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+        yield {query: pool.submit(lambda query: query(spark, folder).toArrow(), query) for query in selected}
         pool.shutdown(cancel_futures=True)
 
-    @pytest.mark.parametrize("name", QUERIES)
-    def test_query_runs_and_matches_its_sql(self, name, results, folder):
-        result = results[name].result()
-        if sql := sql_version(QUERIES[name]):
+    def test_query_runs_and_matches_its_sql(self, query, results, folder):
+        result = results[query].result()
+        if sql := sql_version(query):
             assert_same_rows(result.drop_columns(sql.omitted), database(folder).sql(sql.statement).to_arrow_table())
 
 

@@ -11,15 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from logweir.schemas import ARRIVAL_ORDER, EVENT_LOG, MESSAGE, METRIC_SAMPLE, REQUEST_SAMPLE
+from logweir.schemas import EVENT_LOG, MESSAGE, METRIC_SAMPLE, REQUEST_SAMPLE
 from logweir.sources.table import BatchId
 from logweir.streaming import monitors
 from logweir.streaming.bursts import Bursts
 from logweir.streaming.consumer import Consumer, start_consumer
-from logweir.streaming.drill import RecoveryDrill
 from logweir.streaming.landing import LandingWatch
-from logweir.streaming.replay import Replay
-from logweir.streaming.runner import start_stream, stream_files
+from logweir.streaming.runner import stream_files
 from tests.support import arrow_table, at, frame, log_row, message, reading, rows_of, sample
 
 DAY = 86_400
@@ -47,18 +45,28 @@ def fail(*_, **__):
     raise OSError("the job is cut short here")
 
 
-def test_a_batch_redelivered_after_a_crash_adds_nothing(spark, feed, tmp_path):
+def test_a_batch_redelivered_after_a_crash_adds_nothing(spark, feed, tmp_path, monkeypatch):
     feed.deliver(message(0, {"id": "a"}))
     feed.deliver(message(1, {"id": "b"}), message(2, "{bad"), message(3, {"id": "A"}))
     feed.deliver(message(2, "{bad"))
-    drill = RecoveryDrill.in_folder(spark, str(tmp_path))
-    drill.rehearse(stream_files(spark, feed.path, MESSAGE, max_files=1), f"{tmp_path}/checkpoint")
+    consumer, stream = Consumer.in_folder(spark, str(tmp_path)), stream_files(spark, feed.path, MESSAGE, max_files=1)
+    handle = consumer.handle
+
+    def crash_after_the_second_batch(rows, batch):
+        handle(rows, batch)
+        if batch.number == 1:
+            fail()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut short"):
+        patch.setattr(consumer, "handle", crash_after_the_second_batch)
+        consumer.start(stream, f"{tmp_path}/checkpoint").awaitTermination()
+    consumer.start(stream, f"{tmp_path}/checkpoint").awaitTermination()
 
     counts = "received", "persisted", "duplicates", "poison"
-    batches = rows_of(drill.batch_log.read(), "finished_at", "batch_id", *counts)
+    batches = rows_of(consumer.batch_log.read(), "finished_at", "batch_id", *counts)
     assert [batch[1:] for batch in batches] == [(0, 1, 1, 0, 0), (1, 3, 1, 1, 1), (1, 3, 0, 2, 1), (2, 1, 0, 0, 1)]
-    assert [event_id for _, event_id in rows_of(drill.store.read(), "row_id", "event_id")] == ["a", "b"]
-    assert drill.quarantine.read().count() == 1
+    assert [event_id for _, event_id in rows_of(consumer.store.read(), "row_id", "event_id")] == ["a", "b"]
+    assert consumer.quarantine.read().count() == 1
 
 
 def test_a_failed_write_is_not_checkpointed(spark, feed, tmp_path, monkeypatch):
@@ -100,15 +108,6 @@ def test_a_checkpoint_wins_over_the_start_time_and_a_new_one_replays(spark, feed
     assert consume("second", start=0) == [4, 5, 6]
 
 
-def test_an_ordered_replay_is_in_order_across_batches(spark, tmp_path):
-    topic = frame(spark, MESSAGE, [message(n, "{}", seconds=n * 37 % 10) for n in range(200)])
-    batches = []
-    stream = Replay(topic, 4, ARRIVAL_ORDER).release().stream()
-    query = start_stream(stream, lambda rows, _: batches.append(rows_of(rows, *ARRIVAL_ORDER)), str(tmp_path))
-    query.awaitTermination()
-    assert len(batches) == 4 and list(itertools.chain(*batches)) == rows_of(topic, *ARRIVAL_ORDER)
-
-
 def update(monitor: monitors.Monitor, number: int, schema, *rows: dict) -> None:
     monitor.update(monitor.project(frame(monitor.results.spark, schema, rows)), BatchId("query", number))
 
