@@ -24,7 +24,7 @@ from logweir.streaming.archiver import start_archiver
 from logweir.streaming.bursts import Bursts
 from logweir.streaming.consumer import start_consumer
 from logweir.streaming.producer import start_producer
-from logweir.streaming.runner import MAX_BATCH_FILES, read_stream
+from logweir.streaming.runner import read_stream
 
 _MONITORS = {
     "throughput": (monitors.ThroughputMonitor, MESSAGE),
@@ -52,7 +52,7 @@ def consume(
     quarantine: str,
     checkpoint: str,
     start: datetime | None = None,
-    max_files: int = MAX_BATCH_FILES,
+    max_files: int | None = None,
     interval: str | None = None,
 ) -> None:
     """Stream a topic into a store, one row per event."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.jobs.publish import Publisher
 from logweir.operators.requests import bind_requests
 from logweir.schemas import REQUEST
-from logweir.streaming.runner import MAX_BATCH_FILES, read_stream, start_stream
+from logweir.streaming.runner import read_stream, start_stream
 
 
 def start_producer(
@@ -14,7 +14,7 @@ def start_producer(
     requests: str,
     topic: str,
     checkpoint: str,
-    max_files: int = MAX_BATCH_FILES,
+    max_files: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish the requests that arrive in a folder. Across restarts, no event is lost or published twice."""

@@ -1,11 +1,18 @@
 """A deployment's day, run through the command line."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 
 from logweir.cli import main
+from logweir.schemas import MESSAGE, REQUEST
+from logweir.sources.messages import Archive
 from logweir.sources.store import EventStore
 from logweir.sources.topic import Topic
-from tests.support import data_folder, rows_of
+from logweir.streaming.monitors import ThroughputMonitor
+from tests.support import arrow_table, data_folder, message, request, rows_of
 
 
 @pytest.fixture
@@ -33,6 +40,22 @@ def test_requests_reach_the_store_and_can_be_restored(spark, logweir, tmp_path):
     assert {path.name for path in (tmp_path / "report").iterdir()} == {"summary", "percentiles", "per_second"}
 
 
+def test_a_year_old_file_that_is_added_later_reaches_every_stream(spark, logweir, tmp_path):
+    for number, modified in enumerate([time.time(), time.time() - 365 * 86_400]):
+        rows = {"calls": (REQUEST, [request(number, {"message": "m"})]), "feed": (MESSAGE, [message(number, {})])}
+        for folder, table in rows.items():
+            (tmp_path / folder).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(*table), tmp_path / folder / f"{number}.parquet")
+            os.utime(tmp_path / folder / f"{number}.parquet", (modified, modified))
+        logweir("produce {work}/calls {work}/topic {work}/produced")
+        logweir("consume {work}/feed {work}/store {work}/quarantine {work}/consumed")
+        logweir("archive {work}/feed {work}/archive {work}/archived")
+        logweir("monitor throughput {work}/feed {work}/throughput {work}/monitored")
+    tables = {"topic": Topic, "store": EventStore, "archive": Archive}
+    assert [kind(spark, f"{tmp_path}/{name}").read().count() for name, kind in tables.items()] == [2, 2, 2]
+    assert rows_of(ThroughputMonitor(spark, f"{tmp_path}/throughput").read(), "messages") == [(2,)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, logweir, tmp_path, capsys):
     logweir("queries")
     assert "duplicate_audit" in capsys.readouterr().out
