@@ -6,20 +6,35 @@ decide what happens to an event, and a variant keeps them: SQL null is absent, v
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import ColumnOrName, as_column
+from logweir.functions.outsized import SAFE_LENGTH, shrink
 
 
-def parse_framed(text: ColumnOrName) -> Column:
-    """Parse `[text, checksum of text]`; the document is then at path `$[0]`.
+def parse_framed(rows: DataFrame, text: str) -> DataFrame:
+    """Add `_frame`, the parsed `[text, checksum of text]` with the document at `$[0]`, and its `_long_strings`.
 
     Spark stops reading after the first JSON value, so it accepts `{"id": "a"} junk`. Inside the frame the
-    checksum comes second only if `text` is exactly one value, which makes one parse enough.
+    checksum comes second only if `text` is exactly one value, which makes one parse enough. Only a text that
+    fails it, and is long enough to have met one of the parser's limits, is sent to Python for a second reading.
     """
-    checksum = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+
+    def framed(document: ColumnOrName) -> Column:
+        checksum = F.xxhash64(text).cast("string")
+        return F.try_parse_json(F.concat(F.lit("["), document, F.lit(","), checksum, F.lit("]")))
+
+    outsized = F.when(F.col("_frame").isNull() & (F.octet_length(text) > SAFE_LENGTH), F.col(text))
+    return (
+        rows.withColumn("_frame", framed(text))
+        .withColumn("_shrunk", shrink(outsized))
+        .select(
+            *rows.columns,
+            F.coalesce("_frame", framed("_shrunk.text")).alias("_frame"),
+            F.col("_shrunk.long_strings").alias("_long_strings"),
+        )
+    )
 
 
 def is_well_formed(frame: ColumnOrName, text: ColumnOrName) -> Column:
@@ -37,8 +52,9 @@ def object_fields(document: ColumnOrName, path: str, **names: str) -> Column:
 
 
 def string_value(value: ColumnOrName) -> Column:
-    """The text of a JSON string; null for all other types, which unlike strings do not cast to binary."""
-    return as_column(value).try_cast("binary").cast("string")
+    """The text of a string from `parse_framed`; null for other types, which unlike strings do not cast to binary."""
+    value = as_column(value)
+    return F.coalesce(value.try_cast("binary").cast("string"), F.get("_long_strings", value.try_cast("int")))
 
 
 def is_wrong_type(value: ColumnOrName, text: ColumnOrName) -> Column:

@@ -44,10 +44,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     "wrong_type". An absent id or a bad time is not poison.
     """
     prepare(messages.sparkSession)
-    frame, document, fields, poison_reason = _parsing_expressions()
+    document, fields, poison_reason = _parsing_expressions()
     return (
         use_all_cores(messages, *POSITION)
-        .withColumn("_frame", frame)
+        .transform(parse_framed, "body")
         .withColumn("_object", document)
         .withColumns(fields)
         .select(*messages.columns, *fields, poison_reason.alias("poison_reason"))
@@ -125,7 +125,7 @@ def storable_records(messages: DataFrame, now: datetime | None = None) -> DataFr
 
 
 @cache
-def _parsing_expressions() -> tuple[Column, Column, dict[str, Column], Column]:
+def _parsing_expressions() -> tuple[Column, dict[str, Column], Column]:
     """Built once per process, because it takes several hundred calls into the JVM."""
     spellings = {f"{field}_{rank}": name for field, names in BODY_NAMES.items() for rank, name in enumerate(names)}
     values = {field: F.coalesce(f"_object.{field}_0", f"_object.{field}_1") for field in BODY_NAMES}
@@ -139,7 +139,7 @@ def _parsing_expressions() -> tuple[Column, Column, dict[str, Column], Column]:
         .when(_text("event_id").isNotNull() & is_blank(_text("event_id")), "blank_id")
         .when(reduce(or_, wrong_types), "wrong_type")
     )
-    return parse_framed("body"), object_fields("_frame", "$[0]", **spellings), texts | presence, poison_reason
+    return object_fields("_frame", "$[0]", **spellings), texts | presence, poison_reason
 
 
 def _text(field: str) -> Column:

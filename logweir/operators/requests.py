@@ -61,10 +61,10 @@ def bind_requests(requests: DataFrame) -> DataFrame:
     return (
         use_all_cores(requests, "request_id")
         .withColumn("body", respell_names("body", ["events", *EVENT_FIELDS.values()]))
-        .withColumn("_frame", parse_framed("body"))
+        .transform(parse_framed, "body")
         .withColumn("_events", _read_events(F.col("_frame"), F.col("body")))
         .withColumn("events", F.when(binds, F.transform("_events", _validated)))
-        .drop("body", "_frame", "_events")
+        .drop("body", "_frame", "_long_strings", "_events")
         .transform(computed_once, "events")
         .withColumns({"status": status, "accepted": accepted})
     )

@@ -17,6 +17,14 @@ from logweir.plans.snapshot import TABLES
 
 T0 = datetime(2026, 2, 13, 10, tzinfo=UTC)
 
+# Members that are valid JSON, but each beyond one of the limits of Spark's parser.
+OUTSIZED_MEMBERS = (
+    '"other":' + '[{"a":' * 50_000 + '"]"' + "}]" * 50_000,
+    '"other":-' + "7" * 5_000 + ".5e3",
+    f'"{"n" * 50_001}":1',
+    f'"message":"\\u00e9{"m" * 20_000_001}"',
+)
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

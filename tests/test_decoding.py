@@ -12,7 +12,7 @@ from logweir.operators.encoding import encode_envelopes
 from logweir.plans.snapshot import NOW
 from logweir.schemas import EVENT_LOG, MESSAGE, PAYLOAD
 from logweir.sources import kafka
-from tests.support import T0, frame, log_row, message, only_row, rows_of
+from tests.support import OUTSIZED_MEMBERS, T0, frame, log_row, message, only_row, rows_of
 
 
 def decoded(spark, bodies, *columns: str, **options) -> list[tuple]:
@@ -21,6 +21,28 @@ def decoded(spark, bodies, *columns: str, **options) -> list[tuple]:
     return [row[1:] for row in rows_of(records, "partition_id", *columns)]
 
 
+def test_valid_json_is_decoded_whatever_its_size(spark):
+    bodies = [f'{{"id":"x","id":"a","partitionKey":null,{member}}}' for member in OUTSIZED_MEMBERS]
+    texts = ["", "", "", "é" + "m" * 20_000_001]
+    result = decoded(spark, bodies, "poison_reason", "event_id", "partition_key", "message")
+    assert result == [(None, "a", None, text) for text in texts]
+
+
+def test_outsized_json_is_held_to_the_same_rules(spark):
+    deep, long_number, *_ = OUTSIZED_MEMBERS
+    cases = {
+        f'{{"source":"{"s" * 2_000}","level":0,{long_number}}}': "wrong_type",
+        f'{{"id":null,{deep}}}': "blank_id",
+        f"[{{{deep}}}]": "not_object",
+        f"{{{deep}}} x": "malformed_json",
+        f"{{{deep}": "malformed_json",
+        f"{{{deep}}}".replace('"]"', "01"): "malformed_json",
+        f'{{"a":NaN,{long_number}}}': "malformed_json",
+        f'{{"a":"\t",{long_number}}}': "malformed_json",
+    }
+    assert decoded(spark, cases, "poison_reason") == [(reason,) for reason in cases.values()]
+
+
 def test_poison_reasons(spark):
     cases = {
         None: "blank_body",

@@ -31,12 +31,15 @@ def query_plan(spark, name: str) -> str:
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_reports_pair_no_rows_and_call_no_python_per_row(spark, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", query_plan(spark, name))
+    plan = query_plan(spark, name)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert plan.count(") ArrowEvalPython") == plan.count("[_shrink_batch(CASE WHEN (isnull(_frame")
 
 
 @pytest.mark.parametrize("name", ["request_outcomes", "publish_metrics", "decode_messages", "delivery_reconciliation"])
 def test_a_body_is_parsed_once(spark, name):
-    assert query_plan(spark, name).count("parseJson") == 1
+    parsed = re.findall(r"parseJson\(concat\(\[, (\w+)", query_plan(spark, name))
+    assert parsed.count("body") == 1 and len(parsed) == 2, "only what the first parse refuses gets a second"
 
 
 def test_copies_are_dropped_before_the_shuffle(spark):

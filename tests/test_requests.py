@@ -15,7 +15,7 @@ from logweir.plans.snapshot import Snapshot
 from logweir.schemas import EVENT_LOG, MESSAGE, REQUEST
 from logweir.sources.table import BatchId
 from logweir.sources.topic import Topic
-from tests.support import frame, log_row, message, request, rows_of
+from tests.support import OUTSIZED_MEMBERS, frame, log_row, message, request, rows_of
 
 OUTCOMES = [
     ("single", '{"message":"m"}', 202, 1),
@@ -51,6 +51,13 @@ def test_each_rule_gives_its_status(spark):
     assert rows_of(requests.request_outcomes(bound)) == [(n, *case[2:]) for n, case in enumerate(OUTCOMES)]
 
 
+def test_valid_json_is_accepted_whatever_its_size(spark):
+    events = [f'{{"Message":"m",{member}}}' for member in OUTSIZED_MEMBERS]
+    calls = [request(n, body) for n, body in enumerate(events)]
+    calls.append(request(9, f'{{"EVENTS":[{",".join(events[:3])}]}}', "batch"))
+    assert rows_of(bind(spark, *calls), "status", "accepted") == [(202, 1)] * 4 + [(202, 3)]
+
+
 def test_defaults_replace_nulls_but_not_empty_text(spark):
     bound = bind(spark, request(1, {"message": "m", "source": None}), request(2, {"message": "m", "level": ""}))
     fields = rows_of(requests.accepted_events(bound), "request_id", "source", "level", "partition_key")
