@@ -2,8 +2,9 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial, wraps
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from logweir.schemas import MESSAGE, POSITION
 from logweir.session import cached, run_together
 from logweir.sources.messages import REPAIRED_FIELDS, Quarantine
 from logweir.sources.store import AppendResult, EventStore
-from logweir.sources.table import Table
+from logweir.sources.table import Table, retry_on_conflict
 from logweir.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,11 @@ class MigrationResult(NamedTuple):
     repeated_ids: int
 
 
+def _restarted_if_overtaken[Job: Callable](job: Job) -> Job:
+    """A live writer may merge the folders that a job is rewriting. The job then starts over."""
+    return wraps(job)(lambda *arguments, **options: retry_on_conflict(partial(job, *arguments, **options)))
+
+
 def migrate_store(target: EventStore, first: DataFrame, *others: DataFrame) -> MigrationResult:
     """Copy tables of any past layout into a new store, backfilling ids. No row is merged or dropped."""
     migrated = backfill_legacy_ids(first)
@@ -52,9 +58,10 @@ def migrate_store(target: EventStore, first: DataFrame, *others: DataFrame) -> M
 
 def compact_store(store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """`compact` the store into files sorted by source and time, and return the rewritten dates."""
-    return [day for (day,) in compact(store, ["source_key", "event_ts"], target_file_bytes)]
+    return [day for (day,) in compact(store, store.sort_by, target_file_bytes)]
 
 
+@_restarted_if_overtaken
 def compact(table: Table, sort_by: Sequence[str] = (), target_file_bytes: int = TARGET_FILE_BYTES) -> list[tuple]:
     """Rewrite the partitions that have at least twice the files they need, and return those partitions.
 
@@ -92,6 +99,7 @@ def compact(table: Table, sort_by: Sequence[str] = (), target_file_bytes: int =
     return list(plan)
 
 
+@_restarted_if_overtaken
 def expire_messages(topic: Topic, now: datetime, retention: timedelta = RETENTION) -> bool:
     """Take messages enqueued before `now - retention` off the topic, and tell whether there were any.
 
@@ -109,6 +117,7 @@ def expire_messages(topic: Topic, now: datetime, retention: timedelta = RETENTIO
     return bool(expired)
 
 
+@_restarted_if_overtaken
 def redrive(quarantine: Quarantine, store: EventStore, now: datetime | None = None) -> AppendResult:
     """Store the dead letters whose labels were merely too long, and note each letter's `outcome`.
 

@@ -41,7 +41,7 @@ class MessageTable(Table):
         messages = messages.withColumn("enqueue_date", utc_date("enqueued_at")).select(*self.schema.names)
 
         def attempt() -> None:
-            base = self.latest()
+            base = self.merge_small_folders()
             unseen = messages.dropDuplicates(list(POSITION))
             if base.folders:
                 unseen = unseen.join(self._positions_near(messages, base), list(POSITION), "left_anti")

@@ -32,6 +32,8 @@ class AppendResult(NamedTuple):
 class EventStore(Table):
     """Stored events in folders by event date. Any number of writers may append at the same time."""
 
+    sort_by = ("source_key", "event_ts")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_EVENT, ["event_date"])
 
@@ -57,7 +59,7 @@ class EventStore(Table):
             return AppendResult()
 
         def attempt() -> AppendResult:
-            base = self.latest()
+            base = self.merge_small_folders()
             if base.folders:
                 new = new_rows_only(records, self.possible_matches(records, count, base))
             else:

@@ -8,14 +8,16 @@ Spark writes into a hidden folder, and one rename to the next free `commit=N` pu
 The JSON file lists the folders that make up the table from then on. A job that is cut short therefore
 changes nothing, and of two writers that want the same number only one gets it. Replaced folders are never
 removed here, so running readers are safe; `obsolete_folders` names them for a storage lifecycle rule.
+Writers merge a partition's small folders as they go, so the list does not grow with the number of commits.
 Like Spark's streaming checkpoints, this needs a file system whose rename is atomic.
 """
 
 import itertools
 import random
 import time
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple, TypeVar
 
@@ -27,6 +29,7 @@ from logweir.session import prepare
 from logweir.sources.files import FileSystem
 
 MAX_COMMIT_ATTEMPTS = 100
+MAX_PARTITION_FOLDERS = 16
 
 Result = TypeVar("Result")
 
@@ -35,6 +38,10 @@ class CommitConflict(RuntimeError):
     """Another writer committed first, so what this one read is out of date."""
 
 
+class Superseded(CommitConflict):
+    """Another job has already replaced part of what this one set out to replace."""
+
+
 class BatchId(NamedTuple):
     """A micro-batch of a streaming query. It keeps its number when it is redelivered."""
 
@@ -100,13 +107,21 @@ def _partition_of(folder: str) -> tuple[str, ...]:
     return tuple(level.partition("=")[2] for level in folder.split("/")[2:])
 
 
-def retry_on_conflict(attempt: Callable[[], Result]) -> Result:
+def _worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    folders = sorted(sizes, key=sizes.get)
+    for _ in range(MAX_PARTITION_FOLDERS // 2):
+        if 2 * sizes[folders[-1]] > sum(map(sizes.get, folders)):
+            folders.pop()
+    return folders
+
+
+def retry_on_conflict(attempt: Callable[[], Result], unless: type[CommitConflict] | tuple = ()) -> Result:
     """Run `attempt`, which must read the table afresh, until no other writer gets in between."""
     for failures in itertools.count(1):
         try:
             return attempt()
-        except CommitConflict:
-            if failures == MAX_COMMIT_ATTEMPTS:
+        except CommitConflict as conflict:
+            if failures == MAX_COMMIT_ATTEMPTS or isinstance(conflict, unless):
                 raise
             time.sleep(random.uniform(0, 0.05 * failures))
 
@@ -114,6 +129,9 @@ def retry_on_conflict(attempt: Callable[[], Result]) -> Result:
 class Table:
     """The table at `path`, which need not exist yet. Partition columns must be dates or integers."""
 
+    # The order of the rows within a file, which lets filters on these columns skip row groups and pages.
+    sort_by: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = prepare(spark)
         self.path = path.rstrip("/")
@@ -141,6 +159,11 @@ class Table:
             return Version()
         return Version(**self._files.read_json(f"{self.path}/{_commit_name(number)}/_version-{number}.json"))
 
+    def appended_between(self, earlier: int, later: int) -> Version:
+        """The rows that the commits after `earlier` up to `later` added, where they first put them."""
+        parts = (self.version(number).select(commits=[number]) for number in range(earlier + 1, later + 1))
+        return Version(later, [folder for part in parts for folder in part.folders if "/kind=append" in folder])
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version or of a part of one; by default, of the latest."""
         return self.scan(version).select(*self.schema.names)
@@ -180,6 +203,8 @@ class Table:
         """Write `rows` to a folder of their own. They are discarded unless the block commits them."""
         with self._files.temporary_folder(self.path, "_staging") as path:
             typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+            if self.sort_by:
+                typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
             typed.write.partitionBy(*self.partition_by).parquet(f"{path}/kind={kind}")
             yield Staged(path, self._leaf_folders(f"{path}/kind={kind}", 1 + len(self.partition_by)))
 
@@ -216,18 +241,43 @@ class Table:
         def attempt() -> Version:
             base = self.latest()
             if not set(replacing.folders) <= set(base.folders):
-                raise RuntimeError(f"another job has rewritten the same part of {self.path}")
+                raise Superseded(f"another job has rewritten the same part of {self.path}")
             return base if base.includes(batch) else self.commit(staged, base, replacing, batch)
 
-        return retry_on_conflict(attempt)
+        return retry_on_conflict(attempt, unless=Superseded)
+
+    def commit_notes(self, base: Version, notes: Mapping[str, Any]) -> Version:
+        with self._files.temporary_folder(self.path, "_staging") as path:
+            return self.commit(Staged(path, []), base, notes=notes)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> Version:
         """Add `rows`, unless they belong to a micro-batch that was added before."""
         if batch and (base := self.latest()).includes(batch):
             return base
+        self.merge_small_folders()
         with self.stage(rows) as staged:
             return self.commit_on_latest(staged, batch=batch)
 
+    def merge_small_folders(self) -> Version:
+        """Bring every partition down to `MAX_PARTITION_FOLDERS`, and return the latest version.
+
+        A folder is spared while it is larger than all smaller ones together. A row is thus rewritten a few times
+        in its life, and not at every merge.
+        """
+        base, by_partition, small = self.latest(), defaultdict(list), []
+        for folder in base.folders:
+            by_partition[_partition_of(folder)].append(folder)
+        for folders in by_partition.values():
+            if len(folders) > MAX_PARTITION_FOLDERS:
+                small += _worth_merging({folder: self._files.size(f"{self.path}/{folder}") for folder in folders})
+        if not small:
+            return base
+        part = replace(base, folders=small)
+        merged = self.read(part).hint("rebalance", *self.partition_by)
+        with self.stage(merged, "rewrite") as staged, suppress(Superseded):
+            self.commit_on_latest(staged, replacing=part)
+        return self.latest()
+
     def rewrite(
         self,
         rows: DataFrame,

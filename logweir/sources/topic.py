@@ -55,7 +55,7 @@ class Topic(Table):
         numbered = in_partition.scan(routed, sequence_number=rows_before(), broker_offset=sum_before("size"))
 
         def attempt() -> None:
-            base = self.latest()
+            base = self.merge_small_folders()
             if base.includes(batch):
                 return
             heads = self._heads(base)

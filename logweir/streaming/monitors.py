@@ -68,7 +68,7 @@ class Monitor(ABC):
         """Handle a projected micro-batch. The results catch up with the partial rows, also after a crash."""
         summary = self.summarise(rows).withColumn("period", self.period(self.partial_time))
         partials, base = self.partials.append(summary, batch), self.results.latest()
-        unreported = partials.select(commits=range(base.notes.get("reported", 0) + 1, partials.number + 1))
+        unreported = self.partials.appended_between(base.notes.get("reported", 0), partials.number)
         spill = (0, 1) if self.reach_seconds else (0,)
         affected = {int(period) + step for period in unreported.partitions for step in spill}
         if not affected:

@@ -69,6 +69,16 @@ def test_a_batch_redelivered_after_a_crash_adds_nothing(spark, feed, tmp_path, m
     assert consumer.quarantine.read().count() == 1
 
 
+def test_a_running_consumer_keeps_its_tables_in_few_folders(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr("logweir.sources.table.MAX_PARTITION_FOLDERS", 2)
+    for n in range(7):
+        feed.deliver(message(2 * n, {"id": str(n % 6)}), message(2 * n + 1, "{bad"))
+    consumer = Consumer.in_folder(spark, str(tmp_path), at(0))
+    consumer.start(stream_files(spark, feed.path, MESSAGE, max_files=1), f"{tmp_path}/checkpoint").awaitTermination()
+    assert (consumer.store.read().count(), consumer.quarantine.read().count()) == (6, 7)
+    assert all(len(table.latest().folders) <= 3 for table in (consumer.store, consumer.quarantine))
+
+
 def test_a_failed_write_is_not_checkpointed(spark, feed, tmp_path, monkeypatch):
     feed.deliver(message(0, {"id": "a"}))
     consumer, stream = Consumer.in_folder(spark, str(tmp_path)), stream_files(spark, feed.path, MESSAGE)

@@ -93,6 +93,15 @@ def test_a_stream_sees_the_table_as_it_was_and_then_only_appends(table, tmp_path
     assert drain("early") == drain("late") == [4]
 
 
+def test_live_folders_stay_few_and_a_large_one_is_left_alone(table, monkeypatch):
+    monkeypatch.setattr("logweir.sources.table.MAX_PARTITION_FOLDERS", 3)
+    (large,) = table.append(rows(table, *range(100, 20_000))).folders
+    versions = [table.append(rows(table, value)) for value in range(10)]
+    assert all(large in version.folders and len(version.folders) <= 4 for version in versions)
+    assert values(table.read()) == [*range(10), *range(100, 20_000)]
+    assert values(table.read(table.appended_between(1, table.latest().number))) == list(range(10))
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     def cluster(**settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
