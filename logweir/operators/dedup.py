@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from logweir.functions import ColumnOrName
 from logweir.functions.text import folded
-from logweir.operators.joins import salted_lookup
+from logweir.operators.joins import narrowed_to, salted_lookup
 from logweir.schemas import ARRIVAL_ORDER, PAYLOAD, POSITION
 from logweir.sources.scratch import materialize
 
-# The most id hashes, of 8 bytes each, that are sent to every executor.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def once_per_message(deliveries: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The position and the given columns of each message, however often it was delivered."""
@@ -34,18 +31,15 @@ def id_hash() -> Column:
     return F.xxhash64("id_key")
 
 
-def narrowed_to_ids(stored: DataFrame, records: DataFrame, count: int) -> DataFrame:
-    """`stored` without rows that cannot share an id with the `count` records, if those are few.
+def id_hashes(records: DataFrame) -> DataFrame:
+    return with_id_key(records).select(id_hash().alias("id_hash"))
 
-    Their id hashes are then broadcast, so the store is scanned but only its matches are ever shuffled.
-    With more records, all of `stored` is returned and has to meet them in a shuffle join.
-    """
-    if count > MAX_BROADCAST_IDS:
-        return stored
+
+def narrowed_to_ids(stored: DataFrame, records: DataFrame, count: int) -> DataFrame:
+    """`stored` without the rows that cannot share an id with the `count` records. It is scanned but not shuffled."""
     if "id_hash" not in stored.columns:
         stored = with_id_key(stored).withColumn("id_hash", id_hash())
-    hashes = with_id_key(records).select(id_hash().alias("id_hash"))
-    return stored.join(F.broadcast(hashes), "id_hash", "left_semi")
+    return narrowed_to(stored, "id_hash", id_hashes(records), count)
 
 
 def first_per_id(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.hints import is_small
-from logweir.operators.sketches import frequent_values
+from logweir.operators.sketches import bloom_blocks, bloom_filter, frequent_values, probe_bloom_filter
 
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
+# The most that `narrowed_to` sends to every executor: keys of 8 bytes, or Bloom filter blocks of 72.
+MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BLOCKS = 2_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `left.join(right, keys, how)`, but null matches null."""
@@ -29,6 +33,19 @@ def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*(F.max(column).alias(column) for column in values))
 
 
+def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+    """All `rows` whose integer `key` is among the `count` rows of `wanted`, and few others, without shuffling `rows`.
+
+    A few keys are broadcast as they are, and more as a Bloom filter. That lets a thousandth of the other rows through
+    for up to 64 million keys. It grows no further, so beyond that it lets more through.
+    """
+    if count <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    blocks = min(bloom_blocks(count), MAX_BROADCAST_BLOCKS)
+    bloom = F.broadcast(bloom_filter(wanted, key, blocks))
+    return probe_bloom_filter(rows, key, bloom, blocks, "_is_wanted").where("_is_wanted").drop("_is_wanted")
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

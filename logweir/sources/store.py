@@ -1,5 +1,7 @@
 """The event store: an append-only table with at most one new row per business id."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,11 +10,11 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import folded
 from logweir.functions.times import utc_date
-from logweir.operators.dedup import first_per_id, id_hash, narrowed_to_ids, new_rows_only, with_id_key
+from logweir.operators.dedup import first_per_id, id_hash, id_hashes, narrowed_to_ids, new_rows_only, with_id_key
 from logweir.operators.hints import estimated_bytes
 from logweir.operators.layout import assign_store_columns
 from logweir.schemas import DATE, EVENT_LOG, LONG, RECORD, STRING, schema_of
-from logweir.sources.table import Table, Version, retry_on_conflict
+from logweir.sources.table import Staged, Table, Version, retry_on_conflict
 
 # Besides the event: the topic partition it came from, and three derived columns that make lookups cheap.
 STORED_EVENT = schema_of(EVENT_LOG, partition_id=LONG, source_key=STRING, id_hash=LONG, event_date=DATE)
@@ -29,6 +31,12 @@ class AppendResult(NamedTuple):
     added: Version = Version()
 
 
+class _Draft(NamedTuple):
+    staged: Staged
+    rows: int
+    last_row_id: int
+
+
 class EventStore(Table):
     """Stored events in folders by event date. Any number of writers may append at the same time."""
 
@@ -44,55 +52,89 @@ class EventStore(Table):
             raise ValueError(f"{self.path} already holds events")
         if "partition_id" not in logs.columns:
             logs = logs.withColumn("partition_id", F.lit(None))
-        self._insert(logs, base)
+        with self._draft(logs) as draft:
+            self._publish(draft, base)
         return self
 
     def append_new(self, records: DataFrame, count: int | None = None, now: datetime | None = None) -> AppendResult:
         """Insert the first record of each id that is not stored yet. Nothing is updated, and ids never expire.
 
-        `records` are read more than once, so cache them; `count` is their number, if known. When another
-        writer commits first, the records are checked again against what it added.
+        `records` are read more than once, so cache them; `count` is their number, if known. The store is searched
+        once. When another writer commits first, the written rows are checked against only what that one added.
         """
         records = records.select(*RECORD, "partition_id")
         count = records.count() if count is None else count
         if count == 0:
             return AppendResult()
+        base = checked = self.merge_small_folders()
+        if base.folders:
+            new = new_rows_only(records, self.possible_matches(records, count, base))
+        else:
+            new = first_per_id(records)
 
-        def attempt() -> AppendResult:
-            base = self.merge_small_folders()
-            if base.folders:
-                new = new_rows_only(records, self.possible_matches(records, count, base))
-            else:
-                new = first_per_id(records)
-            inserted, version = self._insert(assign_store_columns(new, _last_row_id(base), count, now), base)
-            return AppendResult(inserted, count - inserted, version.select(commits=[base.number + 1]))
+        with ExitStack() as drafts:
+            draft = drafts.enter_context(self._draft(assign_store_columns(new, _last_row_id(base), count, now)))
 
-        return retry_on_conflict(attempt)
+            def attempt() -> Version:
+                nonlocal draft, checked
+                if draft.rows and self.latest().number > checked.number:
+                    # The rival may have used the same row ids. Moving to reserved ones settles that for good.
+                    shift = self._reserve_row_ids(draft, base) if checked is base else 0
+                    earlier, checked = checked, self.latest()
+                    draft = self._revised(draft, self.appended_between(earlier.number, checked.number), shift, drafts)
+                return self._publish(draft, checked)
+
+            added = retry_on_conflict(attempt).select(commits=[checked.number + 1])
+        return AppendResult(draft.rows, count - draft.rows, added)
 
     def possible_matches(self, records: DataFrame, count: int, version: Version) -> DataFrame:
-        """Stored rows that include all those sharing an id with one of the `count` records.
+        """Stored rows that include all those sharing an id with one of the `count` records. No others are shuffled.
 
-        In a large store, a micro-batch first scans the hash column alone to find the commits that hold any
-        of its ids. Copies mostly repeat recent events, so few ids are ever read.
+        In a large store, the hash column alone is scanned first, to find the folders that hold any of the ids.
+        Copies mostly repeat recent events, so few ids are ever read.
         """
         stored = self.scan(version)
         matches = narrowed_to_ids(stored, records, count)
-        if matches is stored or estimated_bytes(stored) <= HASH_SEARCH_BYTES:
+        if estimated_bytes(stored) <= HASH_SEARCH_BYTES:
             return matches
-        commits = matches.agg(F.collect_set("commit")).first()[0]
-        return narrowed_to_ids(self.scan(version.select(commits=commits)), records, count)
+        certain = matches.join(id_hashes(records), "id_hash", "left_semi")
+        dates, commits = certain.agg(F.collect_set(F.col("event_date").cast("string")), F.collect_set("commit")).first()
+        return narrowed_to_ids(self.scan(version.select(dates, commits)), records, count)
 
-    def _insert(self, rows: DataFrame, base: Version) -> tuple[int, Version]:
+    @contextmanager
+    def _draft(self, rows: DataFrame) -> Iterator[_Draft]:
         derived = {"source_key": folded("source"), "id_hash": id_hash(), "event_date": utc_date("event_ts")}
-        rows = with_id_key(rows).withColumns(derived)
         # Observed in the writing stage, where Spark counts each task once even if it is retried.
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"), F.max("row_id").alias("last"))
-        with self.stage(rows) as staged:
-            if not staged.folders:
-                return 0, base
-            notes = {"last_row_id": max(written.get["last"], _last_row_id(base))}
-            return written.get["rows"], self.commit(staged, base, notes=notes)
+        rows = with_id_key(rows).withColumns(derived)
+        with self.stage(rows.observe(written, F.count("*").alias("rows"), F.max("row_id").alias("last"))) as staged:
+            yield _Draft(staged, written.get["rows"], written.get["last"]) if staged.folders else _Draft(staged, 0, 0)
+
+    def _publish(self, draft: _Draft, base: Version) -> Version:
+        if not draft.rows:
+            return base
+        return self.commit(draft.staged, base, notes={"last_row_id": max(draft.last_row_id, _last_row_id(base))})
+
+    def _reserve_row_ids(self, draft: _Draft, base: Version) -> int:
+        """Claim as many row ids as a draft took above `base`, and return what to add to move it into them."""
+
+        def attempt() -> int:
+            latest = self.latest()
+            shift = _last_row_id(latest) - _last_row_id(base)
+            self.commit_notes(latest, {"last_row_id": draft.last_row_id + shift})
+            return shift
+
+        return retry_on_conflict(attempt)
+
+    def _revised(self, draft: _Draft, rivals: Version, shift: int, drafts: ExitStack) -> _Draft:
+        """The draft without the ids that `rivals` hold, and with shifted row ids. Unchanged files are kept."""
+        rows = self.read_staged(draft.staged)
+        taken = narrowed_to_ids(self.read(rivals), rows, draft.rows)
+        if not taken.isEmpty():
+            rows = new_rows_only(rows, taken)
+        elif not shift:
+            return draft
+        return drafts.enter_context(self._draft(rows.withColumn("row_id", F.col("row_id") + shift)))
 
 
 def _last_row_id(version: Version) -> int:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from logweir import build_session
-from logweir.operators import chains, dedup, hints, joins, ordered
+from logweir.operators import chains, hints, joins, ordered
 from logweir.sources import messages, store
 from tests.odd_snapshot import OddTables, write_snapshot
 
@@ -42,7 +42,7 @@ def everything_is_large() -> Iterator[None]:
         patch.setattr(joins, "HOT_KEY_ROWS", 1)
         patch.setattr(hints, "BROADCAST_BYTES", -1)
         patch.setattr(chains, "STEPS_PER_BLOCK", 4)
-        patch.setattr(dedup, "MAX_BROADCAST_IDS", 0)
+        patch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         patch.setattr(messages, "MAX_BROADCAST_POSITIONS", 0)
         yield
 

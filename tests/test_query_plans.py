@@ -5,10 +5,11 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.operators import lookups
 from logweir.operators.decoding import storable_records
-from logweir.operators.dedup import new_rows_only
+from logweir.operators.dedup import new_rows_only, with_id_key
 from logweir.plans.catalog import QUERIES
 from logweir.plans.snapshot import NOW, Snapshot
 from tests.support import data_folder
@@ -90,3 +91,11 @@ class TestStoreScans:
         records = storable_records(snapshot["topic_messages"])
         plan = plan_of(new_rows_only(records, stored.possible_matches(records, 500, stored.latest())))
         assert "BroadcastHashJoin LeftSemi" in plan and "ReadSchema: struct<event_id:string,id_hash:bigint>" in plan
+
+    def test_a_large_batch_shuffles_only_the_stored_rows_that_pass_its_bloom_filter(self, snapshot, stored):
+        records = snapshot["event_logs"].where(F.col("row_id") % 10 == 0)
+        candidates = stored.possible_matches(records, 3_000_000, stored.latest())
+        plan = candidates._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[: plan.index("FileScan")] and "bit_or" in plan
+        matching = with_id_key(stored.read()).join(with_id_key(records), "id_key", "left_semi")
+        assert 0 < matching.count() == candidates.count() < stored.read().count() / 5

@@ -108,6 +108,27 @@ def test_a_writer_that_is_overtaken_checks_its_records_again(spark, events, monk
     assert len(set(rows_of(events.read(), "row_id"))) == 3
 
 
+def test_a_conflict_rereads_only_the_new_commits(spark, events, monkeypatch):
+    events.append_new(records(spark, "old"))
+    (old_file,) = Path(events.path).rglob("*.parquet")
+    content, rival, commit = old_file.read_bytes(), store.EventStore(spark, events.path), events.commit
+    rival_ids = iter(["x", "y", None, "B", "z"])
+
+    def overtaken(*arguments, **options):
+        old_file.write_bytes(content)
+        if event_id := next(rival_ids, None):
+            rival.append_new(records(spark, event_id))
+        old_file.write_bytes(b"unreadable for the overtaken writer")
+        return commit(*arguments, **options)
+
+    monkeypatch.setattr(events, "commit", overtaken)
+    result = events.append_new(records(spark, "a", "b", "OLD"))
+    old_file.write_bytes(content)
+    assert result[:2] == (1, 2) and rows_of(events.read(result.added), "event_id") == [("a",)]
+    assert rows_of(events.read(), "event_id") == [("B",), ("a",), ("old",), ("x",), ("y",), ("z",)]
+    assert len(set(rows_of(events.read(), "row_id"))) == 6
+
+
 def test_simultaneous_writers_store_a_shared_id_once(spark, events):
     results = load.append_concurrently(events, {name: records(spark, name, "shared") for name in "abc"})
     assert sorted(result[:2] for result in results.values()) == [(1, 1), (1, 1), (2, 0)]
