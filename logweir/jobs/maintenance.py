@@ -57,7 +57,7 @@ def migrate_store(target: EventStore, first: DataFrame, *others: DataFrame) -> M
 
 
 def compact_store(store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """`compact` the store into files sorted by source and time, and return the rewritten dates."""
+    """`compact` the store into files sorted by source, level, tenant and time, and return the rewritten dates."""
     return [day for (day,) in compact(store, store.sort_by, target_file_bytes)]
 
 

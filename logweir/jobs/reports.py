@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import side_by_side
-from logweir.operators.lookups import LOOKBACK, filter_sources, is_recent, with_source_key
+from logweir.operators.lookups import LOOKBACK, filter_sources, with_source_key
 from logweir.operators.percentiles import LATENCY_PERCENTILES
 from logweir.reports.client import RUN, SLO_LIMITS, client_report, slo_check
 from logweir.reports.duplicates import duplicate_keys, duplicate_rows
@@ -26,9 +26,12 @@ from logweir.reports.throughput import (
     throughput_buckets,
     throughput_per_second,
 )
-from logweir.session import run_together
+from logweir.session import cached, run_together
 from logweir.sources.scratch import write_and_read
 
+# What the tables of a report need of a run's rows, which are read from the store once for all of them.
+_RUN_ROW = ("run_id", "source_key", "event_id", "created_at")
+
 
 def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write the named tables at the same time and return them as read back."""
@@ -56,30 +59,30 @@ def write_post_test_analysis(
     logs: DataFrame, runs: DataFrame, output: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """Totals, sources, throughput, duplicates and latency of what each run sent shortly before its report."""
-    recent = run_rows(logs, runs).where(is_recent(F.col("reported_at"), lookback))
-    tables = write_tables(
-        output,
-        totals=ingest_totals(recent, RUN),
-        by_source=ingest_totals(recent, ["run_id", "source_key"]),
-        throughput=throughput_buckets(recent, RUN),
-        duplicates=duplicate_rows(recent, RUN),
-        latency=latency_profile(recent, RUN),
-    )
+    with cached(run_rows(logs, runs, lookback).select(*_RUN_ROW, "event_ts")) as recent:
+        tables = write_tables(
+            output,
+            totals=ingest_totals(recent, RUN),
+            by_source=ingest_totals(recent, ["run_id", "source_key"]),
+            throughput=throughput_buckets(recent, RUN),
+            duplicates=duplicate_rows(recent, RUN),
+            latency=latency_profile(recent, RUN),
+        )
     overview = side_by_side(RUN, runs.select("run_id"), tables["totals"], tables["duplicates"], tables["latency"])
     return overview.drop("total_rows", "sample_size").fillna(0, subset=["n_rows", "distinct_ids", "duplicate_rows"])
 
 
 def write_drain_report(logs: DataFrame, runs: DataFrame, output: str) -> DataFrame:
     """How many events of each run landed, whether any doubled, and how long its backlog took to drain."""
-    rows = run_rows(logs, runs)
-    tables = write_tables(
-        output,
-        baseline=baseline_rows(logs, runs),
-        landed=landed_totals(rows, RUN).withColumnRenamed("n_rows", "landed_rows"),
-        by_source=landed_by_source(rows),
-        throughput=throughput_buckets(rows, RUN),
-        duplicates=duplicate_keys(rows, RUN),
-    )
+    with cached(run_rows(logs, runs).select(*_RUN_ROW)) as rows:
+        tables = write_tables(
+            output,
+            baseline=baseline_rows(logs, runs),
+            landed=landed_totals(rows, RUN).withColumnRenamed("n_rows", "landed_rows"),
+            by_source=landed_by_source(rows),
+            throughput=throughput_buckets(rows, RUN),
+            duplicates=duplicate_keys(rows, RUN),
+        )
     estimates = drain_estimate(runs.join(tables["landed"], "run_id", "left"), F.col("duration_s"))
     drain = write_and_read(estimates.select("run_id", "drain_seconds"), f"{output}/drain")
     overview = side_by_side(RUN, tables["baseline"], tables["landed"], tables["duplicates"], drain)

@@ -1,7 +1,7 @@
 """Filters and lookups over stored events.
 
 They accept any frame in the stored layout. Where it comes from an `EventStore`, they also filter on its
-`event_date` folders and its folded `source_key`, so that Spark can skip files and row groups.
+`event_date` folders and its folded keys, so that Spark can skip files and row groups.
 """
 
 from collections.abc import Collection
@@ -61,13 +61,21 @@ def logs_by_time(logs: DataFrame, start: datetime, end: datetime, limit: int) ->
 
 def logs_by_level(logs: DataFrame, level: str) -> DataFrame:
     """The message and time of every event of one level. Levels are free text and have no synonyms."""
-    return logs.where(folded("level") == folded(F.lit(level))).select("row_id", "level", "message", "event_ts")
+    return _where_folded(logs, "level", "level_key", level).select("row_id", "level", "message", "event_ts")
 
 
 def logs_by_partition_key(logs: DataFrame, key: str) -> DataFrame:
     """The level and time of every event of one tenant."""
-    matches = folded("partition_key") == folded(F.lit(key))
-    return logs.where(matches).select("row_id", "partition_key", "level", "event_ts")
+    events = _where_folded(logs, "partition_key", "tenant_key", key)
+    return events.select("row_id", "partition_key", "level", "event_ts")
+
+
+def _where_folded(logs: DataFrame, column: str, stored_key: str, value: str) -> DataFrame:
+    wanted = folded(F.lit(value))
+    if stored_key in logs.columns:
+        # Files from before the store kept this key lack it, and must still be searched.
+        logs = logs.where((F.col(stored_key) == wanted) | (F.col(stored_key).isNull() & F.col(column).isNotNull()))
+    return logs.where(folded(column) == wanted)
 
 
 def _since(now: Column, lookback: timedelta) -> Column:

@@ -1,6 +1,7 @@
 """Load tests as the store saw them."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from logweir.functions.text import folded
 from logweir.functions.times import DAY, MINUTE, SECOND, bucket_start, millis_between, plus_seconds, seconds_between
 from logweir.operators.hints import broadcast_if_small
 from logweir.operators.joins import side_by_side
-from logweir.operators.lookups import with_source_key
+from logweir.operators.lookups import filter_recent, is_recent, with_source_key
 from logweir.operators.ordered import GroupOrder, min_before, sum_before
 from logweir.operators.regression import fit_lines
 from logweir.reports.client import RUN, is_error, per_test_second, service_levels
@@ -21,15 +22,28 @@ from logweir.sources.scratch import materialize
 
 LAG_TARGET_SECONDS = (2, 30)
 
+# Longer lists of sources are left to the join alone.
+MAX_PUSHED_SOURCES = 1_000
+
 
 def sending_ends() -> Column:
     return plus_seconds("started_at", F.col("duration_s"))
 
 
-def run_rows(logs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each stored row once for every run that lists its source, with the run's columns."""
-    tags = runs.withColumn("source_key", F.explode(F.array_distinct(F.transform("sources", folded))))
-    return with_source_key(logs).join(broadcast_if_small(tags.drop("sources")), "source_key")
+def run_rows(logs: DataFrame, runs: DataFrame, lookback: timedelta | None = None) -> DataFrame:
+    """Each stored row once for every run that lists its source, with the run's columns.
+
+    With a `lookback`, a run gets only the events that were that recent at its report. A join cannot prune a scan,
+    so the runs' sources and their earliest cutoff are applied to `logs` as plain filters first.
+    """
+    tags = runs.withColumn("source_key", F.explode(F.array_distinct(F.transform("sources", folded)))).drop("sources")
+    if "source_key" in logs.columns:
+        keys = [key for (key,) in tags.select("source_key").distinct().take(MAX_PUSHED_SOURCES + 1)]
+        logs = logs.where(F.col("source_key").isin(keys)) if len(keys) <= MAX_PUSHED_SOURCES else logs
+    if lookback is not None:
+        logs = filter_recent(logs, runs.agg(F.min("reported_at")).toArrow()[0][0].as_py(), lookback)
+    rows = with_source_key(logs).join(broadcast_if_small(tags), "source_key")
+    return rows if lookback is None else rows.where(is_recent(F.col("reported_at"), lookback))
 
 
 def baseline_rows(logs: DataFrame, runs: DataFrame) -> DataFrame:

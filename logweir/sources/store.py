@@ -16,8 +16,10 @@ from logweir.operators.layout import assign_store_columns
 from logweir.schemas import DATE, EVENT_LOG, LONG, RECORD, STRING, schema_of
 from logweir.sources.table import Staged, Table, Version, retry_on_conflict
 
-# Besides the event: the topic partition it came from, and three derived columns that make lookups cheap.
-STORED_EVENT = schema_of(EVENT_LOG, partition_id=LONG, source_key=STRING, id_hash=LONG, event_date=DATE)
+# Besides the event: the topic partition it came from, and derived columns that make lookups cheap.
+STORED_EVENT = schema_of(
+    EVENT_LOG, partition_id=LONG, source_key=STRING, level_key=STRING, tenant_key=STRING, id_hash=LONG, event_date=DATE
+)
 
 # From this size on, it pays to search the narrow hash column before reading any id.
 HASH_SEARCH_BYTES = 1 << 30
@@ -40,7 +42,7 @@ class _Draft(NamedTuple):
 class EventStore(Table):
     """Stored events in folders by event date. Any number of writers may append at the same time."""
 
-    sort_by = ("source_key", "event_ts")
+    sort_by = ("source_key", "level_key", "tenant_key", "event_ts")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_EVENT, ["event_date"])
@@ -103,10 +105,10 @@ class EventStore(Table):
 
     @contextmanager
     def _draft(self, rows: DataFrame) -> Iterator[_Draft]:
-        derived = {"source_key": folded("source"), "id_hash": id_hash(), "event_date": utc_date("event_ts")}
+        keys = {"source_key": folded("source"), "level_key": folded("level"), "tenant_key": folded("partition_key")}
+        rows = with_id_key(rows).withColumns({**keys, "id_hash": id_hash(), "event_date": utc_date("event_ts")})
         # Observed in the writing stage, where Spark counts each task once even if it is retried.
         written = Observation()
-        rows = with_id_key(rows).withColumns(derived)
         with self.stage(rows.observe(written, F.count("*").alias("rows"), F.max("row_id").alias("last"))) as staged:
             yield _Draft(staged, written.get["rows"], written.get["last"]) if staged.folders else _Draft(staged, 0, 0)
 

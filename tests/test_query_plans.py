@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.jobs import reports
 from logweir.operators import lookups
 from logweir.operators.decoding import storable_records
 from logweir.operators.dedup import new_rows_only, with_id_key
 from logweir.plans.catalog import QUERIES
 from logweir.plans.snapshot import NOW, Snapshot
-from tests.support import data_folder
+from logweir.reports.runs import run_rows
+from tests.support import data_folder, rows_of
 
 READ_ONLY = [
     name
@@ -87,6 +89,36 @@ class TestStoreScans:
     def test_source_filters_reach_parquet(self, stored):
         assert "In(source_key, [a,b])" in plan_of(lookups.filter_sources(stored.read(), ["A ", "b"]))
 
+    def test_level_and_tenant_filters_reach_parquet(self, snapshot, stored):
+        for lookup, value, pushed in [
+            (lookups.logs_by_level, "ERROR ", "EqualTo(level_key,error)"),
+            (lookups.logs_by_partition_key, "Tenant-0", "EqualTo(tenant_key,tenant-0)"),
+        ]:
+            assert pushed in plan_of(lookup(stored.read(), value))
+            assert rows_of(lookup(stored.read(), value)) == rows_of(lookup(snapshot["event_logs"], value)) != []
+
+    def test_the_sources_and_the_cutoff_of_runs_reach_the_scan(self, snapshot, stored):
+        pruned, unpruned = (
+            run_rows(logs, snapshot["load_runs"], lookups.LOOKBACK) for logs in (stored.read(), snapshot["event_logs"])
+        )
+        assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2026-", plan_of(pruned))
+        assert re.search(r"PushedFilters: .*In\(source_key, .*GreaterThan\(event_ts", plan_of(pruned))
+        assert rows_of(pruned, "run_id", "row_id") == rows_of(unpruned, "run_id", "row_id") != []
+
+    @pytest.mark.parametrize("job", [reports.write_post_test_analysis, reports.write_drain_report])
+    def test_the_tables_of_a_report_share_one_read_of_the_run_rows(self, snapshot, stored, tmp_path, monkeypatch, job):
+        write_tables, sources = reports.write_tables, []
+
+        def noting_sources(output: str, **tables: DataFrame):
+            for name in tables.keys() - {"baseline"}:
+                leaves = tables[name]._jdf.queryExecution().optimizedPlan().collectLeaves()
+                sources.extend(leaves.apply(n).nodeName() for n in range(leaves.size()))
+            return write_tables(output, **tables)
+
+        monkeypatch.setattr(reports, "write_tables", noting_sources)
+        job(stored.read(), snapshot["load_runs"], str(tmp_path))
+        assert set(sources) == {"InMemoryRelation"}
+
     def test_a_micro_batch_meets_the_store_in_a_broadcast(self, snapshot, stored):
         records = storable_records(snapshot["topic_messages"])
         plan = plan_of(new_rows_only(records, stored.possible_matches(records, 500, stored.latest())))
