@@ -35,14 +35,16 @@ _MONITORS = {
 }
 
 
-def ingest(spark: SparkSession, requests: str, topic: str) -> None:
-    """Publish a table of API requests to a topic."""
-    publish.ingest_requests(spark, requests, topic).audit.read().groupBy("status").count().show()
+def ingest(spark: SparkSession, requests: str, topic: str, audit: str | None = None) -> None:
+    """Publish the new rows of a table of API requests to a topic: a folder, or kafka://servers/name."""
+    publish.ingest_requests(spark, requests, topic, audit).audit.read().groupBy("status").count().show()
 
 
-def produce(spark: SparkSession, requests: str, topic: str, checkpoint: str, interval: str | None = None) -> None:
-    """Publish a stream of API requests to a topic."""
-    start_producer(spark, requests, topic, checkpoint, interval=interval).awaitTermination()
+def produce(
+    spark: SparkSession, requests: str, topic: str, checkpoint: str, audit: str | None = None, interval: str | None = None
+) -> None:
+    """Publish a stream of API requests to a topic: a folder, or kafka://servers/name."""
+    start_producer(spark, requests, topic, checkpoint, interval=interval, audit=audit).awaitTermination()
 
 
 def consume(

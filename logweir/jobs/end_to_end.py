@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from logweir.functions.numbers import or_zero
 from logweir.jobs.load import load_messages
-from logweir.jobs.publish import ingest_requests
+from logweir.jobs.publish import Publisher
+from logweir.schemas import REQUEST
 from logweir.sources.messages import Quarantine
 from logweir.sources.store import EventStore
+from logweir.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +34,9 @@ def requests_to_store(
     spark: SparkSession, requests: str, topic: str, store: str, quarantine: str, now: datetime | None = None
 ) -> StageCounts:
     """Publish the requests, load the written topic into the store, and fail if an event is unaccounted for."""
-    publisher = ingest_requests(spark, requests, topic, now)
-    loaded = load_messages(publisher.topic.messages(), EventStore(spark, store), Quarantine(spark, quarantine), now)
+    publisher = Publisher.to_topic(spark, topic, limit_on="message")
+    publisher.load(spark.read.schema(REQUEST).parquet(requests), now)
+    loaded = load_messages(Topic(spark, topic).messages(), EventStore(spark, store), Quarantine(spark, quarantine), now)
     counts = StageCounts(
         *publisher.audit.read().agg(F.count("*"), or_zero(F.sum("accepted"))).first(),
         oversize=publisher.unsent.read().count(),

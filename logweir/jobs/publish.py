@@ -1,25 +1,32 @@
-"""Putting events on the topic, from API requests or from the store."""
+"""Publishing events to a sink, from API requests or from the store."""
 
 import logging
+from contextlib import ExitStack
 from datetime import datetime
-from typing import NamedTuple
+from functools import partial
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import floor_div
-from logweir.functions.text import derived_uuid, is_blank
-from logweir.operators.batching import MAX_FLUSH_EVENTS, assign_batches
-from logweir.operators.encoding import encode_envelopes, message_property, send_failure
-from logweir.operators.requests import bind_requests, request_outcomes, stamp_events
+from logweir.functions.numbers import floor_div, or_zero
+from logweir.functions.text import derived_uuid, is_blank, utf8_length
+from logweir.operators.batching import MAX_FLUSH_EVENTS, rank_in_ticks, unpack_flushes
+from logweir.operators.encoding import MAX_SEND_BYTES, encode_envelopes, message_property, record_bytes
+from logweir.operators.joins import narrowed_to
+from logweir.operators.requests import EVENT_FIELDS, bind_requests, stamp_events
 from logweir.schemas import INT, LONG, REQUEST, STRING, TIMESTAMP, schema_of
 from logweir.session import cached, run_together
+from logweir.sources.kafka import KafkaSink, kafka_address
+from logweir.sources.scratch import materialize
+from logweir.sources.sinks import Sink
 from logweir.sources.table import BatchId, Table
 from logweir.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
-REQUEST_OUTCOME = schema_of(request_id=LONG, status=INT, accepted=LONG)
+REQUEST_OUTCOME = schema_of(request_id=LONG, status=INT, accepted=LONG, body_hash=LONG)
+FLUSH_RESULT = schema_of(correlation_id=STRING, success_count=LONG, failure_count=LONG)
 
 UNSENT_EVENT = schema_of(
     request_id=LONG,
@@ -34,55 +41,131 @@ UNSENT_EVENT = schema_of(
     event_ts=TIMESTAMP,
 )
 
-_ENVELOPE = ("broker_key", "properties", "body")
+# Escaping makes a text at most six times as long, so an event with fewer bytes of text fits into a send.
+_SURELY_SENDABLE_BYTES = MAX_SEND_BYTES // 7
 
 
 class PublishResult(NamedTuple):
-    success_count: int
-    failure_count: int
+    success_count: int = 0
+    failure_count: int = 0
 
 
 class Publisher:
-    """Writes requests to a topic, their outcomes to an `audit` table and oversize events to `unsent`.
+    """Sends the events of requests to a `sink`, and keeps one row for each request in the table at `audit`.
 
-    Unless they are given, the two side tables lie next to the topic.
+    An event is oversize if its whole record exceeds a send or, with `limit_on="message"`, if its message alone does.
+    It goes to the table `<audit>_unsent` instead. With `report_flushes`, `<audit>_flushes` gets each flush's counts.
     """
 
-    def __init__(self, spark: SparkSession, topic: str, audit: str | None = None, unsent: str | None = None):
-        self.topic = Topic(spark, topic)
-        self.audit = Table(spark, audit or f"{self.topic.path}_audit", REQUEST_OUTCOME)
-        self.unsent = Table(spark, unsent or f"{self.topic.path}_unsent", UNSENT_EVENT)
+    def __init__(
+        self,
+        spark: SparkSession,
+        sink: Sink,
+        audit: str,
+        limit_on: Literal["record", "message"] = "record",
+        report_flushes: bool = False,
+    ):
+        self.sink, self.limit_on = sink, limit_on
+        self.audit = Table(spark, audit, REQUEST_OUTCOME)
+        self.unsent = Table(spark, f"{self.audit.path}_unsent", UNSENT_EVENT)
+        self.flushes = Table(spark, f"{self.audit.path}_flushes", FLUSH_RESULT) if report_flushes else None
+
+    @classmethod
+    def to_topic(
+        cls, spark: SparkSession, topic: str, audit: str | None = None, limit_on: Literal["record", "message"] = "record"
+    ) -> "Publisher":
+        """`topic` is `kafka://servers/name`, or a folder, next to which the audit lies by default.
+
+        A broker always limits the whole record, so `limit_on` applies to folders only.
+        """
+        if not (address := kafka_address(topic)):
+            return cls(spark, Topic(spark, topic), audit or f"{topic.rstrip('/')}_audit", limit_on)
+        if not audit:
+            raise ValueError("publishing to a broker needs a location for the audit table")
+        return cls(spark, KafkaSink(*address), audit, report_flushes=True)
 
-    def publish(self, bound: DataFrame, batch: BatchId | None = None, now: datetime | None = None) -> None:
-        """Stamp, batch, encode and write the accepted events of `bound` requests. A failed write is raised.
+    def load(self, requests: DataFrame, now: datetime | None = None) -> PublishResult:
+        """Publish those `requests` that the audit lacks, so the same growing table can be offered again and again.
 
-        When a micro-batch is redelivered, only the tables that lack it are written.
+        A known id with another body fails the load before anything is sent. Run one load at a time for each audit.
         """
-        with cached(bound):
-            events = stamp_events(assign_batches(bound)).withColumn("reason", send_failure())
-            encoded = encode_envelopes(events, RequestId="request_id", EventPosition="event_pos")
-            unsent = F.when(F.col("reason").isNotNull(), F.struct(*UNSENT_EVENT.names)).alias("unsent")
-            order, is_sendable = [F.unix_micros("event_ts"), "request_id", "event_pos"], F.col("unsent").isNull()
-            with cached(encoded.select(*_ENVELOPE, "event_ts", "request_id", "event_pos", unsent)) as envelopes:
-                run_together(
-                    bound.sparkSession,
-                    lambda: self.topic.send(envelopes.where(is_sendable), order, now, batch),
-                    lambda: self.unsent.append(envelopes.where(~is_sendable).select("unsent.*"), batch),
-                    lambda: self.audit.append(request_outcomes(bound), batch),
-                )
-
-
-def ingest_requests(spark: SparkSession, requests: str, topic: str, now: datetime | None = None) -> Publisher:
-    """Publish the Parquet table of requests at `requests` to the topic at `topic`.
-
-    The load is named after its request ids, so running it again writes only what a failure left out.
-    """
-    calls, publisher = spark.read.schema(REQUEST).parquet(requests), Publisher(spark, topic)
-    count, fingerprint = calls.agg(F.count("*"), F.bit_xor(F.xxhash64("request_id"))).first()
-    publisher.publish(bind_requests(calls), BatchId(f"load-{count}-{fingerprint}", 0), now)
+        calls = self._unhandled(with_body_hash(requests))
+        count, content = calls.agg(F.count("*"), F.bit_xor(F.xxhash64("request_id", "body_hash"))).first()
+        if not count:
+            return PublishResult()
+        # Named after its content, a load that failed right after sending is recognised by a topic when it is rerun.
+        name = BatchId(self.audit.path, content)
+        return self._publish(rank_in_ticks(bind_requests(calls), calls, count=count), name, None, now)
+
+    def publish_batch(self, requests: DataFrame, batch: BatchId) -> None:
+        """Publish a micro-batch. When it is redelivered, only what a failure left out is written."""
+        if not self.audit.latest().includes(batch):
+            self._publish(rank_in_ticks(bind_requests(with_body_hash(requests)), requests), batch, batch)
+
+    def _unhandled(self, calls: DataFrame) -> DataFrame:
+        if not self.audit.latest().folders:
+            return calls
+        count, first, last = calls.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
+        nearby = narrowed_to(self.audit.read().where(F.col("request_id").between(first, last)), "request_id", calls, count)
+        handled = materialize(nearby.select("request_id", F.col("body_hash").alias("handled_hash")))
+        if reused := calls.join(handled, "request_id").where(F.col("body_hash") != F.col("handled_hash")).first():
+            raise ValueError(f"request {reused.request_id} was published before with another body")
+        return calls.join(handled, "request_id", "left_anti")
+
+    def _publish(
+        self, ranked: DataFrame, sent_as: BatchId, audited_as: BatchId | None, now: datetime | None = None
+    ) -> PublishResult:
+        """The audit is written alongside the send but committed last, so a failure leaves its requests unhandled."""
+        with cached(ranked), ExitStack() as drafts:
+            has_large = F.exists("events", _may_be_oversize)
+            accepted, n_large = ranked.agg(or_zero(F.sum("accepted")), F.count_if(has_large)).first()
+            events, is_oversize = self._encoded(ranked), F.col("is_oversize")
+            reports = {self.audit: ranked}
+            if self.flushes:
+                counts = F.count_if(~is_oversize).alias("success_count"), F.count_if(is_oversize).alias("failure_count")
+                reports = {self.flushes: events.groupBy("correlation_id").agg(*counts)} | reports
+
+            _, oversize, *staged = run_together(
+                ranked.sparkSession,
+                lambda: self.sink.send(events.where(~is_oversize), accepted, now, sent_as),
+                lambda: n_large and self._set_aside(self._encoded(ranked.where(has_large)).where(is_oversize)),
+                *(partial(drafts.enter_context, table.stage(rows)) for table, rows in reports.items()),
+            )
+            for table, rows in zip(reports, staged):
+                table.merge_small_folders()
+                table.commit_on_latest(rows, batch=audited_as)
+        result = PublishResult(accepted - oversize, oversize)
+        log.info("%s", result)
+        return result
+
+    def _encoded(self, ranked: DataFrame) -> DataFrame:
+        events = stamp_events(unpack_flushes(ranked))
+        size = record_bytes() if self.limit_on == "record" else utf8_length("message")
+        is_oversize = F.when(_may_be_oversize(F.struct(*EVENT_FIELDS)), size).otherwise(0) > MAX_SEND_BYTES
+        envelopes = encode_envelopes(events, RequestId="request_id", EventPosition="event_pos")
+        return envelopes.withColumn("is_oversize", is_oversize)
+
+    def _set_aside(self, oversize: DataFrame) -> int:
+        """Add the events that `unsent` lacks, and return how many there were in all."""
+        with cached(oversize.withColumn("reason", F.lit("oversize")).select(*UNSENT_EVENT.names)) as events:
+            if count := events.count():
+                self.unsent.append(events.join(self.unsent.read(), ["request_id", "event_pos"], "left_anti"))
+        return count
+
+
+def ingest_requests(
+    spark: SparkSession, requests: str, topic: str, audit: str | None = None, now: datetime | None = None
+) -> Publisher:
+    """Publish the new requests of the Parquet table at `requests` to a folder or a broker."""
+    publisher = Publisher.to_topic(spark, topic, audit)
+    publisher.load(spark.read.schema(REQUEST).parquet(requests), now)
     return publisher
 
 
+def with_body_hash(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("body_hash", F.xxhash64("body"))
+
+
 def with_request_origin(messages: DataFrame) -> DataFrame:
     """Add the `request_id` and `event_pos` that a `Publisher` noted on each message."""
     return messages.withColumns(
@@ -95,18 +178,23 @@ def with_request_origin(messages: DataFrame) -> DataFrame:
 
 def with_flushes(logs: DataFrame) -> DataFrame:
     """Group stored rows into flushes by their row id, which needs no shuffle."""
-    return logs.withColumn("correlation_id", derived_uuid("republish", floor_div("row_id", MAX_FLUSH_EVENTS)))
+    flush = derived_uuid("republish", floor_div("row_id", MAX_FLUSH_EVENTS))
+    return logs.withColumns({"correlation_id": flush, "slot": F.pmod("row_id", F.lit(MAX_FLUSH_EVENTS))})
 
 
-def republish(logs: DataFrame, topic: Topic, route_by_key: bool = False, now: datetime | None = None) -> PublishResult:
+def republish(logs: DataFrame, sink: Sink, route_by_key: bool = False, now: datetime | None = None) -> PublishResult:
     """Publish stored events under their own ids. Blank messages are skipped and count as failures.
 
-    Each message names the row it came from in its `RowId` property.
+    Each message names the row it came from in its `RowId` property. Rows are shuffled only if `route_by_key`
+    asks for each key's events in the order they were stored.
     """
     skipped = is_blank("message")
     result = PublishResult(*logs.agg(F.count_if(~skipped), F.count_if(skipped)).first())
-    envelopes = encode_envelopes(with_flushes(logs.where(~skipped)), route_by_key, RowId="row_id")
-    with cached(envelopes.select(*_ENVELOPE, "row_id")) as encoded:
-        topic.send(encoded, ["row_id"], now)
+    events = logs.where(~skipped).orderBy("row_id") if route_by_key else logs.where(~skipped)
+    sink.send(encode_envelopes(with_flushes(events), route_by_key, RowId="row_id"), result.success_count, now)
     log.info("%s", result)
     return result
+
+
+def _may_be_oversize(event: Column) -> Column:
+    return sum(utf8_length(event[field]) for field in EVENT_FIELDS) > _SURELY_SENDABLE_BYTES

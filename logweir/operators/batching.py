@@ -1,6 +1,6 @@
 """Grouping events into flush batches, and flushes into sends that the broker accepts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import int_div
@@ -8,7 +8,7 @@ from logweir.functions.text import derived_uuid, utf8_length
 from logweir.functions.times import bucket_start
 from logweir.operators.chains import greedy_chain
 from logweir.operators.dedup import once_per_message
-from logweir.operators.encoding import MAX_SEND_BYTES, correlation_id
+from logweir.operators.encoding import MAX_SEND_BYTES, MESSAGE_OVERHEAD_BYTES, correlation_id, record_bytes
 from logweir.operators.ordered import GroupOrder, group_sum, sum_before
 from logweir.operators.requests import accepted_events
 from logweir.schemas import POSITION
@@ -18,9 +18,6 @@ from logweir.sources.scratch import materialize
 MAX_FLUSH_EVENTS = 500
 FLUSH_TICK_MS = 100
 
-# What the broker's framing and properties add to each body.
-MESSAGE_OVERHEAD_BYTES = 240
-
 FLUSH = ("api_instance", "tick_start", "batch_no")
 
 
@@ -30,21 +27,30 @@ def assign_batches(
     max_events: int = MAX_FLUSH_EVENTS,
     tick_ms: int = FLUSH_TICK_MS,
 ) -> DataFrame:
-    """The accepted events of `bound` requests with their flush, `slot`, `batch_size` and `correlation_id`.
+    """The accepted events of `bound` requests with their flush, `slot`, `batch_size` and `correlation_id`."""
+    return unpack_flushes(rank_in_ticks(bound, requests, tick_ms), max_events)
+
+
+def rank_in_ticks(
+    bound: DataFrame, requests: DataFrame | None = None, tick_ms: int = FLUSH_TICK_MS, count: int | None = None
+) -> DataFrame:
+    """Every request with the number of events that its instance accepted in its tick, before it and in all.
 
-    Requests are ranked, weighted by their events, and unpacked only afterwards. Unless `bound` is cached,
-    pass the raw `requests` too: busy ticks are then found without parsing a body.
+    This is the only shuffle, and it moves requests before they are unpacked. Unless `bound` is cached, pass the raw
+    `requests` too: busy ticks are then found without parsing a body. `count` is their number, if known.
     """
     tick_start = bucket_start("received_at", tick_ms / 1000)
     arrivals = (bound if requests is None else requests).withColumn("tick_start", tick_start)
     in_tick = GroupOrder.sampled(
-        arrivals, ["api_instance", "tick_start"], [F.unix_micros("received_at"), "request_id"]
+        arrivals, ["api_instance", "tick_start"], [F.unix_micros("received_at"), "request_id"], count
     )
-    ranked = in_tick.scan(
-        bound.where(F.col("accepted") > 0).withColumn("tick_start", tick_start),
-        _earlier=sum_before("accepted"),
-        _in_tick=group_sum("accepted"),
+    return in_tick.scan(
+        bound.withColumn("tick_start", tick_start), _earlier=sum_before("accepted"), _in_tick=group_sum("accepted")
     )
+
+
+def unpack_flushes(ranked: DataFrame, max_events: int = MAX_FLUSH_EVENTS) -> DataFrame:
+    """The second half of `assign_batches`. It works on any subset of the rows of `rank_in_ticks`."""
     number = F.col("_earlier") + F.col("event_pos")
     remaining = F.col("_in_tick") - F.col("batch_no") * max_events
     return (
@@ -56,6 +62,31 @@ def assign_batches(
     )
 
 
+def assign_sends(envelopes: DataFrame, max_bytes: int = MAX_SEND_BYTES) -> DataFrame:
+    """Add `send_no`, from 0 in each flush: in `slot` order, an event opens the next send if it does not fit.
+
+    A publisher's flush has a bounded number of events, so it may meet in one task. Sizes are gathered only for the
+    rare flush that needs more than one send.
+    """
+    flush = Window.partitionBy(*(FLUSH if set(FLUSH) <= set(envelopes.columns) else ["correlation_id"])).orderBy("slot")
+    total = F.sum("size_bytes").over(flush.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    sizes = F.collect_list(F.when(F.col("_total") > max_bytes, F.col("size_bytes"))).over(flush)
+
+    def send(number: Column, filled: Column) -> Column:
+        return F.struct(number.alias("number"), filled.cast("long").alias("filled"))
+
+    def add(current: Column, size: Column) -> Column:
+        number, filled = current["number"], current["filled"] + size
+        return F.when(filled <= max_bytes, send(number, filled)).otherwise(send(number + 1, size))
+
+    return (
+        envelopes.withColumn("size_bytes", record_bytes())
+        .withColumn("_total", total)
+        .withColumn("send_no", F.aggregate(sizes, send(F.lit(0), F.lit(0)), add)["number"])
+        .drop("_total")
+    )
+
+
 def pack_by_size(
     messages: DataFrame, max_bytes: int = MAX_SEND_BYTES, overhead: int = MESSAGE_OVERHEAD_BYTES
 ) -> DataFrame:

@@ -10,6 +10,9 @@ from logweir.functions.text import is_blank, utf8_length
 # The most that the broker takes in one send.
 MAX_SEND_BYTES = 1_048_576
 
+# What the broker's framing and properties add to each body.
+MESSAGE_OVERHEAD_BYTES = 240
+
 # The names in a message body, in the order they are written, and the event column behind each.
 BODY_FIELDS = {
     "Id": "event_id",
@@ -40,6 +43,11 @@ def correlation_id() -> Column:
     return message_property(CORRELATION_PROPERTY)
 
 
+def record_bytes(body: str = "body") -> Column:
+    """What an encoded event counts toward the size of a send."""
+    return utf8_length(body) + MESSAGE_OVERHEAD_BYTES
+
+
 def send_failure(max_bytes: int = MAX_SEND_BYTES) -> Column:
     """Why an event cannot be published: "blank_message" or "oversize". Null if it can."""
     return F.when(is_blank("message"), "blank_message").when(utf8_length("message") > max_bytes, "oversize")

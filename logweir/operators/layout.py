@@ -14,18 +14,21 @@ LEGACY_ID_PREFIX = "legacy_"
 _ROW_BITS = 33
 
 
-def assign_store_columns(records: DataFrame, last_row_id: int, max_rows: int, now: datetime | None = None) -> DataFrame:
-    """Add a unique `row_id` above `last_row_id` and the insert time, which also fills a null `event_ts`.
+def rising_numbers(above: int, max_rows: int) -> Column:
+    """Unique numbers in the order that at most `max_rows` rows lie in. They have gaps, as identity columns do.
 
-    Each task numbers its rows within a range of its own, `max_rows` wide, so that no shuffle or second
-    pass is needed. `max_rows` must be at least the number of records. Ids have gaps, as identity columns do.
+    Each task numbers its rows within a range of its own, so that no shuffle or second pass is needed.
     """
     in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    task_start = F.spark_partition_id().cast("long") * min(max_rows, 1 << _ROW_BITS)
+    return F.spark_partition_id().cast("long") * min(max_rows, 1 << _ROW_BITS) + in_task + (above + 1)
+
+
+def assign_store_columns(records: DataFrame, last_row_id: int, max_rows: int, now: datetime | None = None) -> DataFrame:
+    """Add a unique `row_id` above `last_row_id` and the insert time, which also fills a null `event_ts`."""
     created_at = instant(now)
     return records.withColumns(
         {
-            "row_id": task_start + in_task + (last_row_id + 1),
+            "row_id": rising_numbers(last_row_id, max_rows),
             "event_ts": F.coalesce("event_ts", created_at),
             "created_at": created_at,
         }

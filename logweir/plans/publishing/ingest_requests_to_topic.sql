@@ -1,5 +1,3 @@
 -- omits: correlation_id, event_id
--- uses: accepted_events
-SELECT request_id, event_pos, source, level, message, partition_key, event_ts
-FROM accepted_events
-WHERE NOT oversize
+-- uses: sendable_events
+SELECT request_id, event_pos, source, level, message, partition_key, event_ts FROM sendable_events

@@ -1,15 +1,19 @@
 """Validating API requests, batching and routing their events, and publishing them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.text import utf8_length
-from logweir.jobs.publish import ingest_requests, republish, with_flushes, with_request_origin
+from logweir.functions.times import DAY, bucket_start, instant
+from logweir.jobs.publish import Publisher, ingest_requests, republish, with_flushes, with_request_origin
 from logweir.operators import batching, encoding, requests, routing
 from logweir.operators.decoding import decode_messages
 from logweir.plans.snapshot import Snapshot
 from logweir.reports.duplicates import client_retries
 from logweir.schemas import PAYLOAD
+from logweir.sources.kafka import from_kafka
+from logweir.sources.sinks import RecordingSink
 from logweir.sources.topic import Topic
 
 _EVENT = ("request_id", "event_pos")
@@ -24,6 +28,13 @@ def _flushed_events(spark: SparkSession, folder: str) -> DataFrame:
     return batching.assign_batches(requests.bind_requests(calls), calls)
 
 
+def _decoded_records(records: DataFrame, *carried: str) -> DataFrame:
+    """Recorded broker records as a consumer would decode them, had a broker given them positions."""
+    placed = records.withColumns({"partition": F.lit(0), "offset": F.xxhash64("value"), "timestamp": instant()})
+    decoded = decode_messages(from_kafka(placed, "send_no", *carried))
+    return decoded.withColumns({"correlation_id": encoding.correlation_id(), "size_bytes": encoding.record_bytes()})
+
+
 def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The HTTP status of every request and the number of its events that were accepted."""
     return requests.request_outcomes(_bound_requests(spark, folder))
@@ -103,11 +114,25 @@ def route_round_robin(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_requests_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all requests, and return the events as read back from the topic."""
     snapshot = Snapshot(spark, folder)
-    publisher = ingest_requests(spark, snapshot.path("ingest_requests"), f"{snapshot.work}/topic", snapshot.now)
-    published = with_request_origin(decode_messages(publisher.topic.messages(), snapshot.now))
+    publisher = ingest_requests(spark, snapshot.path("ingest_requests"), f"{snapshot.work}/topic", now=snapshot.now)
+    published = with_request_origin(decode_messages(publisher.sink.messages(), snapshot.now))
     return published.select(*_EVENT, encoding.correlation_id().alias("correlation_id"), "event_id", *PAYLOAD)
 
 
+def publish_requests_to_broker(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer a broker sink the requests before today, then all, then all again, and return the records it got."""
+    snapshot = Snapshot(spark, folder)
+    calls, received = snapshot["ingest_requests"], []
+    before_today = calls.where(F.col("received_at") < bucket_start(instant(snapshot.now), DAY))
+    for load_no, offered in enumerate([before_today, calls, calls], 1):
+        sink = RecordingSink(spark, f"{snapshot.work}/load_{load_no}")
+        Publisher(spark, sink, f"{snapshot.work}/audit", report_flushes=True).load(offered)
+        received.append(sink.records.read().withColumn("load_no", F.lit(load_no)))
+    return with_request_origin(_decoded_records(reduce(DataFrame.union, received), "load_no")).select(
+        *_EVENT, "load_no", "correlation_id", "send_no", "size_bytes", "broker_key", "event_id", *PAYLOAD
+    )
+
+
 def republish_stored_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the store's events again, and return each written message with what it decodes to."""
     snapshot = Snapshot(spark, folder)
@@ -123,13 +148,11 @@ def republish_stored_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the store's events under their partition keys, and return what each partition received."""
+    """Publish the store's events to a broker sink under their partition keys, and return the records it got."""
     snapshot = Snapshot(spark, folder)
-    topic = Topic(spark, f"{snapshot.work}/topic")
-    republish(snapshot["event_logs"], topic, route_by_key=True, now=snapshot.now)
-    return topic.messages().groupBy("partition_id").agg(
-        F.count("*").alias("messages"),
-        F.count_distinct("broker_key").alias("broker_keys"),
-        F.sum(utf8_length("body")).alias("body_bytes"),
-        F.max("sequence_number").alias("last_sequence"),
+    sink = RecordingSink(spark, f"{snapshot.work}/records")
+    republish(snapshot["event_logs"], sink, route_by_key=True)
+    row_id = encoding.message_property("RowId").cast("long").alias("row_id")
+    return _decoded_records(sink.records.read()).select(
+        row_id, "correlation_id", "send_no", "broker_key", "event_id", *PAYLOAD
     )

@@ -1,5 +1,6 @@
 """Kafka as the topic. Reading and writing need Spark's Kafka connector on the class path."""
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -7,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import as_utc
+from logweir.operators.encoding import MAX_SEND_BYTES
+from logweir.sources.sinks import BrokerSink
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
+def from_kafka(records: DataFrame, *carried: str) -> DataFrame:
     """Rows of the Kafka source as messages. Its offset serves as both sequence number and offset.
 
     Kafka allows a header to repeat; the last value counts.
@@ -27,19 +30,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("enqueued_at"),
         F.map_from_entries(entries).alias("properties"),
         F.col("value").cast("string").alias("body"),
-    )
-
-
-def to_kafka(envelopes: DataFrame) -> DataFrame:
-    """Encoded events as rows for the Kafka sink, with their properties as headers."""
-    headers = F.transform(
-        F.map_entries("properties"),
-        lambda entry: F.struct(entry["key"].alias("key"), entry["value"].cast("binary").alias("value")),
-    )
-    return envelopes.select(
-        F.col("broker_key").cast("binary").alias("key"),
-        F.col("body").cast("binary").alias("value"),
-        headers.alias("headers"),
+        *carried,
     )
 
 
@@ -65,7 +56,17 @@ def read_kafka_stream(
     return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
-def write_kafka(envelopes: DataFrame, servers: str, topic: str) -> None:
-    """Publish encoded events at least once; the store drops the copies that a retried task sends."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic}
-    to_kafka(envelopes).write.format("kafka").options(**options).save()
+class KafkaSink(BrokerSink):
+    """The producer closes a request at the same byte limit that the sends are numbered by."""
+
+    def __init__(self, servers: str, topic: str):
+        self.options = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.max.request.size": MAX_SEND_BYTES}
+
+    def deliver(self, records: DataFrame) -> None:
+        records.select("key", "value", "headers").write.save(format="kafka", **self.options)
+
+
+def kafka_address(location: str) -> tuple[str, str] | None:
+    """The servers and the topic in `kafka://host:port,host:port/topic`; None for any other location."""
+    address = re.fullmatch("kafka://([^/]+)/([^/]+)", location)
+    return address and address.groups()

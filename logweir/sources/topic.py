@@ -1,23 +1,20 @@
 """A topic kept as Parquet files, for replays, backfills and deployments without a broker."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions import ColumnOrName
-from logweir.functions.text import utf8_length
 from logweir.functions.times import instant, utc_date
 from logweir.operators.encoding import correlation_id
-from logweir.operators.ordered import GroupOrder, rows_before, sum_before
+from logweir.operators.layout import rising_numbers
 from logweir.operators.routing import PARTITIONS, partition_for
 from logweir.schemas import DATE, MESSAGE, schema_of
 from logweir.sources.table import BatchId, Table, Version, retry_on_conflict
 
 
 class Topic(Table):
-    """Messages in folders by enqueue date, numbered without gaps within each of `partitions` partitions."""
+    """Messages in folders by enqueue date, in `partitions` partitions. Positions rise, with gaps."""
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
         super().__init__(spark, path, schema_of(MESSAGE, enqueue_date=DATE), ["enqueue_date"])
@@ -33,57 +30,38 @@ class Topic(Table):
         self.append(_dated(messages))
         return self
 
-    def send(
-        self,
-        envelopes: DataFrame,
-        order: Sequence[ColumnOrName],
-        now: datetime | None = None,
-        batch: BatchId | None = None,
-    ) -> None:
-        """Append encoded events in the given integer-valued `order`: all of them, or none if the write fails.
+    def send(self, envelopes: DataFrame, count: int, now: datetime | None = None, batch: BatchId | None = None) -> None:
+        """Append at most `count` encoded events in the order they lie in: all of them, or none if the write fails.
 
-        A `broker_key` decides the partition; without one, a flush stays together. `envelopes` are read more
-        than once, so cache them. A micro-batch that was sent before is skipped.
+        A `broker_key` decides the partition; without one, a flush stays together. This is one pass without a
+        shuffle. A `batch` that was the last one of its writer is skipped.
         """
-        partition_id = partition_for("broker_key", correlation_id(), self.partitions)
-        routed = envelopes.withColumns({"partition_id": partition_id, "size": utf8_length("body")})
-        # One row for each of the topic's partitions.
-        totals = routed.groupBy("partition_id").agg(F.count("*"), F.sum("size")).collect()
-        if not totals:
-            return
-        in_partition = GroupOrder.sampled(routed, ["partition_id"], order, sum(count for _, count, _ in totals))
-        numbered = in_partition.scan(routed, sequence_number=rows_before(), broker_offset=sum_before("size"))
 
         def attempt() -> None:
             base = self.merge_small_folders()
-            if base.includes(batch):
+            if batch and base.batches.get(batch.query) == batch.number:
                 return
-            heads = self._heads(base)
-            positions = {name: F.col(name) + _for_partition(values) for name, values in heads.items()}
-            for partition, messages, size in totals:
-                heads["sequence_number"][partition] += messages
-                heads["broker_offset"][partition] += size
-            with self.stage(_dated(numbered.withColumns({**positions, "enqueued_at": instant(now)}))) as staged:
-                self.commit(staged, base, batch=batch, notes={"heads": heads})
-
-        retry_on_conflict(attempt)
-
-    def _heads(self, version: Version) -> dict[str, list[int]]:
-        """The next sequence number and the next offset of each partition."""
-        saved = version.notes.get("heads", {"sequence_number": [], "broker_offset": []})
-        heads = {name: values + [0] * (self.partitions - len(values)) for name, values in saved.items()}
-        if version.folders and "heads" not in version.notes:
-            imported = self.read(version).where(F.col("partition_id").between(0, self.partitions - 1))
-            ends = F.max("sequence_number") + 1, F.max(F.col("broker_offset") + utf8_length("body"))
-            for partition, sequence, offset in imported.groupBy("partition_id").agg(*ends).collect():
-                heads["sequence_number"][partition] = sequence
-                heads["broker_offset"][partition] = offset
-        return heads
+            placed = envelopes.withColumns(
+                {
+                    "partition_id": partition_for("broker_key", correlation_id(), self.partitions),
+                    "sequence_number": rising_numbers(self._last_sequence(base), count),
+                    "enqueued_at": instant(now),
+                }
+            )
+            written = Observation()
+            placed = placed.observe(written, F.max("sequence_number").alias("last_sequence"))
+            with self.stage(_dated(placed.withColumn("broker_offset", F.col("sequence_number")))) as staged:
+                if staged.folders:
+                    self.commit(staged, base, batch=batch, notes=written.get)
+
+        if count:
+            retry_on_conflict(attempt)
+
+    def _last_sequence(self, version: Version) -> int:
+        if version.folders and "last_sequence" not in version.notes:
+            return self.read(version).agg(F.max(F.greatest("sequence_number", "broker_offset"))).first()[0]
+        return version.notes.get("last_sequence", -1)
 
 
 def _dated(messages: DataFrame) -> DataFrame:
     return messages.withColumn("enqueue_date", utc_date("enqueued_at"))
-
-
-def _for_partition(values: list[int]) -> Column:
-    return F.get(F.lit(values).cast("array<bigint>"), "partition_id")

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.jobs.publish import Publisher
-from logweir.operators.requests import bind_requests
 from logweir.schemas import REQUEST
 from logweir.streaming.runner import read_stream, start_stream
 
@@ -16,7 +15,12 @@ def start_producer(
     checkpoint: str,
     max_files: int | None = None,
     interval: str | None = None,
+    audit: str | None = None,
 ) -> StreamingQuery:
-    """Publish the requests that arrive in a folder. Across restarts, no event is lost or published twice."""
-    bound = bind_requests(read_stream(spark, requests, REQUEST, checkpoint, max_files))
-    return start_stream(bound, Publisher(spark, topic).publish, checkpoint, interval)
+    """Publish the requests that arrive in a folder, to a folder or a broker.
+
+    Across restarts no event is lost, and a folder gets none twice. It takes any message that fits a send by itself.
+    """
+    publisher = Publisher.to_topic(spark, topic, audit, limit_on="message")
+    calls = read_stream(spark, requests, REQUEST, checkpoint, max_files)
+    return start_stream(calls, publisher.publish_batch, checkpoint, interval)

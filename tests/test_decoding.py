@@ -12,6 +12,7 @@ from logweir.operators.encoding import encode_envelopes
 from logweir.plans.snapshot import NOW
 from logweir.schemas import EVENT_LOG, MESSAGE, PAYLOAD
 from logweir.sources import kafka
+from logweir.sources.sinks import to_broker_records
 from tests.support import OUTSIZED_MEMBERS, T0, frame, log_row, message, only_row, rows_of
 
 
@@ -132,7 +133,7 @@ EVENTS = st.fixed_dictionaries(
 @given(st.lists(EVENTS, min_size=30, max_size=60))
 def test_any_event_survives_encoding_kafka_and_decoding(spark, rows):
     events = frame(spark, EVENT_LOG, rows).withColumn("correlation_id", F.lit("flush"))
-    delivered = kafka.to_kafka(encode_envelopes(events, route_by_key=True)).withColumns(
+    delivered = to_broker_records(encode_envelopes(events, route_by_key=True)).withColumns(
         {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.lit(T0)}
     )
     records = decode_messages(kafka.from_kafka(delivered), NOW).where(F.col("properties.CorrelationId") == "flush")

@@ -3,8 +3,10 @@
 import json
 import uuid
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logweir.jobs.end_to_end import StageCounts, requests_to_store
@@ -13,6 +15,7 @@ from logweir.operators import batching, requests, routing
 from logweir.plans.publishing import queries
 from logweir.plans.snapshot import Snapshot
 from logweir.schemas import EVENT_LOG, MESSAGE, REQUEST
+from logweir.sources.sinks import RecordingSink
 from logweir.sources.table import BatchId
 from logweir.sources.topic import Topic
 from tests.support import OUTSIZED_MEMBERS, frame, log_row, message, request, rows_of
@@ -135,20 +138,21 @@ def test_bodies_are_strict_json_with_nulls_and_microseconds(spark, odd_folder):
         }
 
 
-def test_keyed_publishing_numbers_each_partition_without_gaps(spark, odd_folder, everything_is_large):
-    partitions = queries.publish_events(spark, odd_folder).collect()
-    keys = Snapshot(spark, odd_folder)["event_logs"].agg(F.count_distinct("partition_key")).first()[0]
-    assert all(row.last_sequence == row.messages - 1 for row in partitions)
-    assert sum(row.broker_keys for row in partitions) == keys
+def test_keyed_publishing_keeps_each_key_on_one_partition_and_in_order(spark, odd_folder, tmp_path):
+    topic, by_key = Topic(spark, f"{tmp_path}/topic"), defaultdict(list)
+    republish(Snapshot(spark, odd_folder)["event_logs"].repartition(5), topic, route_by_key=True)
+    for row in topic.messages().dropna(subset="broker_key").orderBy("sequence_number").collect():
+        by_key[row.broker_key].append((row.partition_id, int(row.properties["RowId"])))
+    assert len(by_key) > 5 and all(sent == sorted(sent) and sent[0][0] == sent[-1][0] for sent in by_key.values())
 
 
 def test_sending_continues_after_imported_and_earlier_messages(spark, tmp_path):
     topic = Topic(spark, f"{tmp_path}/topic", partitions=1).import_messages(frame(spark, MESSAGE, [message(7, "{}")]))
     logs = frame(spark, EVENT_LOG, [log_row(1), log_row(2, message="\t"), log_row(3)])
     assert republish(logs, topic) == republish(logs, topic) == (2, 1)
-    sent = rows_of(topic.messages(), "sequence_number", "broker_offset", "body")
-    assert [sequence for sequence, _, _ in sent] == [7, 8, 9, 10, 11]
-    assert all(offset + len(body) == following[1] for (_, offset, body), following in zip(sent, sent[1:]))
+    for position in ("sequence_number", "broker_offset"):
+        sent = dict(rows_of(topic.messages(), position, "properties.RowId"))
+        assert list(sent.values()) == [None, "1", "3", "1", "3"]
 
 
 def test_republishing_nothing_writes_nothing(spark, tmp_path):
@@ -165,16 +169,53 @@ def test_the_whole_path_can_be_run_again(spark, tmp_path):
     assert requests_to_store(spark, *locations) == counts._replace(duplicates=2, stored=0)
 
 
-def test_a_redelivered_batch_completes_a_half_written_one(spark, tmp_path, monkeypatch):
-    publisher, bound = Publisher(spark, f"{tmp_path}/topic"), bind(spark, request(1, batch_of("a", "b"), "batch"))
+def fail(*_, **__):
+    raise OSError("the job is cut short here")
 
-    def fail(*_):
-        raise OSError("the topic is unavailable")
 
+@pytest.mark.parametrize(("part", "step"), [("sink", "send"), ("audit", "commit")])
+@pytest.mark.parametrize("streamed", [True, False])
+def test_a_second_try_completes_a_half_written_one(spark, tmp_path, monkeypatch, part, step, streamed):
+    publisher = Publisher.to_topic(spark, f"{tmp_path}/topic")
+    calls = frame(spark, REQUEST, [request(1, batch_of("a", "z" * 1_048_576, "b"), "batch")])
+    publish = partial(publisher.publish_batch, batch=BatchId("query", 0)) if streamed else publisher.load
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(publisher.topic, "send", fail)
-        publisher.publish(bound, BatchId("query", 0))
+        patch.setattr(getattr(publisher, part), step, fail)
+        publish(calls)
+    assert publisher.audit.read().isEmpty()
     for _ in range(2):
-        publisher.publish(bound, BatchId("query", 0))
-    assert publisher.topic.messages().count() == 2
-    assert rows_of(publisher.audit.read()) == [(1, 202, 2)]
+        publish(calls)
+    assert (publisher.sink.messages().count(), publisher.unsent.read().count()) == (2, 1)
+    assert rows_of(publisher.audit.read(), "request_id", "status", "accepted") == [(1, 202, 3)]
+
+
+def test_a_grown_table_publishes_only_its_new_requests_and_a_reused_id_fails(spark, tmp_path):
+    publisher = Publisher.to_topic(spark, f"{tmp_path}/topic")
+    calls = [request(1, {"message": "m"}), request(3, None), request(2, {"message": "m"})]
+    assert [publisher.load(frame(spark, REQUEST, calls[:size])) for size in (2, 3, 3)] == [(1, 0), (1, 0), (0, 0)]
+    with pytest.raises(ValueError, match="request 3 was published before with another body"):
+        publisher.load(frame(spark, REQUEST, [request(3, ""), request(4, {"message": "m"})]))
+    assert (publisher.sink.messages().count(), publisher.audit.read().count()) == (2, 3)
+
+
+def test_a_broker_gets_each_flush_in_sends_within_the_limit(spark, tmp_path):
+    framing = 240 + len('{"Id":"","Timestamp":"","Source":"API","Level":"INFO","Message":"",') + 36 + 27
+    framing += len('"PartitionKey":null,"Metadata":null}')
+    sizes = [600_000, 1_048_577, 448_576, 500, 1_048_576, 500]
+    publisher = Publisher(spark, RecordingSink(spark, f"{tmp_path}/sent"), f"{tmp_path}/audit", report_flushes=True)
+    calls = [request(1, batch_of(*("z" * (size - framing) for size in sizes)), "batch")]
+    assert publisher.load(frame(spark, REQUEST, calls)) == (5, 1)
+    sends = rows_of(publisher.sink.records.read().select("send_no", F.length("value") + 240))
+    assert sends == [(0, 448_576), (0, 600_000), (1, 500), (2, 1_048_576), (3, 500)]
+    assert rows_of(publisher.flushes.read(), "success_count", "failure_count") == [(5, 1)]
+
+
+def test_the_kafka_sink_hands_the_connector_keys_values_and_headers(spark, tmp_path, monkeypatch):
+    saved = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: saved.append((writer._df.first(), options)))
+    publisher = Publisher.to_topic(spark, "kafka://a:9092,b:9092/logs", f"{tmp_path}/audit")
+    publisher.load(frame(spark, REQUEST, [request(1, {"message": "é"})]))
+    ((record, options),) = saved
+    assert (options["format"], options["kafka.bootstrap.servers"], options["topic"]) == ("kafka", "a:9092,b:9092", "logs")
+    assert list(record.asDict()) == ["key", "value", "headers"]
+    assert (record.key, json.loads(record.value)["Message"], record.headers[0].key) == (None, "é", "CorrelationId")
