@@ -16,8 +16,10 @@ from logweir.jobs.rollup import LatencyRollup
 from logweir.plans.catalog import QUERIES
 from logweir.schemas import EVENT_LOG, LEGACY_LOG, LOAD_RUN, MESSAGE, METRIC_SAMPLE, REQUEST_SAMPLE
 from logweir.session import build_session
+from logweir.sources.database import SqlEventTable
+from logweir.sources.dialects import DIALECTS
 from logweir.sources.messages import Archive, Quarantine
-from logweir.sources.store import EventStore
+from logweir.sources.store import EventStore, RemovedEvents
 from logweir.sources.topic import Topic
 from logweir.streaming import monitors
 from logweir.streaming.archiver import start_archiver
@@ -56,8 +58,13 @@ def consume(
     start: datetime | None = None,
     max_files: int | None = None,
     interval: str | None = None,
+    table: str = "event_logs",
+    dialect: Literal["standard", "postgresql", "tsql"] = "standard",
+    connections: int | None = None,
 ) -> None:
-    """Stream a topic into a store, one row per event."""
+    """Stream a topic (a folder or kafka://servers/name) into a store (a folder or a JDBC URL), one row per event."""
+    if store.startswith("jdbc:"):
+        store = SqlEventTable(spark, store, table, connections=connections, dialect=DIALECTS[dialect])
     start_consumer(spark, topic, store, quarantine, checkpoint, start, None, max_files, interval).awaitTermination()
 
 
@@ -104,6 +111,11 @@ def migrate(spark: SparkSession, legacy: str, current: str, store: str) -> None:
     print(maintenance.migrate_store(EventStore(spark, store), *tables))
 
 
+def deduplicate(spark: SparkSession, store: str, removed: str) -> None:
+    """Keep the first write of each event in a store, and move its other rows to a table of their own."""
+    print(f"removed {maintenance.deduplicate_store(EventStore(spark, store), RemovedEvents(spark, removed))} rows")
+
+
 def compact(spark: SparkSession, store: str, target_file_bytes: int = maintenance.TARGET_FILE_BYTES) -> None:
     """Merge a store's small files, and list the folders that are no longer needed."""
     table = EventStore(spark, store)
@@ -156,7 +168,7 @@ def query(spark: SparkSession, name: str, snapshot: str, output: str | None = No
 
 COMMANDS = (
     *(ingest, produce, consume, archive, monitor),
-    *(republish, restore, redrive, migrate, compact, expire),
+    *(republish, restore, redrive, migrate, deduplicate, compact, expire),
     *(rollup, report_latency, report_runs, queries, query),
 )
 

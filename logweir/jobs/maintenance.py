@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from logweir.functions.times import as_utc, instant
 from logweir.operators.constraints import check_constraints, cut_to_limits
 from logweir.operators.decoding import decode_messages
+from logweir.operators.dedup import with_id_key
 from logweir.operators.hints import broadcast_if_small
+from logweir.operators.joins import narrowed_to, salted_lookup
 from logweir.operators.layout import backfill_legacy_ids
 from logweir.reports.duplicates import duplicate_audit
 from logweir.schemas import MESSAGE, POSITION
 from logweir.session import cached, run_together
 from logweir.sources.messages import REPAIRED_FIELDS, Quarantine
-from logweir.sources.store import AppendResult, EventStore
+from logweir.sources.scratch import workspace
+from logweir.sources.store import AppendResult, EventStore, RemovedEvents
 from logweir.sources.table import Table, retry_on_conflict
 from logweir.sources.topic import Topic
 
@@ -56,6 +59,27 @@ def migrate_store(target: EventStore, first: DataFrame, *others: DataFrame) -> M
     return MigrationResult(audit.total_rows, audit.repeated_ids)
 
 
+@_restarted_if_overtaken
+def deduplicate_store(store: EventStore, removed: RemovedEvents) -> int:
+    """Keep the first write of each business id, move its other rows to `removed`, and return their number.
+
+    They are written there before they leave the store, so a repair that is cut short loses nothing and can be run
+    again. Only hashes are shuffled to find the repeats, and only the dates that hold one are rewritten.
+    """
+    base = store.latest()
+    with workspace(store.spark) as keep:
+        surplus = keep(_surplus_rows(store.read(base), keep))
+        count, dates = surplus.agg(F.count("*"), F.collect_set(F.col("event_date").cast("string"))).first()
+        if count:
+            removed.append(surplus.join(removed.read(), "row_id", "left_anti"))
+            remaining = store.read(base.select(dates)).join(broadcast_if_small(surplus), "row_id", "left_anti")
+            with store.stage(remaining, "rewrite") as staged:
+                repaired = store.commit_on_latest(staged, replacing=base.select(dates))
+            if not _surplus_rows(store.read(repaired), keep).isEmpty():
+                raise RuntimeError(f"{store.path} still repeats business ids after its repair")
+    return count
+
+
 def compact_store(store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """`compact` the store into files sorted by source, level, tenant and time, and return the rewritten dates."""
     return [day for (day,) in compact(store, store.sort_by, target_file_bytes)]
@@ -150,6 +174,14 @@ def redrive(quarantine: Quarantine, store: EventStore, now: datetime | None = No
     return result
 
 
+def _surplus_rows(stored: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that are not the first of their id by insert time and row id, with the `kept_row_id` that is."""
+    repeated = keep(stored.groupBy("id_hash").count().where(F.col("count") > 1))
+    suspects = keep(with_id_key(narrowed_to(stored, "id_hash", repeated, repeated.count())))
+    firsts = suspects.groupBy("id_key").agg(F.min(F.struct("created_at", "row_id"))["row_id"].alias("kept_row_id"))
+    return salted_lookup(suspects, firsts, ["id_key"], ["row_id"]).where(F.col("row_id") != F.col("kept_row_id"))
+
+
 def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(F.map_entries(name) if kind.startswith("map<") else name for name, kind in rows.dtypes))
 

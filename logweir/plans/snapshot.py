@@ -1,13 +1,17 @@
 """The tables of a snapshot, and scratch space for jobs that run on it."""
 
+import uuid
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir import schemas
 from logweir.functions.times import as_utc
 from logweir.session import prepare
+from logweir.sources.database import SqlEventTable, embedded_database
+from logweir.sources.dialects import DIALECTS
 from logweir.sources.messages import Quarantine
 from logweir.sources.scratch import scratch_folder
 from logweir.sources.store import EventStore
@@ -16,6 +20,9 @@ from logweir.sources.store import EventStore
 NOW = datetime(2026, 2, 13, 12, tzinfo=UTC)
 NOW_SETTING = "spark.logweir.snapshot.time"
 
+# The settings `url`, `dialect` and `connections` under this prefix choose the database of the SQL queries.
+DATABASE_SETTINGS = "spark.logweir.database"
+
 # How far back a consumer begins where it has no checkpoint.
 INITIAL_BACKLOG = timedelta(hours=2)
 
@@ -59,3 +66,21 @@ class Snapshot:
 
     def quarantine(self) -> Quarantine:
         return Quarantine(self.spark, f"{self.work}/quarantine")
+
+    def empty_sql_table(self) -> SqlEventTable:
+        """A new table in the configured database, or else in one that only this process sees."""
+        url, dialect, connections = (
+            self.spark.conf.get(f"{DATABASE_SETTINGS}.{name}", None) for name in ("url", "dialect", "connections")
+        )
+        work = urlparse(self.work)
+        if not url and (work.scheme not in ("", "file") or not self.spark.sparkContext._jsc.isLocal()):
+            raise ValueError(f"set {DATABASE_SETTINGS}.url to the JDBC URL of a database that all executors can reach")
+        table = SqlEventTable(
+            self.spark,
+            url or embedded_database(self.spark, work.path),
+            f"event_logs_{uuid.uuid4().hex[:12]}",
+            connections=connections and int(connections),
+            dialect=DIALECTS[dialect or "standard"],
+        )
+        table.create_if_missing()
+        return table

@@ -1,7 +1,5 @@
 """Batch loads into the store, and the jobs that keep it and the topic in shape."""
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +16,11 @@ from logweir.reports.delivery import compare_stores
 from logweir.reports.topic import retention_report
 from logweir.schemas import EVENT_LOG, PAYLOAD, POSITION, RECORD
 from logweir.session import cached, run_together
-from logweir.sources.database import SqlEventTable, embedded_database
 from logweir.sources.messages import Archive
 from logweir.sources.positions import Positions, saved_positions
-from logweir.sources.store import EventStore
+from logweir.sources.store import EventStore, RemovedEvents
 from logweir.sources.topic import Topic
 
-DATABASE_SETTING = "spark.logweir.database.url"
-
 
 def _loaded_store(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
@@ -34,16 +29,6 @@ def _loaded_store(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
-def _database_url(snapshot: Snapshot) -> str:
-    """The configured database, or else one inside this process, which only a one-process session can use."""
-    if url := snapshot.spark.conf.get(DATABASE_SETTING, None):
-        return url
-    work = urlparse(snapshot.work)
-    if work.scheme not in ("", "file") or not snapshot.spark.sparkContext._jsc.isLocal():
-        raise ValueError(f"set {DATABASE_SETTING} to the JDBC URL of a database that all executors can reach")
-    return embedded_database(snapshot.spark, work.path)
-
-
 def bulk_write(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole topic into an empty store in one append, and return the stored records."""
     return _loaded_store(spark, folder).select(*RECORD)
@@ -93,8 +78,7 @@ def concurrent_writers_append(spark: SparkSession, folder: str) -> DataFrame:
 def sql_table_bulk_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the topic's records to a SQL table twice, and summarise the table by source."""
     snapshot = Snapshot(spark, folder)
-    table = SqlEventTable(spark, _database_url(snapshot))
-    table.create_if_missing()
+    table = snapshot.empty_sql_table()
     with cached(storable_records(snapshot["topic_messages"], snapshot.now).select(*RECORD, "partition_id")) as records:
         for _ in range(2):
             table.append_new(records)
@@ -160,6 +144,17 @@ def migrate_legacy_store(spark: SparkSession, folder: str) -> DataFrame:
     return again.read().select(*EVENT_LOG.names)
 
 
+def deduplicate_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair a copy of the store twice, and return every row as it was kept or set aside."""
+    snapshot = Snapshot(spark, folder)
+    store, removed = snapshot.store_copy(), RemovedEvents(spark, f"{snapshot.work}/removed")
+    for _ in range(2):
+        maintenance.deduplicate_store(store, removed)
+    kept = store.read().withColumns({"outcome": F.lit("kept"), "kept_row_id": F.col("row_id")})
+    columns = ["row_id", "outcome", "kept_row_id", *EVENT_LOG.names[1:]]
+    return kept.select(columns).union(removed.read().withColumn("outcome", F.lit("removed")).select(columns))
+
+
 def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Expire old messages from a copy of the topic, and return what each partition kept and lost."""
     snapshot = Snapshot(spark, folder)

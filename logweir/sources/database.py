@@ -9,42 +9,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.constraints import LENGTH_LIMITS
 from logweir.operators.dedup import new_rows_only, with_id_key
 from logweir.schemas import RECORD
 from logweir.session import cached
+from logweir.sources.dialects import Dialect
 from logweir.sources.store import AppendResult
 
 MAX_WRITE_ATTEMPTS = 10
+DEFAULT_MAX_CONNECTIONS = 32
 
 # Roughly how many stored ids can be read in the time it takes to stage one and look it up.
 _READS_PER_LOOKUP = 10
 
-# Lower-casing can double a text's length.
-_ID_KEY_WIDTH = 2 * LENGTH_LIMITS["event_id"]
-
-# The SQL standard's state for a violated unique constraint.
-_UNIQUE_VIOLATION = "23505"
-
-# `id_key` is the folded id, so uniqueness does not depend on the database's collation.
-# `load_id` names the write that inserted a row.
-_CREATE_TABLE = """
-CREATE TABLE "{table}" (
-    "row_id" BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY,
-    "id_key" VARCHAR({id_key}) NOT NULL UNIQUE,
-    "event_id" VARCHAR({event_id}) NOT NULL,
-    "source" VARCHAR({source}) NOT NULL,
-    "level" VARCHAR({level}) NOT NULL,
-    "message" {long_text} NOT NULL,
-    "partition_key" VARCHAR({partition_key}),
-    "event_ts" TIMESTAMP NOT NULL,
-    "enqueued_at" TIMESTAMP,
-    "sequence_number" BIGINT,
-    "created_at" TIMESTAMP DEFAULT CURRENT_TIMESTAMP NOT NULL,
-    "load_id" BIGINT NOT NULL
-)
-"""
-
 _STAGED_AND_STORED = """(
 SELECT known."row_id", known."id_key" FROM "{staging}" batch JOIN "{table}" known ON known."id_key" = batch."id_key"
 ) matches"""
@@ -67,8 +43,8 @@ def embedded_database(spark: SparkSession, folder: str) -> str:
 class SqlEventTable:
     """The table `name` in the database at `url`, reached over at most `connections` connections at a time.
 
-    `properties` are passed to JDBC, credentials for instance. `long_text` is the database's type for text
-    without a length limit. JDBC writes times in the JVM's zone, so run Spark with `-Duser.timezone=UTC`.
+    By default that is one for each core, up to `DEFAULT_MAX_CONNECTIONS`. `properties` are passed to JDBC,
+    credentials for instance. JDBC writes times in the JVM's zone, so run Spark with `-Duser.timezone=UTC`.
     """
 
     def __init__(
@@ -77,24 +53,23 @@ class SqlEventTable:
         url: str,
         name: str = "event_logs",
         properties: Mapping[str, str] | None = None,
-        connections: int = 4,
+        connections: int | None = None,
         batch_rows: int = 2_000,
-        long_text: str = "CLOB",
+        dialect: Dialect = Dialect(),
     ):
         self.spark = spark
         self.url = url
         self.name = name
         self.properties = dict(properties or {})
-        self.connections = connections
+        self.connections = connections or min(spark.sparkContext.defaultParallelism, DEFAULT_MAX_CONNECTIONS)
         self.batch_rows = batch_rows
-        self.long_text = long_text
+        self.dialect = dialect
 
     def create_if_missing(self) -> None:
         with self._connection() as connection:
             exists = connection.getMetaData().getTables(None, connection.getSchema(), self.name, None).next()
         if not exists:
-            widths = {**LENGTH_LIMITS, "id_key": _ID_KEY_WIDTH}
-            self._execute(_CREATE_TABLE.format(table=self.name, long_text=self.long_text, **widths))
+            self._execute(self.dialect.statement(self.dialect.event_table, self.name))
 
     def read(self, after_row_id: int = 0) -> DataFrame:
         """The rows above a row id, read in parallel by ranges of it."""
@@ -135,7 +110,7 @@ class SqlEventTable:
             yield self.read()
             return
         staging = f"{self.name}_ids_{uuid.uuid4().hex}"
-        self._execute(f'CREATE TABLE "{staging}" ("id_key" VARCHAR({_ID_KEY_WIDTH}) NOT NULL)')
+        self._execute(self.dialect.statement(self.dialect.id_table, staging))
         try:
             self._write(with_id_key(records).select("id_key").distinct(), staging)
             yield self._read_in_ranges(_STAGED_AND_STORED.format(staging=staging, table=self.name), 0, last)
@@ -169,9 +144,9 @@ class SqlEventTable:
 
     def _is_key_conflict(self, error: Py4JJavaError) -> bool:
         sql_error = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
-        cause = error.java_exception
+        states, codes, cause = self.dialect.conflict_states, self.dialect.conflict_codes, error.java_exception
         while cause is not None:
-            if sql_error.isInstance(cause) and cause.getSQLState() == _UNIQUE_VIOLATION:
+            if sql_error.isInstance(cause) and (cause.getSQLState() in states or cause.getErrorCode() in codes):
                 return True
             cause = cause.getCause()
         return False

@@ -139,5 +139,12 @@ class EventStore(Table):
         return drafts.enter_context(self._draft(rows.withColumn("row_id", F.col("row_id") + shift)))
 
 
+class RemovedEvents(Table):
+    """Rows that a repair took out of a store, each with the row of its id that was kept."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schema_of(EVENT_LOG, partition_id=LONG, kept_row_id=LONG))
+
+
 def _last_row_id(version: Version) -> int:
     return version.notes.get("last_row_id", 0)

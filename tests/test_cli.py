@@ -8,6 +8,7 @@ import pytest
 
 from logweir.cli import main
 from logweir.schemas import MESSAGE, REQUEST
+from logweir.sources.database import SqlEventTable, embedded_database
 from logweir.sources.messages import Archive
 from logweir.sources.store import EventStore
 from logweir.sources.topic import Topic
@@ -56,6 +57,15 @@ def test_a_year_old_file_that_is_added_later_reaches_every_stream(spark, logweir
     assert rows_of(ThroughputMonitor(spark, f"{tmp_path}/throughput").read(), "messages") == [(2,)]
 
 
+def test_a_topic_streams_into_a_sql_table(spark, logweir, tmp_path):
+    url = embedded_database(spark, str(tmp_path))
+    (tmp_path / "feed").mkdir()
+    for number, body in enumerate([{"id": "a"}, {"id": "A "}, None, {"id": "b"}]):
+        pq.write_table(arrow_table(MESSAGE, [message(number, body)]), tmp_path / "feed" / f"{number}.parquet")
+    logweir(f"consume {{work}}/feed {url} {{work}}/quarantine {{work}}/consumed --max-files 2 --table logs --connections 2")
+    assert rows_of(SqlEventTable(spark, url, "logs").read(), "id_key") == [("a",), ("b",)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, logweir, tmp_path, capsys):
     logweir("queries")
     assert "duplicate_audit" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """One row per event, whoever writes it and however often. The corrupted bodies are made up for the tests."""
 
+from contextlib import nullcontext
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from logweir.plans.snapshot import NOW
 from logweir.schemas import EVENT_LOG, LEGACY_LOG, MESSAGE
 from logweir.sources import store
 from logweir.sources.database import SqlEventTable, embedded_database
+from logweir.sources.dialects import DIALECTS
 from logweir.sources.messages import Archive
 from logweir.sources.positions import Positions
 from logweir.sources.topic import Topic
@@ -246,6 +248,19 @@ def test_a_redrive_that_stopped_halfway_still_gets_the_outcomes_right(spark, eve
     assert rows_of(events.read(), "event_id", "source") == [("a", "Unknown"), ("b", "s" * 100)]
 
 
+def test_a_repair_that_stopped_halfway_loses_and_doubles_nothing(spark, events, tmp_path, monkeypatch):
+    copies = [log_row(1, 5, event_id="a"), log_row(3, 0, -DAY, event_id="A "), log_row(4, 0, DAY, event_id="a")]
+    events.import_logs(frame(spark, EVENT_LOG, [*copies, log_row(5, event_id="á"), log_row(6, event=-2 * DAY)]))
+    removed = store.RemovedEvents(spark, f"{tmp_path}/removed")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(events, "commit", fail)
+        maintenance.deduplicate_store(events, removed)
+    assert (events.read().count(), removed.read().count()) == (5, 2)
+    assert [maintenance.deduplicate_store(events, removed) for _ in range(2)] == [2, 0]
+    assert rows_of(events.scan(), "row_id", "commit") == [(3, 1), (5, 2), (6, 1)]
+    assert rows_of(removed.read(), "row_id", "kept_row_id") == [(1, 3), (4, 3)]
+
+
 def test_migration_backfills_only_missing_ids_and_reports_repeats(spark, events):
     legacy = frame(spark, LEGACY_LOG, [log_row(42)])
     current = frame(spark, EVENT_LOG, [log_row(1, event_id="Legacy_42")])
@@ -304,3 +319,22 @@ class TestSqlTable:
     def test_other_errors_fail_the_write(self, spark, table):
         with pytest.raises(Py4JJavaError, match="truncation"):
             table.append_new(records(spark, "i" * 300))
+
+    @pytest.mark.parametrize(("code", "is_conflict"), [(2627, True), (2601, True), (515, False)])
+    def test_vendor_codes_for_a_key_conflict_count_as_duplicates(self, spark, table, monkeypatch, code, is_conflict):
+        java, insert = spark._jvm.java, table._insert
+
+        def refused_once(_):
+            monkeypatch.setattr(table, "_insert", insert)
+            SqlEventTable(spark, table.url).append_new(records(spark, "B"))
+            # The error is made up for the test, in the form that such a database gives it.
+            java.util.concurrent.CompletableFuture.failedFuture(java.sql.SQLException("refused", "23000", code)).join()
+
+        monkeypatch.setattr(table, "_insert", refused_once)
+        with nullcontext() if is_conflict else pytest.raises(Py4JJavaError, match="refused"):
+            assert table.append_new(records(spark, "a", "b"))[:2] == (1, 1)
+
+    def test_the_definition_follows_the_dialect(self):
+        definition = DIALECTS["tsql"].statement(DIALECTS["tsql"].event_table, "logs")
+        assert all(part in definition for part in ("IDENTITY(1,1)", '"level" NVARCHAR(50)', "NVARCHAR(MAX)"))
+        assert not any(word in definition for word in ("CLOB", " TIMESTAMP", "GENERATED"))
