@@ -4,34 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import DAY, bucket_number, millis_between, plus_seconds
+from logweir.functions.times import DAY, HOUR, bucket_number, millis_between, plus_seconds
 from logweir.operators.decoding import storable_records
-from logweir.operators.dedup import with_id_key
-from logweir.operators.joins import salted_lookup
+from logweir.operators.dedup import id_hash, narrowed_to_ids, with_id_key
 from logweir.operators.ordered import GroupOrder, min_before
 from logweir.reports.latency import LATENCY_LIMIT_MS
 from logweir.schemas import INT, LONG, POSITION, STRING, TIMESTAMP, schema_of
+from logweir.session import cached
 from logweir.sources.table import BatchId, Table
 from logweir.streaming.runner import start_stream
 
 # An id seen on the topic, with its position, or in the store, without one.
-SIGHTING = schema_of(id_key=STRING, seen_at=TIMESTAMP, partition_id=LONG, sequence_number=LONG, period=INT)
-MATCH = schema_of(partition_id=LONG, sequence_number=LONG, enqueued_at=TIMESTAMP, landed_at=TIMESTAMP)
+SIGHTING = schema_of(id_key=STRING, id_hash=LONG, seen_at=TIMESTAMP, partition_id=LONG, sequence_number=LONG, period=INT)
 LANDING = schema_of(partition_id=LONG, sequence_number=LONG, landed_at=TIMESTAMP, lag_ms=LONG, outcome=STRING)
 
 
 class LandingWatch:
     """Finds for each storable message the first insert of its id within `horizon_seconds` on either side.
 
-    Either stream may run ahead by any amount. Sightings wait in a table, and each micro-batch matches the
-    ids it brings against the sightings within the horizon.
+    Either stream may run ahead by any amount. Sightings wait in a table. Each micro-batch picks out those of the
+    ids it brings, in one scan, and upserts the outcomes of just the periods in which their messages were enqueued.
     """
 
-    def __init__(self, spark: SparkSession, path: str, horizon_seconds: int = DAY, limit_ms: int = LATENCY_LIMIT_MS):
-        self.horizon_seconds, self.limit_ms = horizon_seconds, limit_ms
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        horizon_seconds: int = DAY,
+        limit_ms: int = LATENCY_LIMIT_MS,
+        period_seconds: int = HOUR,
+    ):
+        self.horizon_seconds, self.limit_ms, self.period_seconds = horizon_seconds, limit_ms, period_seconds
         self.sightings = Table(spark, f"{path}/sightings", SIGHTING, ["period"])
-        self.matches = Table(spark, f"{path}/matches", MATCH)
-        self.outcomes = Table(spark, f"{path}/outcomes", LANDING)
+        self.outcomes = Table(spark, f"{path}/outcomes", schema_of(LANDING, enqueued_at=TIMESTAMP, period=INT), ["period"])
 
     def start(
         self, messages: DataFrame, logs: DataFrame, checkpoint: str, interval: str | None = None
@@ -43,46 +48,45 @@ class LandingWatch:
         enqueued = with_id_key(records).select("id_key", F.col("enqueued_at").alias("seen_at"), *POSITION)
         stored = with_id_key(logs).select("id_key", F.col("created_at").alias("seen_at"))
         both = enqueued.unionByName(stored, allowMissingColumns=True)
-        return both.withColumn("period", bucket_number("seen_at", self.horizon_seconds))
+        return both.withColumns({"id_hash": id_hash(), "period": bucket_number("seen_at", self.horizon_seconds)})
 
     def update(self, sightings: DataFrame, batch: BatchId) -> None:
-        seen, base = self.sightings.append(sightings.distinct(), batch), self.matches.latest()
-        fresh = seen.select(commits=range(base.notes.get("matched", 0) + 1, seen.number + 1))
+        """The outcomes catch up with the sightings, also after a crash between the two writes."""
+        seen, base = self.sightings.append(sightings.distinct(), batch), self.outcomes.latest()
+        fresh = self.sightings.appended_between(base.notes.get("matched", 0), seen.number)
         if not fresh.folders:
             return
-        periods = {int(period) + step for period in fresh.partitions for step in (-1, 0, 1)}
-        nearby = self.sightings.read(seen.select(periods))
-        fresh_ids = self.sightings.read(fresh).select("id_key").distinct()
-        touched = salted_lookup(nearby, fresh_ids, ["id_key"], ["seen_at", *POSITION], "left_semi")
-        with self.matches.stage(self._match(touched, like=nearby)) as staged:
-            self.matches.commit(staged, base, notes={"matched": seen.number})
+        nearby = seen.select({int(period) + step for period in fresh.partitions for step in (-1, 0, 1)})
+        arrivals = self.sightings.read(fresh)
+        touched = narrowed_to_ids(self.sightings.read(nearby), arrivals, arrivals.count())
+        with cached(touched), cached(self._match(touched)) as matches:
+            affected = base.select(matches.agg(F.collect_set("period")).first()[0])
+            both = self.outcomes.read(affected).select(matches.columns).union(matches)
+            self.outcomes.rewrite(self._judged(both), base, affected, notes={"matched": seen.number})
 
-    def current(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Each message's outcome so far: "missing", "earlier", "on_time" or "slow"."""
+        return self.outcomes.read().select(LANDING.names)
+
+    def _judged(self, matches: DataFrame) -> DataFrame:
         lag = F.col("lag_ms")
         outcome = F.when(lag.isNull(), "missing").when(lag < 0, "earlier").when(lag <= self.limit_ms, "on_time")
         return (
-            self.matches.read()
-            .groupBy(*POSITION, "enqueued_at")
+            matches.groupBy(*POSITION, "enqueued_at", "period")
             .agg(F.min("landed_at").alias("landed_at"))
             .withColumn("lag_ms", millis_between("enqueued_at", "landed_at"))
             .withColumn("outcome", outcome.otherwise("slow"))
-            .drop("enqueued_at")
         )
 
-    def settle(self) -> DataFrame:
-        """Write the current outcomes as the table of one row per message, and return it."""
-        base = self.outcomes.latest()
-        return self.outcomes.read(self.outcomes.rewrite(self.current(), base, replacing=base))
-
-    def _match(self, sightings: DataFrame, like: DataFrame) -> DataFrame:
+    def _match(self, sightings: DataFrame) -> DataFrame:
         """An as-of match without pairs: walk each id backward in time, carrying the earliest insert passed."""
         is_message, seen_at = F.col("partition_id").isNotNull(), F.col("seen_at")
         stop = F.when(is_message, plus_seconds(seen_at, -self.horizon_seconds)).otherwise(seen_at)
-        backward = GroupOrder.sampled(like, ["id_key"], [-F.unix_micros(stop), *POSITION])
+        backward = GroupOrder.sampled(sightings, ["id_key"], [-F.unix_micros(stop), *POSITION])
         in_time = F.col("landed_at") <= plus_seconds(seen_at, self.horizon_seconds)
         return (
             backward.scan(sightings, landed_at=min_before(F.when(~is_message, seen_at)))
             .where(is_message)
             .select(*POSITION, seen_at.alias("enqueued_at"), F.when(in_time, F.col("landed_at")).alias("landed_at"))
+            .withColumn("period", bucket_number("enqueued_at", self.period_seconds))
         )

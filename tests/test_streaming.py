@@ -178,5 +178,15 @@ def test_landings_do_not_depend_on_which_stream_is_ahead(spark, tmp_path, topic_
     for number, batch in enumerate(batches if topic_first else reversed(batches)):
         watch = LandingWatch(spark, str(tmp_path))
         watch.update(watch.sightings_of(*batch), BatchId("query", number))
-    outcomes = [outcome for _, outcome in rows_of(watch.settle(), "sequence_number", "outcome")]
+    outcomes = [outcome for _, outcome in rows_of(watch.read(), "sequence_number", "outcome")]
     assert outcomes == ["on_time", "slow", "earlier", "missing", "missing"]
+
+
+def test_each_batch_upserts_only_the_periods_that_it_touches(spark, tmp_path):
+    watch = LandingWatch(spark, str(tmp_path))
+    topic = frame(spark, MESSAGE, [message(0, {"id": "a"}, seconds=0), message(1, {"id": "b"}, seconds=7200)])
+    logs = frame(spark, EVENT_LOG, [log_row(0, 7201, event_id="b")])
+    watch.update(watch.sightings_of(topic, logs.limit(0)), BatchId("query", 0))
+    assert rows_of(watch.read(), "outcome") == [("missing",), ("missing",)]
+    watch.update(watch.sightings_of(topic.limit(0), logs), BatchId("query", 1))
+    assert rows_of(watch.outcomes.scan(), "sequence_number", "outcome", "commit") == [(0, "missing", 1), (1, "on_time", 2)]
