@@ -59,7 +59,7 @@ def write_post_test_analysis(
     logs: DataFrame, runs: DataFrame, output: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """Totals, sources, throughput, duplicates and latency of what each run sent shortly before its report."""
-    with cached(run_rows(logs, runs, lookback).select(*_RUN_ROW, "event_ts")) as recent:
+    with cached(run_rows(logs, runs, lookback).select(*_RUN_ROW, "event_ts", "enqueued_at")) as recent:
         tables = write_tables(
             output,
             totals=ingest_totals(recent, RUN),
