@@ -141,5 +141,5 @@ def run_resource_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_bottleneck_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """What limited each run, with the reason and the measurements behind it."""
-    names = "load_runs", "request_samples", "event_logs", "consumer_batches", "metric_samples"
+    names = "load_runs", "request_samples", "event_logs", "consumer_batches", "metric_samples", "worker_heartbeats"
     return diagnose_runs(*_tables(spark, folder, *names))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.operators.routing import PARTITIONS
 from logweir.plans.snapshot import Snapshot
 from logweir.reports import consumers, delivery, topic, utilisation
 from logweir.reports.forecast import forecast_lag
@@ -71,7 +72,8 @@ def batch_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_lag_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each consumer group's expected backlog, lag and time to drain over the next hour."""
     snapshot = Snapshot(spark, folder)
-    return forecast_lag(snapshot["event_logs"], snapshot["consumer_batches"], snapshot["metric_samples"], snapshot.now)
+    tables = snapshot["event_logs"], snapshot["consumer_batches"], snapshot["metric_samples"]
+    return forecast_lag(*tables, snapshot.now, topic_partitions=PARTITIONS)
 
 
 def sustained_threshold(spark: SparkSession, folder: str) -> DataFrame:

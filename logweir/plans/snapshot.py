@@ -35,6 +35,7 @@ TABLES = {
     "load_runs": schemas.LOAD_RUN,
     "request_samples": schemas.REQUEST_SAMPLE,
     "metric_samples": schemas.METRIC_SAMPLE,
+    "worker_heartbeats": schemas.WORKER_HEARTBEAT,
 }
 
 

@@ -8,21 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import truncated_mean
-from logweir.functions.times import millis_between
+from logweir.functions.times import MINUTE, bucket_number, plus_seconds
 from logweir.operators.joins import side_by_side
 from logweir.reports.client import RUN, SLO_LIMITS, service_levels
 from logweir.reports.latency import LATENCY_LIMIT_MS, lag_ms
 from logweir.reports.runs import run_rows, sending_ends
-from logweir.reports.utilisation import HIGH, during_periods, resource_usage
+from logweir.reports.utilisation import HIGH, during_periods, run_periods, usable_readings
 from logweir.sources.positions import STORE_GROUP
+from logweir.sources.scratch import materialize
 
 # A test that leaves every tier below this has not shown where the limit is.
 IDLE_PCT = 50
 
-# The consumer started cold if it had at most half of its workers in the first quarter of the test.
-COLD_START_SHARE = 0.25
+# The consumer started cold if the workers that were there when the test began were at most this share of its peak.
 COLD_WORKER_SHARE = 0.5
 
+UNDETERMINED = "undetermined"
 TIERS = ("api", "consumer", "store")
 
 
@@ -32,31 +33,37 @@ def diagnose_runs(
     logs: DataFrame,
     batches: DataFrame,
     readings: DataFrame,
+    heartbeats: DataFrame,
     limits: Mapping[str, Mapping[str, float]] = SLO_LIMITS,
     group: str = STORE_GROUP,
 ) -> DataFrame:
     """Name each run's `bottleneck`: api, consumer_cold_scaling, store, too_little_load or nothing.
 
     The path is examined from the client inward, because a tier that holds traffic back hides the limits of
-    those behind it. Test types without `limits` of their own are held to the strictest. `conclusive` is
-    false where the consumer fell behind without a clear cause, so that the busier tier had to be named.
-    Where the API failed and events waited as well, `next_bottleneck` is what fixing the API would expose.
+    those behind it. Test types without `limits` of their own are held to the strictest. A tier's utilisation is that
+    of the sending or of the draining, whichever was higher. Cold scaling is named only where workers were seen to
+    be added. Where events waited without a measured cause, the bottleneck is "undetermined" and not `conclusive`.
+    Where the API failed and events waited as well, `next_bottleneck` is what fixing the API would expose, if known.
     """
-    sending = runs.select("run_id", F.col("started_at").alias("period_start"), sending_ends().alias("period_end"))
+    sending = runs.select("run_id", sending_ends().alias("sending_end"))
+    periods = materialize(run_periods(logs, runs).join(sending, "run_id"))
+    sightings = heartbeats.select("consumer_group", "worker", "seen_at").union(
+        batches.select("consumer_group", "worker", "started_at")
+    )
     landed = run_rows(logs, runs).groupBy("run_id")
     measurements = side_by_side(
         RUN,
         service_levels(samples),
         landed.agg(F.count("*").alias("landed_rows"), truncated_mean(lag_ms()).alias("avg_lag_ms")),
-        _busiest_metrics(readings, sending),
-        _workers(batches.where(F.col("consumer_group") == group), sending),
+        _busiest_metrics(readings, periods),
+        _workers(sightings.where(F.col("consumer_group") == group), periods),
     )
     evidence = runs.join(measurements, "run_id", "left").fillna(0, subset=["requests", "landed_rows"])
     return evidence.select("run_id", *_verdict(limits), *measurements.columns[1:])
 
 
-def _finding(applies: Column, bottleneck: str, reason: str, conclusive: bool = True) -> Column:
-    fields = {"bottleneck": bottleneck, "reason": reason, "conclusive": conclusive}
+def _finding(applies: Column, bottleneck: str, reason: str) -> Column:
+    fields = {"bottleneck": bottleneck, "reason": reason, "conclusive": bottleneck != UNDETERMINED}
     return F.when(applies, F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
 
 
@@ -72,22 +79,21 @@ def _verdict(limits: Mapping[str, Mapping[str, float]]) -> list[Column]:
         _finding(F.lit(True), "nothing", "everything kept up under load"),
     )
     named = [finding[name].alias(name) for name in ("bottleneck", "reason", "conclusive")]
-    return [*named, F.when(api_failed, downstream["bottleneck"]).alias("next_bottleneck")]
+    return [*named, F.when(api_failed & downstream["conclusive"], downstream["bottleneck"]).alias("next_bottleneck")]
 
 
 def _downstream_finding() -> Column:
     """Why events waited in the broker; null if they did not."""
     waited = F.col("avg_lag_ms") > LATENCY_LIMIT_MS
-    cold = F.col("early_workers") <= F.col("workers") * COLD_WORKER_SHARE
-    store, consumer = F.col("store_pct"), F.col("consumer_pct")
-    store_leads = store >= F.coalesce(consumer, F.lit(0))
+    cold = F.col("early_workers").between(1, F.col("workers") * COLD_WORKER_SHARE)
+    saturated = F.col("store_pct") > HIGH.limit_pct
+    store_leads = F.col("store_pct") >= F.coalesce("consumer_pct", F.lit(0))
     return F.coalesce(
-        _finding(F.col("landed_rows") == 0, "consumer_cold_scaling", "no consumer has stored any event yet", False),
-        _finding(waited & store_leads & (store > HIGH.limit_pct), "store", "events waited on a saturated store"),
+        _finding(F.col("landed_rows") == 0, UNDETERMINED, "no consumer has stored any event yet"),
+        _finding(waited & saturated & store_leads, "store", "events waited on a saturated store"),
         _finding(waited & cold, "consumer_cold_scaling", "events waited while workers were still being added"),
-        _finding(waited & (consumer > HIGH.limit_pct), "consumer_cold_scaling", "events waited on too few workers"),
-        _finding(waited & store_leads, "store", "events waited, and the store was the busier tier", False),
-        _finding(waited, "consumer_cold_scaling", "events waited although the store had room", False),
+        _finding(waited & saturated, "store", "events waited on a saturated store"),
+        _finding(waited, UNDETERMINED, "events waited, but neither was the store saturated nor did the workers double"),
     )
 
 
@@ -102,17 +108,25 @@ def _breaches(limits: Mapping[str, Mapping[str, float]]) -> Column:
 
 
 def _busiest_metrics(readings: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per run and tier, the mean of whichever metric was highest."""
-    means = (F.max(F.when(F.col("tier") == tier, F.col("avg_pct"))).alias(f"{tier}_pct") for tier in TIERS)
-    return resource_usage(readings, periods).groupBy("run_id").agg(*means)
+    """Per run and tier, the highest mean of any metric, while sending or while draining."""
+    return (
+        during_periods(usable_readings(readings), "sampled_at", periods)
+        .groupBy("run_id", "tier", "metric", F.col("sampled_at") > F.col("sending_end"))
+        .agg(F.avg("pct").alias("pct"))
+        .groupBy("run_id")
+        .agg(*(F.max(F.when(F.col("tier") == tier, F.col("pct"))).alias(f"{tier}_pct") for tier in TIERS))
+    )
 
 
-def _workers(batches: DataFrame, periods: DataFrame) -> DataFrame:
-    elapsed, length = millis_between("period_start", "started_at"), millis_between("period_start", "period_end")
+def _workers(sightings: DataFrame, periods: DataFrame) -> DataFrame:
+    """The workers seen in the minute up to each run's start, and the most in any minute until it had drained."""
+    start = F.col("period_start")
+    watched = periods.withColumns({"run_start": start, "period_start": plus_seconds(start, -MINUTE)})
+    minute = F.when(F.col("seen_at") > F.col("run_start"), bucket_number("seen_at", MINUTE))
     return (
-        during_periods(batches, "started_at", periods)
-        .groupBy("run_id", "worker")
-        .agg(F.max(elapsed < length * COLD_START_SHARE).alias("early"))
+        during_periods(sightings, "seen_at", watched)
+        .groupBy("run_id", minute.alias("minute"))
+        .agg(F.count_distinct("worker").alias("alive"))
         .groupBy("run_id")
-        .agg(F.count_if("early").alias("early_workers"), F.count("*").alias("workers"))
+        .agg(F.max(F.when(F.col("minute").isNull(), F.col("alive"))).alias("early_workers"), F.max("alive").alias("workers"))
     )

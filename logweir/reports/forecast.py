@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import or_zero, ratio
-from logweir.functions.times import MINUTE, instant
+from logweir.functions.times import MINUTE, bucket_number, instant, plus_seconds, seconds_between
+from logweir.operators.hints import broadcast_if_small
 from logweir.reports.consumers import batch_size
 from logweir.reports.throughput import throughput_buckets
 from logweir.reports.utilisation import usable_readings
@@ -16,6 +17,13 @@ from logweir.sources.scratch import materialize
 
 HORIZON_MINUTES = (0, 5, 15, 30, 60)
 
+# Arrival rates are medians over this long, so that a burst that is over does not pass for the usual traffic.
+RATE_HISTORY_SECONDS = 6 * 3600
+# Idle time suggests spare capacity, but no group is expected to exceed its best minute by more than this factor.
+MAX_SPEEDUP = 2
+# A partition is stranded once its messages have waited for this many of the group's usual pauses there.
+PATIENCE = 3
+
 
 def forecast_lag(
     logs: DataFrame,
@@ -25,48 +33,65 @@ def forecast_lag(
     window: timedelta = timedelta(minutes=10),
     horizons: Sequence[int] = HORIZON_MINUTES,
     store_group: str = STORE_GROUP,
+    topic_partitions: int = 0,
 ) -> DataFrame:
-    """Per group and horizon, the expected `backlog`, its age `lag_seconds`, and the `drain_seconds` left.
+    """Per group and horizon, the expected `backlog`, its oldest message's `lag_seconds`, and the `drain_seconds` left.
+
+    A partition's head is known only from what some group has read. Where none has in the last `window`, later
+    arrivals are estimated from the earlier rate and from the enqueue times in the store. Any of `topic_partitions`
+    that was never read is taken to be like the others. That part of the backlog is `unseen`, and unless there is
+    none, `backlog_known` is false.
 
-    The backlog is treated as a fluid, with all rates measured in the `window` before `now`; nothing later is
-    looked at. It fills at the `arrival_rate` at which the topic's known heads advance. It empties at the
-    `service_rate`: the group's throughput, plus what its `workers` could do in their idle time, as far as the
-    tiers it depends on have headroom. A burst that has not begun cannot be foreseen.
+    The backlog is then treated as a fluid; nothing after `now` is looked at, and a burst that has not begun cannot be
+    foreseen. It fills at the `arrival_rate`. It empties at the `service_rate`: the group's throughput in the `window`,
+    plus what its `workers` could do in their idle time, as far as the tiers it depends on have headroom.
 
-    Part of the backlog is `stranded` on partitions that no worker has read although messages were waiting.
-    That part only grows, and `drain_seconds` is about the rest. For the storing group, `best_drain_seconds`
-    tells how long all of it would take at the best minute's insert rate that the store has shown.
+    Part of the backlog is `stranded` on partitions that no worker reads although messages wait. That part only grows,
+    and `drain_seconds` is about the rest. For the storing group, `best_drain_seconds` tells how long all of it would
+    take at the best minute's insert rate that the store has shown.
     """
-    end, start, seconds = instant(now), instant(now - window), window.total_seconds()
-    insert_rates = throughput_buckets(logs.where(F.col("created_at") <= end), seconds=MINUTE)
+    end, start, seconds = instant(now), instant(now - window), int(window.total_seconds())
+    logs = logs.where(F.col("created_at") <= end)
+    attempts = batches.where((F.col("started_at") <= end) & (batch_size() > 0))
+    heads = materialize(_heads(attempts, logs, end, seconds, store_group))
+
     stores = F.col("consumer_group") == store_group
     throughput = or_zero("done") / seconds
     unused = F.greatest(F.col("workers") * ratio("done", "busy_seconds") - throughput, F.lit(0))
     headroom = F.greatest(1 - or_zero("utilisation_pct") / 100, F.lit(0))
+    service_rate = F.least(throughput + unused * headroom, MAX_SPEEDUP * F.col("peak_rate"))
+    best_rate = throughput_buckets(logs, seconds=MINUTE).agg(F.max("events_per_sec")).scalar()
     state = (
-        _backlogs(batches, start, end, seconds)
+        _by_group(_waiting(attempts, heads, end, seconds), start, end, topic_partitions)
         .join(_recent_work(batches, start, end), "consumer_group", "left")
+        .join(_peak_rates(attempts), "consumer_group")
         .withColumn("tiers", _tier_utilisation(readings, start, end).scalar())
         .withColumn("utilisation_pct", F.greatest("tiers.consumer", F.when(stores, F.col("tiers.store"))))
-        .withColumn("best_rate", F.when(stores, insert_rates.agg(F.max("events_per_sec")).scalar()))
-        .withColumns({"workers": or_zero("workers"), "service_rate": throughput + unused * headroom})
+        .withColumns({"best_rate": F.when(stores, best_rate), "service_rate": service_rate})
+        .withColumn("workers", or_zero("workers"))
     )
-    return _project(state, horizons)
+    return _project(materialize(state), horizons)
 
 
 def _project(state: DataFrame, horizons: Sequence[int]) -> DataFrame:
     backlog, attended, stranded = F.col("backlog"), F.col("attended"), F.col("stranded")
     arrivals, net_rate = F.col("arrival_rate"), F.col("service_rate") - F.col("attended_rate")
+    elapsed = F.col("horizon_minutes") * MINUTE
 
     def at_horizon(size: Column, growth: Column) -> Column:
-        return F.greatest(F.round(size + growth * F.col("horizon_minutes") * MINUTE).cast("long"), F.lit(0))
+        return F.greatest(F.round(size + growth * elapsed).cast("long"), F.lit(0))
 
     def emptied_after(size: Column, rate: Column) -> Column:
         return F.when((backlog == 0) & rate.isNotNull(), 0.0).when(rate > 0, size / rate)
 
+    # Messages are served oldest first. Those that wait now are taken to have come evenly since the oldest did.
+    left = attended - F.col("service_rate") * elapsed
+    newcomers_age = ratio(at_horizon(attended, -net_rate), "attended_rate")
+    attended_age = F.when(left > 0, F.col("attended_age") * left / attended + elapsed).otherwise(newcomers_age)
     parts = {
         "attended": at_horizon(attended, -net_rate),
         "stranded": at_horizon(backlog - attended, arrivals - F.col("attended_rate")),
+        "lag_seconds": F.greatest(attended_age, F.col("stranded_age") + elapsed, F.lit(0.0)),
     }
     outlook = (
         F.when(backlog == 0, "caught_up")
@@ -85,7 +110,9 @@ def _project(state: DataFrame, horizons: Sequence[int]) -> DataFrame:
             outlook.alias("outlook"),
             "backlog",
             "stranded",
-            emptied_after(backlog, arrivals).alias("lag_seconds"),
+            "unseen",
+            "backlog_known",
+            "lag_seconds",
             emptied_after(attended, net_rate).alias("drain_seconds"),
             emptied_after(backlog, F.col("best_rate") - arrivals).alias("best_drain_seconds"),
             "arrival_rate",
@@ -100,46 +127,117 @@ def _is_saved(by: Column) -> Column:
     return F.col("checkpointed") & (F.coalesce("finished_at", "started_at") <= by)
 
 
-def _backlogs(batches: DataFrame, start: Column, end: Column, seconds: float) -> DataFrame:
-    """Each group's backlog and arrival rate, in all partitions and in those that it attends to.
+def _heads(attempts: DataFrame, logs: DataFrame, end: Column, window_seconds: int, store_group: str) -> DataFrame:
+    """Per partition: how far it was read, until when that shows its arrivals, their rate, and those since."""
+    enqueued = logs.where(F.col("enqueued_at") <= end)
+    stored_until = enqueued.agg(F.max("enqueued_at")).scalar()
+    recently = enqueued.where(F.col("enqueued_at") > plus_seconds(stored_until, -RATE_HISTORY_SECONDS))
+    per_window = recently.groupBy(bucket_number("enqueued_at", window_seconds)).count()
+    stored_rate = per_window.agg(F.median("count") / window_seconds).scalar()
 
-    A partition's head is the furthest that any group has seen of it.
-    """
-    last = F.col("last_sequence")
-    progress = materialize(
-        batches.where((F.col("started_at") <= end) & (batch_size() > 0))
-        .groupBy("consumer_group", "partition_id")
+    # One row for each partition and window in which it was read.
+    partition = Window.partitionBy("partition_id")
+    in_time = partition.orderBy("read_at")
+    earlier_head = F.max("head").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    is_recent = F.col("read_at") > plus_seconds(F.max("read_at").over(partition), -RATE_HISTORY_SECONDS)
+    sightings = (
+        attempts.groupBy("partition_id", bucket_number("started_at", window_seconds))
         .agg(
             (F.min("first_sequence") - 1).alias("origin"),
-            F.max(last).alias("head"),
-            F.max(F.when(F.col("started_at") <= start, last)).alias("earlier_head"),
-            F.max(F.when(_is_saved(end), last)).alias("position"),
-            F.max(F.when(_is_saved(start), last)).alias("earlier_position"),
+            F.max("last_sequence").alias("head"),
+            F.max("started_at").alias("read_at"),
+            F.max(F.when(F.col("consumer_group") != store_group, F.col("started_at"))).alias("read_by_others_at"),
+        )
+        .withColumn("gap", seconds_between(F.lag("read_at").over(in_time), "read_at"))
+        .withColumn("rate", F.when(is_recent, ratio(F.greatest(F.col("head") - earlier_head, F.lit(0)), "gap")))
+    )
+    heads = sightings.groupBy("partition_id").agg(
+        F.min("origin").alias("origin"),
+        F.max("head").alias("head"),
+        F.min("read_at").alias("first_read_at"),
+        F.max("read_at").alias("read_at"),
+        F.max("read_by_others_at").alias("read_by_others_at"),
+        or_zero(F.percentile("rate", 0.5, or_zero("gap"))).alias("rate"),
+    )
+    # A storing group that lags reads old messages, and slower than they came. The store knows when they did come.
+    known_until = F.greatest(F.least("read_at", stored_until), "read_by_others_at")
+    topic = Window.partitionBy()
+    shortfall = (F.col("stored_rate") - F.sum("rate").over(topic)) / F.count("*").over(topic)
+    blind_seconds = seconds_between("known_until", end)
+    return (
+        heads.withColumns({"known_until": known_until, "stored_rate": stored_rate})
+        .withColumns({"rate": F.col("rate") + F.greatest(shortfall, F.lit(0)), "is_stale": blind_seconds > window_seconds})
+        .withColumn("unseen", F.when(F.col("is_stale"), F.col("rate") * blind_seconds).otherwise(0))
+    )
+
+
+def _waiting(attempts: DataFrame, heads: DataFrame, end: Column, window_seconds: int) -> DataFrame:
+    """For every group and partition: the `backlog`, the `age` of its oldest message, and whether it is neglected."""
+    pauses = F.count_distinct(bucket_number("started_at", window_seconds)) - 1
+    progress = (
+        attempts.where(_is_saved(end))
+        .groupBy("consumer_group", "partition_id")
+        .agg(
+            F.max("last_sequence").alias("position"),
+            F.max("started_at").alias("saved_at"),
+            ratio(seconds_between(F.min("started_at"), F.max("started_at")), pauses).alias("pause"),
         )
     )
-    partitions = progress.groupBy("partition_id").agg(
-        F.min("origin").alias("origin"), F.max("head").alias("head"), F.max("earlier_head").alias("earlier_head")
+    pairs = materialize(
+        heads.withColumn("consumer_group", F.explode(attempts.agg(F.collect_set("consumer_group")).scalar()))
+        .join(progress, ["consumer_group", "partition_id"], "left")
+        .withColumn("position", F.coalesce("position", "origin"))
     )
-    head, earlier_head, position, earlier_position = (
-        or_zero(F.col(mark) - F.col("origin")) for mark in ("head", "earlier_head", "position", "earlier_position")
+    # A waiting message had arrived by the time that any group was first handed it.
+    first_seen = (
+        attempts.select("partition_id", "last_sequence", "started_at")
+        .join(broadcast_if_small(pairs), "partition_id")
+        .where(F.col("last_sequence") > F.col("position"))
+        .groupBy("consumer_group", "partition_id")
+        .agg(F.min("started_at").alias("waiting_since"))
+    )
+    since = F.least("waiting_since", F.when(F.col("is_stale"), F.col("known_until")))
+    idle = seconds_between(F.greatest("saved_at", since), end)
+    patience = F.greatest(PATIENCE * F.col("pause"), F.lit(window_seconds))
+    return pairs.join(first_seen, ["consumer_group", "partition_id"], "left").withColumns(
+        {
+            "backlog": F.col("head") - F.col("position") + F.col("unseen"),
+            "age": seconds_between(since, end),
+            "is_neglected": since.isNotNull() & (idle > patience),
+        }
     )
-    topic = partitions.agg(F.struct(F.sum(head).alias("size"), F.sum(head - earlier_head).alias("arrived")))
-    is_attended = (position > earlier_position) | (earlier_position >= earlier_head)
+
+
+def _by_group(waiting: DataFrame, start: Column, end: Column, topic_partitions: int) -> DataFrame:
+    is_running = F.coalesce(F.max("saved_at").over(Window.partitionBy("consumer_group")) > start, F.lit(False))
+    never_read = F.greatest(topic_partitions - F.count("*"), F.lit(0))
+    in_never_read = never_read * F.avg(F.col("head") - F.col("origin") + F.col("unseen"))
+    never_read_age = F.when(never_read > 0, seconds_between(F.min("first_read_at"), end))
+
+    def attended(column: str) -> Column:
+        return F.when(F.col("is_attended"), F.col(column))
+
     return (
-        progress.drop("origin", "head", "earlier_head")
-        .join(partitions, "partition_id")
+        waiting.withColumn("is_attended", is_running & ~F.col("is_neglected"))
         .groupBy("consumer_group")
         .agg(
-            F.sum(position).alias("consumed"),
-            or_zero(F.sum(F.when(is_attended, head - position))).alias("attended"),
-            (or_zero(F.sum(F.when(is_attended, head - earlier_head))) / seconds).alias("attended_rate"),
+            (F.sum("backlog") + in_never_read).alias("backlog"),
+            F.round(F.sum("unseen") + in_never_read).cast("long").alias("unseen"),
+            (~F.max("is_stale") & (never_read == 0)).alias("backlog_known"),
+            (F.sum("rate") + never_read * F.avg("rate")).alias("arrival_rate"),
+            or_zero(F.sum(attended("backlog"))).alias("attended"),
+            or_zero(F.sum(attended("rate"))).alias("attended_rate"),
+            F.max(attended("age")).alias("attended_age"),
+            F.greatest(F.max(F.when(~F.col("is_attended"), F.col("age"))), never_read_age).alias("stranded_age"),
         )
-        .withColumn("topic", topic.scalar())
-        .withColumn("backlog", F.col("topic.size") - F.col("consumed"))
-        .withColumn("arrival_rate", F.col("topic.arrived") / seconds)
     )
 
 
+def _peak_rates(attempts: DataFrame) -> DataFrame:
+    minutes = attempts.groupBy("consumer_group", bucket_number("started_at", MINUTE)).agg(F.sum(batch_size()).alias("size"))
+    return minutes.groupBy("consumer_group").agg((F.max("size") / MINUTE).alias("peak_rate"))
+
+
 def _recent_work(batches: DataFrame, start: Column, end: Column) -> DataFrame:
     busy_micros = F.unix_micros(F.least(F.coalesce("finished_at", "started_at"), end)) - F.unix_micros("started_at")
     return (

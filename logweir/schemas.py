@@ -84,6 +84,9 @@ CONSUMER_BATCH = schema_of(
     checkpointed=BOOLEAN,
 )
 
+# A sign of life of a consumer's worker: sent when it starts, and then at least once a minute.
+WORKER_HEARTBEAT = schema_of(heartbeat_id=LONG, consumer_group=STRING, worker=STRING, seen_at=TIMESTAMP)
+
 # A load test. `sources` are the tags on the events it sent.
 LOAD_RUN = schema_of(
     run_id=STRING,

@@ -12,7 +12,15 @@ from logweir.operators.lookups import filter_sources
 from logweir.reports import client, duplicates, latency, runs, throughput, topic, utilisation
 from logweir.reports.diagnosis import diagnose_runs
 from logweir.reports.forecast import forecast_lag
-from logweir.schemas import CONSUMER_BATCH, EVENT_LOG, LOAD_RUN, MESSAGE, METRIC_SAMPLE, REQUEST_SAMPLE
+from logweir.schemas import (
+    CONSUMER_BATCH,
+    EVENT_LOG,
+    LOAD_RUN,
+    MESSAGE,
+    METRIC_SAMPLE,
+    REQUEST_SAMPLE,
+    WORKER_HEARTBEAT,
+)
 from tests.support import at, attempt, frame, log_row, message, only_row, reading, rows_of, run, sample
 
 
@@ -94,6 +102,11 @@ def test_the_required_rate_equals_a_second_by_second_search(spark):
     assert rows_of(runs.required_consumer_rate(logs, frame(spark, LOAD_RUN, [run("s")]))) == expected
 
 
+def diagnose(spark, *tables: list[dict]):
+    schemas = LOAD_RUN, REQUEST_SAMPLE, EVENT_LOG, CONSUMER_BATCH, METRIC_SAMPLE, WORKER_HEARTBEAT
+    return diagnose_runs(*(frame(spark, schema, rows) for schema, rows in zip(schemas, tables, strict=True)))
+
+
 def test_each_planted_bottleneck_is_named(spark):
     # Response time, lag in seconds, consumer and store utilisation, and when each worker joins.
     scenarios = {
@@ -112,13 +125,34 @@ def test_each_planted_bottleneck_is_named(spark):
         batches += [attempt(start + second, 0, 0, start + second, worker=f"w{second}") for second in joins]
         readings += [reading(start + 9, consumer_pct, "consumer"), reading(start + 9, store_pct, "store", "log_io")]
 
-    schemas = LOAD_RUN, REQUEST_SAMPLE, EVENT_LOG, CONSUMER_BATCH, METRIC_SAMPLE
-    tables = zip(schemas, (tests, samples, logs, batches, readings))
-    findings = diagnose_runs(*(frame(spark, schema, rows) for schema, rows in tables)).where("conclusive")
+    findings = diagnose(spark, tests, samples, logs, batches, readings, []).where("conclusive")
     assert dict(rows_of(findings, "run_id", "bottleneck")) == {"silent": "too_little_load", **{n: n for n in scenarios}}
     assert rows_of(findings.dropna(subset="next_bottleneck"), "run_id", "next_bottleneck") == [("api", "store")]
 
 
+def test_a_cause_is_named_only_where_it_was_measured(spark):
+    # When each worker starts, and the store's utilisation while the run sends and while it drains.
+    scenarios = {
+        "grew": ([-120, 30, 70], (40, 40), "consumer_cold_scaling"),
+        "hardly grew": ([-120] * 5 + [30] * 4, (40, 40), "undetermined"),
+        "no worker data": ([], (40, 40), "undetermined"),
+        "saturated late": ([-120], (30, 95), "store"),
+    }
+    tests, logs, readings, heartbeats = [], [], [], []
+    for n, (name, (joins, store_pcts, _)) in enumerate(scenarios.items()):
+        start = n * 1000
+        tests.append(run(name, start))
+        logs.append(log_row(n, start + 200, start, start, source=name))
+        readings += [reading(start + second, pct, "store") for second, pct in zip((50, 150), store_pcts)]
+        heartbeats += [
+            {"consumer_group": "logs-consumer", "worker": f"w{worker}", "seen_at": at(start + second)}
+            for worker, joined in enumerate(joins)
+            for second in range(joined, 200, 55)
+        ]
+    findings = rows_of(diagnose(spark, tests, [], logs, [], readings, heartbeats), "run_id", "bottleneck")
+    assert dict(findings) == {name: expected for name, (*_, expected) in scenarios.items()}
+
+
 def test_the_forecast_matches_the_held_out_future(spark):
     # Ten messages arrive per second. Each group has a rate, and the seconds between which it runs.
     now, end = 1800, 3600
@@ -161,3 +195,27 @@ def test_backlog_on_an_unread_partition_is_not_expected_to_drain(spark):
         ("archive-consumer", "caught_up", 0, 0),
         ("logs-consumer", "partly_stalled", 1800, 1800),
     ]
+    assert rows_of(forecast, "consumer_group", "lag_seconds", "backlog_known")[1] == ("logs-consumer", 1790, True)
+
+
+def test_a_group_that_stalled_alone_gets_an_estimate_from_the_store_and_a_flag(spark):
+    # Two messages arrive per second. The only group stores one per second, and stops after two hours.
+    history = [attempt(minute, 60 * minute, 60 * minute + 59, 60 * minute + 60) for minute in range(120)]
+    stored = [log_row(n, created=n + 1, enqueued=n / 2) for n in range(7_200)]
+    tables = frame(spark, EVENT_LOG, stored), frame(spark, CONSUMER_BATCH, history), frame(spark, METRIC_SAMPLE, [])
+    for row in forecast_lag(*tables, at(9_000), horizons=[0, 30]).collect():
+        moment = 9_000 + 60 * row.horizon_minutes
+        assert (row.backlog, row.lag_seconds) == pytest.approx((2 * moment - 7_200, moment - 3_600), abs=5)
+        assert (row.outlook, row.backlog_known, row.drain_seconds) == ("stalled", False, None)
+
+
+def test_a_partition_that_nobody_has_read_for_long_keeps_filling(spark):
+    history = [
+        attempt(0, 60 * minute, 60 * minute + 59, 60 * minute + 60, partition_id=partition)
+        for partition, minutes in ((0, 300), (1, 60))
+        for minute in range(minutes)
+    ]
+    tables = frame(spark, EVENT_LOG, []), frame(spark, CONSUMER_BATCH, history), frame(spark, METRIC_SAMPLE, [])
+    today = only_row(forecast_lag(*tables, at(18_010), horizons=[0]))
+    assert [today[figure] for figure in ("backlog", "stranded", "unseen", "lag_seconds")] == [14_410] * 4
+    assert (today["outlook"], today["backlog_known"], today["service_rate"]) == ("partly_stalled", False, 4)
