@@ -44,6 +44,8 @@ UNSENT_EVENT = schema_of(
 # Escaping makes a text at most six times as long, so an event with fewer bytes of text fits into a send.
 _SURELY_SENDABLE_BYTES = MAX_SEND_BYTES // 7
 
+SizeLimit = Literal["record", "message"]
+
 
 class PublishResult(NamedTuple):
     success_count: int = 0
@@ -62,7 +64,7 @@ class Publisher:
         spark: SparkSession,
         sink: Sink,
         audit: str,
-        limit_on: Literal["record", "message"] = "record",
+        limit_on: SizeLimit = "record",
         report_flushes: bool = False,
     ):
         self.sink, self.limit_on = sink, limit_on
@@ -72,7 +74,7 @@ class Publisher:
 
     @classmethod
     def to_topic(
-        cls, spark: SparkSession, topic: str, audit: str | None = None, limit_on: Literal["record", "message"] = "record"
+        cls, spark: SparkSession, topic: str, audit: str | None = None, limit_on: SizeLimit = "record"
     ) -> "Publisher":
         """`topic` is `kafka://servers/name`, or a folder, next to which the audit lies by default.
 
@@ -106,7 +108,8 @@ class Publisher:
         if not self.audit.latest().folders:
             return calls
         count, first, last = calls.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
-        nearby = narrowed_to(self.audit.read().where(F.col("request_id").between(first, last)), "request_id", calls, count)
+        in_range = self.audit.read().where(F.col("request_id").between(first, last))
+        nearby = narrowed_to(in_range, "request_id", calls, count)
         handled = materialize(nearby.select("request_id", F.col("body_hash").alias("handled_hash")))
         if reused := calls.join(handled, "request_id").where(F.col("body_hash") != F.col("handled_hash")).first():
             raise ValueError(f"request {reused.request_id} was published before with another body")

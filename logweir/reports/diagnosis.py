@@ -123,10 +123,11 @@ def _workers(sightings: DataFrame, periods: DataFrame) -> DataFrame:
     start = F.col("period_start")
     watched = periods.withColumns({"run_start": start, "period_start": plus_seconds(start, -MINUTE)})
     minute = F.when(F.col("seen_at") > F.col("run_start"), bucket_number("seen_at", MINUTE))
+    before_start = F.when(F.col("minute").isNull(), F.col("alive"))
     return (
         during_periods(sightings, "seen_at", watched)
         .groupBy("run_id", minute.alias("minute"))
         .agg(F.count_distinct("worker").alias("alive"))
         .groupBy("run_id")
-        .agg(F.max(F.when(F.col("minute").isNull(), F.col("alive"))).alias("early_workers"), F.max("alive").alias("workers"))
+        .agg(F.max(before_start).alias("early_workers"), F.max("alive").alias("workers"))
     )

@@ -161,12 +161,14 @@ def _heads(attempts: DataFrame, logs: DataFrame, end: Column, window_seconds: in
     )
     # A storing group that lags reads old messages, and slower than they came. The store knows when they did come.
     known_until = F.greatest(F.least("read_at", stored_until), "read_by_others_at")
+    # This window holds one row for each of the topic's partitions.
     topic = Window.partitionBy()
     shortfall = (F.col("stored_rate") - F.sum("rate").over(topic)) / F.count("*").over(topic)
     blind_seconds = seconds_between("known_until", end)
     return (
         heads.withColumns({"known_until": known_until, "stored_rate": stored_rate})
-        .withColumns({"rate": F.col("rate") + F.greatest(shortfall, F.lit(0)), "is_stale": blind_seconds > window_seconds})
+        .withColumn("rate", F.col("rate") + F.greatest(shortfall, F.lit(0)))
+        .withColumn("is_stale", blind_seconds > window_seconds)
         .withColumn("unseen", F.when(F.col("is_stale"), F.col("rate") * blind_seconds).otherwise(0))
     )
 
@@ -234,7 +236,8 @@ def _by_group(waiting: DataFrame, start: Column, end: Column, topic_partitions:
 
 
 def _peak_rates(attempts: DataFrame) -> DataFrame:
-    minutes = attempts.groupBy("consumer_group", bucket_number("started_at", MINUTE)).agg(F.sum(batch_size()).alias("size"))
+    minute = bucket_number("started_at", MINUTE)
+    minutes = attempts.groupBy("consumer_group", minute).agg(F.sum(batch_size()).alias("size"))
     return minutes.groupBy("consumer_group").agg((F.max("size") / MINUTE).alias("peak_rate"))
 
 

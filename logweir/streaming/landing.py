@@ -15,8 +15,11 @@ from logweir.sources.table import BatchId, Table
 from logweir.streaming.runner import start_stream
 
 # An id seen on the topic, with its position, or in the store, without one.
-SIGHTING = schema_of(id_key=STRING, id_hash=LONG, seen_at=TIMESTAMP, partition_id=LONG, sequence_number=LONG, period=INT)
+SIGHTING = schema_of(
+    id_key=STRING, id_hash=LONG, seen_at=TIMESTAMP, partition_id=LONG, sequence_number=LONG, period=INT
+)
 LANDING = schema_of(partition_id=LONG, sequence_number=LONG, landed_at=TIMESTAMP, lag_ms=LONG, outcome=STRING)
+_STORED_LANDING = schema_of(LANDING, enqueued_at=TIMESTAMP, period=INT)
 
 
 class LandingWatch:
@@ -36,7 +39,7 @@ class LandingWatch:
     ):
         self.horizon_seconds, self.limit_ms, self.period_seconds = horizon_seconds, limit_ms, period_seconds
         self.sightings = Table(spark, f"{path}/sightings", SIGHTING, ["period"])
-        self.outcomes = Table(spark, f"{path}/outcomes", schema_of(LANDING, enqueued_at=TIMESTAMP, period=INT), ["period"])
+        self.outcomes = Table(spark, f"{path}/outcomes", _STORED_LANDING, ["period"])
 
     def start(
         self, messages: DataFrame, logs: DataFrame, checkpoint: str, interval: str | None = None

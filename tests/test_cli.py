@@ -62,7 +62,9 @@ def test_a_topic_streams_into_a_sql_table(spark, logweir, tmp_path):
     (tmp_path / "feed").mkdir()
     for number, body in enumerate([{"id": "a"}, {"id": "A "}, None, {"id": "b"}]):
         pq.write_table(arrow_table(MESSAGE, [message(number, body)]), tmp_path / "feed" / f"{number}.parquet")
-    logweir(f"consume {{work}}/feed {url} {{work}}/quarantine {{work}}/consumed --max-files 2 --table logs --connections 2")
+    logweir(
+        f"consume {{work}}/feed {url} {{work}}/quarantine {{work}}/consumed --max-files 2 --table logs --connections 2"
+    )
     assert rows_of(SqlEventTable(spark, url, "logs").read(), "id_key") == [("a",), ("b",)]
 
 

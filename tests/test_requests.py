@@ -216,6 +216,8 @@ def test_the_kafka_sink_hands_the_connector_keys_values_and_headers(spark, tmp_p
     publisher = Publisher.to_topic(spark, "kafka://a:9092,b:9092/logs", f"{tmp_path}/audit")
     publisher.load(frame(spark, REQUEST, [request(1, {"message": "é"})]))
     ((record, options),) = saved
-    assert (options["format"], options["kafka.bootstrap.servers"], options["topic"]) == ("kafka", "a:9092,b:9092", "logs")
+    assert (
+        options["format"], options["kafka.bootstrap.servers"], options["topic"]
+    ) == ("kafka", "a:9092,b:9092", "logs")
     assert list(record.asDict()) == ["key", "value", "headers"]
     assert (record.key, json.loads(record.value)["Message"], record.headers[0].key) == (None, "é", "CorrelationId")

@@ -189,4 +189,6 @@ def test_each_batch_upserts_only_the_periods_that_it_touches(spark, tmp_path):
     watch.update(watch.sightings_of(topic, logs.limit(0)), BatchId("query", 0))
     assert rows_of(watch.read(), "outcome") == [("missing",), ("missing",)]
     watch.update(watch.sightings_of(topic.limit(0), logs), BatchId("query", 1))
-    assert rows_of(watch.outcomes.scan(), "sequence_number", "outcome", "commit") == [(0, "missing", 1), (1, "on_time", 2)]
+    assert rows_of(
+        watch.outcomes.scan(), "sequence_number", "outcome", "commit"
+    ) == [(0, "missing", 1), (1, "on_time", 2)]
