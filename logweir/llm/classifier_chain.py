@@ -30,8 +30,9 @@ class SparseRows:
     values: np.ndarray
 
     def select(self, is_wanted: np.ndarray) -> "SparseRows":
-        entries, numbers = is_wanted[self.rows], (np.cumsum(is_wanted) - 1).astype(np.int32)
-        return SparseRows(int(is_wanted.sum()), numbers[self.rows[entries]], self.features[entries], self.values[entries])
+        entries = is_wanted[self.rows]
+        rows = (np.cumsum(is_wanted) - 1).astype(np.int32)[self.rows[entries]]
+        return SparseRows(int(is_wanted.sum()), rows, self.features[entries], self.values[entries])
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ LEADING_TOKENS = 2
 LEAF_LINES = 2_000
 LEAF_TOKENS = 200_000
 
-_LINE = "doc_id long, text_hash long, line int"
+_LINE = "doc_id long, text_hash long, line int, leaf long, tokens array<int>"
 
 
 def drop_recurring_lines(
@@ -91,7 +91,7 @@ def _without_lines(text: Column, dropped: Column) -> Column:
 def _templated_lines(documents: DataFrame, similarity: float, leading_tokens: int, keep: Callable) -> DataFrame:
     """The hash of the `template` of each line that has a word."""
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).dropna()
-    parsed = map_batches(texts, partial(_parse, leading_tokens=leading_tokens), f"{_LINE}, leaf long, tokens array<int>")
+    parsed = map_batches(texts, partial(_parse, leading_tokens=leading_tokens), _LINE)
     large_leaves = keep(
         parsed.groupBy("leaf")
         .agg(((F.count("*") > LEAF_LINES) | (F.sum(F.size("tokens")) > LEAF_TOKENS)).alias("is_large"))
@@ -104,7 +104,7 @@ def _templated_lines(documents: DataFrame, similarity: float, leading_tokens: in
         .sortWithinPartitions("leaf")
     )
     generalise = partial(_generalise_small_leaves, similarity=similarity)
-    lines = keep(map_batches(dealt, generalise, f"{_LINE}, leaf long, tokens array<int>, template long"))
+    lines = keep(map_batches(dealt, generalise, f"{_LINE}, template long"))
 
     in_large = lines.where(F.col("template").isNull()).withColumn("variant", F.xxhash64("leaf", "tokens"))
     templates = keep(_generalise_large_leaves(in_large, similarity, keep))

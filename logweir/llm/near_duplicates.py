@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm.bagminhash import Bags, Overlaps, band_buckets
@@ -35,7 +35,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Similarity:
-    """With the defaults, a pair right at the threshold shares no band in 6 of 100,000 cases, and at 0.85 in 3 of 10^7."""
+    """By default, a pair right at the threshold shares no band in 6 of 100,000 cases, and at 0.85 in 3 of 10^7."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -69,7 +69,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     several = kept.join(broadcast_if_small(repeated), "doc_id", "left_semi").select(F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("row.doc_id").orderBy(F.md5("row.text").asc_nulls_last()))
     firsts = several.withColumn("place", place).where(F.col("place") == 1).select("row.*")
-    return kept.join(broadcast_if_small(repeated), kept["doc_id"] == repeated["doc_id"], "left_anti").unionByName(firsts)
+    single = kept.join(broadcast_if_small(repeated), kept["doc_id"] == repeated["doc_id"], "left_anti")
+    return single.unionByName(firsts)
 
 
 def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -103,7 +104,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.Array) -> pa.Array:
         bags = Bags(batch, similarity.shingle_words)
         buckets = band_buckets(bags.signatures(similarity.bands * similarity.rows_per_band), similarity.bands)
-        return struct_array(weight=bags.weights, buckets=list_array(np.full(len(batch), similarity.bands), buckets.ravel()))
+        per_text = list_array(np.full(len(batch), similarity.bands), buckets.ravel())
+        return struct_array(weight=bags.weights, buckets=per_text)
 
     sketched = column_function(sketch, "weight long, buckets array<long>")("text").alias("sketch")
     rows = texts.select("doc_id", F.struct(F.unhex(F.md5("text")).alias("digest"), sketched).alias("text"))
@@ -144,10 +146,13 @@ def _links_to_pivots(
     return keep(both.select("doc_id", "pivot", verdict)).where("is_similar").drop("is_similar")
 
 
+def _is_mixed() -> Column:
+    return (F.min("label") != F.max("label")).alias("is_mixed")
+
+
 def _in_mixed_buckets(members: DataFrame, keep: Keep) -> DataFrame:
     """The members of buckets that hold more than one class, with the weight of the `lightest` text there."""
-    is_mixed = (F.min("label") != F.max("label")).alias("is_mixed")
-    mixed = members.groupBy("bucket").agg(F.min("weight").alias("lightest"), is_mixed).where("is_mixed")
+    mixed = members.groupBy("bucket").agg(F.min("weight").alias("lightest"), _is_mixed()).where("is_mixed")
     return keep(salted_lookup(members, keep(mixed.drop("is_mixed")), ["bucket"], ["doc_id"], "inner"))
 
 
@@ -159,9 +164,9 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity,
         return list_array(bags.weights, bags.elements())
 
     labels = keep(members.select("doc_id", "label").distinct())
-    bags = texts.join(broadcast_if_small(labels), "doc_id").withColumn("bag", column_function(elements, "array<long>")("text"))
-    occurrences = bags.select("doc_id", "label", F.explode_outer("bag").alias("element"))
-    in_several = occurrences.groupBy("element").agg((F.min("label") != F.max("label")).alias("is_shared")).where("is_shared")
+    element = F.explode_outer(column_function(elements, "array<long>")("text")).alias("element")
+    occurrences = texts.join(broadcast_if_small(labels), "doc_id").select("doc_id", "label", element)
+    in_several = occurrences.groupBy("element").agg(_is_mixed()).where("is_mixed")
     foreign = salted_lookup(occurrences, keep(in_several.select("element")), ["element"], ["doc_id"], "inner")
     foreign = keep(foreign.groupBy("doc_id").agg(F.count("*").alias("foreign")))
 
@@ -192,10 +197,11 @@ def _links_between_blocks(members: DataFrame, texts: DataFrame, similarity: Simi
     present = members.groupBy("bucket", F.col("block").alias("other")).agg(
         F.min("label").alias("lowest"), F.max("label").alias("highest")
     )
+    meeting = F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     visits = (
         members.join(present, "bucket")
         .where((F.col("lowest") != F.col("label")) | (F.col("highest") != F.col("label")))
-        .groupBy("doc_id", "label", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+        .groupBy("doc_id", "label", *meeting)
         .agg(F.collect_set("bucket").alias("buckets"))
     )
     return visits.join(texts, "doc_id").groupBy("first", "second").applyInArrow(link, "left long, right long")

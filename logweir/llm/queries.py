@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import bpe, line_templates, near_duplicates, packing, quality, search, secret_scan, toxicity, urls, warc
+from logweir.llm import (
+    bpe,
+    line_templates,
+    near_duplicates,
+    packing,
+    quality,
+    search,
+    secret_scan,
+    toxicity,
+    urls,
+    warc,
+)
 from logweir.llm.vocabulary import TOKEN_ID, tokenizer_file
 from logweir.operators.hints import computed_once, use_all_cores
 from logweir.sources.scratch import scratch_folder

@@ -95,8 +95,9 @@ def train_toxicity_model(
         column_function(_features, _FEATURES)("text").alias("features"),
     )
     sample = computed_once(sample, "targets").where(F.forall("targets", lambda target: target.isNotNull()))
+    sample = sample.groupBy("key").agg(F.max("targets").alias("targets"), F.first("features").alias("features"))
     with workspace(documents.sparkSession) as keep:
-        sample = keep(sample.groupBy("key").agg(F.max("targets").alias("targets"), F.first("features").alias("features")))
+        sample = keep(sample)
         sizes = sample.select("key", F.size("features.words").alias("entries")).toArrow().sort_by("key")
         too_many = sizes["key"].filter(np.cumsum(sizes["entries"]) > max_entries)
         table = (sample.where(F.col("key") < too_many[0].as_py()) if len(too_many) else sample).toArrow().sort_by("key")
@@ -129,13 +130,14 @@ def _features(texts: pa.Array) -> pa.StructArray:
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     rows = keys >> 32
     # Short texts count as having 100 words, or a single word would decide them.
-    values = np.log1p(200 * counts / np.maximum(words.counts[rows], 100))
+    values = np.log1p(200 * counts / np.maximum(words.counts[rows], 100)).astype(np.float32)
     sizes = np.bincount(rows, minlength=len(texts))
-    return struct_array(words=list_array(sizes, keys.astype(np.int32)), values=list_array(sizes, values.astype(np.float32)))
+    return struct_array(words=list_array(sizes, keys.astype(np.int32)), values=list_array(sizes, values))
 
 
 def _as_rows(features: pa.StructArray) -> tuple[SparseRows, np.ndarray]:
     words, values = features.flatten()
     encoded = words.flatten().dictionary_encode()
     rows = np.repeat(np.arange(len(words), dtype=np.int32), words.value_lengths().to_numpy())
-    return SparseRows(len(words), rows, encoded.indices.to_numpy(), values.flatten().to_numpy()), encoded.dictionary.to_numpy()
+    examples = SparseRows(len(words), rows, encoded.indices.to_numpy(), values.flatten().to_numpy())
+    return examples, encoded.dictionary.to_numpy()

@@ -164,7 +164,9 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     )
     # Casts between binary and string keep the bytes, and only strings can be joined in one step.
     block = F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary")
-    return grouped.select("first.file", "first.head", F.when(error.isNull(), block).alias("block"), error.alias("error"))
+    return grouped.select(
+        "first.file", "first.head", F.when(error.isNull(), block).alias("block"), error.alias("error")
+    )
 
 
 def _field(name: str) -> Column:

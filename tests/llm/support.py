@@ -13,7 +13,9 @@ from tests.support import data_folder
 _WORDS = ["".join(random.Random(n).choices(string.ascii_lowercase, k=3 + n % 6)) for n in range(5000)]
 
 # Names that the operators use for results and intermediate steps.
-CLASHING_NAMES = ("row", "page", "key", "count", "node", "root", "line", "leaf", "text_hash", "n_words", "ids", "length")
+CLASHING_NAMES = (
+    "row", "page", "key", "count", "node", "root", "line", "leaf", "text_hash", "n_words", "ids", "length"
+)
 
 
 def prose(seed: int, n_words: int = 120) -> str:

@@ -32,7 +32,18 @@ def test_any_text_gets_the_ids_of_the_library(parts):
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    texts = [None, "", " ", "a<|endoftext|> b", "a\u0558's x\U00011de0's", "🙂é\x00", "ab" * 50_000, prose(1, 200_000), "x", "x"]
+    texts = [
+        None,
+        "",
+        " ",
+        "a<|endoftext|> b",
+        "a\u0558's x\U00011de0's",
+        "🙂é\x00",
+        "ab" * 50_000,
+        prose(1, 200_000),
+        "x",
+        "x",
+    ]
     rows = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     encoded = rows.withColumn("packed", bpe.encode("text", VOCABULARY))
     result = dicts(encoded.withColumn("decoded", bpe.decode("packed", VOCABULARY)))
@@ -56,7 +67,12 @@ def test_the_query_encodes_each_document_once(spark):
     digests = queries.token_round_trip(spark, data_folder("sf0.001"))
     assert plan_of(digests).count("on_batch(") == 2
     expected = {
-        (row["doc_id"], len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(row["text"].encode()).hexdigest())
+        (
+            row["doc_id"],
+            len(ids) // 4,
+            hashlib.sha256(ids).hexdigest(),
+            hashlib.sha256(row["text"].encode()).hexdigest(),
+        )
         for row in stored_rows("sf0.001", "documents")
         for ids in [expected_ids(row["text"])]
     }

@@ -39,7 +39,9 @@ def tangled_rows() -> list[tuple[int, str]]:
 def test_variable_fields_are_generalised(spark):
     fields = [("ann", "news", 3), ("bob", "sport", 12), ("cy", "news", 7), ("di", "arts", 30)]
     footers = [f"Posted by {name} in the {topic} section on {day} May" for name, topic, day in fields]
-    rows = [(n, f"{prose(n)}\n\n{footer}\n{n} {n + 1}.5\n" + "Seen twice" * (n < 2)) for n, footer in enumerate(footers)]
+    rows = [
+        (n, f"{prose(n)}\n\n{footer}\n{n} {n + 1}.5\n" + "Seen twice" * (n < 2)) for n, footer in enumerate(footers)
+    ]
     without = {n: text.replace(footers[n] + "\n", "") for n, text in rows}
     assert by_id(drop_recurring_lines(documents(spark, rows)), "text") == without | {0: rows[0][1]}
     assert by_id(drop_recurring_lines(documents(spark, rows), keep_first=False), "text") == without
@@ -48,7 +50,9 @@ def test_variable_fields_are_generalised(spark):
 def test_matches_brute_force_when_leaves_span_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        assert by_id(drop_recurring_lines(documents(spark, tangled_rows())), "dropped_lines") == brute_force(tangled_rows())
+        assert by_id(
+            drop_recurring_lines(documents(spark, tangled_rows())), "dropped_lines"
+        ) == brute_force(tangled_rows())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 

@@ -83,9 +83,13 @@ def test_matches_brute_force_in_many_blocks(spark, monkeypatch):
 def test_odd_rows(spark):
     long_text, exactly_four_fifths = prose(0, 150_000), [" ".join("abcdefghi"[:n]) for n in (8, 9)]
     texts = [None, None, "", " \n", "a b", "A  b", "a c", long_text, edited(long_text, 0, 100), *exactly_four_fifths]
-    rows = with_clashing_columns(documents(spark, [*enumerate(texts), (6, "a c"), (5, "A  b"), (None, "a b")]), "class_id")
+    rows = with_clashing_columns(
+        documents(spark, [*enumerate(texts), (6, "a c"), (5, "A  b"), (None, "a b")]), "class_id"
+    )
     classes = Counter(tuple(row)[:2] for row in near_duplicates.near_duplicate_classes(rows).collect())
     assert classes == Counter([*enumerate([0, 1, 2, 2, 4, 4, 6, 7, 7, 9, 9]), (6, 6), (5, 4), (None, None)])
     kept = dicts(near_duplicates.drop_near_duplicates(rows))
-    assert Counter(row["doc_id"] for row in kept) == Counter([0, 1, 2, 4, 6, 7, 9, None]) and keeps_clashing_columns(kept)
+    assert Counter(
+        row["doc_id"] for row in kept
+    ) == Counter([0, 1, 2, 4, 6, 7, 9, None]) and keeps_clashing_columns(kept)
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).collect() == []

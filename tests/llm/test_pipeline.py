@@ -15,7 +15,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean = {n: prose(n, 200) + footer * (n < 5) for n in range(80)} | {None: prose(80, 200), 81: prose(81, 30_000)}
     # The password is made up for the test.
     flawed = {90: clean[10], 91: edited(clean[11], 0, 2), 92: f"{prose(92, 200)} password=swordfish"}
-    junk = {95: None, 96: "", 97: "buy now " * 100, 98: prose(98).replace(" ", "### "), 99: prose(99).replace(" ", "$$$ ")}
+    junk = {
+        95: None, 96: "", 97: "buy now " * 100, 98: prose(98).replace(" ", "### "), 99: prose(99).replace(" ", "$$$ ")
+    }
     labels = [(n, 1) for n in (*range(80), 91, 92)] + [(98, 0), (99, 0)]
     folder = write_corpus(spark, tmp_path, [*(clean | flawed | junk).items(), (20, clean[20])], labels)
 

@@ -25,7 +25,9 @@ def plain_counts(text: str | None) -> dict[str, int]:
         "word_chars": sum(map(len, words)),
         "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
         "n_dup_lines": sum(count - 1 for line, count in Counter(lines).items() if re.search(word, line)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if occurrences[window] > 1 for step in range(3)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if occurrences[window] > 1 for step in range(3)}
+        ),
     }
 
 
@@ -62,7 +64,9 @@ def test_the_fixed_rules_at_their_limits(spark):
 
 def test_odd_rows(spark):
     good = [(n, prose(n)) for n in range(60)] + [(0, prose(0)), (None, prose(61)), (62, prose(62, 300_000))]
-    rows = with_clashing_columns(documents(spark, [*good, (70, None), (71, ""), (72, "spam " * 500)]), "kept", "quality")
+    rows = with_clashing_columns(
+        documents(spark, [*good, (70, None), (71, ""), (72, "spam " * 500)]), "kept", "quality"
+    )
     labels = spark.createDataFrame([(n, 1) for n in range(63)] + [(0, 1), (1, None), (None, 0), (999, 0)], LABELS)
     kept = dicts(quality.drop_low_quality(rows, labels))
     assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(good) and keeps_clashing_columns(kept)

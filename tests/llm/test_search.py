@@ -8,13 +8,20 @@ VECTORS = "vec_id long, vector array<long>"
 
 
 def run(spark, queries, candidates, k, metric=search.INNER_PRODUCT):
-    frames = (with_clashing_columns(spark.createDataFrame(rows, VECTORS), "score", "block") for rows in (queries, candidates))
+    frames = (
+        with_clashing_columns(spark.createDataFrame(rows, VECTORS), "score", "block") for rows in (queries, candidates)
+    )
     return sorted(map(tuple, search.top_k(*frames, k, metric).collect()))
 
 
 @pytest.mark.parametrize(
     ("metric", "largest", "width"),
-    [(search.INNER_PRODUCT, 40, 70), (search.EUCLIDEAN, 300, 40), (search.INNER_PRODUCT, 1, 3), (search.INNER_PRODUCT, 2**27, 33)],
+    [
+        (search.INNER_PRODUCT, 40, 70),
+        (search.EUCLIDEAN, 300, 40),
+        (search.INNER_PRODUCT, 1, 3),
+        (search.INNER_PRODUCT, 2**27, 33),
+    ],
     ids=["plain", "distance", "mostly ties", "beyond doubles"],
 )
 def test_matches_brute_force_across_blocks(spark, monkeypatch, metric, largest, width):
@@ -23,7 +30,9 @@ def test_matches_brute_force_across_blocks(spark, monkeypatch, metric, largest,
     vectors[::3] = vectors[0]
     expected = []
     for query in range(0, len(vectors), 10):
-        scores = vectors @ vectors[query] if metric == search.INNER_PRODUCT else -((vectors - vectors[query]) ** 2).sum(axis=1)
+        scores = vectors @ vectors[query] if metric == search.INNER_PRODUCT else -(
+            (vectors - vectors[query]) ** 2
+        ).sum(axis=1)
         best = [other for other in np.argsort(-scores, kind="stable").tolist() if other != query][:7]
         expected += [(query, rank, other, int(scores[other])) for rank, other in enumerate(best, 1)]
     rows = list(enumerate(vectors.tolist()))
@@ -41,7 +50,17 @@ def test_bounds_rule_out_candidates_before_their_last_dimensions():
 
 
 def test_odd_rows(spark):
-    rows = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [4]), (3, []), (4, None), (5, [1, None]), (None, [9, 9]), (6, [1, 1, 128])]
+    rows = [
+        (1, [1, 2]),
+        (1, [1, 2]),
+        (2, [3]),
+        (2, [4]),
+        (3, []),
+        (4, None),
+        (5, [1, None]),
+        (None, [9, 9]),
+        (6, [1, 1, 128]),
+    ]
     assert run(spark, rows[:2] + rows[5:8], rows, 20) == [(1, 1, 2, 3), (1, 2, 6, 3), (1, 3, 3, 0)]
     assert run(spark, rows[:1], rows[:1], 3) == run(spark, [], rows, 3) == run(spark, rows, [], 3) == []
 

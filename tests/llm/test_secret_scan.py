@@ -65,7 +65,9 @@ def test_the_cutoff_depends_on_how_many_tokens_were_tested():
 def test_random_keys_are_found_and_written_strings_are_not(spark):
     rng = random.Random(0)
     alphabets = ["".join(randomness.ENCODINGS[name]) for name in ("base16_upper", "base32", "base62", "base64")]
-    keys = ["".join(rng.choices(alphabet, k=length)) for alphabet in alphabets for length in (32, 40, 90) for _ in range(20)]
+    keys = [
+        "".join(rng.choices(alphabet, k=length)) for alphabet in alphabets for length in (32, 40, 90) for _ in range(20)
+    ]
     keys += ["service_account_live_" + "".join(rng.choices(alphabets[2], k=36)) for _ in range(20)]
     rows = documents(spark, enumerate(f"é {token} end" for token in keys + WRITTEN * 5))
     redacted = by_id(secret_scan.redact_secrets(rows), "text")
@@ -74,7 +76,9 @@ def test_random_keys_are_found_and_written_strings_are_not(spark):
 
 
 def test_the_query_lists_the_spans_of_the_patterns(spark, tmp_path):
-    parts = ["Token", "API_key", "passwd", "to\u212aen", " = ", ":", '"', "AKIA", "A1B2C3D4", "deadbeef0123", "abc", "🙂", " "]
+    parts = [
+        "Token", "API_key", "passwd", "to\u212aen", " = ", ":", '"', "AKIA", "A1B2C3D4", "deadbeef0123", "abc", "🙂", " "
+    ]
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices(parts, k=300))) for n in range(200)] + [(200, None), (201, "")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

@@ -20,7 +20,9 @@ def planted(n: int) -> tuple[str, bool, bool]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [(n, *planted(n)[1:]) for n in range(400)] + [(None, True, True), (400, None, False), (0, *planted(0)[1:])]
+    labelled = [(n, *planted(n)[1:]) for n in range(400)] + [
+        (None, True, True), (400, None, False), (0, *planted(0)[1:])
+    ]
     labels = spark.createDataFrame(labelled, "doc_id long, rude boolean, menacing boolean")
     categories = {"rude": F.col("rude"), "menacing": F.col("menacing"), "toxic": F.col("rude") | F.col("menacing")}
     texts = documents(spark, [(n, planted(n)[0]) for n in range(401)] + [(1, None), (None, "x")])

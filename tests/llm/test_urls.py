@@ -7,7 +7,9 @@ from logweir.llm import urls
 from logweir.llm.bloom_cascade import build_cascade
 from tests.llm.support import dicts, keeps_clashing_columns, plan_of, with_clashing_columns
 
-RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("Example.COM", "/de/", "block"), ("org", "/fr/", "allow")]
+RULES = [
+    ("net", "/", "block"), ("example.net", "/en/", "allow"), ("Example.COM", "/de/", "block"), ("org", "/fr/", "allow")
+]
 
 
 def judge(spark, addresses, rules=RULES):
@@ -18,7 +20,9 @@ def judge(spark, addresses, rules=RULES):
 
 
 def test_a_cascade_is_exact_over_its_universe_and_small(spark):
-    universe = spark.range(60_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 12 == 0).alias("listed"))
+    universe = spark.range(60_000).select(
+        F.col("id").cast("string").alias("key"), (F.col("id") % 12 == 0).alias("listed")
+    )
     cascade = build_cascade(universe.where("listed"), universe)
     assert len(cascade.levels) >= 4
     assert universe.where(cascade.contains(F.col("key")) != F.col("listed")).isEmpty()
@@ -45,8 +49,16 @@ def test_parsing_and_precedence(spark):
 
 
 def test_ties_block_and_odd_rules_are_ignored(spark):
-    rules = [("a.io", None, "allow"), ("a.io", "", "block"), (None, "/", "block"), ("b.io", "/", None), ("b.i", "o/", "block")]
-    assert [row[2:] for row in judge(spark, ["http://a.io", "http://b.io/"], rules)] == [("a.io", "block"), (None, "allow")]
+    rules = [
+        ("a.io", None, "allow"),
+        ("a.io", "", "block"),
+        (None, "/", "block"),
+        ("b.io", "/", None),
+        ("b.i", "o/", "block"),
+    ]
+    assert [
+        row[2:] for row in judge(spark, ["http://a.io", "http://b.io/"], rules)
+    ] == [("a.io", "block"), (None, "allow")]
 
 
 @pytest.mark.parametrize("rules_per_pass", [1_000, 80])
@@ -55,7 +67,9 @@ def test_matches_brute_force(spark, monkeypatch, rules_per_pass):
     rng = random.Random(0)
 
     def place(labels: int) -> tuple[str, str]:
-        return ".".join(rng.choices("abcde", k=rng.randint(1, labels))), "/" + "".join(rng.choices("xy/", k=rng.randint(1, 4)))
+        return ".".join(
+            rng.choices("abcde", k=rng.randint(1, labels))
+        ), "/" + "".join(rng.choices("xy/", k=rng.randint(1, 4)))
 
     rules = [(*place(3), rng.choice(["allow", "block"])) for _ in range(150)]
     for host, path, rule, verdict in judge(spark, ["http://" + "".join(place(5)) for _ in range(2_000)], rules):
@@ -66,6 +80,10 @@ def test_matches_brute_force(spark, monkeypatch, rules_per_pass):
 def test_empty_inputs_and_clashing_columns(spark):
     assert judge(spark, []) == []
     assert judge(spark, ["http://a.net/"], []) == [("a.net", "/", None, "allow")]
-    pages = with_clashing_columns(spark.createDataFrame([("http://a.net/",), ("http://a.org/",)], "url string"), "host", "rule")
+    pages = with_clashing_columns(
+        spark.createDataFrame([("http://a.net/",), ("http://a.org/",)], "url string"), "host", "rule"
+    )
     (kept,) = dicts(urls.drop_blocked(pages, spark.createDataFrame(RULES, "host string, path string, verdict string")))
-    assert (kept["url"], kept["host"], kept["rule"]) == ("http://a.org/", "mine", "mine") and keeps_clashing_columns([kept])
+    assert (
+        kept["url"], kept["host"], kept["rule"]
+    ) == ("http://a.org/", "mine", "mine") and keeps_clashing_columns([kept])

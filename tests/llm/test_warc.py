@@ -59,7 +59,9 @@ def test_damage_is_named_and_spares_other_records(spark, tmp_path):
         response("cut", HTTP)[:-20],
     ]
     (tmp_path / "a.warc").write_bytes(b"".join(records))
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(response("whole", HTTP)) + gzip.compress(response("x", HTTP))[:30])
+    (tmp_path / "b.warc.gz").write_bytes(
+        gzip.compress(response("whole", HTTP)) + gzip.compress(response("x", HTTP))[:30]
+    )
     read = warc.read_warc(spark, str(tmp_path))
     assert {(row["record_id"], row["error"]) for row in dicts(read)} == {
         ("<gap>", "missing_segment"),
@@ -80,9 +82,13 @@ def test_damage_is_named_and_spares_other_records(spark, tmp_path):
 def test_odd_pages_make_the_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 500)
     lookalike = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n"
-    pages = [(1, None, None), (2, "http://a/\r\nWARC-Type: x", ""), (3, "http://b", lookalike), (4, "", prose(0, 200_000))]
+    pages = [
+        (1, None, None), (2, "http://a/\r\nWARC-Type: x", ""), (3, "http://b", lookalike), (4, "", prose(0, 200_000))
+    ]
     pages += [(n, f"http://c/{n}", prose(1, 900)) for n in (5, 9, 9, None, 7)]
-    written = warc.write_warc(with_clashing_columns(spark.createDataFrame(pages, PAGES), "payload"), f"{tmp_path}/w x", 1_000)
+    written = warc.write_warc(
+        with_clashing_columns(spark.createDataFrame(pages, PAGES), "payload"), f"{tmp_path}/w x", 1_000
+    )
     assert sum(row.pages for row in written.collect()) == len(pages)
 
     read = warc.read_warc(spark, f"{tmp_path}/w x")
