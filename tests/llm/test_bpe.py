@@ -7,7 +7,15 @@ from tokenizers import Tokenizer
 
 from logweir.llm import bpe, queries
 from logweir.llm.vocabulary import pack_ids, tokenizer_file
-from tests.llm.support import dicts, documents, keeps_clashing_columns, plan_of, prose, stored_rows, with_clashing_columns
+from tests.llm.support import (
+    dicts,
+    documents,
+    keeps_clashing_columns,
+    plan_of,
+    prose,
+    stored_rows,
+    with_clashing_columns,
+)
 from tests.support import data_folder
 
 VOCABULARY = tokenizer_file(queries.BYTE_VOCABULARY)

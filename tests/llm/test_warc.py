@@ -10,7 +10,10 @@ from logweir.llm import warc
 from tests.llm.support import dicts, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
-HTTP = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;note=1\r\nhel\xff\x00\r\nA\r\n0\r\n\r\nworld\r\n0\r\nX: y\r\n\r\n"
+HTTP = (
+    b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    b"5;note=1\r\nhel\xff\x00\r\nA\r\n0\r\n\r\nworld\r\n0\r\nX: y\r\n\r\n"
+)
 
 
 def record(name: str, block: bytes, *fields: str) -> bytes:
