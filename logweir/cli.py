@@ -43,7 +43,12 @@ def ingest(spark: SparkSession, requests: str, topic: str, audit: str | None = N
 
 
 def produce(
-    spark: SparkSession, requests: str, topic: str, checkpoint: str, audit: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    requests: str,
+    topic: str,
+    checkpoint: str,
+    audit: str | None = None,
+    interval: str | None = None,
 ) -> None:
     """Publish a stream of API requests to a topic: a folder, or kafka://servers/name."""
     start_producer(spark, requests, topic, checkpoint, interval=interval, audit=audit).awaitTermination()
