@@ -119,19 +119,19 @@ class Publisher:
         self, ranked: DataFrame, sent_as: BatchId, audited_as: BatchId | None, now: datetime | None = None
     ) -> PublishResult:
         """The audit is written alongside the send but committed last, so a failure leaves its requests unhandled."""
-        with cached(ranked), ExitStack() as drafts:
-            has_large = F.exists("events", _may_be_oversize)
-            accepted, n_large = ranked.agg(or_zero(F.sum("accepted")), F.count_if(has_large)).first()
-            events, is_oversize = self._encoded(ranked), F.col("is_oversize")
+        spark, is_oversize = ranked.sparkSession, F.col("is_oversize")
+        with cached(ranked.withColumn("has_large", F.exists("events", _is_large))) as ranked, ExitStack() as drafts:
+            tally = ranked.agg(or_zero(F.sum("accepted")), F.count_if("has_large"))
+            (accepted, n_large), events = run_together(spark, tally.first, lambda: self._encoded(ranked))
             reports = {self.audit: ranked}
             if self.flushes:
                 counts = F.count_if(~is_oversize).alias("success_count"), F.count_if(is_oversize).alias("failure_count")
                 reports = {self.flushes: events.groupBy("correlation_id").agg(*counts)} | reports
 
             _, oversize, *staged = run_together(
-                ranked.sparkSession,
+                spark,
                 lambda: self.sink.send(events.where(~is_oversize), accepted, now, sent_as),
-                lambda: n_large and self._set_aside(self._encoded(ranked.where(has_large)).where(is_oversize)),
+                lambda: n_large and self._set_aside(events.where(F.col("has_large") & is_oversize)),
                 *(partial(drafts.enter_context, table.stage(rows)) for table, rows in reports.items()),
             )
             for table, rows in zip(reports, staged):
@@ -144,16 +144,15 @@ class Publisher:
     def _encoded(self, ranked: DataFrame) -> DataFrame:
         events = stamp_events(unpack_flushes(ranked))
         size = record_bytes() if self.limit_on == "record" else utf8_length("message")
-        is_oversize = F.when(_may_be_oversize(F.struct(*EVENT_FIELDS)), size).otherwise(0) > MAX_SEND_BYTES
+        is_oversize = F.when(F.col("has_large"), size).otherwise(0) > MAX_SEND_BYTES
         envelopes = encode_envelopes(events, RequestId="request_id", EventPosition="event_pos")
         return envelopes.withColumn("is_oversize", is_oversize)
 
     def _set_aside(self, oversize: DataFrame) -> int:
         """Add the events that `unsent` lacks, and return how many there were in all."""
-        with cached(oversize.withColumn("reason", F.lit("oversize")).select(*UNSENT_EVENT.names)) as events:
-            if count := events.count():
-                self.unsent.append(events.join(self.unsent.read(), ["request_id", "event_pos"], "left_anti"))
-        return count
+        missing = oversize.join(self.unsent.read(), ["request_id", "event_pos"], "left_anti")
+        add = partial(self.unsent.append, missing.withColumn("reason", F.lit("oversize")))
+        return run_together(oversize.sparkSession, oversize.count, add)[0]
 
 
 def ingest_requests(
@@ -199,5 +198,5 @@ def republish(logs: DataFrame, sink: Sink, route_by_key: bool = False, now: date
     return result
 
 
-def _may_be_oversize(event: Column) -> Column:
+def _is_large(event: Column) -> Column:
     return sum(utf8_length(event[field]) for field in EVENT_FIELDS) > _SURELY_SENDABLE_BYTES
