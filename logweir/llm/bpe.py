@@ -19,14 +19,11 @@ from tokenizers import Regex, pre_tokenizers
 
 from logweir.functions import ColumnOrName
 from logweir.llm.tasks import column_function, list_array
-from logweir.llm.vocabulary import TOKEN_ID, WordMemo, pack_ids
+from logweir.llm.vocabulary import BYTE_CHARACTERS, TOKEN_ID, WordMemo, pack_ids
 
 # The split pattern of byte-level vocabularies. No merge crosses its matches.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Vocabulary files write these bytes as the same code points, and the others in order from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 _WORD = regex.compile(WORD_PATTERN)
 _GONE = -1
 
@@ -83,10 +80,8 @@ class _Codec:
     def __init__(self, definition: dict):
         _check_is_byte_level(definition)
         ids = definition["model"]["vocab"]
-        hidden_bytes = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-        byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES}
-        byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(hidden_bytes)}
-        byte_ids = [ids[character] for character in sorted(byte_of, key=byte_of.get)]
+        byte_of = {character: byte for byte, character in enumerate(BYTE_CHARACTERS)}
+        byte_ids = [ids[character] for character in BYTE_CHARACTERS]
 
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
         merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
@@ -107,7 +102,8 @@ class _Codec:
         return b"".join(self._special_ids.get(part) or self._words.encode(_split_words(part)) for part in parts)
 
     def decode(self, packed: pa.Array) -> pa.Array:
-        rows = [np.frombuffer(row, TOKEN_ID, len(row) // TOKEN_ID.itemsize) for row in packed.fill_null(b"").to_pylist()]
+        packed = packed.fill_null(b"").to_pylist()
+        rows = [np.frombuffer(row, TOKEN_ID, len(row) // TOKEN_ID.itemsize) for row in packed]
         strings = self._strings.take(np.minimum(np.concatenate(rows), len(self._strings) - 1))
         joined = pc.binary_join(list_array(np.array([len(row) for row in rows]), strings), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())

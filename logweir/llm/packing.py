@@ -1,6 +1,8 @@
 """Packing documents into training sequences of fixed length, without cutting any that would fit whole."""
 
+import codecs
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logweir.llm.tasks import map_batches
-from logweir.llm.vocabulary import TOKEN_ID, WordMemo, pack_ids
+from logweir.llm.vocabulary import BYTE_CHARACTERS, TOKEN_ID, WordMemo, pack_ids
 from logweir.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -20,6 +22,11 @@ OPEN_BINS = 1024
 # A shard leaves about one sequence partly empty, which is 0.02% of the 4,096 that it fills by default.
 WAVES_PER_SHARD = 4
 
+# Latin letters, which no normal form changes, and the marks that may follow them.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&)*,.:;?]*)")
+# A shortcut is taken only with a tokenizer that gives this text the same ids either way.
+_PROBE = " One, twoThree\tÉTÉ.\nstraße?!\x0bñandú#$%&)*:;\x0csix\r\n  7 ".encode()
+
 _PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -161,8 +168,15 @@ def _encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
     def ids_of(text: bytes) -> list[int]:
         return tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
-    memo = WordMemo(ids_of)
-    every_space = b" one two\tthree\nfour\x0bfive\x0csix\r\n  seven "
-    if memo.encode(every_space.split()) == pack_ids(ids_of(every_space)):
-        return lambda text: memo.encode(text.split())
+    def ids_of_word(word: bytes) -> list[int]:
+        # Normalising and splitting cost three times as much as the model, and for a plain word their result is known.
+        if not (plain := _PLAIN_WORD.fullmatch(word.decode())):
+            return ids_of(word)
+        letters, _ = codecs.charmap_decode(plain[1].lower().encode(), "strict", BYTE_CHARACTERS)
+        return [token.id for part in (letters, plain[2]) if part for token in model.tokenize(part)]
+
+    model = tokenizer.model
+    for memo in WordMemo(ids_of_word), WordMemo(ids_of):
+        if memo.encode(_PROBE.split()) == pack_ids(ids_of(_PROBE)):
+            return lambda text: memo.encode(text.split())
     return lambda text: pack_ids(ids_of(text))

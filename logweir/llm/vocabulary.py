@@ -1,5 +1,6 @@
 """What the tokenizing operators share: where vocabularies lie, how ids are packed, and a memo of words."""
 
+import itertools
 import os
 import struct
 from collections.abc import Callable, Iterable, Sequence
@@ -9,6 +10,11 @@ import numpy as np
 # Token ids travel as little-endian unsigned 32-bit integers in a binary column, the layout of training shards.
 TOKEN_ID = np.dtype("<u4")
 
+# Byte-level vocabularies write these bytes as the same code points, and the others in order from U+0100 on.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_STAND_INS = itertools.count(0x100)
+BYTE_CHARACTERS = "".join(chr(byte if byte in _VISIBLE_BYTES else next(_STAND_INS)) for byte in range(256))
+
 # Together these keep a memo within about 150 MB.
 _MEMO_WORDS = 800_000
 _MEMO_WORD_LENGTH = 32

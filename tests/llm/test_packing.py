@@ -54,6 +54,11 @@ def test_word_by_word_ids_are_those_of_the_whole_text(parts):
     assert packing._encoder(VOCABULARY)(text.encode()) == pack_ids(LIBRARY.encode(text, add_special_tokens=False).ids)
 
 
+@given(st.text(st.characters(max_codepoint=0xFF, categories=["L", "P", "Zs"])))
+def test_plain_words_get_the_ids_of_the_library(text):
+    assert packing._encoder(VOCABULARY)(text.encode()) == pack_ids(LIBRARY.encode(text, add_special_tokens=False).ids)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path = tokenizer_file(queries.BYTE_VOCABULARY)
     assert packing._encoder(path)(b"a  b\nc") == pack_ids(Tokenizer.from_file(path).encode("a  b\nc").ids)
@@ -63,17 +68,23 @@ def test_many_shards_pack_tightly_and_the_same_every_time(spark):
     rng = random.Random(0)
     rows = [(n, 0, min(512, math.ceil(rng.lognormvariate(4.3, 1)))) for n in range(10_000)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
-    first, second = (dicts(packing.pack_pieces(part, 512, 128).orderBy("doc_id")) for part in (pieces, pieces.repartition(3)))
+    first, second = (
+        dicts(packing.pack_pieces(part, 512, 128).orderBy("doc_id")) for part in (pieces, pieces.repartition(3))
+    )
     assert first == second and len(first) == len(rows)
     assert count_valid_sequences(first, 512) < 1.01 * sum(length for *_, length in rows) / 512
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, "x y"), (5, "x y"), (None, "z"), (6, prose(0, 50_000))]
+    rows = [
+        (1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, "x y"), (5, "x y"), (None, "z"), (6, prose(0, 50_000))
+    ]
     pieces = packing.cut_pieces(with_clashing_columns(documents(spark, rows), "piece", "start"), VOCABULARY, 1, 64)
     packed = packing.pack_pieces(pieces.selectExpr("'mine' AS offset", "*", "0 AS sequence_id"), 64)
     placed = dicts(packed)
-    assert Counter((row["doc_id"], row["piece"], row["start"], row["ids"]) for row in placed) == Counter(expected_pieces(rows, 64))
+    assert Counter(
+        (row["doc_id"], row["piece"], row["start"], row["ids"]) for row in placed
+    ) == Counter(expected_pieces(rows, 64))
     sequences = {row["sequence_id"]: row["ids"] for row in dicts(packing.assemble_sequences(packed))}
     assert len(sequences) == count_valid_sequences(placed, 64)
     assert all(sequences[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"]) for row in placed)
@@ -85,7 +96,9 @@ def test_odd_rows(spark):
 def test_the_query_needs_hardly_more_sequences_than_the_tokens_fill(spark):
     placed = dicts(queries.packed_pieces(spark, data_folder("sf0.001")))
     expected = expected_pieces((row["doc_id"], row["text"]) for row in stored_rows("sf0.001", "documents"))
-    assert sorted((row["doc_id"], row["piece"], row["start"], row["length"], row["ids_crc32"]) for row in placed) == sorted(
+    assert sorted(
+        (row["doc_id"], row["piece"], row["start"], row["length"], row["ids_crc32"]) for row in placed
+    ) == sorted(
         (*place, len(ids) // 4, zlib.crc32(ids)) for *place, ids in expected
     )
     assert count_valid_sequences(placed) <= math.ceil(sum(row["length"] for row in placed) / 4096) + 1
