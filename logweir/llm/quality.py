@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.isolation_forest import IsolationForest, grow_forest
+from logweir.llm.sampling import lowest_hashes
 from logweir.llm.tasks import column_function, struct_array
 from logweir.llm.words import Words
 from logweir.sources.scratch import materialize
@@ -86,7 +87,7 @@ def fit_quality_model(
     """
     words = F.col("n_words")
     passing = statistics.where((words >= MIN_WORDS) & (100 * F.col("n_repeat_words") <= MAX_REPEATED_PERCENT * words))
-    sample = passing.orderBy(F.xxhash64("doc_id", *COUNTS)).limit(trees * tree_sample).select(*COUNTS).toArrow()
+    sample = lowest_hashes(passing, trees * tree_sample, "doc_id", *COUNTS).select(*COUNTS).toArrow()
     counts = struct_array(**{name: sample[name].combine_chunks() for name in COUNTS})
     forest = grow_forest(_ratios(counts), trees, tree_sample)
 
