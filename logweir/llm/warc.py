@@ -60,6 +60,7 @@ def write_warc(
     Null html is an empty payload, a null id is left out and counts as the smallest, and a null url is
     `about:blank`. Other columns are ignored. Record ids follow from the content, so repeated rows are copies of
     one record. Files appear whole and are named after their content, so a task that runs again loses nothing.
+    Executors write them through PyArrow, which must be able to open the folder's file system.
     """
     files = FileSystem(pages.sparkSession, folder)
     if files.exists(folder):
