@@ -95,7 +95,7 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
         if not contested.isEmpty():
             contested = _in_mixed_buckets(_within_reach(contested, texts, similarity, keep), keep)
         if not contested.isEmpty():
-            merges = connected_components(_links_between_blocks(contested, texts, similarity), keep)
+            merges = connected_components(_links_between_blocks(contested, texts, similarity, keep), keep)
             classes = keep(follow_merges(classes, merges))
         return materialize(follow_merges(copies, classes))
 
@@ -175,7 +175,7 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity,
     return members.join(broadcast_if_small(foreign), "doc_id").where(is_in_reach).drop("foreign", "lightest")
 
 
-def _links_between_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_between_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     def link(meeting: pa.Table) -> pa.Table:
         overlaps = Overlaps(Bags(meeting["text"].combine_chunks(), similarity.shingle_words))
         labels = meeting["label"].to_numpy().copy()
@@ -194,12 +194,18 @@ def _links_between_blocks(members: DataFrame, texts: DataFrame, similarity: Simi
 
     shingles = members.select("doc_id", "weight").distinct().agg(F.sum(F.col("weight") + 1)).first()[0]
     members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(shingles / BLOCK_SHINGLES))))
+    # Members of a bucket's largest class need to meet only the blocks that hold an outsider, which are usually few.
+    class_sizes = members.groupBy("bucket", "label").count()
+    largest = keep(class_sizes.groupBy("bucket").agg(F.max(F.struct("count", "label"))["label"].alias("largest")))
+    members = salted_lookup(members, largest, ["bucket"], ["doc_id"], "inner")
+    members = members.withColumn("is_outsider", F.col("label") != F.col("largest"))
+    met_by = F.array_distinct(F.array(F.lit(True), ~F.max("is_outsider")))
     present = members.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("label").alias("lowest"), F.max("label").alias("highest")
+        F.min("label").alias("lowest"), F.max("label").alias("highest"), F.explode(met_by).alias("is_outsider")
     )
     meeting = F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     visits = (
-        members.join(present, "bucket")
+        members.join(present, ["bucket", "is_outsider"])
         .where((F.col("lowest") != F.col("label")) | (F.col("highest") != F.col("label")))
         .groupBy("doc_id", "label", *meeting)
         .agg(F.collect_set("bucket").alias("buckets"))
