@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.classifier_chain import Link, SparseRows, fit_chain, predict_chain
+from logweir.llm.sampling import lowest_hashes
 from logweir.llm.tasks import column_function, list_array, struct_array
 from logweir.llm.words import Words, hash_strings
 from logweir.operators.hints import computed_once
@@ -88,7 +89,7 @@ def train_toxicity_model(
     categories = categories or categories_by_seed_words()
     texts = documents.select("doc_id", "text").dropna()
     known = labels.drop("text").join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = texts.join(F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples)), "doc_id")
+    sample = texts.join(F.broadcast(lowest_hashes(known, max_examples, "doc_id")), "doc_id")
     sample = sample.select(
         F.xxhash64("text").alias("key"),
         F.array(*categories.values()).alias("targets"),
