@@ -30,7 +30,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines whose template recurs across documents. A document goes only if that took all its words."""
-    cleaned = drop_recurring_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = drop_recurring_lines(docs.select(others, "doc_id", "text"))
     kept = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     return _recounted(kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
 
