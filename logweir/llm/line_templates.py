@@ -9,7 +9,7 @@ a share `similarity` of them, are its template's constants; tokens with less sup
     Posted by bob in the sport section on 12 May    Posted by <*> in the <*> section on <*> May
 
 Counting, unlike merging lines one after another, gives the same templates in any order and can be split. So a small
-leaf is worked out in one task and a large one by aggregation across all tasks, with the same result.
+leaf is worked out in one task, and a large one in shards that exchange their counts, with the same result.
 """
 
 from collections.abc import Callable, Iterator
@@ -92,19 +92,17 @@ def _templated_lines(documents: DataFrame, similarity: float, leading_tokens: in
     """The hash of the `template` of each line that has a word."""
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).dropna()
     parsed = map_batches(texts, partial(_parse, leading_tokens=leading_tokens), _LINE)
-    large_leaves = keep(
-        parsed.groupBy("leaf")
-        .agg(((F.count("*") > LEAF_LINES) | (F.sum(F.size("tokens")) > LEAF_TOKENS)).alias("is_large"))
-        .where("is_large")
-    )
+    shards = F.ceil(F.greatest(F.count("*") / LEAF_LINES, F.sum(F.size("tokens")) / LEAF_TOKENS))
+    large_leaves = keep(parsed.groupBy("leaf").agg(shards.alias("shards")).where(F.col("shards") > 1))
     # The lines of a large leaf are only spread out here, and come back with their tokens but without a template.
     dealt = (
         parsed.join(broadcast_if_small(large_leaves), "leaf", "left")
-        .repartition(F.when(F.col("is_large"), F.xxhash64("doc_id", "line")).otherwise(F.col("leaf")))
+        .repartition(F.when(F.col("shards").isNull(), F.col("leaf")).otherwise(F.xxhash64("doc_id", "line")))
         .sortWithinPartitions("leaf")
+        .select("shards", *parsed.columns)
     )
     generalise = partial(_generalise_small_leaves, similarity=similarity)
-    lines = keep(map_batches(dealt, generalise, f"{_LINE}, template long"))
+    lines = keep(map_batches(dealt, generalise, f"shards long, {_LINE}, template long"))
 
     in_large = lines.where(F.col("template").isNull()).withColumn("variant", F.xxhash64("leaf", "tokens"))
     templates = keep(_generalise_large_leaves(in_large, similarity, keep))
@@ -114,19 +112,30 @@ def _templated_lines(documents: DataFrame, similarity: float, leading_tokens: in
 
 
 def _generalise_large_leaves(lines: DataFrame, similarity: float, keep: Callable) -> DataFrame:
-    """The `template` of each `variant`, which is a distinct sequence of tokens."""
-    variants = keep(lines.groupBy("variant", "leaf", "tokens").count())
-    tokens = variants.select("variant", "leaf", "count", F.posexplode("tokens").alias("position", "token"))
-    tokens = tokens.select("variant", "count", F.xxhash64("leaf", "position", "token").alias("cell"))
-    supports = keep(tokens.groupBy("cell").agg(F.sum("count").alias("support")))
-    ranked = (
-        salted_lookup(tokens, supports, ["cell"], ["variant"], "inner")
-        .groupBy("variant")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False).alias("cells"))
-    )
-    least = F.element_at("cells", F.ceil(F.size("cells") * similarity).cast("int"))["support"]
-    constants = F.filter("cells", lambda cell: cell["support"] >= least)["cell"]
-    return ranked.select("variant", F.xxhash64(F.sort_array(constants)).alias("template"))
+    """The `template` of each `variant`, which is a distinct sequence of tokens.
+
+    Each shard of a leaf counts its own cells, and is then told the totals of those that other shards have too.
+    """
+
+    def counted(shard: pa.Table) -> tuple[_Cells, np.ndarray]:
+        cells = _Cells(shard["leaf"].to_numpy(), shard["tokens"].combine_chunks())
+        return cells, cells.supports(shard["count"].to_numpy())
+
+    def own_supports(key: tuple, shard: pa.Table) -> pa.Table:
+        cells, supports = counted(shard)
+        return pa.table({"shard": pa.repeat(key[0], len(supports)), "cell": cells.distinct, "support": supports})
+
+    def templates(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        cells, supports = counted(shard)
+        supports[np.searchsorted(cells.distinct, totals["cell"])] = totals["total"]
+        return pa.table({"variant": shard["variant"], "template": cells.templates(supports, similarity)})
+
+    in_shard = F.xxhash64("leaf", F.pmod("variant", "shards")).alias("shard")
+    shards = keep(lines.groupBy(in_shard, "variant", "leaf", "tokens").count()).groupBy("shard")
+    own = keep(shards.applyInArrow(own_supports, "shard long, cell long, support long"))
+    summed = own.groupBy("cell").agg(F.sum("support").alias("total"), F.count("*").alias("shards"))
+    shared = salted_lookup(own, keep(summed.where(F.col("shards") > 1)), ["cell"], ["shard"], "inner")
+    return shards.cogroup(shared.groupBy("shard")).applyInArrow(templates, "variant long, template long")
 
 
 def _parse(batches: Iterator[pa.RecordBatch], leading_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -158,16 +167,16 @@ def _generalise_small_leaves(batches: Iterator[pa.RecordBatch], similarity: floa
     """The batches are sorted by leaf. The last leaf of each waits for the rest of its lines in the next."""
 
     def finished(lines: pa.RecordBatch) -> pa.RecordBatch:
-        templates = _templates(lines["leaf"].to_numpy(), lines["tokens"], similarity)
+        cells = _Cells(lines["leaf"].to_numpy(), lines["tokens"])
+        templates = pa.array(cells.templates(cells.supports(), similarity))
         no_tokens = pa.nulls(len(lines), lines["tokens"].type)
-        return pa.record_batch([*lines.columns[:-1], no_tokens, templates], [*lines.schema.names, "template"])
+        return lines.drop_columns("tokens").append_column("tokens", no_tokens).append_column("template", templates)
 
     waiting = []
     for batch in batches:
-        lines = batch.select(["doc_id", "text_hash", "line", "leaf", "tokens"])
-        large = lines.filter(batch["is_large"].is_valid())
-        yield pa.record_batch([*large.columns, pa.nulls(len(large), pa.int64())], [*lines.schema.names, "template"])
-        small = pa.concat_batches([*waiting, lines.filter(batch["is_large"].is_null())])
+        large = batch.filter(batch["shards"].is_valid())
+        yield large.append_column("template", pa.nulls(len(large), pa.int64()))
+        small = pa.concat_batches([*waiting, batch.filter(batch["shards"].is_null())])
         if len(small):
             last = np.searchsorted(small["leaf"], small["leaf"][-1].as_py())
             waiting = [small.slice(last)]
@@ -175,14 +184,24 @@ def _generalise_small_leaves(batches: Iterator[pa.RecordBatch], similarity: floa
     yield from map(finished, waiting)
 
 
-def _templates(leaves: np.ndarray, token_lists: pa.ListArray, similarity: float) -> np.ndarray:
-    lengths = token_lists.value_lengths().to_numpy()
-    positions = run_positions(lengths).astype(np.uint64)
-    tokens = token_lists.flatten().to_numpy().view(np.uint32)
-    cells = mix(np.repeat(leaves.view(np.uint64), lengths) ^ (positions << np.uint64(32) | tokens))
-    _, cell_of, counts = np.unique(cells, return_inverse=True, return_counts=True)
-    supports = counts[cell_of]
+class _Cells:
+    """Lines as cells, each of which is the hash of a token at a position in a leaf. `distinct` is sorted."""
+
+    def __init__(self, leaves: np.ndarray, token_lists: pa.ListArray):
+        self._lengths = token_lists.value_lengths().to_numpy()
+        positions = run_positions(self._lengths).astype(np.uint64)
+        tokens = token_lists.flatten().to_numpy().view(np.uint32)
+        self._cells = mix(np.repeat(leaves.view(np.uint64), self._lengths) ^ (positions << np.uint64(32) | tokens))
+        self.distinct, self._places = np.unique(self._cells.view(np.int64), return_inverse=True)
+
+    def supports(self, copies: np.ndarray | None = None) -> np.ndarray:
+        """For each distinct cell, the lines that have it, where each line may stand for several `copies`."""
+        return np.bincount(self._places, None if copies is None else np.repeat(copies, self._lengths)).astype(np.int64)
 
-    ascending = np.sort(np.repeat(np.arange(len(lengths)) << 32, lengths) | supports) & 0xFFFFFFFF
-    least = ascending[np.cumsum(lengths) - np.ceil(lengths * similarity).astype(np.int64)]
-    return run_sums(cells * (supports >= np.repeat(least, lengths)), lengths).view(np.int64)
+    def templates(self, supports: np.ndarray, similarity: float) -> np.ndarray:
+        """For each line, a hash of its constants."""
+        lengths, supports = self._lengths, supports[self._places]
+        base = supports.max(initial=0) + 1
+        ascending = np.sort(np.repeat(np.arange(len(lengths)) * base, lengths) + supports)
+        least = ascending[np.cumsum(lengths) - np.ceil(lengths * similarity).astype(np.int64)] % base
+        return run_sums(self._cells * (supports >= np.repeat(least, lengths)), lengths).view(np.int64)
