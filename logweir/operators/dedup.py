@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import ColumnOrName
 from logweir.functions.text import folded
+from logweir.operators.hints import is_small
 from logweir.operators.joins import narrowed_to, salted_lookup
 from logweir.schemas import ARRIVAL_ORDER, PAYLOAD, POSITION
 from logweir.sources.scratch import materialize
@@ -49,8 +50,9 @@ def first_per_id(records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Da
 
 
 def new_rows_only(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first record of each id that `stored` lacks. Both sides are shuffled once, by id."""
-    return first_per_id(records).join(with_id_key(stored).select("id_key").distinct(), "id_key", "left_anti")
+    """The first record of each id that `stored` lacks. Each side is shuffled at most once, by id."""
+    ids = with_id_key(stored).select("id_key")
+    return first_per_id(records).join(F.broadcast(ids) if is_small(stored) else ids.distinct(), "id_key", "left_anti")
 
 
 def survivors(records: DataFrame) -> DataFrame:

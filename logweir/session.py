@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A micro-batch runs many small plans; the default cache of 100 classes would recompile them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream gets a class loader of its own, and compiles all of its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

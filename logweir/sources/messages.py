@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.functions.times import bucket_start, utc_date
+from logweir.operators.hints import is_small
 from logweir.schemas import DATE, INT, LONG, MESSAGE, POSITION, STRING, TIMESTAMP, schema_of
 from logweir.sources.table import Table, Version, retry_on_conflict
 
@@ -29,6 +30,7 @@ ARCHIVE_WINDOW_SECONDS = 300
 
 # The most positions, of 16 bytes each, that an append sends to every executor.
 MAX_BROADCAST_POSITIONS = 2_000_000
+_FEW_FOLDERS = 32
 
 
 class MessageTable(Table):
@@ -55,6 +57,9 @@ class MessageTable(Table):
 
     def _positions_near(self, messages: DataFrame, version: Version) -> DataFrame:
         """Stored positions that could recur in `messages`. Copies share their enqueue time, which prunes."""
+        # The folders are counted first, because even listing a table with a long history takes a while.
+        if len(version.folders) <= _FEW_FOLDERS and is_small(everything := self.scan(version).select(*POSITION)):
+            return F.broadcast(everything)
         micros = F.unix_micros("enqueued_at")
         count, dates, first, last = messages.agg(
             F.count("*"), F.collect_set(F.col("enqueue_date").cast("string")), F.min(micros), F.max(micros)

@@ -23,7 +23,7 @@ from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from logweir.session import prepare
 from logweir.sources.files import FileSystem
@@ -107,6 +107,11 @@ def _partition_of(folder: str) -> tuple[str, ...]:
     return tuple(level.partition("=")[2] for level in folder.split("/")[2:])
 
 
+def _typed(value: str, column: StructField) -> str:
+    """As SQL text, which takes one call into the JVM where a column expression takes a dozen."""
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
+
+
 def _worth_merging(sizes: Mapping[str, int]) -> list[str]:
     folders = sorted(sizes, key=sizes.get)
     for _ in range(MAX_PARTITION_FOLDERS // 2):
@@ -174,8 +179,7 @@ class Table:
 
     def empty(self) -> DataFrame:
         """No rows, in a form that the optimiser recognises as empty."""
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-        return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.range(1).selectExpr(*(_typed("NULL", column) for column in self.schema)).limit(0)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._scan(staged.path, staged.folders).select(*self.schema.names)
@@ -202,7 +206,7 @@ class Table:
     def stage(self, rows: DataFrame, kind: str = "append") -> Iterator[Staged]:
         """Write `rows` to a folder of their own. They are discarded unless the block commits them."""
         with self._files.temporary_folder(self.path, "_staging") as path:
-            typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+            typed = rows.selectExpr(*(_typed(f"`{column.name}`", column) for column in self.schema))
             if self.sort_by:
                 typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
             typed.write.partitionBy(*self.partition_by).parquet(f"{path}/kind={kind}")
