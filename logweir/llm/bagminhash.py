@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from logweir.llm.words import GOLDEN, Words, hash_strings, mix, run_positions, run_sums
 
 # Once few processes are left, each draws several points at a time, up to this many among them.
-_POINTS_PER_ROUND = 1 << 15
+_POINTS_PER_STEP = 1 << 15
 _MAX_POINTS_AT_ONCE = 256
 
 
@@ -60,7 +60,7 @@ class Bags:
         winners = np.zeros(earliest.shape, np.uint64)
         drawn = 0
         while len(seeds):
-            count = min(max(1, _POINTS_PER_ROUND // len(seeds)), _MAX_POINTS_AT_ONCE)
+            count = min(max(1, _POINTS_PER_STEP // len(seeds)), _MAX_POINTS_AT_ONCE)
             points = mix(seeds + np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64)[:, None] * GOLDEN)
             arrivals = -np.log(((points >> np.uint64(11)) + 0.5) / 2**53) / widths
             arrivals[0] += times

@@ -12,9 +12,9 @@ from logweir.sources.scratch import materialize, workspace
 def connected_components(links: DataFrame, keep_result: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """From two columns of ids to `node` and `root`, the smallest id of its component. Roots get no row themselves.
 
-    Links point from the larger id to the smaller. In each round a node hands its other links to its smallest
-    target, and skips ahead to that target's own. Paths halve, so the rounds grow with the logarithm of their length.
-    Each round is written to shared storage, and a node with many links is salted like any hot key.
+    Links point from the larger id to the smaller. In each pass a node hands its other links to its smallest
+    target, and skips ahead to that target's own. Paths halve, so the passes grow with the logarithm of their length.
+    Each pass is written to shared storage, and a node with many links is salted like any hot key.
     """
     with workspace(links.sparkSession) as keep:
         directed = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
