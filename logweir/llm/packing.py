@@ -159,11 +159,19 @@ def _lowest_bit(bits: int) -> int:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
-    """From UTF-8 to packed ids. A tokenizer that drops white space is asked only about words not seen before."""
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+def _tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def _encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
+    """From UTF-8 to packed ids. A tokenizer that drops white space is asked only about words not seen before.
+
+    Each task makes its own. A Python worker outlives the job, and would otherwise hold the memo during all later ones.
+    """
+    tokenizer = _tokenizer(tokenizer_path)
 
     def ids_of(text: bytes) -> list[int]:
         return tokenizer.encode(text.decode(), add_special_tokens=False).ids
