@@ -92,7 +92,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
     wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(waves))
     dealt = (
         pieces.withColumns({"sequence_id": wave % shards, "offset": wave})
-        .repartition(shards, "sequence_id")
+        .repartitionById(shards, F.col("sequence_id").cast("int"))
         .sortWithinPartitions("sequence_id", "offset", F.desc("length"), "doc_id", "piece")
     )
     return map_batches(dealt, place, dealt.schema)
