@@ -18,6 +18,8 @@ RIDGE = 0.05
 
 _NEWTON_STEPS = 12
 _GRADIENT_STEPS = 25
+# A Newton step need not be exact, because the next one corrects it.
+_RESIDUAL_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -78,10 +80,10 @@ def _fit_link(examples: SparseRows, vocabulary: np.ndarray, earlier: np.ndarray,
     if target.all() or not target.any():
         return Link(vocabulary[:0], np.zeros(0), np.zeros(earlier.shape[1]), np.inf if target.any() else -np.inf)
     chosen, evidence = _telling_words(examples, vocabulary, target)
-    column_of = np.full(len(vocabulary), -1, np.int32)
+    column_of = np.full(len(vocabulary), -1)
     column_of[chosen] = np.arange(len(chosen))
     entries = np.flatnonzero(column_of[examples.features] >= 0)
-    rows, columns = examples.rows[entries], column_of[examples.features[entries]]
+    rows, columns = examples.rows[entries].astype(np.intp), column_of[examples.features[entries]]
     # Scaling by the evidence lets the penalty hold back weak words more than strong ones.
     values = examples.values[entries] * evidence[columns]
     dense = np.column_stack([earlier, np.ones(examples.n_rows)])
@@ -128,7 +130,7 @@ def _solve(times_matrix: Callable, wanted: np.ndarray) -> np.ndarray:
     """Conjugate gradients for a positive definite system."""
     solution, residual, direction = np.zeros(len(wanted)), wanted, wanted
     for _ in range(_GRADIENT_STEPS):
-        if (size := residual @ residual) < 1e-12:
+        if (size := residual @ residual) <= _RESIDUAL_SHARE**2 * (wanted @ wanted):
             break
         product = times_matrix(direction)
         length = size / (direction @ product)
