@@ -203,9 +203,12 @@ def _links_between_blocks(members: DataFrame, texts: DataFrame, similarity: Simi
     present = members.groupBy("bucket", F.col("block").alias("other")).agg(
         F.min("label").alias("lowest"), F.max("label").alias("highest"), F.explode(met_by).alias("is_outsider")
     )
+    # Partners are found once for each block's share of a bucket, so no task gets all members of a large bucket.
+    share = ["bucket", "block", "is_outsider"]
+    partners = members.select(share).distinct().join(present, ["bucket", "is_outsider"])
     meeting = F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     visits = (
-        members.join(present, ["bucket", "is_outsider"])
+        members.join(partners, share)
         .where((F.col("lowest") != F.col("label")) | (F.col("highest") != F.col("label")))
         .groupBy("doc_id", "label", *meeting)
         .agg(F.collect_set("bucket").alias("buckets"))
