@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from logweir.functions.numbers import int_div
 from logweir.llm.tasks import map_batches
 from logweir.llm.vocabulary import BYTE_CHARACTERS, TOKEN_ID, WordMemo, pack_ids
 from logweir.sources.scratch import materialize
@@ -22,6 +23,13 @@ OPEN_BINS = 1024
 # A shard leaves about one sequence partly empty, which is 0.02% of the 4,096 that it fills by default.
 WAVES_PER_SHARD = 4
 
+# A run of neighbouring pieces is dealt within one region of shards. Dealt among a million shards, each piece would
+# be a shuffle block of its own; this way a block holds over a hundred, however large the corpus is.
+RUN_PIECES = 1 << 15
+SHARDS_PER_REGION = 256
+# Beyond this many shards, a task packs several in turn.
+MAX_TASKS = 100_000
+
 # Latin letters, which no normal form changes, and the marks that may follow them.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&)*,.:;?]*)")
 # A shortcut is taken only with a tokenizer that gives this text the same ids either way.
@@ -62,18 +70,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
     A hash deals the pieces into waves of about `open_bins` sequences, and the waves into shards of bounded size,
     whatever their source or content. Each shard streams through one `BestFit`, wave by wave and longest first
     within a wave, so that short pieces fill the gaps before the next wave closes the bins. Ties in length go by
-    id and piece, which makes the result the same on every run and every retry.
+    id and piece, which makes the result the same on every retry. It is the same on every run too, provided that
+    pieces which fill more than one region, of about four billion tokens, come in the same partitions and order.
 
     Other columns are carried along, except that the two new ones replace any of their names. A length that is
     null or outside 1 to `capacity` is an error.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    # Until a piece is placed, `sequence_id` holds its run and then its shard, and `offset` its wave.
+    run = int_div(F.monotonically_increasing_id(), RUN_PIECES)
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn("sequence_id", run))
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     tokens, misfits = pieces.agg(F.sum("length"), F.count_if(~fits)).first()
     if misfits:
         raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
     waves = max(1, math.ceil((tokens or 0) / (capacity * open_bins)))
-    shards = math.ceil(waves / WAVES_PER_SHARD)
+    regions = math.ceil(waves / (WAVES_PER_SHARD * SHARDS_PER_REGION))
+    region_waves = math.ceil(waves / regions)
+    region_shards = math.ceil(region_waves / WAVES_PER_SHARD)
+    shards = regions * region_shards
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
@@ -88,11 +102,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
             placed = [pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *placed], schema=batch.schema)
 
-    # Until a piece is placed, the two result columns hold its shard and its wave.
-    wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(waves))
+    region = F.pmod(F.xxhash64("sequence_id"), F.lit(regions))
+    wave = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(region_waves))
     dealt = (
-        pieces.withColumns({"sequence_id": wave % shards, "offset": wave})
-        .repartitionById(shards, F.col("sequence_id").cast("int"))
+        pieces.withColumns({"sequence_id": region * region_shards + wave % region_shards, "offset": wave})
+        .repartitionById(min(shards, MAX_TASKS), F.col("sequence_id").cast("int"))
         .sortWithinPartitions("sequence_id", "offset", F.desc("length"), "doc_id", "piece")
     )
     return map_batches(dealt, place, dealt.schema)

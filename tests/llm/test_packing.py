@@ -75,6 +75,25 @@ def test_many_shards_pack_tightly_and_the_same_every_time(spark):
     assert count_valid_sequences(first, 512) < 1.01 * sum(length for *_, length in rows) / 512
 
 
+def test_regions_keep_a_run_within_few_shards_and_still_pack_tightly(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RUN_PIECES", 50)
+    monkeypatch.setattr(packing, "SHARDS_PER_REGION", 2)
+    rng = random.Random(0)
+    rows = [(n, 0, min(512, math.ceil(rng.lognormvariate(4.3, 1)))) for n in range(20_000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long").coalesce(1)
+    placed = dicts(packing.pack_pieces(pieces, 512, 128).selectExpr("*", "spark_partition_id() AS task"))
+    tasks_by_run = defaultdict(set)
+    for piece in placed:
+        tasks_by_run[piece["doc_id"] // 50].add(piece.pop("task"))
+    assert max(map(len, tasks_by_run.values())) == 2 and len(set().union(*tasks_by_run.values())) >= 8
+    assert sorted((piece["doc_id"], piece["piece"], piece["length"]) for piece in placed) == rows
+    assert count_valid_sequences(placed, 512) < 1.01 * sum(length for *_, length in rows) / 512
+
+    monkeypatch.setattr(packing, "MAX_TASKS", 3)
+    in_fewer_tasks = dicts(packing.pack_pieces(pieces, 512, 128).orderBy("doc_id"))
+    assert in_fewer_tasks == sorted(placed, key=lambda piece: piece["doc_id"])
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, "x y"), (5, "x y"), (None, "z"), (6, prose(0, 50_000))
