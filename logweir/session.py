@@ -26,12 +26,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A plan is described anew for listeners after each of its stages, and the long form of a decode is very long.
+    "spark.sql.ui.explainMode": "simple",
+    # A cached batch is read a few times and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+ONE_MACHINE_SETTINGS = {
+    # A small batch is then written by several cores. With thousands of cores this would make too many small files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # On a local disk, the default manager starts several processes for each checkpoint file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session tuned for these jobs. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("logweir").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    by_master = ONE_MACHINE_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("logweir").config(map={**DEFAULT_SETTINGS, **by_master, **(settings or {})})
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Options for a write that only its own job looks at, and that therefore needs no `_SUCCESS` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class FileSystem:
     """The file system of `location`. It can remove nothing but the folders it made up itself."""

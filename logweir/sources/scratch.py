@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.session import prepare
-from logweir.sources.files import FileSystem
+from logweir.sources.files import UNMARKED, FileSystem
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -32,7 +32,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table at a location that must be new, and return it as read back."""
     spark = prepare(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**UNMARKED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

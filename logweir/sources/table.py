@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from logweir.session import prepare
-from logweir.sources.files import FileSystem
+from logweir.sources.files import UNMARKED, FileSystem
 
 MAX_COMMIT_ATTEMPTS = 100
 MAX_PARTITION_FOLDERS = 16
@@ -209,7 +209,7 @@ class Table:
             typed = rows.selectExpr(*(_typed(f"`{column.name}`", column) for column in self.schema))
             if self.sort_by:
                 typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
-            typed.write.partitionBy(*self.partition_by).parquet(f"{path}/kind={kind}")
+            typed.write.options(**UNMARKED).partitionBy(*self.partition_by).parquet(f"{path}/kind={kind}")
             yield Staged(path, self._leaf_folders(f"{path}/kind={kind}", 1 + len(self.partition_by)))
 
     def commit(
