@@ -14,6 +14,9 @@ ALLOW, BLOCK = "allow", "block"
 # Longer lists are dealt into parts by a hash, and applied one part after another.
 RULES_PER_PASS = MAX_LISTED_KEYS * 9 // 10
 
+# With rules for more lengths of path than this, it pays to ask first whether a domain has any rule.
+FEW_PATH_LENGTHS = 4
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -59,6 +62,7 @@ def _normalised(rules: DataFrame) -> DataFrame:
     can_fit = (host != "") & ~host.contains("/") & ((path == "") | path.startswith("/"))
     return rules.where(can_fit & F.col("verdict").isin(ALLOW, BLOCK)).select(
         F.concat(host, path).alias("key"),
+        host.alias("host"),
         F.size(F.split(host, r"\.")).alias("labels"),
         F.length(path).alias("path_length"),
         "verdict",
@@ -67,17 +71,10 @@ def _normalised(rules: DataFrame) -> DataFrame:
 
 def _apply(judged: DataFrame, rules: DataFrame) -> DataFrame:
     """Let `rules` overrule the verdicts so far wherever one of them fits better."""
-    shapes = rules.select("labels", "path_length").distinct().collect()
-    if not shapes:
+    labels, path_lengths = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
+    if not labels:
         return judged
-    # The rules that could fit a URL: its host and path, cut down to each shape that occurs in the list.
-    possible = F.zip_with(
-        integer_array((shape.labels for shape in shapes), "int"),
-        integer_array((shape.path_length for shape in shapes), "int"),
-        lambda labels, length: F.concat(
-            F.call_function("substring_index", F.col("host"), F.lit("."), -labels), F.left("path", length)
-        ),
-    )
+    possible = _possible_rules(judged, rules, sorted(labels), sorted(path_lengths))
     is_rule = build_cascade(rules, judged.select(F.explode(possible).alias("key")))
     is_blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules)
 
@@ -89,6 +86,26 @@ def _apply(judged: DataFrame, rules: DataFrame) -> DataFrame:
     return judged.withColumn("rule", best).withColumns({"rule": F.col("rule.key"), "verdict": F.col("rule.verdict")})
 
 
+def _possible_rules(judged: DataFrame, rules: DataFrame, labels: list[int], path_lengths: list[int]) -> Column:
+    """The keys that could fit a URL: its host and its path, each cut down to the sizes that occur in the list."""
+    domains = F.array_distinct(
+        F.transform(
+            integer_array(labels, "int"),
+            lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count),
+        )
+    )
+    if len(path_lengths) > FEW_PATH_LENGTHS:
+        hosts = rules.select(F.col("host").alias("key"))
+        has_rules = build_cascade(hosts, judged.select(F.explode(domains).alias("key")))
+        domains = F.filter(domains, lambda domain: has_rules.contains(domain))
+    lengths = F.filter(integer_array(path_lengths, "int"), lambda length: length <= F.octet_length("path"))
+
+    def with_paths(domain: Column) -> Column:
+        return F.transform(lengths, lambda length: F.concat(domain, F.left("path", length)))
+
+    return F.flatten(F.transform(domains, with_paths))
+
+
 def _by_precedence(key: Column, verdict: Column) -> Column:
     return F.struct(F.length(key).alias("length"), verdict.alias("verdict"), key.alias("key"))
 

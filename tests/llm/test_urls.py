@@ -61,9 +61,12 @@ def test_ties_block_and_odd_rules_are_ignored(spark):
     ] == [("a.io", "block"), (None, "allow")]
 
 
-@pytest.mark.parametrize("rules_per_pass", [1_000, 80])
-def test_matches_brute_force(spark, monkeypatch, rules_per_pass):
+@pytest.mark.parametrize(
+    ("rules_per_pass", "few_path_lengths"), [(1_000, 4), (80, 4), (1_000, 0)], ids=["at once", "in parts", "by domain"]
+)
+def test_matches_brute_force(spark, monkeypatch, rules_per_pass, few_path_lengths):
     monkeypatch.setattr(urls, "RULES_PER_PASS", rules_per_pass)
+    monkeypatch.setattr(urls, "FEW_PATH_LENGTHS", few_path_lengths)
     rng = random.Random(0)
 
     def place(labels: int) -> tuple[str, str]:
