@@ -27,6 +27,8 @@ RESPONSE, REVISIT, CONTINUATION = "response", "revisit", "continuation"
 SEGMENT_BYTES = 1 << 20
 CHUNK_BYTES = 4 << 10
 FILE_BYTES = 64 << 20
+# Spark hands a file over in one piece. Larger ones, such as the 1 GB files of public crawls, are streamed instead.
+WHOLE_FILE_BYTES = 96 << 20
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
@@ -87,7 +89,10 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The logical records of the `.warc` and `.warc.gz` files under `path`, each of which must be under 2 GB.
+    """The logical records of the `.warc` and `.warc.gz` files under `path`.
+
+    A file may have any size, but above `WHOLE_FILE_BYTES` PyArrow must be able to open its file system. A record
+    becomes one value, so it must fit into a task's memory and be under 2 GB.
 
     The segments of a record may lie in any files, in any order and more than once. They alone are shuffled:
     grouped by their origin, put in order and checked against the total length. Records that were stored whole are
@@ -97,8 +102,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     A revisit has none, and its `payload_digest` is the declared one. Damage never fails the job: `error` names it.
     """
     archives = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    archives = archives.load(path).select("path", "content")
-    stored = map_batches(archives, _read_files, "file string, head string, block binary, error string")
+    archives = archives.load(path)
+    small = archives.where(F.col("length") <= WHOLE_FILE_BYTES).select("path", "content")
+    large = archives.where(F.col("length") > WHOLE_FILE_BYTES).select("path")
+    files = small.unionByName(large, allowMissingColumns=True)
+    stored = map_batches(files, _read_files, "file string, head string, block binary, error string")
     is_segment = _number("WARC-Segment-Number").isNotNull() & F.col("error").isNull()
     records = stored.where(~is_segment).unionByName(_reassembled(stored.where(is_segment)))
 
@@ -178,11 +186,15 @@ def _number(name: str) -> Column:
     return _field(name).try_cast("long")
 
 
+def _located(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(location.removeprefix("file:"))
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch], location: str, date: str, segment_bytes: int, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition's pages to files of about `file_bytes`, with one gzip member for each record."""
-    files, folder = pyarrow.fs.FileSystem.from_uri(location.removeprefix("file:"))
+    files, folder = _located(location)
     pages = (page for batch in batches for page in batch.to_pylist())
     for first in pages:
         draft, checksum, n_pages = f"{folder}/_draft-{uuid.uuid4().hex}", hashlib.md5(), 0
@@ -255,21 +267,30 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-            for head, block, error in _stored_records(content):
-                rows.append((path, head.decode(errors="replace"), block, error))
-                size += len(head) + len(block or b"")
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _STORED))
-                    rows, size = [], 0
+            with _opened(path, content) as file:
+                for head, block, error in _stored_records(file):
+                    rows.append((path, head.decode(errors="replace"), block, error))
+                    size += len(head) + len(block or b"")
+                    if size >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, _STORED))
+                        rows, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _STORED))
 
 
-def _stored_records(content: bytes) -> Iterator[tuple[bytes, bytes | None, str | None]]:
+def _opened(location: str, content: bytes | None) -> io.BufferedReader:
+    if content is not None:
+        return io.BufferedReader(io.BytesIO(content))
+    files, path = _located(location)
+    return io.BufferedReader(files.open_input_stream(path, compression=None), BATCH_BYTES)
+
+
+def _stored_records(file: io.BufferedReader) -> Iterator[tuple[bytes, bytes | None, str | None]]:
     """Head, block and error of each record in a file. After damage, reading goes on at the next version line."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    stream = gzip.open(file) if file.peek(2).startswith(b"\x1f\x8b") else file
     is_lost = False
     try:
-        for line in stream:
+        # Damage may hold no line end for as long as the file lasts, so it is skipped piece by piece.
+        while line := stream.readline(BATCH_BYTES):
             if not _VERSION_LINE.fullmatch(line):
                 if line.strip() and not is_lost:
                     is_lost = True

@@ -36,6 +36,12 @@ def segments(name: str, total: int = len(HTTP)) -> list[bytes]:
     return records
 
 
+@pytest.fixture(params=[warc.WHOLE_FILE_BYTES, 0], ids=["whole", "streamed"])
+def either_reader(request, monkeypatch):
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", request.param)
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_segments_are_reassembled_from_any_files_in_any_order(spark, tmp_path):
     parts = segments("a")
     (tmp_path / "one.warc").write_bytes(b"".join(reversed(parts[::2])) + parts[1])
@@ -45,6 +51,20 @@ def test_segments_are_reassembled_from_any_files_in_any_order(spark, tmp_path):
     assert row["payload"] == b"hel\xff\x000\r\n\r\nworld"
 
 
+def test_a_large_file_is_never_loaded_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 1_000)
+    first, *others = segments("split")
+    (tmp_path / "small.warc").write_bytes(first)
+    (tmp_path / "large one.warc").write_bytes(b"x" * 5_000_000 + b"\r\n" + b"".join(others) + response("last", HTTP))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        found = {(row["record_id"], row["error"]) for row in dicts(warc.read_warc(spark, str(tmp_path)))}
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert found == {(None, "not_a_record"), ("<split>", None), ("<last>", None)}
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_damage_is_named_and_spares_other_records(spark, tmp_path):
     gap, conflict = segments("gap"), segments("conflict")
     records = [
