@@ -8,11 +8,10 @@ the pairs of a bucket are never listed:
    of near copies of any size in linear time.
 3. In buckets that still hold several classes, a text is ruled out if too few of its shingles occur in any other
    class to reach the threshold. That settles texts that only have a passage in common, also in linear time.
-4. What remains is dealt into blocks of bounded size. Each two blocks that share a bucket meet in one task, which
-   verifies them exactly and returns only the links that join two classes.
+4. What remains is dealt into blocks of bounded size, neighbours together. Each two blocks that share a bucket meet
+   in one task, which verifies them exactly and returns only the links that join two classes.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -151,8 +150,9 @@ def _is_mixed() -> Column:
 
 
 def _in_mixed_buckets(members: DataFrame, keep: Keep) -> DataFrame:
-    """The members of buckets that hold more than one class, with the weight of the `lightest` text there."""
-    mixed = members.groupBy("bucket").agg(F.min("weight").alias("lightest"), _is_mixed()).where("is_mixed")
+    """The members of buckets that hold more than one class, with the `lightest` weight and `first_label` there."""
+    least = F.min("weight").alias("lightest"), F.min("label").alias("first_label")
+    mixed = members.groupBy("bucket").agg(*least, _is_mixed()).where("is_mixed")
     return keep(salted_lookup(members, keep(mixed.drop("is_mixed")), ["bucket"], ["doc_id"], "inner"))
 
 
@@ -172,7 +172,21 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity,
 
     smallest_union = F.col("weight") + F.greatest(F.col("lightest") - F.col("foreign"), F.lit(0))
     is_in_reach = F.coalesce(F.try_divide("foreign", smallest_union), F.lit(1.0)) >= similarity.threshold
-    return members.join(broadcast_if_small(foreign), "doc_id").where(is_in_reach).drop("foreign", "lightest")
+    in_reach = members.join(broadcast_if_small(foreign), "doc_id").where(is_in_reach)
+    return in_reach.select("bucket", "doc_id", "weight", "label")
+
+
+def _blocks(members: DataFrame, keep: Keep) -> DataFrame:
+    """Each text's `block`: that of the first class it shares a bucket with, cut by a hash if it would be too large.
+
+    A text travels once for each block that holds a neighbour. Dealt by a hash alone, the texts of a group would
+    each have a block to themselves in a large corpus, and travel once for every pair.
+    """
+    homes = keep(members.groupBy("doc_id", "weight").agg(F.min("first_label").alias("home")))
+    parts = F.ceil(F.sum(F.col("weight") + 1) / BLOCK_SHINGLES).alias("parts")
+    crowded = keep(homes.groupBy("home").agg(parts).where(F.col("parts") > 1))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))).alias("block")
+    return keep(salted_lookup(homes, crowded, ["home"], ["doc_id"]).select("doc_id", block))
 
 
 def _links_between_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
@@ -192,12 +206,11 @@ def _links_between_blocks(members: DataFrame, texts: DataFrame, similarity: Simi
                 earlier[bucket].append(row)
         return pa.table({"left": pa.array(lefts, pa.int64()), "right": pa.array(rights, pa.int64())})
 
-    shingles = members.select("doc_id", "weight").distinct().agg(F.sum(F.col("weight") + 1)).first()[0]
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(shingles / BLOCK_SHINGLES))))
     # Members of a bucket's largest class need to meet only the blocks that hold an outsider, which are usually few.
     class_sizes = members.groupBy("bucket", "label").count()
     largest = keep(class_sizes.groupBy("bucket").agg(F.max(F.struct("count", "label"))["label"].alias("largest")))
-    members = salted_lookup(members, largest, ["bucket"], ["doc_id"], "inner")
+    blocks = broadcast_if_small(_blocks(members, keep))
+    members = salted_lookup(members, largest, ["bucket"], ["doc_id"], "inner").join(blocks, "doc_id")
     members = members.withColumn("is_outsider", F.col("label") != F.col("largest"))
     met_by = F.array_distinct(F.array(F.lit(True), ~F.max("is_outsider")))
     present = members.groupBy("bucket", F.col("block").alias("other")).agg(

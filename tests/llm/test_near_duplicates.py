@@ -9,6 +9,7 @@ import pytest
 from logweir.llm import near_duplicates
 from logweir.llm.bagminhash import Bags, Overlaps
 from logweir.llm.components import connected_components
+from logweir.sources.scratch import materialize
 from tests.llm.support import by_id, dicts, documents, edited, keeps_clashing_columns, prose, with_clashing_columns
 
 
@@ -80,6 +81,17 @@ def test_matches_brute_force_in_many_blocks(spark, monkeypatch):
     assert by_id(classes, "class_id") == brute_force(hard_texts())
 
 
+def test_a_group_is_spread_by_its_own_size_and_not_by_that_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 10_000)
+    # Two hundred groups of twenty texts, and one that holds a third of them all.
+    group = "IF(id < 4000, id - id % 20, 4000)"
+    members = spark.range(6_000).selectExpr("id AS doc_id", "99 AS weight", f"{group} AS first_label")
+    blocks = by_id(near_duplicates._blocks(members, materialize), "block")
+    assert all(len({blocks[n] for n in range(first, first + 20)}) == 1 for first in range(0, 4_000, 20))
+    sizes = Counter(blocks[n] for n in range(4_000, 6_000))
+    assert len(sizes) == 20 and max(sizes.values()) < 150
+
+
 def test_odd_rows(spark):
     long_text, exactly_four_fifths = prose(0, 150_000), [" ".join("abcdefghi"[:n]) for n in (8, 9)]
     texts = [None, None, "", " \n", "a b", "A  b", "a c", long_text, edited(long_text, 0, 100), *exactly_four_fifths]
