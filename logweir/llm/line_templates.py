@@ -27,7 +27,7 @@ from logweir.operators.hints import broadcast_if_small
 from logweir.operators.joins import salted_lookup
 from logweir.sources.scratch import materialize, workspace
 
-MIN_DOCUMENTS = 3
+MIN_DOCUMENTS = 2
 SIMILARITY = 0.7
 LEADING_TOKENS = 2
 

@@ -24,7 +24,7 @@ def brute_force(rows: list[tuple[int, str]]) -> dict[int, list[int]]:
         by_template[tuple(cell for cell in cells if support[cell] >= least)].append(place)
     dropped = {doc_id: [] for doc_id, _ in rows}
     for places in by_template.values():
-        if len(ids := {doc_id for doc_id, _ in places}) >= 3:
+        if len(ids := {doc_id for doc_id, _ in places}) >= 2:
             for doc_id, number in places:
                 dropped[doc_id] += [number] * (doc_id != min(ids))
     return {doc_id: sorted(numbers) for doc_id, numbers in dropped.items()}
@@ -42,11 +42,18 @@ def test_variable_fields_are_generalised(spark):
     rows = [
         (n, f"{prose(n)}\n\n{footer}\n{n} {n + 1}.5\n" + "Seen twice" * (n < 2)) for n, footer in enumerate(footers)
     ]
-    without = {n: text.replace(footers[n] + "\n", "") for n, text in rows}
+    without = {n: text.replace(footers[n] + "\n", "").replace("\nSeen twice", "") for n, text in rows}
     assert by_id(drop_recurring_lines(documents(spark, rows)), "text") == without | {0: rows[0][1]}
     assert by_id(drop_recurring_lines(documents(spark, rows), keep_first=False), "text") == without
 
 
+@pytest.mark.parametrize("n_words", [3, 86])
+def test_a_line_in_exactly_two_documents_stays_only_in_the_first(spark, n_words):
+    passage = " ".join(prose(9, n_words).split())
+    rows = [(1, f"{prose(1)}\n{passage}"), (2, f"{passage}\n{prose(2)}"), (3, f"{prose(3)}\n{prose(3)}")]
+    assert by_id(drop_recurring_lines(documents(spark, rows)), "text") == dict(rows) | {2: prose(2)}
+
+
 def test_matches_brute_force_when_leaves_span_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:

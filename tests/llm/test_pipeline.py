@@ -15,15 +15,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean = {n: prose(n, 200) + footer * (n < 5) for n in range(80)} | {None: prose(80, 200), 81: prose(81, 30_000)}
     # The password is made up for the test.
     flawed = {90: clean[10], 91: edited(clean[11], 0, 2), 92: f"{prose(92, 200)} password=swordfish"}
+    # These copies are wrapped differently, so they share no line with their originals.
+    flawed |= {93: clean[12].replace(". ", ".\n"), 94: edited(clean[13], 0, 2).replace(". ", ".\n")}
     junk = {
         95: None, 96: "", 97: "buy now " * 100, 98: prose(98).replace(" ", "### "), 99: prose(99).replace(" ", "$$$ ")
     }
-    labels = [(n, 1) for n in (*range(80), 91, 92)] + [(98, 0), (99, 0)]
+    labels = [(n, 1) for n in (*range(80), 91, 92, 93, 94)] + [(98, 0), (99, 0)]
     folder = write_corpus(spark, tmp_path, [*(clean | flawed | junk).items(), (20, clean[20])], labels)
 
     expected = {"quality_rules": clean | flawed}
-    expected["line_dedup"] = expected["quality_rules"] | {n: prose(n, 200) for n in range(1, 5)}
-    expected["near_dedup"] = {n: text for n, text in expected["line_dedup"].items() if n not in (90, 91)}
+    uncopied = {n: text for n, text in expected["quality_rules"].items() if n not in (90, 91)}
+    expected["line_dedup"] = uncopied | {n: prose(n, 200) for n in range(1, 5)}
+    expected["near_dedup"] = {n: text for n, text in expected["line_dedup"].items() if n not in (93, 94)}
     expected["secret_scans"] = expected["near_dedup"] | {92: f"{prose(92, 200)} password=[SECRET]"}
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
