@@ -3,6 +3,10 @@
 Failing to reject randomness proves little for a short token. So the battery's combined statistic is held against
 strings of the same alphabet and length as people write them, and the result is the chance that such a string looks
 at least as random. A small chance is evidence of a generated secret, on which false discoveries can be controlled.
+
+Simulated strings cannot show a chance below one in their number, yet one key among a million written tokens needs
+a far smaller one. There the chance comes from the token's likelihood ratio under the same model of writing, which
+falls with every further random character.
 """
 
 import math
@@ -26,7 +30,7 @@ ENCODINGS = {
     "base64url": (_DIGITS, _UPPER, _LOWER, "-_"),
 }
 
-# With this many written strings to compare with, chances are whole multiples of 1 / CHANCE_STEPS.
+# Chances are counted in steps of 1 / CHANCE_STEPS, the least that this many written strings to compare with show.
 CHANCE_STEPS = 10_000
 
 # Percentages of the letters a to z in English text.
@@ -36,10 +40,14 @@ _LETTER_FREQUENCIES = (
 )
 # Written strings keep to a character class from one character to the next with a probability in this range.
 _CLASS_PERSISTENCE = (0.6, 0.95)
-# Longer tokens are held against written strings of this length, which is stricter: short ones look more random.
+# Longer tokens are ranked among written strings of this length, which is stricter: short ones look more random.
 _LONGEST_COMPARISON = 64
 # About one random token in ten thousand gets a combined statistic above this.
 _CLEARLY_NOT_RANDOM = 45.0
+# Rare letters alone make no key: the likelihood ratio counts only if the battery is significant at this level.
+_BATTERY_LEVEL = 0.05
+# Fractions of a step are rounded up to this many values for each halving, so that their histogram stays small.
+_BINS_PER_HALVING = 4
 
 _ALPHABETS = {name: frozenset("".join(classes)) for name, classes in ENCODINGS.items()}
 _erfc = np.vectorize(math.erfc, otypes=[float])
@@ -52,14 +60,23 @@ def infer_encoding(token: str) -> str | None:
 
 
 def chance_if_written(tokens: list[str], encoding: str) -> np.ndarray:
-    """For tokens of one length: in how many of `CHANCE_STEPS` cases a written string looks at least as random."""
+    """For tokens of one length: in how many of `CHANCE_STEPS` cases a written string looks at least as random.
+
+    That is a whole number, or a positive fraction where the evidence goes beyond what the simulation can show.
+    """
     places = np.zeros(128, np.int64)
     alphabet = list("".join(ENCODINGS[encoding]).encode())
     places[alphabet] = np.arange(len(alphabet))
     symbols = places[np.frombuffer("".join(tokens).encode(), np.uint8)].reshape(len(tokens), -1)
     statistic = _combined(symbols, encoding)
     written = _written_statistics(encoding, min(symbols.shape[1], _LONGEST_COMPARISON))
-    return np.where(statistic > _CLEARLY_NOT_RANDOM, CHANCE_STEPS, 1 + np.searchsorted(written, statistic, "right"))
+    rank = np.where(statistic > _CLEARLY_NOT_RANDOM, CHANCE_STEPS, 1 + np.searchsorted(written, statistic, "right"))
+
+    exponent = np.clip(_log2_likelihood_ratio(symbols, encoding) + math.log2(CHANCE_STEPS), np.finfo(float).minexp, 0)
+    fraction = np.exp2(np.ceil(exponent * _BINS_PER_HALVING) / _BINS_PER_HALVING)
+    in_tail = (fraction < 1) & (rank <= _BATTERY_LEVEL * CHANCE_STEPS)
+    # The tail takes up the first step, so ranks move up by one and the two together are still a p-value.
+    return np.where(in_tail, fraction, np.minimum(rank + 1, CHANCE_STEPS))
 
 
 def battery(symbols: np.ndarray, encoding: str) -> dict[str, np.ndarray]:
@@ -118,19 +135,42 @@ def _upper_tail(z: np.ndarray) -> np.ndarray:
 
 @cache
 def _written_statistics(encoding: str, length: int) -> np.ndarray:
-    """Sorted statistics of strings like identifiers and paths: runs of a class, common letters and low digits."""
-    random = np.random.default_rng(length)
-    shape, n_classes = (CHANCE_STEPS - 1, length), len(ENCODINGS[encoding])
+    return np.sort(_combined(_written_symbols(encoding, (CHANCE_STEPS - 1, length), seed=length), encoding))
+
+
+def _written_symbols(encoding: str, shape: tuple[int, int], seed: int) -> np.ndarray:
+    """Strings like identifiers and paths: runs of a class, common letters and low digits."""
+    random, n_classes = np.random.default_rng(seed), len(ENCODINGS[encoding])
     leaves_class = random.random(shape) > random.uniform(*_CLASS_PERSISTENCE, (shape[0], 1))
     moves = leaves_class * random.integers(1, n_classes, shape)
     classes = (random.integers(n_classes, size=(shape[0], 1)) + np.cumsum(moves, axis=1)) % n_classes
 
     symbols, first = np.zeros(shape, np.int64), 0
     for number, characters in enumerate(ENCODINGS[encoding]):
-        weights, chosen = np.array([_written_weight(character) for character in characters]), classes == number
-        symbols[chosen] = first + random.choice(len(characters), chosen.sum(), p=weights / weights.sum())
+        chosen = classes == number
+        symbols[chosen] = first + random.choice(len(characters), chosen.sum(), p=_written_shares(characters))
         first += len(characters)
-    return np.sort(_combined(symbols, encoding))
+    return symbols
+
+
+def _log2_likelihood_ratio(symbols: np.ndarray, encoding: str) -> np.ndarray:
+    """How likely each row is if written, at the class persistence that suits it best, against if drawn at random.
+
+    Written strings have a ratio of `r` or less with a chance of at most `r` (Markov's inequality), at any length.
+    """
+    groups, length = ENCODINGS[encoding], symbols.shape[1]
+    shares = np.concatenate([_written_shares(characters) for characters in groups])
+    classes = np.repeat(np.arange(len(groups)), [len(characters) for characters in groups])[symbols]
+    stays = (classes[:, 1:] == classes[:, :-1]).sum(axis=1)
+    persistence = np.clip(stays / (length - 1), *_CLASS_PERSISTENCE)
+    moves = stays * np.log2(persistence) + (length - 1 - stays) * np.log2((1 - persistence) / (len(groups) - 1))
+    return np.log2(shares * len(shares))[symbols].sum(axis=1) + moves - math.log2(len(groups))
+
+
+@cache
+def _written_shares(characters: str) -> np.ndarray:
+    weights = np.array([_written_weight(character) for character in characters])
+    return weights / weights.sum()
 
 
 def _written_weight(character: str) -> float:

@@ -1,6 +1,7 @@
 """Every key, token and password in this file is made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 import string
@@ -75,6 +76,39 @@ def test_random_keys_are_found_and_written_strings_are_not(spark):
     assert not any("[SECRET]" in text for n, text in redacted.items() if n >= len(keys))
 
 
+@pytest.mark.parametrize("distinct", [1, 100_000])
+def test_a_few_bare_keys_are_found_among_many_written_tokens_like_them(spark, distinct):
+    words = "Account Request Handler Service Factory Message Session Storage Monitor Channel".split()
+    names = ["".join(parts) + "V2" for parts in itertools.product(words, repeat=5)]
+    written = names[:distinct] * (len(names) // distinct)
+    rng = random.Random(0)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=length)) for length in (32, 36, 40, 44, 47)]
+    assert {randomness.infer_encoding(token) for token in keys + written} == {"base62"}
+    texts = keys + [" ".join(batch) for batch in itertools.batched(written, 1_000)]
+    redacted = by_id(secret_scan.redact_secrets(documents(spark, enumerate(texts))), "text")
+    assert [n for n, text in enumerate(texts) if redacted[n] != text] == list(range(len(keys)))
+
+
+def test_copies_of_a_token_do_not_move_the_cutoffs(spark):
+    key = "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=50))
+    once, often = (documents(spark, enumerate([key] + WRITTEN * copies)) for copies in (1, 2_000))
+    cutoffs = secret_scan.calibrate_scanner(once).cutoffs
+    assert cutoffs["base62/48"] > 0 and secret_scan.calibrate_scanner(often).cutoffs == cutoffs
+
+
+def test_the_chance_keeps_falling_as_a_key_grows():
+    key = "".join(random.Random(0).choices(string.ascii_letters + string.digits, k=5_000))
+    chances = [randomness.chance_if_written([key[:length]], "base62")[0] for length in (40, 64, 128, 512, 5_000)]
+    assert all(1 > shorter > longer > 0 for shorter, longer in itertools.pairwise(chances))
+
+
+@pytest.mark.parametrize("encoding", randomness.ENCODINGS)
+def test_written_strings_get_a_small_likelihood_ratio_no_more_often_than_it_says(encoding):
+    written = randomness._written_symbols(encoding, (50_000, 24), seed=0)
+    ratios = np.exp2(randomness._log2_likelihood_ratio(written, encoding))
+    assert all(np.mean(ratios <= level) <= level for level in (1e-1, 1e-2, 1e-3, 1e-4))
+
+
 def test_the_query_lists_the_spans_of_the_patterns(spark, tmp_path):
     parts = [
         "Token", "API_key", "passwd", "to\u212aen", " = ", ":", '"', "AKIA", "A1B2C3D4", "deadbeef0123", "abc", "🙂", " "
