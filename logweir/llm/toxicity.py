@@ -14,7 +14,7 @@ from logweir.llm.classifier_chain import Link, SparseRows, fit_chain, predict_ch
 from logweir.llm.sampling import lowest_hashes
 from logweir.llm.tasks import column_function, list_array, struct_array
 from logweir.llm.words import Words, hash_strings
-from logweir.operators.hints import computed_once
+from logweir.operators.hints import broadcast_if_small, computed_once
 from logweir.sources.scratch import workspace
 
 TOXIC = "toxic"
@@ -35,6 +35,7 @@ FOLDS = 4
 _STEM_LENGTHS = (5, 7)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…"
 _FEATURES = "words array<int>, values array<float>"
+_THRESHOLDS = np.linspace(0.1, 0.9, 81)
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,7 @@ class ToxicityModel:
         names = [f"p_{category}" for category in self.categories]
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            examples, vocabulary = _as_rows(_features(texts))
-            has_words = np.bincount(examples.rows, minlength=examples.n_rows) > 0
-            probabilities = predict_chain(self.links, examples, vocabulary).T * has_words
+            probabilities = _probabilities(self.links, texts)
             return struct_array(**dict(zip(names, probabilities)), is_toxic=probabilities[-1] >= self.threshold)
 
         scores = column_function(score_batch, "".join(f"`{name}` double, " for name in names) + "is_toxic boolean")
@@ -84,7 +83,8 @@ def train_toxicity_model(
     `text`; the default is `categories_by_seed_words()`. The sample is the documents with the lowest hash. Rows with
     a null id, text or target are left out, and copies of a text count once, so that none spans two folds. A category
     with no positive example, as when there are no labels, always has probability 0. The threshold is the one with the
-    best F1 score on the out-of-fold predictions.
+    best F1 score over all labelled texts: the sample's by their out-of-fold predictions, and the others as the chain
+    scores them, of which only a histogram reaches this process.
     """
     categories = categories or categories_by_seed_words()
     texts = documents.select("doc_id", "text").dropna()
@@ -106,14 +106,42 @@ def train_toxicity_model(
     examples, vocabulary = _as_rows(table["features"].combine_chunks())
     targets = np.array(table["targets"].to_pylist(), bool).reshape(len(table), len(categories))
     links, out_of_fold = fit_chain(examples, vocabulary, targets, table["key"].to_numpy() % folds)
-    return ToxicityModel(tuple(categories), links, _best_threshold(out_of_fold[:, -1], targets[:, -1]))
 
+    *_, deciding = categories.values()
+    labelled = texts.join(broadcast_if_small(labels.drop("text")), "doc_id")
+    labelled = labelled.select(F.xxhash64("text").alias("key"), deciding.cast("boolean").alias("target"), "text")
+    trained_on = documents.sparkSession.createDataFrame(table.select(["key"]))
+    histogram = _score_histogram(links, labelled.dropna().join(F.broadcast(trained_on), "key", "left_anti"))
+    np.add.at(histogram, (targets[:, -1].astype(int), _thresholds_reached(out_of_fold[:, -1])), 1)
+    return ToxicityModel(tuple(categories), links, _best_threshold(histogram))
 
-def _best_threshold(probabilities: np.ndarray, target: np.ndarray) -> float:
-    thresholds = np.linspace(0.1, 0.9, 81)
-    flagged = probabilities >= thresholds[:, None]
-    f1 = 2 * (flagged & target).sum(axis=1) / np.maximum(flagged.sum(axis=1) + target.sum(), 1)
-    best = thresholds[f1 == f1.max()]
+
+def _probabilities(links: list[Link], texts: pa.Array) -> np.ndarray:
+    """A row for each category and a column for each text."""
+    examples, vocabulary = _as_rows(_features(texts))
+    has_words = np.bincount(examples.rows, minlength=examples.n_rows) > 0
+    return predict_chain(links, examples, vocabulary).T * has_words
+
+
+def _thresholds_reached(probabilities: np.ndarray) -> np.ndarray:
+    return np.searchsorted(_THRESHOLDS, probabilities, "right")
+
+
+def _score_histogram(links: list[Link], labelled: DataFrame) -> np.ndarray:
+    """The number of distinct texts, by their `target` and by how many thresholds their last probability reaches."""
+    reached = column_function(lambda texts: pa.array(_thresholds_reached(_probabilities(links, texts)[-1])), "long")
+    scored = labelled.select("key", "target", reached("text").alias("reached"))
+    distinct = scored.groupBy("key").agg(F.max("target").alias("target"), F.max("reached").alias("reached"))
+    histogram = np.zeros((2, len(_THRESHOLDS) + 1), np.int64)
+    for target, place, count in distinct.groupBy("target", "reached").count().collect():
+        histogram[int(target), place] = count
+    return histogram
+
+
+def _best_threshold(histogram: np.ndarray) -> float:
+    false_alarms, hits = histogram.sum(axis=1, keepdims=True) - np.cumsum(histogram, axis=1)[:, :-1]
+    f1 = 2 * hits / np.maximum(false_alarms + hits + histogram[1].sum(), 1)
+    best = _THRESHOLDS[f1 == f1.max()]
     return float(best[len(best) // 2])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm import queries
 from logweir.llm.classifier_chain import SparseRows, fit_chain, predict_chain
+from logweir.llm.sampling import lowest_hashes
 from logweir.llm.toxicity import train_toxicity_model
 from tests.llm.support import dicts, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import data_folder
@@ -60,6 +61,23 @@ def test_without_labels_nothing_is_toxic(spark):
     assert tuple(untrained.score(texts).select("p_toxic", "is_toxic").first()) == (0, False)
 
 
+def test_labels_outside_the_sample_have_a_say_in_the_threshold(spark):
+    ids = spark.range(600).toDF("doc_id")
+    sampled = {row.doc_id for row in lowest_hashes(ids, 200, "doc_id").collect()}
+    # Made-up texts. Those outside the sample are borderline: one invented insult among ever more words.
+    rows = [(n, planted(n)[0] if n in sampled else f"{prose(n, 100 + 2 * n)} grobnik") for n in range(600)]
+    texts = documents(spark, rows)
+
+    def scores(borderline_is_toxic: bool) -> list[dict]:
+        labelled = [(n, int(planted(n)[1] if n in sampled else borderline_is_toxic)) for n in range(600)]
+        labels = spark.createDataFrame(labelled, "doc_id long, toxic int")
+        return dicts(train_toxicity_model(texts, labels, max_examples=200).score(texts))
+
+    strict, lenient = scores(True), scores(False)
+    assert [row["p_toxic"] for row in strict] == pytest.approx([row["p_toxic"] for row in lenient])
+    assert sum(row["is_toxic"] for row in strict) > sum(row["is_toxic"] for row in lenient)
+
+
 def test_held_out_accuracy(spark):
     texts, labels = (queries.read_table(spark, data_folder("sf0.1"), table) for table in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
