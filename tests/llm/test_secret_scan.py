@@ -30,7 +30,7 @@ def pattern_spans(text: str) -> list[str]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -125,6 +125,13 @@ def test_the_query_lists_the_spans_of_the_patterns(spark, tmp_path):
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind in secret_scan.PATTERNS)
 
 
+def test_an_assignment_is_reported_with_its_name_and_redacted_without_it(spark):
+    rows = documents(spark, [(0, '🙂 API_key = "' + "0123abcd" * 3 + '" token=short passwd:hunter22')])
+    (found,) = secret_scan.find_secrets(rows).collect()
+    assert list(map(tuple, found.secrets)) == [("assign", 2, 37), ("hex", 13, 37), ("assign", 51, 66)]
+    assert by_id(secret_scan.redact_secrets(rows), "text") == {0: '🙂 API_key = "[SECRET]" token=short passwd:[SECRET]'}
+
+
 def test_odd_rows(spark):
     long_text, leak = prose(0, 200_000), 'token = "' + "0123abcd" * 5 + '"'
     rows = [(1, None), (2, ""), (None, leak), (None, leak), (3, f"{long_text} password: hunter22"), (4, "x" * 500_000)]
