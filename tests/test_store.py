@@ -167,6 +167,24 @@ def test_an_archive_returns_its_messages_unchanged(spark, tmp_path):
     ]
 
 
+def test_a_restore_spreads_a_hot_partition_that_compresses_well(spark, events, quarantine, tmp_path, monkeypatch):
+    archive = Archive(spark, f"{tmp_path}/archive")
+    archive.add(messages(spark, *({"id": f"e{n % 300}", "message": "m" * 2_000} for n in range(400)), "{bad"))
+    append_new, task_bytes = events.append_new, []
+
+    def measured(batch, count):
+        sizes = batch.groupBy(F.spark_partition_id()).agg(F.sum(F.length("message")))
+        task_bytes.extend(size for _, size in sizes.collect())
+        return append_new(batch, count)
+
+    monkeypatch.setattr(events, "append_new", measured)
+    monkeypatch.setattr(load, "RESTORE_TASK_BYTES", 50_000)
+    result = load.restore_store(archive, events, quarantine, NOW)
+    assert sum(task_bytes) == 800_000 and max(task_bytes) <= 100_000
+    assert (result.persisted, result.duplicates, result.poison) == (300, 100, 1)
+    assert rows_of(events.read(), "sequence_number") == [(n,) for n in range(300)]
+
+
 def test_an_archive_can_be_compacted_too(spark, tmp_path):
     archive = Archive(spark, f"{tmp_path}/archive")
     for sequence, partition in [(1, 0), (2, 0), (3, 1)]:
