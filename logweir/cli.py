@@ -121,10 +121,15 @@ def deduplicate(spark: SparkSession, store: str, removed: str) -> None:
     print(f"removed {maintenance.deduplicate_store(EventStore(spark, store), RemovedEvents(spark, removed))} rows")
 
 
-def compact(spark: SparkSession, store: str, target_file_bytes: int = maintenance.TARGET_FILE_BYTES) -> None:
+def compact(
+    spark: SparkSession,
+    store: str,
+    target_file_bytes: int = maintenance.TARGET_FILE_BYTES,
+    target_file_rows: int = maintenance.TARGET_FILE_ROWS,
+) -> None:
     """Merge a store's small files, and list the folders that are no longer needed."""
     table = EventStore(spark, store)
-    maintenance.compact_store(table, target_file_bytes)
+    maintenance.compact_store(table, target_file_bytes, target_file_rows)
     print(*table.obsolete_folders(), sep="\n")
 
 

@@ -30,6 +30,8 @@ from logweir.sources.topic import Topic
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 << 20
+# One task fetches and sorts all rows of a file, and the better they compress, the more of them fit the target size.
+TARGET_FILE_ROWS = 1_000_000
 RETENTION = timedelta(days=1)
 
 
@@ -80,26 +82,41 @@ def deduplicate_store(store: EventStore, removed: RemovedEvents) -> int:
     return count
 
 
-def compact_store(store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+def compact_store(
+    store: EventStore, target_file_bytes: int = TARGET_FILE_BYTES, target_file_rows: int = TARGET_FILE_ROWS
+) -> list[str]:
     """`compact` the store into files sorted by source, level, tenant and time, and return the rewritten dates."""
-    return [day for (day,) in compact(store, store.sort_by, target_file_bytes)]
+    return [day for (day,) in compact(store, store.sort_by, target_file_bytes, target_file_rows)]
 
 
 @_restarted_if_overtaken
-def compact(table: Table, sort_by: Sequence[str] = (), target_file_bytes: int = TARGET_FILE_BYTES) -> list[tuple]:
+def compact(
+    table: Table,
+    sort_by: Sequence[str] = (),
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    target_file_rows: int = TARGET_FILE_ROWS,
+) -> list[tuple]:
     """Rewrite the partitions that have at least twice the files they need, and return those partitions.
 
     The new files replace the old ones in one commit, and only after they were read back and found to hold
-    the same rows. A large partition is spread over as many tasks as it gets files.
+    the same rows. A partition needs enough files to keep within both targets, and is spread over as many tasks.
     """
     if not table.partition_by:
         raise ValueError(f"{table.path} has no partitions to compact")
     base, keys = table.latest(), list(table.partition_by)
-    plan, total_files = {}, 0
     # One row per partition. Its values stay text, because an event's date can lie outside Python's range.
-    counts = table.file_counts(base).withColumns({key: F.col(key).cast("string") for key in keys})
-    for *partition, files, size in sorted(counts.collect()):
-        wanted = math.ceil(size / target_file_bytes)
+    as_text = {key: F.col(key).cast("string") for key in keys}
+    candidates = {
+        tuple(partition): (files, by_size)
+        for *partition, files, size in table.file_counts(base).withColumns(as_text).collect()
+        if files >= 2 * (by_size := math.ceil(size / target_file_bytes))
+    }
+    # Counting reads no column, only the files' footers.
+    row_counts = table.read(base.select_exactly(candidates)).groupBy(*keys).count().withColumns(as_text)
+    plan, total_files = {}, 0
+    for *partition, rows in sorted(row_counts.collect()):
+        files, by_size = candidates[tuple(partition)]
+        wanted = max(by_size, math.ceil(rows / target_file_rows))
         if files >= 2 * wanted:
             plan[tuple(partition)] = dict(zip(keys, partition), _first_file=total_files, _files=wanted)
             total_files += wanted

@@ -219,6 +219,12 @@ class TestCompaction:
         maintenance.compact_store(fragmented, target_file_bytes=size // 3 + 1)
         assert rows_of(fragmented.file_counts(), "files") == [(1,), (3,)]
 
+    def test_a_date_of_many_rows_is_shared_among_tasks_however_small_its_files_are(self, fragmented):
+        before = rows_of(fragmented.read())
+        assert [maintenance.compact_store(fragmented, target_file_rows=25) for _ in range(2)] == [["2026-02-13"], []]
+        assert rows_of(fragmented.file_counts(), "files") == [(1,), (3,)]
+        assert rows_of(fragmented.read()) == before
+
     def test_faulty_files_never_replace_good_ones(self, fragmented, monkeypatch):
         stage, before = fragmented.stage, fragmented.latest()
         monkeypatch.setattr(fragmented, "stage", lambda rows, kind: stage(rows.withColumn("level", F.lit("")), kind))
