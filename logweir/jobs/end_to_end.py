@@ -1,6 +1,7 @@
 """The whole path in one job: requests, topic, store."""
 
 import logging
+from contextlib import ExitStack
 from datetime import datetime
 from typing import NamedTuple
 
@@ -31,12 +32,22 @@ class StageCounts(NamedTuple):
 
 
 def requests_to_store(
-    spark: SparkSession, requests: str, topic: str, store: str, quarantine: str, now: datetime | None = None
+    spark: SparkSession,
+    requests: str,
+    topic: str,
+    store: str,
+    quarantine: str,
+    now: datetime | None = None,
+    caches: ExitStack | None = None,
 ) -> StageCounts:
-    """Publish the requests, load the written topic into the store, and fail if an event is unaccounted for."""
+    """Publish the requests, load the written topic into the store, and fail if an event is unaccounted for.
+
+    `caches` keeps the decoded topic for further loads, as in `load_messages`.
+    """
     publisher = Publisher.to_topic(spark, topic, limit_on="message")
     publisher.load(spark.read.schema(REQUEST).parquet(requests), now)
-    loaded = load_messages(Topic(spark, topic).messages(), EventStore(spark, store), Quarantine(spark, quarantine), now)
+    messages = Topic(spark, topic).messages()
+    loaded = load_messages(messages, EventStore(spark, store), Quarantine(spark, quarantine), now, caches)
     counts = StageCounts(
         *publisher.audit.read().agg(F.count("*"), or_zero(F.sum("accepted"))).first(),
         oversize=publisher.unsent.read().count(),
