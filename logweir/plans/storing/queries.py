@@ -45,8 +45,9 @@ def idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the topic to the store twice, and return the store. Rows it held before have a `prior_row_id`."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
-    for _ in range(2):
-        load.load_messages(snapshot["topic_messages"], store, snapshot.quarantine(), snapshot.now)
+    with ExitStack() as caches:
+        for _ in range(2):
+            load.load_messages(snapshot["topic_messages"], store, snapshot.quarantine(), snapshot.now, caches)
     prior_row_id = F.when(F.col("partition_id").isNull(), F.col("row_id"))
     return store.read().select("row_id", prior_row_id.alias("prior_row_id"), *RECORD, "created_at")
 
