publish_requests_to_broker: compare requests with the audit once per load

Symptom: A load joined the offered requests to the audit up to four times: to find reused ids, to count and name the load, to sample busy ticks and to publish. Two of those joins shuffled every body.
Evidence: Three loads of up to 150,000 requests scanned the table 13 times and ran 6 joins with the handled ids. Three of them shuffled the same 22 MB of requests, one in the load that had nothing to send.
Fix: Publisher.load makes one join on ids and body hashes, which gives the new requests, their count and any reused id. Only the new requests' bodies go on to be published, and the hash that names the load comes from the tally over the cached requests.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 928 -> 969 s, shuffle 0.64 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.87 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 143 -> 115 MB; at 6 GB of input CPU 3175 -> 2900 s, shuffle 7.32 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 42.77 -> 29.11 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 361 -> 361 MB; with hot keys, at 1 GB of input CPU 1058 -> 887 s, shuffle 0.64 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.87 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 143 -> 115 MB.

@@ -6,14 +6,14 @@ from datetime import datetime
 from functools import partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import floor_div, or_zero
 from logweir.functions.text import derived_uuid, is_blank, utf8_length
 from logweir.operators.batching import MAX_FLUSH_EVENTS, rank_in_ticks, unpack_flushes
 from logweir.operators.encoding import MAX_SEND_BYTES, encode_envelopes, message_property, record_bytes
-from logweir.operators.joins import narrowed_to
+from logweir.operators.joins import narrowed_to, semi_join
 from logweir.operators.requests import EVENT_FIELDS, bind_requests, stamp_events
 from logweir.schemas import INT, LONG, REQUEST, STRING, TIMESTAMP, schema_of
 from logweir.session import cached, run_together
@@ -91,38 +91,59 @@ class Publisher:
 
         A known id with another body fails the load before anything is sent. Run one load at a time for each audit.
         """
-        calls = self._unhandled(with_body_hash(requests))
-        count, content = calls.agg(F.count("*"), F.bit_xor(F.xxhash64("request_id", "body_hash"))).first()
+        calls, arrivals, count = self._unhandled(with_body_hash(requests))
         if not count:
             return PublishResult()
-        # Named after its content, a load that failed right after sending is recognised by a topic when it is rerun.
-        name = BatchId(self.audit.path, content)
-        return self._publish(rank_in_ticks(bind_requests(calls), calls, count=count), name, None, now)
+        return self._publish(rank_in_ticks(bind_requests(calls), arrivals, count=count), now=now)
 
     def publish_batch(self, requests: DataFrame, batch: BatchId) -> None:
         """Publish a micro-batch. When it is redelivered, only what a failure left out is written."""
         if not self.audit.latest().includes(batch):
-            self._publish(rank_in_ticks(bind_requests(with_body_hash(requests)), requests), batch, batch)
+            self._publish(rank_in_ticks(bind_requests(with_body_hash(requests)), requests), batch)
 
-    def _unhandled(self, calls: DataFrame) -> DataFrame:
+    def _unhandled(self, calls: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The `calls` that the audit lacks, a stand-in for them that is cheap to sample, and their number.
+
+        One join with the audit finds both the new ids and the reused ones. It moves the bodies' hashes, not the bodies.
+        """
         if not self.audit.latest().folders:
-            return calls
+            return calls, calls, calls.count()
         count, first, last = calls.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
+        if not count:
+            return calls, calls, 0
         in_range = self.audit.read().where(F.col("request_id").between(first, last))
         nearby = narrowed_to(in_range, "request_id", calls, count)
-        handled = materialize(nearby.select("request_id", F.col("body_hash").alias("handled_hash")))
-        if reused := calls.join(handled, "request_id").where(F.col("body_hash") != F.col("handled_hash")).first():
-            raise ValueError(f"request {reused.request_id} was published before with another body")
-        return calls.join(handled, "request_id", "left_anti")
-
-    def _publish(
-        self, ranked: DataFrame, sent_as: BatchId, audited_as: BatchId | None, now: datetime | None = None
-    ) -> PublishResult:
+        handled = nearby.select("request_id", F.col("body_hash").alias("handled_hash"))
+        observed = Observation()
+        arrivals = materialize(
+            calls.select("request_id", "api_instance", "received_at", "body_hash")
+            .join(handled, "request_id", "left")
+            .where(~F.col("body_hash").eqNullSafe(F.col("handled_hash")))
+            .observe(
+                observed,
+                F.count("*").alias("rows"),
+                F.count_if(F.col("request_id").isNull()).alias("without_id"),
+                F.min(F.when(F.col("handled_hash").isNotNull(), F.col("request_id"))).alias("reused_id"),
+            )
+            .drop("body_hash", "handled_hash")
+        )
+        found = observed.get
+        if found["reused_id"] is not None:
+            raise ValueError(f"request {found['reused_id']} was published before with another body")
+        unhandled = semi_join(calls, "request_id", arrivals, found["rows"])
+        if found["without_id"]:
+            unhandled = unhandled.unionByName(calls.where(F.col("request_id").isNull()))
+        return unhandled, arrivals, found["rows"]
+
+    def _publish(self, ranked: DataFrame, batch: BatchId | None = None, now: datetime | None = None) -> PublishResult:
         """The audit is written alongside the send but committed last, so a failure leaves its requests unhandled."""
         spark, is_oversize = ranked.sparkSession, F.col("is_oversize")
         with cached(ranked.withColumn("has_large", F.exists("events", _is_large))) as ranked, ExitStack() as drafts:
-            tally = ranked.agg(or_zero(F.sum("accepted")), F.count_if("has_large"))
-            (accepted, n_large), events = run_together(spark, tally.first, lambda: self._encoded(ranked))
+            content_hash = F.bit_xor(F.xxhash64("request_id", "body_hash"))
+            tally = ranked.agg(or_zero(F.sum("accepted")), F.count_if("has_large"), content_hash)
+            (accepted, n_large, content), events = run_together(spark, tally.first, lambda: self._encoded(ranked))
+            # Named after its content, a load that failed right after sending is recognised by a topic when it is rerun.
+            sent_as = batch or BatchId(self.audit.path, content)
             reports = {self.audit: ranked}
             if self.flushes:
                 counts = F.count_if(~is_oversize).alias("success_count"), F.count_if(is_oversize).alias("failure_count")
@@ -136,7 +157,7 @@ class Publisher:
             )
             for table, rows in zip(reports, staged):
                 table.merge_small_folders()
-                table.commit_on_latest(rows, batch=audited_as)
+                table.commit_on_latest(rows, batch=batch)
         result = PublishResult(accepted - oversize, oversize)
         log.info("%s", result)
         return result

@@ -14,7 +14,7 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
-# The most that `narrowed_to` sends to every executor: keys of 8 bytes, or Bloom filter blocks of 72.
+# The most that `narrowed_to` and `semi_join` send to every executor: keys of 8 bytes, or Bloom filter blocks of 72.
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_BLOCKS = 2_000_000
 
@@ -46,6 +46,12 @@ def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> Dat
     return probe_bloom_filter(rows, key, bloom, blocks, "_is_wanted").where("_is_wanted").drop("_is_wanted")
 
 
+def semi_join(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+    """Exactly the `rows` whose integer `key` is among the `count` rows of `wanted`. A few keys need no shuffle."""
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logweir.jobs.end_to_end import StageCounts, requests_to_store
-from logweir.jobs.publish import Publisher, republish
-from logweir.operators import batching, requests, routing
+from logweir.jobs.publish import Publisher, republish, with_request_origin
+from logweir.operators import batching, joins, ordered, requests, routing
 from logweir.plans.publishing import queries
 from logweir.plans.snapshot import Snapshot
 from logweir.schemas import EVENT_LOG, MESSAGE, REQUEST
@@ -198,6 +198,39 @@ def test_a_grown_table_publishes_only_its_new_requests_and_a_reused_id_fails(spa
     assert (publisher.sink.messages().count(), publisher.audit.read().count()) == (2, 3)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_later_loads_cope_with_null_and_repeated_ids(spark, tmp_path, monkeypatch, is_large):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0 if is_large else 100)
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 2 if is_large else 100)
+    publisher = Publisher.to_topic(spark, f"{tmp_path}/topic")
+    old, new, nameless = (request(request_id, {"message": "m"}) for request_id in (0, 2, None))
+    bodiless, also_nameless = request(1, None), request(None, {"message": "n"})
+    offers = [old, old, bodiless], [], [old, bodiless, new, new, nameless], [also_nameless], [old, new]
+    assert [publisher.load(frame(spark, REQUEST, calls)).success_count for calls in offers] == [2, 0, 3, 1, 0]
+    with pytest.raises(ValueError, match="request 0 was published before with another body"):
+        publisher.load(frame(spark, REQUEST, [old, request(0, None), request(3, {"message": "m"})]))
+    sent = rows_of(with_request_origin(publisher.sink.messages()), "request_id")
+    assert sent == [(None,), (None,), (0,), (0,), (2,), (2,)]
+    assert publisher.audit.read().count() == 7
+
+
+def test_a_load_reads_bodies_once_to_compare_and_once_to_send(spark, tmp_path):
+    reads = tmp_path / "reads"
+
+    @F.udf("string")
+    def noted(body):
+        (reads / uuid.uuid4().hex).touch()
+        return body
+
+    reads.mkdir()
+    publisher, totals = Publisher.to_topic(spark, f"{tmp_path}/topic"), []
+    for request_id in (1, 2, 2):
+        publisher.load(frame(spark, REQUEST, [request(request_id, {"message": "m"})]).withColumn("body", noted("body")))
+        totals.append(len(list(reads.iterdir())))
+    # The first load has nothing to compare with, and the last has nothing to send.
+    assert totals == [1, 3, 4]
+
+
 def test_a_broker_gets_each_flush_in_sends_within_the_limit(spark, tmp_path):
     framing = 240 + len('{"Id":"","Timestamp":"","Source":"API","Level":"INFO","Message":"",') + 36 + 27
     framing += len('"PartitionKey":null,"Metadata":null}')
