publish_requests_to_broker: check a record's header names once

Symptom: Turning broker records into messages rebuilt, sliced and searched the list of header names for every header, although names rarely repeat.
Evidence: The stage that only reads, converts and shuffles 556,682 records took 16.4 of the job's 80.6 task CPU seconds, nearly as much as parsing their JSON.
Fix: from_kafka tests once whether a record has a repeated or null header name, and searches only those records. A plain cast turns the values into text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 928 -> 969 s, shuffle 0.64 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.87 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 143 -> 115 MB; at 6 GB of input CPU 3175 -> 2900 s, shuffle 7.32 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 42.77 -> 29.11 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 361 -> 361 MB; with hot keys, at 1 GB of input CPU 1058 -> 887 s, shuffle 0.64 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 4.87 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 143 -> 115 MB.

@@ -21,7 +21,10 @@ def from_kafka(records: DataFrame, *carried: str) -> DataFrame:
     last_of_each = F.filter(
         "headers", lambda header, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), header["key"])
     )
-    entries = F.transform(last_of_each, lambda header: F.struct(header["key"], header["value"].cast("string")))
+    # That search goes over the names again for each header, so only records with a repeated or null name get it.
+    distinct_names = F.array_except(names, F.array(F.lit(None).cast("string")))
+    headers = F.when(F.size(distinct_names) < F.size(names), last_of_each).otherwise(F.col("headers"))
+    entries = headers.cast("array<struct<key: string, value: string>>")
     return records.select(
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("sequence_number"),

@@ -149,6 +149,33 @@ def test_a_repeated_kafka_header_takes_its_last_value(spark):
     assert dict(only_row(delivered)["properties"]) == {"a": "2", "b": None}
 
 
+def with_headers(spark, *headers):
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp, "
+    schema += "headers array<struct<key: string, value: binary>>"
+    records = [(None, b"{}", 0, offset, T0, each) for offset, each in enumerate(headers)]
+    return kafka.from_kafka(spark.createDataFrame(records, schema))
+
+
+def test_missing_nameless_and_garbled_kafka_headers_fail_nothing(spark):
+    # The bytes that are not UTF-8 are made up for the test.
+    cases = [
+        (None, None),
+        ([], {}),
+        ([None, ("a", b"1")], {"a": b"1"}),
+        ([("a", b"1"), (None, b"2"), ("b", b"3")], {"b": b"3"}),
+        ([("a", b"1"), ("a", None)], {"a": None}),
+        ([("a", None), ("A", b"\xff"), ("", b"")], {"a": None, "A": b"\xff", "": b""}),
+    ]
+    delivered = with_headers(spark, *(headers for headers, _ in cases)).orderBy("sequence_number")
+    found = delivered.select(F.col("properties").cast("map<string,binary>")).collect()
+    assert [row.properties for row in found] == [properties for _, properties in cases]
+
+
+def test_kafka_headers_are_searched_one_by_one_only_where_needed(spark):
+    plan = with_headers(spark, [("a", b"1")])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lambdafunction(") == plan.count("THEN filter(headers") == 1
+
+
 def test_kafka_starts_at_a_time_or_at_the_beginning():
     assert kafka.source_options("broker", "logs", 10)["startingOffsets"] == "earliest"
     assert kafka.source_options("broker", "logs", 10, datetime(1970, 1, 1, 0, 1))["startingTimestamp"] == "60000"
