@@ -20,7 +20,7 @@ from logweir.session import cached, run_together
 from logweir.sources.kafka import KafkaSink, kafka_address
 from logweir.sources.scratch import materialize
 from logweir.sources.sinks import Sink
-from logweir.sources.table import BatchId, Table
+from logweir.sources.table import BatchId, Staged, Table
 from logweir.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -136,29 +136,38 @@ class Publisher:
         return unhandled, arrivals, found["rows"]
 
     def _publish(self, ranked: DataFrame, batch: BatchId | None = None, now: datetime | None = None) -> PublishResult:
-        """The audit is written alongside the send but committed last, so a failure leaves its requests unhandled."""
+        """The audit is staged first but committed last, so a failure leaves its requests unhandled."""
         spark, is_oversize = ranked.sparkSession, F.col("is_oversize")
         with cached(ranked.withColumn("has_large", F.exists("events", _is_large))) as ranked, ExitStack() as drafts:
-            content_hash = F.bit_xor(F.xxhash64("request_id", "body_hash"))
-            tally = ranked.agg(or_zero(F.sum("accepted")), F.count_if("has_large"), content_hash)
-            (accepted, n_large, content), events = run_together(spark, tally.first, lambda: self._encoded(ranked))
+
+            def stage(table: Table, rows: DataFrame) -> tuple[Table, Staged]:
+                return table, drafts.enter_context(table.stage(rows))
+
+            # Observed in the writing stage, where Spark counts each task once even if it is retried.
+            observed = Observation()
+            outcomes = ranked.select(*REQUEST_OUTCOME.names, "has_large").observe(
+                observed,
+                or_zero(F.sum("accepted")).alias("accepted"),
+                F.count_if("has_large").alias("n_large"),
+                F.bit_xor(F.xxhash64("request_id", "body_hash")).alias("content_hash"),
+            )
+            audit, events = run_together(spark, partial(stage, self.audit, outcomes), lambda: self._encoded(ranked))
+            tally = observed.get
             # Named after its content, a load that failed right after sending is recognised by a topic when it is rerun.
-            sent_as = batch or BatchId(self.audit.path, content)
-            reports = {self.audit: ranked}
+            sent_as = batch or BatchId(self.audit.path, tally["content_hash"])
+            writes = [
+                lambda: self.sink.send(events.where(~is_oversize), tally["accepted"], now, sent_as),
+                lambda: tally["n_large"] and self._set_aside(events.where(F.col("has_large") & is_oversize)),
+            ]
             if self.flushes:
                 counts = F.count_if(~is_oversize).alias("success_count"), F.count_if(is_oversize).alias("failure_count")
-                reports = {self.flushes: events.groupBy("correlation_id").agg(*counts)} | reports
+                writes.append(partial(stage, self.flushes, events.groupBy("correlation_id").agg(*counts)))
 
-            _, oversize, *staged = run_together(
-                spark,
-                lambda: self.sink.send(events.where(~is_oversize), accepted, now, sent_as),
-                lambda: n_large and self._set_aside(events.where(F.col("has_large") & is_oversize)),
-                *(partial(drafts.enter_context, table.stage(rows)) for table, rows in reports.items()),
-            )
-            for table, rows in zip(reports, staged):
+            _, oversize, *reports = run_together(spark, *writes)
+            for table, rows in [*reports, audit]:
                 table.merge_small_folders()
                 table.commit_on_latest(rows, batch=batch)
-        result = PublishResult(accepted - oversize, oversize)
+        result = PublishResult(tally["accepted"] - oversize, oversize)
         log.info("%s", result)
         return result
 
@@ -171,9 +180,11 @@ class Publisher:
 
     def _set_aside(self, oversize: DataFrame) -> int:
         """Add the events that `unsent` lacks, and return how many there were in all."""
-        missing = oversize.join(self.unsent.read(), ["request_id", "event_pos"], "left_anti")
-        add = partial(self.unsent.append, missing.withColumn("reason", F.lit("oversize")))
-        return run_together(oversize.sparkSession, oversize.count, add)[0]
+        keys, observed = ["request_id", "event_pos"], Observation()
+        known = self.unsent.read().select(keys).distinct().withColumn("is_known", F.lit(True))
+        marked = oversize.join(known, keys, "left").observe(observed, F.count("*").alias("rows"))
+        self.unsent.append(marked.where(F.col("is_known").isNull()).withColumn("reason", F.lit("oversize")))
+        return observed.get["rows"]
 
 
 def ingest_requests(

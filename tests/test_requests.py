@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections import Counter, defaultdict
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -231,6 +231,36 @@ def test_a_load_reads_bodies_once_to_compare_and_once_to_send(spark, tmp_path):
     assert totals == [1, 3, 4]
 
 
+def test_a_load_takes_its_counts_from_its_writes(spark, tmp_path, monkeypatch):
+    calls, asked = frame(spark, REQUEST, [request(1, batch_of("a", "z" * 1_048_576, "b"), "batch")]), []
+
+    def noted(rows, action):
+        asked.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return action(rows)
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(type(calls), name, partialmethod(noted, getattr(type(calls), name)))
+    assert Publisher.to_topic(spark, f"{tmp_path}/topic").load(calls) == (2, 1)
+    assert asked and not any("InMemoryRelation" in plan for plan in asked)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_oversize_counts_hold_for_null_repeated_and_known_ids(spark, tmp_path, monkeypatch, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    publisher = Publisher.to_topic(session, f"{tmp_path}/topic")
+    calls = frame(session, REQUEST, [request(request_id, {"message": "z" * 1_048_576}) for request_id in (1, 1, None)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(publisher.sink, "send", fail)
+        publisher.load(calls)
+    assert publisher.load(calls) == (0, 3)
+    assert publisher.load(frame(session, REQUEST, [request(2, {"message": "z" * 500_000}), request(3, None)])) == (1, 0)
+    publisher.publish_batch(frame(session, REQUEST, []), BatchId("query", 0))
+    # An event without a request id cannot be recognised on the second try.
+    assert rows_of(publisher.unsent.read(), "request_id") == [(None,), (None,), (1,), (1,)]
+    assert publisher.audit.read().count() == 5
+
+
 def test_a_broker_gets_each_flush_in_sends_within_the_limit(spark, tmp_path):
     framing = 240 + len('{"Id":"","Timestamp":"","Source":"API","Level":"INFO","Message":"",') + 36 + 27
     framing += len('"PartitionKey":null,"Metadata":null}')
